@@ -43,10 +43,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def spread(rows: DataFrame) -> DataFrame:
+def spread(rows: DataFrame, *key: str) -> DataFrame:
     """Give every core a share of rows that are costly to decode but come from few files."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 0 < len(rows.inputFiles()) < cores else rows
+    return rows.repartition(cores, *key) if 0 < len(rows.inputFiles()) < cores else rows
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -11,7 +11,7 @@ PLAIN_DECIMAL = r"\A *[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)? *\z"
 FLOAT_ERROR = 2.0**-50
 
 # However large the operands, a result this far (in last places) from a tie is no tie.
-WIDEST_TIE = 1e-3
+WIDEST_TIE = 1e-5
 
 
 def finite(value: Column) -> Column:

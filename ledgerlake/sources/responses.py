@@ -1,10 +1,14 @@
 """Validation of fetched response bodies, which may be empty, cut short, HTML or an error."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlake.functions.json_text import number_keys
+
 READABLE = "readable"
 
 # Casts that succeed for any JSON object or list without copying what it holds.
@@ -18,17 +22,22 @@ END_MARKER = "end of response body"
 
 @dataclass(frozen=True)
 class ResponseFormat:
-    """A table of responses, and the root member that makes one of its bodies readable."""
+    """A table of responses, and the root member that makes one of its bodies readable.
+
+    ``prepare`` may rewrite a body before it is parsed.
+    """
 
     table: str
     id_column: str
     root_path: str
     root_shape: str
+    prepare: Callable[[Column], Column] | None = None
 
     def classify(self, responses: DataFrame) -> DataFrame:
         """Add the parsed ``document`` and a ``status``: missing, malformed, no_data or readable."""
         body = F.col("body")
-        parsed = F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',"{END_MARKER}"]')))
+        text = self.prepare(body) if self.prepare else body
+        parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{END_MARKER}"]')))
         is_one_value = F.try_variant_get("document", "$[1]", "string").eqNullSafe(END_MARKER)
         status = (
             F.when(body.isNull() | (body == ""), "missing")
@@ -78,7 +87,9 @@ class ResponseFormat:
         )
 
 
-FILING_DOCS = ResponseFormat("filing_docs", "fetch_id", "facts", ANY_OBJECT)
+FILING_DOCS = ResponseFormat(
+    "filing_docs", "fetch_id", "facts", ANY_OBJECT, partial(number_keys, fixed=("facts", "units"))
+)
 COMPANY_PAGES = ResponseFormat("company_pages", "page_id", "nodes", ANY_LIST)
 PRICE_PAGES = ResponseFormat("price_pages", "page_id", "results", ANY_LIST)
 SCREENER_BATCHES = ResponseFormat("screener_batches", "batch_id", "data.data", ANY_OBJECT)

@@ -4,14 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.execution import spread
+from ledgerlake.functions.json_text import quote_numbers
 from ledgerlake.functions.json_values import is_number_type, json_type
 from ledgerlake.sources.responses import SCREENER_BATCHES
 
 SYMBOLS_SCHEMA = "map<string,map<string,variant>>"
 
-# In well-formed JSON: everything up to the next number outside a string, then that number.
-NEXT_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++)*+)(-?[0-9][0-9.eE+-]*+)'
-
 
 def batch_cells(batches: DataFrame) -> DataFrame:
     """One row per readable batch, symbol and field: its ``text`` and whether it ``is_numeric``.
@@ -41,4 +39,4 @@ def batch_cells(batches: DataFrame) -> DataFrame:
 def with_numbers_as_written(batches: DataFrame) -> DataFrame:
     """The readable batches with every number in quotes, so that 1.50 is not decoded as '1.5'."""
     readable = SCREENER_BATCHES.readable(spread(batches)).drop("document")
-    return readable.withColumn("body", F.regexp_replace("body", NEXT_NUMBER, '$1"$2"'))
+    return readable.withColumn("body", quote_numbers(F.col("body")))
