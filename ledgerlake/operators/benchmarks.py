@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.execution import materialize
 from ledgerlake.functions.accounting import SHARES
-from ledgerlake.operators.companies import listed_filers
+from ledgerlake.operators.companies import filer_sectors
 from ledgerlake.operators.order_statistics import (
     STANDINGS,
     aggregate_with_median,
@@ -20,7 +20,7 @@ from ledgerlake.operators.order_statistics import (
     with_standings,
 )
 from ledgerlake.operators.screener import metric_columns
-from ledgerlake.operators.selection import first_per_key, top_per_key
+from ledgerlake.operators.selection import top_per_key
 
 
 @dataclass(frozen=True)
@@ -69,12 +69,11 @@ def sector_totals(converted: DataFrame, companies: DataFrame, company_count: int
     A filer with several share classes counts once, in the sector of its first symbol.
     """
     value = F.col("value")
-    sectors = first_per_key(listed_filers(companies, "sector"), ["cik"], ["symbol"])
     is_comparable = ~F.col("rate_missing") & (F.col("original_currency") != SHARES)
     keys = ["sector", "item", "fiscal_year"]
     rows = (
         converted.where((F.col("fiscal_period") == "FY") & value.isNotNull() & is_comparable)
-        .join(sectors, "cik")
+        .join(filer_sectors(companies), "cik")
         .select(*keys, "cik", "value")
     )
     if not fits_one_task(company_count):

@@ -38,6 +38,12 @@ def listed_filers(companies: DataFrame, *attributes: str) -> DataFrame:
     )
 
 
+def filer_sectors(companies: DataFrame) -> DataFrame:
+    """Each listed filer once, in the ``sector`` of its first symbol."""
+    filers = listed_filers(companies, "sector")
+    return filers.groupBy("cik").agg(F.min_by("sector", "symbol").alias("sector"))
+
+
 def of_companies(rows: DataFrame, companies: DataFrame) -> DataFrame:
     """The rows whose symbol, in any case, is in the directory."""
     listed = companies.select(F.col("symbol").alias("listed_symbol"))

@@ -1,12 +1,12 @@
 """Joins of filings and prices in time."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.accounting import DOLLARS, SHARES
 from ledgerlake.functions.numbers import percent_return
 from ledgerlake.operators.companies import listed_filers, of_companies
-from ledgerlake.operators.filings import accepted_facts, chart_items, mapped_facts
+from ledgerlake.operators.filings import accepted_facts, concepts_with_role, mapped_facts
 from ledgerlake.operators.prices import by_date
 
 # Calendar days on either side of a filing that show the reaction, and after it the drift.
@@ -22,10 +22,9 @@ def earnings_multiples(
     This as-of join is one sort: reports enter a symbol's sequence of closes on the day after they
     were filed, and every close takes the best report so far.
     """
-    eps_items = chart_items(concept_map).where(F.col("calc_role") == "eps")
     recency = F.struct("end_date", "filed", F.bitwise_not("fact_id").alias("priority"), "val")
     reports = (
-        mapped_facts(facts, concept_map.join(eps_items, "item", "left_semi"))
+        mapped_facts(facts, concepts_with_role(concept_map, "eps"))
         .where((F.col("fp") == "FY") & (F.upper("unit_code") == f"{DOLLARS}/{SHARES}"))
         .where(F.isnotnull("val"))
         .groupBy("cik", F.date_add("filed", 1).alias("date"))

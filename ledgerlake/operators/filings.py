@@ -30,6 +30,12 @@ def chart_items(concept_map: DataFrame) -> DataFrame:
     return first_per_key(concept_map.drop("concept"), ["item"], ["entry_no"])
 
 
+def concepts_with_role(concept_map: DataFrame, role: str) -> DataFrame:
+    """The entries of the concept map whose item has ``role``."""
+    items = chart_items(concept_map).where(F.col("calc_role") == role)
+    return concept_map.join(items, "item", "left_semi")
+
+
 def accepted_facts(facts: DataFrame) -> DataFrame:
     """The facts of periodic reports, with NaN and infinite values as null."""
     return facts.where(is_accepted_form(F.col("form"))).withColumn("val", finite(F.col("val")))
