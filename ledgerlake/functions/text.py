@@ -1,5 +1,6 @@
 """Normal forms of line titles, filer numbers and identifiers."""
 
+import json
 import re
 from collections.abc import Iterable
 
@@ -36,6 +37,11 @@ def is_valid_cik(code: Column) -> Column:
     return F.coalesce(code.rlike(rf"\A[0-9]{{{CIK_LENGTH}}}\z"), F.lit(False))
 
 
+def text_array(texts: Iterable[str]) -> Column:
+    """A literal array of any number of texts, sent to Spark in one piece."""
+    return F.from_json(F.lit(json.dumps(list(texts))), "array<string>")
+
+
 def clean_identifier(name: str) -> str:
     """The lower-case ASCII words of a table or column name, joined by underscores."""
     return "_".join(re.findall(r"[a-z0-9]+", name.lower()))
@@ -47,13 +53,14 @@ def quoted(name: str) -> str:
 
 
 def distinct_column_names(names: Iterable[str], taken: Iterable[str]) -> dict[str, str]:
-    """Map names found in data to column names that differ from all others in any case."""
-    used = {name.lower() for name in taken} | {""}
+    """Map names found in data to column names that stay distinct even when they are cleaned."""
+    used = {clean_identifier(name) for name in taken} | {""}
     columns = {}
     for name in names:
-        column = name
-        while column.lower() in used:
-            column += "_"
-        used.add(column.lower())
+        column, copy = name, 1
+        while clean_identifier(column) in used:
+            copy += 1
+            column = f"{name}_{copy}"
+        used.add(clean_identifier(column))
         columns[name] = column
     return columns

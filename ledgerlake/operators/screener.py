@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 
 from ledgerlake.execution import collect_bounded, local_frame
 from ledgerlake.functions.numbers import to_number
-from ledgerlake.functions.text import distinct_column_names, quoted
+from ledgerlake.functions.text import quoted
 from ledgerlake.operators.companies import FULL_PROFILE, with_profile
+from ledgerlake.operators.reshape import MAX_COLUMNS, keyed_columns, map_to_columns
 from ledgerlake.operators.selection import first_per_key
 
-MAX_FIELD_COLUMNS = 10_000
-
 LONG_COLUMNS = ("symbol", *FULL_PROFILE, "screener_metric", "metric_value")
 
 
@@ -66,7 +65,7 @@ def profiled_metrics(cells: DataFrame, companies: DataFrame) -> DataFrame:
 def long_table(cells: DataFrame, companies: DataFrame, fields: DataFrame) -> DataFrame:
     """``profiled_metrics`` followed by one text column per descriptor field."""
     listed = _in_column_order(fields.where("is_descriptor"))
-    names = [row.field_name for row in collect_bounded(listed, "descriptors", MAX_FIELD_COLUMNS)]
+    names = [row.field_name for row in collect_bounded(listed, "descriptors", MAX_COLUMNS)]
     descriptors = _pivot(cells.where("is_descriptor"), dict.fromkeys(names, "string"), LONG_COLUMNS)
     return profiled_metrics(cells, companies).join(descriptors, "symbol", "left")
 
@@ -92,19 +91,16 @@ def wide_table(cells: DataFrame, fields: DataFrame) -> DataFrame:
         F.when(is_numeric, "double").otherwise("string").alias("type")
     )
     found = _in_column_order(types.join(fields, "field_name", "left"))
-    columns = collect_bounded(found, "screener fields", MAX_FIELD_COLUMNS)
-    return _pivot(cells, {row.field_name: row.type for row in columns}, ["symbol"])
+    columns = collect_bounded(found, "screener fields", MAX_COLUMNS)
+    return _pivot(cells, {row.field_name: row.type for row in columns})
 
 
 def melt(wide: DataFrame) -> DataFrame:
     """The filled cells of a ``wide_table`` as ``text``, with their column's number and type."""
-    columns = wide.schema.fields[1:]
+    types, columns = dict(wide.dtypes), enumerate(keyed_columns(wide).items(), start=1)
     catalog = local_frame(
         wide.sparkSession,
-        [
-            (number, column.metadata["field_name"], column.dataType.simpleString())
-            for number, column in enumerate(columns, start=1)
-        ],
+        [(number, field, types[name]) for number, (field, name) in columns],
         "column_no int, field_name string, column_type string",
     )
     texts = ", ".join(f"string({quoted(name)})" for name in wide.columns)
@@ -128,12 +124,7 @@ def _in_column_order(fields: DataFrame) -> DataFrame:
     return fields.orderBy(F.asc_nulls_last("field_rank"), "field_name")
 
 
-def _pivot(cells: DataFrame, types: dict[str, str], taken: Sequence[str]) -> DataFrame:
-    """One row per symbol with a typed column per field, whose metadata keeps its exact name."""
+def _pivot(cells: DataFrame, types: dict[str, str], reserved: Sequence[str] = ()) -> DataFrame:
     by_field = F.map_from_entries(F.collect_list(F.struct("field_name", "text")))
-    texts = F.col("texts")
-    columns = [
-        texts[field].try_cast(types[field]).alias(column, metadata={"field_name": field})
-        for field, column in distinct_column_names(types, taken).items()
-    ]
-    return cells.groupBy("symbol").agg(by_field.alias("texts")).select("symbol", *columns)
+    rows = cells.groupBy("symbol").agg(by_field.alias("texts"))
+    return map_to_columns(rows, "texts", types, reserved)

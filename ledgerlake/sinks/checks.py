@@ -5,19 +5,26 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlake.functions.text import quoted
+
 
 class IntegrityError(ValueError):
     """Rows break a constraint of their table."""
 
 
 def require_key(rows: DataFrame, key: Sequence[str]) -> None:
-    """Raise unless the ``key`` columns are filled and unique."""
-    is_broken = F.col("count") > 1
-    for column in key:
-        is_broken |= F.isnull(column)
-    example = rows.groupBy(*key).count().where(is_broken).agg(F.first(F.struct(*key))).first()[0]
-    if example is not None:
-        raise IntegrityError(f"key is null or repeated: {example.asDict()}")
+    """Raise unless the ``key`` columns are filled and unique.
+
+    Only a hash of each key is shuffled; the keys themselves are compared where hashes repeat.
+    """
+    has_null = F.expr(" or ".join(f"{quoted(column)} is null" for column in key))
+    keys = rows.select(*key, F.xxhash64(*key).alias("key_hash"), has_null.alias("has_null"))
+    is_broken = (F.col("count") > 1) | F.col("has_null")
+    suspects = keys.groupBy("key_hash", "has_null").count().where(is_broken)
+    if suspects.count():
+        compared = keys.join(suspects, "key_hash", "left_semi").groupBy(*key, "has_null").count()
+        if example := compared.where(is_broken).select(*key).first():
+            raise IntegrityError(f"key is null or repeated: {example.asDict()}")
 
 
 def require_parents(rows: DataFrame, parents: DataFrame, column: str) -> None:
