@@ -26,6 +26,15 @@ FLOW_STATEMENTS = (INCOME_STATEMENT, CASH_FLOW_STATEMENT, COMPREHENSIVE_INCOME)
 PERIODIC_FORMS = ("10-K", "10-Q", "20-F", "40-F")
 AMENDMENT_SUFFIX = "/A"
 
+# The filing types of lines that were not filed: taken from a page, or derived from other lines.
+FROM_PAGE = "Scraped-JSON"
+DERIVED_Q4 = "Derived-Q4"
+DERIVED_FY = "Derived-FY"
+COPIED_Q4_BALANCE = "Derived-Q4-BS"
+COPIED_FY_BALANCE = "Derived-FY-BS"
+SUBTOTAL = "Derived-Calc"
+RATIO = "Derived-Ratio"
+
 DOLLARS = "USD"
 SHARES = "SHARES"
 

@@ -60,5 +60,10 @@ def percent_return(after: Column, before: Column) -> Column:
     return (after / before - 1) * 100
 
 
+def varies(value: Column | str) -> Column:
+    """An aggregate: whether values differ. The variance of equal ones need not come out as 0."""
+    return F.min(value) < F.max(value)
+
+
 def _tie_width(size: Column, places: int) -> Column:
     return F.least(size * (10.0**places * FLOAT_ERROR), F.lit(WIDEST_TIE))

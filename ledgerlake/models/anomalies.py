@@ -57,8 +57,8 @@ def score_periods(figures: DataFrame, sectors: DataFrame) -> DataFrame:
             strongest["z"].alias("top_z"),
         )
     )
-    ranked = with_standings(scores, ["sector"], "score", "sector", largest_group(scores, ["sector"]))
-    return ranked.select(
+    largest = largest_group(scores, ["sector"])
+    return with_standings(scores, ["sector"], "score", "sector", largest).select(
         *scores.columns,
         (F.col("sector_larger") + 1).alias("sector_rank"),
         (F.col("score") >= REVIEW_SCORE).alias("needs_review"),

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.execution import materialize
+from ledgerlake.functions.numbers import varies
 from ledgerlake.operators.screener import metric_columns
 
 FUNDAMENTALS = (
@@ -30,14 +31,13 @@ class Points:
 
 
 def standardised_points(metrics: DataFrame, names: Sequence[str] = FUNDAMENTALS) -> Points:
-    """The symbols that have all the metrics ``names``, each metric scaled to mean 0 and deviation 1.
+    """The symbols that have all the metrics ``names``, each scaled to mean 0 and deviation 1.
 
     A metric that is the same for all symbols becomes 0.
     """
     wide = materialize(metric_columns(metrics, names))
-    count, *scales = wide.agg(
-        F.count("*"), *[F.struct(F.avg(name), F.stddev_pop(name)) for name in names]
-    ).first()
+    moments = [F.struct(F.avg(name), F.when(varies(name), F.stddev_pop(name))) for name in names]
+    count, *scales = wide.agg(F.count("*"), *moments).first()
     coordinates = [
         (F.col(name) - mean) / deviation if deviation else F.lit(0.0)
         for name, (mean, deviation) in zip(names, scales, strict=True)

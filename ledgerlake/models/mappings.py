@@ -74,11 +74,11 @@ def suggest_items(
     )
     statement, similarity = F.col("statement_type"), F.zeroifnull("name_similarity")
     agreement = F.zeroifnull("equal_figures") / (F.col("figures") + PRIOR_MISSES)
-    same_kind = F.when(F.col("is_balance"), ~is_flow(statement)).otherwise(statement != BALANCE_SHEET)
+    clashes = F.when(F.col("is_balance"), is_flow(statement)).otherwise(statement == BALANCE_SHEET)
     scored = (
         evidence.join(names, NAME)
         .join(chart_items(concept_map), "item")
-        .where(same_kind)
+        .where(~clashes)
         .select(
             *NAME,
             "item",

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.execution import materialize
+from ledgerlake.functions.numbers import varies
 from ledgerlake.operators.screener import metric_columns
 
 MIN_SECTOR_SIZE = 5
@@ -44,14 +45,14 @@ def with_least_squares(
     """Add ``group_size`` and the ``fitted`` value of a least-squares fit with intercept per group.
 
     One aggregation gives each group's covariances. Its normal equations are solved in that one
-    row by Gauss-Jordan elimination, in which a collinear regressor gets the coefficient 0.
+    row by Gauss-Jordan elimination, in which a constant or collinear regressor gets no weight.
     """
     names, size = [*regressors, target], len(regressors)
     cells = [(i, j) for i in range(size) for j in range(size + 1)]
     fits = rows.groupBy(group).agg(
         F.count("*").alias("group_size"),
         *[F.avg(name).alias(f"mean_{i}") for i, name in enumerate(names)],
-        *[F.var_pop(name).alias(f"variance_{i}") for i, name in enumerate(regressors)],
+        *[F.when(varies(x), F.var_pop(x)).alias(f"variance_{i}") for i, x in enumerate(regressors)],
         *[F.covar_pop(names[i], names[j]).alias(f"m_{i}_{j}") for i, j in cells],
     )
     for pivot in range(size):

@@ -38,7 +38,7 @@ STANDARD_SCREEN = ScreenCriteria()
 def metric_benchmarks(metrics: DataFrame, company_count: int) -> DataFrame:
     """Each screener value beside its sector's and industry's median, with its percentile."""
     columns = ["symbol", "screener_metric", "sector", "industry", "metric_value"]
-    rows = _among_peers(metrics.select(*columns), ["screener_metric"], "metric_value", company_count)
+    rows = _among_peers(metrics[columns], ["screener_metric"], "metric_value", company_count)
     others = F.greatest(F.col("industry_peers") - 1, F.lit(1))
     return rows.select(
         *columns,
@@ -51,9 +51,9 @@ def metric_benchmarks(metrics: DataFrame, company_count: int) -> DataFrame:
 
 
 def ratio_benchmarks(ratios: DataFrame, company_count: int) -> DataFrame:
-    """Each published ratio beside its industry's and sector's for the same period, with its rank."""
+    """Each ratio beside its industry's and sector's for the same period, with its rank."""
     columns = ["symbol", "item", "header", "sector", "industry", "value"]
-    return _among_peers(ratios.select(*columns), ["item", "header"], "value", company_count).select(
+    return _among_peers(ratios[columns], ["item", "header"], "value", company_count).select(
         *columns,
         "industry_peers",
         "industry_mean",

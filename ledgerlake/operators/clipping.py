@@ -67,8 +67,8 @@ def _clip(values: np.ndarray) -> tuple:
 
 def _clip_by_passes(values: DataFrame) -> DataFrame:
     """What a group keeps is always one interval, so only its bounds pass from step to step."""
-    value = F.col("value")
-    has_outlier = _is_outlier(F.col("low")) | _is_outlier(F.col("high"))
+    value, low, high = F.col("value"), F.col("low"), F.col("high")
+    has_outlier = (low < high) & (_is_outlier(low) | _is_outlier(high))
     remaining, settled = values.withColumn("total", F.lit(None).cast("bigint")), []
     for passes in itertools.count():
         moments = materialize(
@@ -85,13 +85,11 @@ def _clip_by_passes(values: DataFrame) -> DataFrame:
         unsettled = moments.where(has_outlier)
         if unsettled.isEmpty():
             break
-        remaining = values.join(unsettled, "group").where(
-            value.between(F.col("low"), F.col("high")) & ~_is_outlier(value)
-        )
+        stays = value.between(low, high) & ~_is_outlier(value)
+        remaining = values.join(unsettled, "group").where(stays)
     removed = F.col("total") - F.col("kept")
     return reduce(DataFrame.unionByName, settled).withColumn("removed", removed)
 
 
 def _is_outlier(value: Column) -> Column:
-    too_far = F.abs(value - F.col("mean")) > F.col("deviation") * OUTLIER_DEVIATIONS
-    return F.coalesce(too_far, F.lit(False))
+    return F.abs(value - F.col("mean")) > F.col("deviation") * OUTLIER_DEVIATIONS

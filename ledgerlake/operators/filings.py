@@ -56,17 +56,21 @@ def best_facts(facts: DataFrame, position: Sequence[str] = ("fact_id",)) -> Data
 
 
 def filed_lines(
-    facts: DataFrame, concept_map: DataFrame, position: Sequence[str] = ("fact_id",)
+    facts: DataFrame,
+    concept_map: DataFrame,
+    position: Sequence[str] = ("fact_id",),
+    by_filer: bool = False,
 ) -> DataFrame:
     """One statement line per filer, item and fiscal period, from mapped facts.
 
     A filing labels its comparison figures with its own fiscal period, so among the best facts of
     one period the first filed wins, and within that filing the latest period end.
 
-    Only ``best_facts`` sees the raw volume. After it a filer has at most one row per item and
-    date, so the lines are partitioned by filer once and later steps reuse that partitioning.
+    Only ``best_facts`` sees the raw volume; after it a filer has at most one row per item and date.
+    With ``by_filer`` these are partitioned by filer, so later per-filer steps need no shuffle.
     """
-    dated = best_facts(facts, position).dropna(subset=["fy", "fp"]).repartition("cik")
+    dated = best_facts(facts, position).dropna(subset=["fy", "fp"])
+    dated = dated.repartition("cik") if by_filer else dated.repartition("cik", "item", "fy")
     chosen = first_per_key(dated, ["cik", "item", "fy", "fp"], ["filed", F.desc("end_date")])
     return chosen.select(
         "cik",

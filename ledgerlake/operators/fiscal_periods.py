@@ -4,15 +4,20 @@
 window or a generator within one owner, so the lines are read once and never shuffled again.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.accounting import BALANCE_SHEET, SHARES, is_flow
+from ledgerlake.functions.accounting import (
+    BALANCE_SHEET,
+    COPIED_FY_BALANCE,
+    COPIED_Q4_BALANCE,
+    DERIVED_FY,
+    DERIVED_Q4,
+    SHARES,
+    is_flow,
+)
 from ledgerlake.functions.periods import QUARTERS, period_header, quarter_index
 
-DERIVED_Q4 = "Derived-Q4"
-DERIVED_FY = "Derived-FY"
-
 
 def single_quarters(lines: DataFrame, owner: str, is_cumulative: Column | bool = True) -> DataFrame:
     """Turn year-to-date Q2 and Q3 flow figures into those of the quarter alone.
@@ -58,7 +63,7 @@ def align_periods(lines: DataFrame, owner: str) -> DataFrame:
         F.when(period == "Q4", full_year).when(period == "FY", if_vacant("Q4")),
     )
     is_copy = ~half_yearly & (label != period)
-    copy_type = F.concat(F.lit("Derived-"), label, F.lit("-BS"))
+    copy_type = F.when(label == "FY", COPIED_FY_BALANCE).otherwise(COPIED_Q4_BALANCE)
     return (
         lines.withColumn("half_yearly", reports("Q2") & reports("Q4") & ~reports("Q1", "Q3"))
         .withColumn("labels", F.array(own_label, copy_label))
@@ -118,7 +123,7 @@ def monetary_quarters(lines: DataFrame, owner: str) -> DataFrame:
     )
 
 
-def _item_year(owner: str):
+def _item_year(owner: str) -> WindowSpec:
     return Window.partitionBy(owner, "item", "fiscal_year")
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.numbers import percent_return
+from ledgerlake.functions.numbers import percent_return, varies
 from ledgerlake.operators.prices import by_date, month_start
 from ledgerlake.operators.screener_summary import QUANTILE_ACCURACY
 
@@ -54,9 +54,8 @@ def market_regression(returns: DataFrame) -> DataFrame:
     """The least-squares line of each symbol's returns on the mean return of all symbols."""
     own, market = F.col("daily_return"), F.col("market_return")
     market_returns = returns.groupBy("date").agg(F.avg(own).alias("market_return"))
-    market_varies, own_varies = F.min(market) < F.max(market), F.min(own) < F.max(own)
     covariance = F.covar_pop(own, market)
-    beta = F.when(market_varies, F.try_divide(covariance, F.var_pop(market)))
+    beta = F.when(varies(market), F.try_divide(covariance, F.var_pop(market)))
     return (
         returns.join(market_returns, "date")
         .groupBy("symbol")
@@ -64,7 +63,7 @@ def market_regression(returns: DataFrame) -> DataFrame:
             F.count("*").alias("days"),
             beta.alias("beta"),
             (F.avg(own) - beta * F.avg(market)).alias("alpha"),
-            F.when(own_varies, F.try_divide(beta * covariance, F.var_pop(own))).alias("r_squared"),
+            F.when(varies(own), F.try_divide(beta * covariance, F.var_pop(own))).alias("r_squared"),
         )
         .where(F.col("days") >= MIN_RETURN_DAYS)
     )

@@ -14,12 +14,13 @@ from ledgerlake.functions.accounting import (
     BALANCE_SHEET,
     CASH_FLOW_STATEMENT,
     INCOME_STATEMENT,
+    RATIO,
     SHARES,
+    SUBTOTAL,
 )
 from ledgerlake.functions.numbers import round_half_even
 from ledgerlake.operators.selection import first_per_key
 
-SUBTOTAL, RATIO = "Derived-Calc", "Derived-Ratio"
 GROSS_PROFIT = "Gross Profit"
 METRIC_PLACES = 4
 
@@ -93,7 +94,7 @@ SOLVENCY_RATIOS = (
 
 
 def template_line() -> Column:
-    """An aggregate for a period's first reported monetary line, which lends it date and currency."""
+    """An aggregate: a period's first reported monetary line, which gives its date and currency."""
     line = F.struct(
         "sort_order_item",
         "item",

@@ -136,7 +136,7 @@ def _visits(
 
 
 def _closest(searchers: np.ndarray, cell: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """Positions and distances of each searcher's closest cell points, earlier ones first on ties."""
+    """Positions and distances of each searcher's closest cell points, ties in cell order."""
     count = min(count, len(cell))
     positions = np.empty((len(searchers), count), dtype=np.int64)
     squares = np.empty((len(searchers), count))
@@ -147,7 +147,8 @@ def _closest(searchers: np.ndarray, cell: np.ndarray, count: int) -> tuple[np.nd
         remaining = sum((own[:, None] - other) ** 2 for own, other in zip(chunk.T, cell.T))
         for place in range(count):
             best = remaining.argmin(axis=1)
-            positions[start + rows, place], squares[start + rows, place] = best, remaining[rows, best]
+            positions[start + rows, place] = best
+            squares[start + rows, place] = remaining[rows, best]
             remaining[rows, best] = np.inf
     return positions, np.sqrt(squares)
 

@@ -181,3 +181,38 @@ def quarter_gaps(lines: DataFrame, owner: str) -> DataFrame:
             (quarter - before - 1).cast("int").alias("quarters_missing"),
         )
     )
+
+
+def data_coverage(
+    companies: DataFrame, lines: DataFrame, ratios: DataFrame, closes: DataFrame
+) -> DataFrame:
+    """Per company, how many filed lines, ratios and closes it has and how recent they are."""
+
+    def extent(rows: DataFrame, key: str, date: str, count: str, latest: str) -> DataFrame:
+        return rows.groupBy(key).agg(F.count("*").alias(count), F.max(date).alias(latest))
+
+    filed = extent(lines, "cik", "filed_date", "filed_lines", "last_filed")
+    published = extent(ratios, "symbol", "period_date", "ratio_values", "last_ratio")
+    traded = extent(closes, "symbol", "date", "closes", "last_close")
+    counts = ["filed_lines", "ratio_values", "closes"]
+    return (
+        companies.select("symbol", "sector")
+        .join(filed.join(listed_filers(companies), "cik").drop("cik"), "symbol", "left")
+        .join(published, "symbol", "left")
+        .join(traded, "symbol", "left")
+        .fillna(0, counts)
+        .withColumn("is_complete", F.least(*counts) > 0)
+    )
+
+
+def implausible_bars(days: DataFrame) -> DataFrame:
+    """The daily bars that cannot be right, each with the first ``fault`` that applies."""
+    low, high = F.col("low"), F.col("high")
+    is_incomplete = F.isnull(F.col("open") + high + low + F.col("close") + F.col("volume"))
+    is_in_range = F.col("open").between(low, high) & F.col("close").between(low, high)
+    fault = (
+        F.when(is_incomplete, "missing_value")
+        .when((F.least("open", high, low, "close") <= 0) | (F.col("volume") < 0), "not_positive")
+        .when(~is_in_range, "outside_range")
+    )
+    return days.withColumn("fault", fault).where(F.isnotnull("fault"))

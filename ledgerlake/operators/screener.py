@@ -31,15 +31,11 @@ def current_cells(cells: DataFrame) -> DataFrame:
 
 def named_cells(cells: DataFrame, fields: DataFrame) -> DataFrame:
     """Cells with their ``field_name``; an unlisted key is a metric under its own name."""
-    return (
-        cells.where(F.isnotnull("field_key"))
-        .join(fields.drop("field_rank"), "field_key", "left")
-        .withColumns(
-            {
-                "field_name": F.coalesce("field_name", "field_key"),
-                "is_descriptor": F.coalesce("is_descriptor", F.lit(False)),
-            }
-        )
+    return cells.join(fields.drop("field_rank"), "field_key", "left").withColumns(
+        {
+            "field_name": F.coalesce("field_name", "field_key"),
+            "is_descriptor": F.coalesce("is_descriptor", F.lit(False)),
+        }
     )
 
 
@@ -87,9 +83,8 @@ def wide_table(cells: DataFrame, fields: DataFrame) -> DataFrame:
     A column is of type double if all its values came as numbers, and text otherwise.
     """
     is_numeric = F.bool_and(F.col("is_numeric") | F.isnull("text"))
-    types = cells.groupBy("field_name").agg(
-        F.when(is_numeric, "double").otherwise("string").alias("type")
-    )
+    column_type = F.when(is_numeric, "double").otherwise("string")
+    types = cells.groupBy("field_name").agg(column_type.alias("type")).dropna()
     found = _in_column_order(types.join(fields, "field_name", "left"))
     columns = collect_bounded(found, "screener fields", MAX_COLUMNS)
     return _pivot(cells, {row.field_name: row.type for row in columns})
@@ -112,7 +107,7 @@ def melt(wide: DataFrame) -> DataFrame:
 
 
 def upserted_cells(stored: DataFrame, cells: DataFrame) -> DataFrame:
-    """``cells``, and the cells of those symbols in a stored ``wide_table`` that they do not cover."""
+    """``cells`` together with those of all other symbols in a stored ``wide_table``."""
     kept = melt(stored.join(cells, "symbol", "left_anti")).withColumn(
         "is_numeric", F.col("column_type") == "double"
     )
@@ -125,6 +120,6 @@ def _in_column_order(fields: DataFrame) -> DataFrame:
 
 
 def _pivot(cells: DataFrame, types: dict[str, str], reserved: Sequence[str] = ()) -> DataFrame:
-    by_field = F.map_from_entries(F.collect_list(F.struct("field_name", "text")))
-    rows = cells.groupBy("symbol").agg(by_field.alias("texts"))
+    filled = F.when(F.isnotnull("text"), F.struct("field_name", "text"))
+    rows = cells.groupBy("symbol").agg(F.map_from_entries(F.collect_list(filled)).alias("texts"))
     return map_to_columns(rows, "texts", types, reserved)

@@ -21,7 +21,7 @@ ALERT_DEVIATIONS = 3
 
 
 def trend_signals(closes: DataFrame) -> DataFrame:
-    """Moving averages, the ``trend`` of the 50-day against the 200-day, and where it ``crossed``."""
+    """Moving averages, the 50-day's ``trend`` against the 200-day, and where it ``crossed``."""
     lead, trend = F.col("ma_50") - F.col("ma_200"), F.col("trend")
     side = F.when(lead > TREND_MARGIN, "Above").when(lead.isNotNull(), "Below")
     return (
@@ -50,8 +50,8 @@ def horizon_returns(closes: DataFrame, as_of: datetime.date) -> DataFrame:
         return [F.max(day).alias(f"{name}_date"), F.max_by("close", day).alias(name)]
 
     bases = [
-        F.struct(F.lit(name).alias("horizon"), F.lit(years).alias("years"), *last_close(day, "base"))
-        for name, day, years in horizons
+        F.struct(F.lit(name).alias("horizon"), F.lit(span).alias("years"), *last_close(day, "base"))
+        for name, day, span in horizons
     ]
     end, base = F.col("end"), F.col("base")
     return (
@@ -139,7 +139,8 @@ def strength_and_range(days: DataFrame) -> DataFrame:
         )
     )
     strength = F.coalesce(F.try_divide(gain * 100, gain + loss), F.lit(50.0))
-    return wilder_smoothed(moves, "symbol", "date", ["gain", "loss", "span"], SMOOTHING_DAYS).select(
+    smoothed = wilder_smoothed(moves, "symbol", "date", ["gain", "loss", "span"], SMOOTHING_DAYS)
+    return smoothed.select(
         "symbol",
         "date",
         strength.alias(f"rsi_{SMOOTHING_DAYS}"),

@@ -4,16 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.execution import materialize, run_together
+from ledgerlake.functions.accounting import DERIVED_FY, DERIVED_Q4
 from ledgerlake.functions.periods import year_month
 from ledgerlake.operators.currency import in_dollars, monthly_rates
 from ledgerlake.operators.filings import LINE_COLUMNS, filed_lines, mapped_facts
-from ledgerlake.operators.fiscal_periods import (
-    DERIVED_FY,
-    DERIVED_Q4,
-    align_periods,
-    complete_years,
-    single_quarters,
-)
+from ledgerlake.operators.fiscal_periods import align_periods, complete_years, single_quarters
 from ledgerlake.operators.metrics import (
     RETURN_RATIOS,
     SOLVENCY_RATIOS,
@@ -30,15 +25,16 @@ from ledgerlake.sources.raw_tables import RawTables
 from ledgerlake.sources.responses import FILING_DOCS
 
 
-def lines_of(raw: RawTables) -> DataFrame:
-    """Every filer's filed lines."""
+def lines_of(raw: RawTables, by_filer: bool = False) -> DataFrame:
+    """Every filer's filed lines, partitioned by filer on request."""
     concept_map = raw["concept_map"]
-    return filed_lines(mapped_facts(raw["filing_facts"], concept_map), concept_map)
+    facts = mapped_facts(raw["filing_facts"], concept_map)
+    return filed_lines(facts, concept_map, by_filer=by_filer)
 
 
 def quarter_lines_of(raw: RawTables) -> DataFrame:
-    """Every filer's filed lines, with flow figures for single quarters."""
-    return single_quarters(lines_of(raw), "cik")
+    """Every filer's filed lines, with flow figures for single quarters, partitioned by filer."""
+    return single_quarters(lines_of(raw, by_filer=True), "cik")
 
 
 def dollar_lines_of(raw: RawTables) -> DataFrame:
@@ -108,8 +104,8 @@ def usd_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def statement_row_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number each filer's lines so that its statements read by item and through time."""
-    lines = lines_of(RawTables(spark, data_dir)).withColumn("sort_order_metric", F.lit(0))
-    return number_lines(lines, "cik").select(
+    lines = lines_of(RawTables(spark, data_dir), by_filer=True)
+    return number_lines(lines.withColumn("sort_order_metric", F.lit(0)), "cik").select(
         "cik",
         "item",
         "header",

@@ -35,7 +35,9 @@ def set_aside(warehouse: Warehouse, source: ResponseFormat, responses: DataFrame
     warehouse.quarantine(source.table).replace(source.unreadable(responses))
 
 
-def set_pages_aside(warehouse: Warehouse, name: str, pages: DataFrame, kinds: Sequence[str]) -> None:
+def set_pages_aside(
+    warehouse: Warehouse, name: str, pages: DataFrame, kinds: Sequence[str]
+) -> None:
     """Store the unreadable company pages of some kinds in the quarantine, as table ``name``."""
     warehouse.quarantine(name).replace(COMPANY_PAGES.unreadable(pages_of_kind(pages, kinds)))
 

@@ -6,11 +6,14 @@ from pyspark.sql import functions as F
 from ledgerlake.execution import materialize
 from ledgerlake.operators.currency import in_dollars, monthly_rates, revalue_at_last_rate
 from ledgerlake.operators.filings import mapped_facts
+from ledgerlake.operators.prices import daily_bars, daily_closes
 from ledgerlake.operators.quality import (
     balance_identity,
     compare_ratios,
     concept_backlog,
+    data_coverage,
     filing_failures,
+    implausible_bars,
     quarter_gaps,
     reconcile_sources,
     restatements,
@@ -31,6 +34,18 @@ def cik_failure_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return filing_failures(work.companies, work.raw["filing_facts"], lines_of(work.raw))
 
 
+def company_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which companies have filings, ratios and prices, and how recent each of them is."""
+    work = WorkList(spark, data_dir)
+    closes = daily_closes(work.raw["price_bars"])
+    return data_coverage(work.companies, lines_of(work.raw), published_ratios(work), closes)
+
+
+def price_bar_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the daily bars that are incomplete or inconsistent and should be fetched again."""
+    return implausible_bars(daily_bars(RawTables(spark, data_dir)["price_bars"]))
+
+
 def unmapped_concepts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the filed concepts that the chart does not map yet by how many filers use them."""
     raw = RawTables(spark, data_dir)
@@ -70,7 +85,7 @@ def balance_identity_check(
 
 def missing_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the holes in each quarterly filer's history, item by item."""
-    return quarter_gaps(lines_of(RawTables(spark, data_dir)), "cik")
+    return quarter_gaps(lines_of(RawTables(spark, data_dir), by_filer=True), "cik")
 
 
 def missing_rate_repair(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,9 +25,6 @@ STATEMENT_KINDS = ("income", "balance", "cashflow")
 RATIO_KINDS = ("ratios",)
 PROFILE_KINDS = ("profile",)
 
-# The filing type of every figure that comes from a page.
-PAGE_FILING_TYPE = "Scraped-JSON"
-
 # Period and year in a column label such as 'Q1 2024 (restated)'.
 LABEL_PATTERN = r"([A-Z0-9]+)\s(\d{4})"
 

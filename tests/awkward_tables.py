@@ -12,7 +12,7 @@ from pathlib import Path
 from tests.builders import PointerPage, day, instant, millis, screener_body, write_raw_tables
 
 SYMBOLS = ["AA", "Ab.B", "BÉ", "cc", "DD", "EE", "FF", "GG", "HH", "II", "JJ", "KK", "LL", "MM"]
-CIKS = ["1", "1.0", "0000000002", "3", "4", "5", "6", "7", "n/a", None, "", "12345678901", "99", " 8"]
+CIKS = ["1", "1.0", "0000000002", "3", "4", "5", "6", "7", "n/a", None, "", "1" * 11, "99", " 8"]
 
 CHART = {
     "Balance Sheet": [
@@ -189,13 +189,13 @@ def _filing_facts(dice, concepts):
             for _, concept, item, *_ in concepts * 2:
                 if dice.random() < 0.3:
                     continue
-                unit = {"Per share": f"{currency}/shares", "Share count": "shares"}.get(item, currency)
+                units = {"Per share": f"{currency}/shares", "Share count": "shares"}
                 filed = end + datetime.timedelta(days=dice.choice([30, 30, 31, 400]))
                 yield (
                     f"{cik:010d}",
                     "us-gaap" if cik < 5 else "ifrs-full",
                     _mostly(dice, concept, ["Other", "csales", "Rare"]),
-                    _mostly(dice, unit, ["usd", "shares", "AAA"]),
+                    _mostly(dice, units.get(item, currency), ["usd", "shares", "AAA"]),
                     dice.choice([None, day(f"{year - 1}-03-01")]),
                     _mostly(dice, end, [day(f"{year - 1}-02-28")]),
                     _mostly(dice, _amount(dice), [None, math.nan, math.inf]),
@@ -266,7 +266,8 @@ def _table_page(dice) -> str:
         "fiscalYear": page.cells([dice.choice([2023, "2024", 2024, 2024.5]) for _ in range(7)]),
     }
     for key in dice.sample(["a", "B", "c.d", "e", "f", "g", "h"], 6):
-        cells = [_mostly(dice, _json_number(dice), [[2.5, "est"]]) for _ in range(dice.randint(5, 9))]
+        length = dice.randint(5, 9)
+        cells = [_mostly(dice, _json_number(dice), [[2.5, "est"]]) for _ in range(length)]
         pointers = [_mostly(dice, page.slot(cell), BAD_POINTERS) for cell in cells]
         entries[key] = _mostly(dice, page.slot(pointers), [pointers[0]] * 7 + BAD_POINTERS, 0.25)
         for _ in range(dice.choice([0, 1, 1, 1, 1, 2])):
@@ -275,7 +276,8 @@ def _table_page(dice) -> str:
     labels = dice.choice([None, [], [5], dice.sample([*labels, "Current", None], 8)])
     body = json.loads(page.body(entries, labels))
     decoys = [None, 3, {"type": "skip", "data": page.slots[:1]}, {"type": "data", "data": []}]
-    body["nodes"] = dice.sample(decoys, 2) + body["nodes"] + [{"type": "data", "data": page.slots[:1]}]
+    second_table = {"type": "data", "data": page.slots[:1]}
+    body["nodes"] = [*dice.sample(decoys, 2), *body["nodes"], second_table]
     return json.dumps(body)
 
 
@@ -310,7 +312,8 @@ def _price_bars(dice):
 def _price_pages(dice):
     def bar():
         time = millis(day("2025-06-20") + datetime.timedelta(days=dice.randrange(-3, 30)))
-        time = _mostly(dice, time, [None, str(time), time + 0.5, -1, millis(day("2024-03-04"))], 0.2)
+        long_ago = millis(day("2024-03-04"))
+        time = _mostly(dice, time, [None, str(time), time + 0.5, -1, long_ago], 0.2)
         return _mostly(dice, {"t": time, **{key: _json_number(dice) for key in "ohlcv"}}, [None, 1])
 
     for symbol in (*SYMBOLS[:8], "new") * 3:
@@ -349,6 +352,7 @@ def _fx_observations(dice):
         yield currency, frequency, day("2007-12-31"), ".", currency == "BBB"
         yield currency, frequency, day("2008-01-01"), first, False
         for _ in range(60):
-            date = datetime.date(dice.randint(2022, 2024), dice.randint(1, 12), dice.choice([1, 15]))
+            year, month = dice.randint(2022, 2024), dice.randint(1, 12)
+            date = datetime.date(year, month, dice.choice([1, 15]))
             value = dice.choice(["1.2345", "1.2346", " 0.5 ", "3.2", "0", ".", None, "1e1"])
             yield currency, frequency, date, value, False

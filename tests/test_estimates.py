@@ -56,7 +56,8 @@ def test_item_coverage_for_all_years_and_for_a_span_of_stored_years(spark, large
     sketches = Warehouse(spark, str(tmp_path)).table("item_coverage_sketches").read()
     recent = estimate_coverage(sketches.where(F.col("filed_year") >= 2022))
     for since, estimates in ((0, everything.collect()), (2022, recent.collect())):
-        exact = {row[:2]: row[2:] for row in database(large_dir).execute(COVERAGE, [since]).fetchall()}
+        counted = database(large_dir).execute(COVERAGE, [since]).fetchall()
+        exact = {row[:2]: row[2:] for row in counted}
         assert len(estimates) == len(exact)
         for row in estimates:
             for estimate, true in zip(row[2:], exact[row[:2]], strict=True):

@@ -5,7 +5,6 @@ import statistics
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from ledgerlake.cli import jobs
 from ledgerlake.execution import local_frame
@@ -35,9 +34,9 @@ def test_standings_match_brute_force(spark, group_bound):
     rows = [(n, dice.choice(["a", "a", None]), dice.choice([3, dice.random()])) for n in range(300)]
     rows += [(300, "lone", 1), (301, "two", -1), (302, "two", 2)]
     frame = local_frame(spark, rows, "id int, key string, value double")
-    standings = order_statistics.with_standings(frame, ["key"], "value", "my", group_bound).collect()
-    assert sorted(row.id for row in standings) == list(range(len(rows)))
-    for row in standings:
+    standings = order_statistics.with_standings(frame, ["key"], "value", "my", group_bound)
+    assert as_set(standings, "id", "key", "value") == set(rows)
+    for row in standings.collect():
         peers = [value for _, key, value in rows if key == row.key]
         assert row.my_peers == len(peers)
         assert row.my_smaller == sum(value < row.value for value in peers)

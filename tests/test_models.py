@@ -156,7 +156,7 @@ def test_revenue_forecast_beats_last_years_quarter(spark, large_dir, tmp_path):
             expected.add((*key, last.header.iloc[5], *last.original_value.iloc[[5, 1]]))
     assert set(result.drop(columns="forecast").itertuples(index=False)) == expected
 
-    errors = [((result[name] / result.actual - 1).abs()).median() for name in ("forecast", "baseline")]
+    errors = [abs(result[name] / result.actual - 1).median() for name in ("forecast", "baseline")]
     assert errors[0] <= 0.7 * errors[1]
     report = Warehouse(spark, str(tmp_path)).table("revenue_forecast_error").read().first()
     assert tuple(report) == pytest.approx((len(result), *errors), rel=0.05)

@@ -26,6 +26,10 @@ def by_period(lines):
     return dict(as_set(lines, "fiscal_period", "original_value"))
 
 
+def vocabulary_from(spark, **tables):
+    return Vocabulary(**{name: raw_frame(spark, name, rows) for name, rows in tables.items()})
+
+
 def calculated(spark, lines, formulas):
     frame = line_frame(spark, lines)
     totals = metrics.with_prior_balances(metrics.period_totals(frame, "cik"), frame, "cik")
@@ -101,22 +105,25 @@ def test_amounts_that_cancel_are_a_zero_total(spark):
 
 def test_a_subtotal_with_a_role_feeds_the_ratios(spark):
     formulas = metrics.SUBTOTALS[1:] + metrics.RETURN_RATIOS + metrics.SOLVENCY_RATIOS
-    vocabulary = Vocabulary(
-        raw_frame(spark, "concept_map", [(1, "G", "Gross Profit", "Income Statement", 1, "interest")]),
-        raw_frame(spark, "item_aliases", []),
-        raw_frame(spark, "metric_tree", [(n, f.item, "?", 1, True) for n, f in enumerate(formulas)]),
+    vocabulary = vocabulary_from(
+        spark,
+        concept_map=[(1, "G", "Gross Profit", "Income Statement", 1, "interest")],
+        item_aliases=[],
+        metric_tree=[(n, formula.item, "?", 1, True) for n, formula in enumerate(formulas)],
     )
-    lines = line_frame(spark, [line("revenue", "FY_2024", 8), line("operating_income", "FY_2024", 2)])
-    values = dict(as_set(with_metrics(lines, "cik", vocabulary), "item", "original_value"))
+    lines = [line("revenue", "FY_2024", 8), line("operating_income", "FY_2024", 2)]
+    completed = with_metrics(line_frame(spark, lines), "cik", vocabulary)
+    values = dict(as_set(completed, "item", "original_value"))
     assert values["Interest Coverage Ratio"] == 0.25
 
 
 def test_titles_resolve_through_aliases_and_the_metric_tree(spark):
     parents = {"Deep": "Margin", "Margin": "eps (basic)", "Hen": "Egg", "Egg": "Hen"}
-    vocabulary = Vocabulary(
-        raw_frame(spark, "concept_map", [(1, "B", "Basic", "Income Statement", 7, None)]),
-        raw_frame(spark, "item_aliases", [(1, "eps (basic)", "Basic"), (2, "eps (diluted)", "Other")]),
-        raw_frame(spark, "metric_tree", [(n, *p, 1, True) for n, p in enumerate(parents.items())]),
+    vocabulary = vocabulary_from(
+        spark,
+        concept_map=[(1, "B", "Basic", "Income Statement", 7, None)],
+        item_aliases=[(1, "eps (basic)", "Basic"), (2, "eps (diluted)", "Other")],
+        metric_tree=[(n, *link, 1, True) for n, link in enumerate(parents.items())],
     )
     expected = {
         ("EPS (Basic)", "Basic", 7),
@@ -126,7 +133,8 @@ def test_titles_resolve_through_aliases_and_the_metric_tree(spark):
         ("Novel", "Novel", 9999),
     }
     titles = local_frame(spark, [row[:1] for row in expected], "title string")
-    assert as_set(vocabulary.resolve(titles, "title"), "title", "item", "sort_order_item") == expected
+    resolved = vocabulary.resolve(titles, "title")
+    assert as_set(resolved, "title", "item", "sort_order_item") == expected
 
 
 def test_rates_fall_back_from_an_unusable_series(spark):

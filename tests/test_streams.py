@@ -7,7 +7,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from ledgerlake.cli import jobs
-from ledgerlake.plans.streams import stream_monthly_prices, stream_price_alerts, stream_ratio_replace
+from ledgerlake.plans.streams import (
+    stream_monthly_prices,
+    stream_price_alerts,
+    stream_ratio_replace,
+)
 from ledgerlake.sinks.table import Table
 from tests.builders import as_set, instant, ratio_page, raw_table
 from tests.comparison import assert_same_rows, expected_rows
@@ -53,8 +57,8 @@ def test_a_stream_stopped_in_mid_batch_resumes(spark, awkward_dir, tmp_path, mon
 
 
 def test_a_revision_takes_back_the_bar_it_replaces_and_an_older_bar_does_not(deliver):
-    deliveries = [([bar(0, 10.0), bar(1, 20.0)], 15), ([bar(1, 40.0, 2)], 25), ([bar(1, 0.0, 1)], 25)]
-    for bars, average in deliveries:
+    first, revised, stale = [bar(0, 10.0), bar(1, 20.0)], [bar(1, 40.0, 2)], [bar(1, 0.0, 1)]
+    for bars, average in ((first, 15), (revised, 25), (stale, 25)):
         months = deliver(stream_monthly_prices, "price_bars", bars)
         assert as_set(months, "trading_days", "average_close") == {(2, average)}
 
