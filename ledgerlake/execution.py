@@ -8,7 +8,8 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -49,6 +50,11 @@ def spread(rows: DataFrame, *key: str) -> DataFrame:
     return rows.repartition(cores, *key) if 0 < len(rows.inputFiles()) < cores else rows
 
 
+def computed_once(value: Column) -> Column:
+    """``value`` as a generator of one row, so that later filters do not each compute it again."""
+    return F.explode(F.array(value))
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at once and return their results in order.
 

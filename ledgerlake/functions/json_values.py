@@ -11,8 +11,11 @@ from ledgerlake.functions.numbers import finite
 
 
 def member(value: Column, key: str) -> Column:
-    """One member of an object; null if it is absent or ``value`` is no object."""
-    return F.try_variant_get(value, f"$.{key}", "variant")
+    """One member of an object; null if it is absent or ``value`` is no object.
+
+    A cast is much cheaper than a path lookup where most values lack the member.
+    """
+    return value.try_cast(f"struct<{key}:variant>")[key]
 
 
 def json_type(value: Column) -> Column:

@@ -99,9 +99,8 @@ def _name_similarities(names: DataFrame, spellings: DataFrame) -> DataFrame:
 
     def postings(rows: DataFrame, column: str, size: str) -> DataFrame:
         triples = rows.withColumn("triples", _letter_triples(F.col(column)))
-        return triples.select(
-            *rows.columns, F.array_size("triples").alias(size), F.explode("triples").alias("triple")
-        )
+        triple = F.explode_outer("triples").alias("triple")
+        return triples.select(*rows.columns, F.array_size("triples").alias(size), triple)
 
     dice = 2 * F.col("count") / (F.col("own_size") + F.col("known_size"))
     return (
@@ -123,9 +122,10 @@ def _letter_triples(name: Column) -> Column:
 
 def _equal_figures(unknown: DataFrame, known_facts: DataFrame) -> DataFrame:
     """How many of a name's figures its filer also reported under an item, in the same period."""
-    known = known_facts.where(F.col("val") != 0).select("item", *_fact_figure()).distinct()
-    matches = unknown.join(known, FIGURE).groupBy(*NAME, "item")
-    return matches.agg(F.count("*").alias("equal_figures"))
+    nonzero = known_facts.where(F.col("val") != 0)
+    known = nonzero.groupBy(*_fact_figure()).agg(F.collect_set("item").alias("items"))
+    matches = unknown.join(known, FIGURE).select(*NAME, F.explode("items").alias("item"))
+    return matches.groupBy(*NAME, "item").agg(F.count("*").alias("equal_figures"))
 
 
 def _fact_figure() -> list[Column]:

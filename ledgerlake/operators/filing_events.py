@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.accounting import DOLLARS, SHARES
 from ledgerlake.functions.numbers import percent_return
-from ledgerlake.operators.companies import listed_filers, of_companies
+from ledgerlake.operators.companies import listed_filers
 from ledgerlake.operators.filings import accepted_facts, concepts_with_role, mapped_facts
 from ledgerlake.operators.prices import by_date
 
@@ -34,7 +34,7 @@ def earnings_multiples(
     )
     eps = F.col("report.val")
     return (
-        of_companies(closes, companies)
+        closes.join(companies.select("symbol"), "symbol")
         .unionByName(reports, allowMissingColumns=True)
         .withColumn("report", F.max("report").over(by_date()))
         .where(F.isnotnull("close"))

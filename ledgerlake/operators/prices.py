@@ -15,7 +15,7 @@ from ledgerlake.functions.periods import MILLIS_PER_DAY, utc_date
 from ledgerlake.operators.companies import PROFILE
 from ledgerlake.operators.rolling import with_rolling_deviation
 from ledgerlake.operators.selection import first_per_key, newest
-from ledgerlake.sources.price_pages import BAR_FIELDS
+from ledgerlake.sources.raw_tables import BAR_FIELDS
 
 PRICE_COLUMNS = tuple(BAR_FIELDS.values())
 TRADING_DAYS_PER_YEAR = 252

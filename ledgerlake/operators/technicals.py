@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.numbers import percent_return
 from ledgerlake.operators.prices import by_date, with_volatility
-from ledgerlake.operators.rolling import wilder_smoothed, with_moving_averages
+from ledgerlake.operators.rolling import wilder_smoothed, with_moving_averages, with_trailing_range
 from ledgerlake.operators.selection import first_per_key
 
 MOVING_AVERAGES = {"ma_20": 20, "ma_50": 50, "ma_150": 150, "ma_200": 200}
@@ -72,24 +72,17 @@ def horizon_returns(closes: DataFrame, as_of: datetime.date) -> DataFrame:
 
 def running_ranges(closes: DataFrame) -> DataFrame:
     """The 52-week range and the all-time high as they stood on each day."""
-    in_days = Window.partitionBy("symbol").orderBy("day")
-    year = in_days.rangeBetween(1 - DAYS_IN_52_WEEKS, 0)
-    so_far = in_days.rowsBetween(Window.unboundedPreceding, 0)
+    so_far = by_date().rowsBetween(Window.unboundedPreceding, 0)
     close, record = F.col("close"), F.col("record")
     earliest_best = F.struct(close, -F.col("day"), "date")
+    days = closes.withColumn("day", F.unix_date("date"))
     return (
-        closes.withColumn("day", F.unix_date("date"))
-        .withColumns(
-            {
-                "high_52w": F.max(close).over(year),
-                "low_52w": F.min(close).over(year),
-                "record": F.max(earliest_best).over(so_far),
-            }
-        )
+        with_trailing_range(days, "symbol", "day", "close", DAYS_IN_52_WEEKS)
+        .withColumn("record", F.max(earliest_best).over(so_far))
         .select(
             *closes.columns,
-            "high_52w",
-            "low_52w",
+            F.col("high").alias("high_52w"),
+            F.col("low").alias("low_52w"),
             record["close"].alias("all_time_high"),
             record["date"].alias("all_time_high_date"),
             ((1 - close / record["close"]) * 100).alias("below_high_pct"),

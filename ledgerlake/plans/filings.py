@@ -20,9 +20,8 @@ from ledgerlake.operators.metrics import (
 from ledgerlake.operators.statements import number_lines
 from ledgerlake.plans.ingest import set_aside
 from ledgerlake.sinks.warehouse import Warehouse
-from ledgerlake.sources.filing_documents import document_facts
+from ledgerlake.sources.filing_documents import document_facts, latest_documents
 from ledgerlake.sources.raw_tables import RawTables
-from ledgerlake.sources.responses import FILING_DOCS
 
 
 def lines_of(raw: RawTables, by_filer: bool = False) -> DataFrame:
@@ -124,7 +123,7 @@ def filer_replace(spark: SparkSession, data_dir: str, output: str | None = None)
     yield no line keeps the lines it has.
     """
     raw, warehouse = RawTables(spark, data_dir), Warehouse(spark, output)
-    table, documents = warehouse.table("filer_lines"), raw["filing_docs"]
+    table = warehouse.table("filer_lines")
 
     def as_stored(lines: DataFrame, origin: str) -> DataFrame:
         return lines.select("cik", *LINE_COLUMNS, "filed_date", F.lit(origin).alias("origin"))
@@ -134,13 +133,12 @@ def filer_replace(spark: SparkSession, data_dir: str, output: str | None = None)
             table.replace(as_stored(lines_of(raw), "stored"))
 
     def reload_filers() -> DataFrame:
+        documents = set_aside(latest_documents(raw["filing_docs"]), warehouse, "filing_docs")
         facts = document_facts(documents, raw["concept_map"]).dropna(subset=["end_date", "filed"])
         lines = filed_lines(facts, raw["concept_map"], position=["unit_no", "fact_no"])
         return materialize(as_stored(lines, "document"))
 
-    reloaded, *_ = run_together(
-        spark, reload_filers, create_table, lambda: set_aside(warehouse, FILING_DOCS, documents)
-    )
+    reloaded, _ = run_together(spark, reload_filers, create_table)
     table.replace_keys(reloaded.select("cik").distinct(), reloaded)
     return table.read()
 

@@ -1,67 +1,49 @@
 """Jobs that decode fetched responses and set the unreadable ones aside."""
 
-from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.execution import materialize, run_together, spread
+from ledgerlake.execution import materialize
 from ledgerlake.sinks.warehouse import Warehouse
 from ledgerlake.sources.company_pages import (
-    RATIO_KINDS,
-    STATEMENT_KINDS,
-    current_ratio_pages,
-    pages_of_kind,
+    latest_profiles,
+    latest_ratio_pages,
+    latest_statement_pages,
     ratio_figures,
     reporting_currencies,
     statement_figures,
 )
-from ledgerlake.sources.filing_documents import document_facts
-from ledgerlake.sources.price_pages import page_bars
+from ledgerlake.sources.filing_documents import document_facts, latest_documents
+from ledgerlake.sources.price_pages import distinct_price_pages, page_bars
 from ledgerlake.sources.raw_tables import RawTables
-from ledgerlake.sources.responses import (
-    COMPANY_PAGES,
-    FILING_DOCS,
-    PRICE_PAGES,
-    READABLE,
-    RESPONSE_FORMATS,
-    ResponseFormat,
-)
-
+from ledgerlake.sources.responses import RESPONSE_FORMATS, rejected
 
-def set_aside(warehouse: Warehouse, source: ResponseFormat, responses: DataFrame) -> None:
-    """Store a source's unreadable responses in the quarantine."""
-    warehouse.quarantine(source.table).replace(source.unreadable(responses))
 
+def set_aside(responses: DataFrame, warehouse: Warehouse | None, name: str) -> DataFrame:
+    """Quarantine the bad ones among classified responses, if there is a warehouse to do it in.
 
-def set_pages_aside(
-    warehouse: Warehouse, name: str, pages: DataFrame, kinds: Sequence[str]
-) -> None:
-    """Store the unreadable company pages of some kinds in the quarantine, as table ``name``."""
-    warehouse.quarantine(name).replace(COMPANY_PAGES.unreadable(pages_of_kind(pages, kinds)))
+    The responses are returned for decoding, which will not parse them again.
+    """
+    if warehouse is None:
+        return responses
+    parsed = materialize(responses)
+    warehouse.quarantine(name).replace(rejected(parsed))
+    return parsed
 
 
 def filing_docs_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Flatten each filer's newest document into typed facts of mapped concepts, and store them."""
     raw, warehouse = RawTables(spark, data_dir), Warehouse(spark, output)
-    documents = raw["filing_docs"]
-    facts = document_facts(documents, raw["concept_map"]).drop("unit_no")
-    stored, _ = run_together(
-        spark,
-        lambda: warehouse.store("filing_docs_ingest", facts),
-        lambda: set_aside(warehouse, FILING_DOCS, documents),
-    )
-    return stored
+    documents = set_aside(latest_documents(raw["filing_docs"]), warehouse, "filing_docs")
+    facts = document_facts(documents, raw["concept_map"])
+    return warehouse.store("filing_docs_ingest", facts.drop("unit_no"))
 
 
 def decode_price_pages(pages: DataFrame, warehouse: Warehouse) -> DataFrame:
     """The dated bars of price pages; unreadable pages and bars without a time are set aside."""
-    bars, _ = run_together(
-        warehouse.spark,
-        lambda: materialize(page_bars(pages)),
-        lambda: set_aside(warehouse, PRICE_PAGES, pages),
-    )
+    bars = page_bars(set_aside(distinct_price_pages(pages), warehouse, "price_pages"))
     warehouse.quarantine("undated_bars").replace(bars.where(F.isnull("date")).drop("date"))
     return bars.where(F.isnotnull("date"))
 
@@ -77,30 +59,27 @@ def statement_page_decode(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Decode the newest income, balance and cash-flow pages into titled figures."""
-    pages = RawTables(spark, data_dir)["company_pages"]
-    set_pages_aside(Warehouse(spark, output), "statement_pages", pages, STATEMENT_KINDS)
-    return statement_figures(pages)
+    pages = latest_statement_pages(RawTables(spark, data_dir)["company_pages"])
+    return statement_figures(set_aside(pages, Warehouse(spark, output), "statement_pages"))
 
 
 def ratio_page_decode(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Decode each company's newest ratio page into dated values."""
-    pages = RawTables(spark, data_dir)["company_pages"]
-    set_pages_aside(Warehouse(spark, output), "ratio_pages", pages, RATIO_KINDS)
-    return ratio_figures(current_ratio_pages(pages)).drop("page_id")
+    pages = latest_ratio_pages(RawTables(spark, data_dir)["company_pages"])
+    return ratio_figures(set_aside(pages, Warehouse(spark, output), "ratio_pages")).drop("page_id")
 
 
 def profile_currency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each company's reporting currency on its profile page; dollars by default."""
-    return reporting_currencies(RawTables(spark, data_dir)["company_pages"])
+    return reporting_currencies(latest_profiles(RawTables(spark, data_dir)["company_pages"]))
 
 
 def response_audit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Count all fetched responses by source and fault, and quarantine each bad one once."""
     raw = RawTables(spark, data_dir)
-    by_source = [source.verdicts(spread(raw[source.table])) for source in RESPONSE_FORMATS]
+    by_source = [source.verdicts(raw[source.table]) for source in RESPONSE_FORMATS]
     verdicts = materialize(reduce(DataFrame.unionByName, by_source))
-    bad = verdicts.where(F.col("status") != READABLE).drop("body_length", "deliveries")
-    Warehouse(spark, output).quarantine("responses").replace(bad)
+    Warehouse(spark, output).quarantine("responses").replace(rejected(verdicts))
     return verdicts.groupBy("source_table", "status").agg(
         F.count("*").alias("responses"),
         F.sum(F.col("deliveries") - 1).alias("repeats"),

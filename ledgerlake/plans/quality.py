@@ -24,7 +24,7 @@ from ledgerlake.plans.ratios import published_ratios
 from ledgerlake.plans.statements import vocabulary_of
 from ledgerlake.plans.work_list import WorkList
 from ledgerlake.sinks.warehouse import Warehouse
-from ledgerlake.sources.company_pages import statement_figures
+from ledgerlake.sources.company_pages import latest_statement_pages, statement_figures
 from ledgerlake.sources.raw_tables import RawTables
 
 
@@ -62,7 +62,8 @@ def source_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconcile annual figures from filings with those of the fallback source."""
     work = WorkList(spark, data_dir)
     raw = work.raw
-    resolved = vocabulary_of(raw).resolve(statement_figures(raw["company_pages"]), "title")
+    figures = statement_figures(latest_statement_pages(raw["company_pages"]))
+    resolved = vocabulary_of(raw).resolve(figures, "title")
     page_items = resolved.join(raw["concept_map"], "item", "left_semi")
     return reconcile_sources(lines_of(raw), page_items, work.companies)
 

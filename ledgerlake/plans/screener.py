@@ -34,12 +34,14 @@ from ledgerlake.plans.ingest import set_aside
 from ledgerlake.sinks.warehouse import Warehouse
 from ledgerlake.sources.raw_tables import RawTables
 from ledgerlake.sources.responses import SCREENER_BATCHES
-from ledgerlake.sources.screener_batches import batch_cells, with_numbers_as_written
+from ledgerlake.sources.screener_batches import batch_cells, batches_as_written
 
 
-def cells_of(raw: RawTables) -> DataFrame:
+def cells_of(raw: RawTables, warehouse: Warehouse | None = None) -> DataFrame:
     """The named cells of each symbol's latest screener run."""
-    return named_cells(current_cells(batch_cells(raw["screener_batches"])), raw["screener_fields"])
+    batches = SCREENER_BATCHES.classify(raw["screener_batches"])
+    cells = batch_cells(set_aside(batches, warehouse, "screener_batches"))
+    return named_cells(current_cells(cells), raw["screener_fields"])
 
 
 def screener_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -49,11 +51,7 @@ def screener_load(spark: SparkSession, data_dir: str, output: str | None = None)
     """
     raw, warehouse = RawTables(spark, data_dir), Warehouse(spark, output)
     fields, table = raw["screener_fields"], warehouse.table("screener_wide")
-    cells, _ = run_together(
-        spark,
-        lambda: materialize(cells_of(raw)),
-        lambda: set_aside(warehouse, SCREENER_BATCHES, raw["screener_batches"]),
-    )
+    cells = materialize(cells_of(raw, warehouse))
 
     def upsert_wide() -> DataFrame:
         merged = upserted_cells(table.read(), cells) if table.exists() else cells
@@ -130,7 +128,7 @@ def screener_descriptor_history(
     The result has one row for each stretch of runs in which a descriptor kept its value.
     """
     raw, table = RawTables(spark, data_dir), Warehouse(spark, output).table("descriptor_history")
-    cells = batch_cells(with_numbers_as_written(raw["screener_batches"]))
+    cells = batch_cells(batches_as_written(raw["screener_batches"]))
     observed = materialize(observed_intervals(named_cells(cells, raw["screener_fields"])))
     runs = collect_bounded(observed.select("valid_from").distinct(), "screener runs")
     for (run_date,) in sorted(runs):

@@ -5,11 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.execution import spread
 from ledgerlake.functions.accounting import DOLLARS
 from ledgerlake.functions.json_values import as_date, as_integer, as_text, member
 from ledgerlake.functions.periods import period_header, quarter_header
-from ledgerlake.operators.selection import first_per_key, newest
+from ledgerlake.operators.selection import first_per_key
 from ledgerlake.sources.pointer_tables import (
     data_nodes,
     entry_values,
@@ -19,11 +18,9 @@ from ledgerlake.sources.pointer_tables import (
     page_tables,
     titled_entries,
 )
-from ledgerlake.sources.responses import COMPANY_PAGES, READABLE
+from ledgerlake.sources.responses import COMPANY_PAGES, READABLE, readable
 
 STATEMENT_KINDS = ("income", "balance", "cashflow")
-RATIO_KINDS = ("ratios",)
-PROFILE_KINDS = ("profile",)
 
 # Period and year in a column label such as 'Q1 2024 (restated)'.
 LABEL_PATTERN = r"([A-Z0-9]+)\s(\d{4})"
@@ -32,16 +29,24 @@ LABEL_PATTERN = r"([A-Z0-9]+)\s(\d{4})"
 TRAILING_TITLES = ("ttm", "last 12 months")
 
 
-def pages_of_kind(pages: DataFrame, kinds: Sequence[str]) -> DataFrame:
-    """The pages of the given kinds, with lower-cased symbols."""
-    return pages.where(F.col("page_kind").isin(*kinds)).withColumn("symbol", F.lower("symbol"))
+def latest_statement_pages(pages: DataFrame) -> DataFrame:
+    """Each company's newest readable statement page of every kind and span, and the bad ones."""
+    return _latest(pages, STATEMENT_KINDS, ["symbol", "page_kind", "page_span"])
+
+
+def latest_ratio_pages(pages: DataFrame) -> DataFrame:
+    """Each company's newest readable ratio page, and the bad ones."""
+    return _latest(pages, ["ratios"], ["symbol"])
+
+
+def latest_profiles(pages: DataFrame) -> DataFrame:
+    """Each company's newest readable profile page, and the bad ones."""
+    return _latest(pages, ["profile"], ["symbol"])
 
 
 def statement_figures(pages: DataFrame) -> DataFrame:
-    """The figures on each company's newest readable statement page of every kind and span."""
-    readable = COMPANY_PAGES.readable(pages_of_kind(pages, STATEMENT_KINDS))
-    current = newest(readable, ["symbol", "page_kind", "page_span"], "page_id")
-    tables = page_tables(spread(current)).withColumn("periods", F.transform(_labels(), _period))
+    """The figures on ``latest_statement_pages``, with the period of their column."""
+    tables = page_tables(readable(pages)).withColumn("periods", F.transform(_labels(), _period))
     entries = titled_entries(tables).where(~F.lower("title").contains("ttm"))
     period, year = F.col("column.period"), F.col("column.year")
     return numeric_cells(entries, follow_all(follow(F.col("pointer"))), "periods").select(
@@ -59,19 +64,13 @@ def statement_figures(pages: DataFrame) -> DataFrame:
     )
 
 
-def current_ratio_pages(pages: DataFrame) -> DataFrame:
-    """Each company's newest readable ratio page, parsed."""
-    readable = COMPANY_PAGES.readable(pages_of_kind(pages, RATIO_KINDS))
-    return newest(readable.drop("body"), ["symbol"], "page_id")
-
-
-def ratio_figures(ratio_pages: DataFrame) -> DataFrame:
-    """The dated values on ``current_ratio_pages``, under calendar-quarter headers.
+def ratio_figures(pages: DataFrame) -> DataFrame:
+    """The dated values on ``latest_ratio_pages``, under calendar-quarter headers.
 
     An entry either points to a list of cell pointers, or to the first of a run of adjacent cells.
     """
     dates = F.transform(entry_values("datekey"), as_date)
-    tables = page_tables(spread(ratio_pages)).withColumn("dates", dates)
+    tables = page_tables(readable(pages)).withColumn("dates", dates)
     entries = titled_entries(tables).where(~F.lower("title").isin(*TRAILING_TITLES))
     pointer = F.col("pointer")
     target = follow(pointer)
@@ -90,7 +89,7 @@ def ratio_figures(ratio_pages: DataFrame) -> DataFrame:
 
 
 def reporting_currencies(pages: DataFrame) -> DataFrame:
-    """Each profiled company's currency; dollars, with ``is_default``, where none can be read."""
+    """Each company's currency on ``latest_profiles``; dollars by default, if none can be read."""
 
     def listed_currencies(slots: Column) -> Column:
         listings = F.filter(
@@ -101,17 +100,19 @@ def reporting_currencies(pages: DataFrame) -> DataFrame:
 
     is_readable = F.col("status") == READABLE
     first_listed = F.get(F.flatten(F.transform(data_nodes(), listed_currencies)), 0)
-    profiles = COMPANY_PAGES.classify(pages_of_kind(pages, PROFILE_KINDS)).withColumn(
-        "stated", F.nullif(F.when(is_readable, first_listed), F.lit(""))
-    )
-    preference = [is_readable.desc(), F.desc("fetched_at"), F.desc("page_id")]
-    return first_per_key(profiles, ["symbol"], preference).select(
+    profiles = pages.withColumn("stated", F.nullif(F.when(is_readable, first_listed), F.lit("")))
+    return first_per_key(profiles, ["symbol"], [is_readable.desc()]).select(
         "symbol",
         F.coalesce(F.upper("stated"), F.lit(DOLLARS)).alias("currency"),
         F.isnull("stated").alias("is_default"),
     )
 
 
+def _latest(pages: DataFrame, kinds: Sequence[str], key: Sequence[str]) -> DataFrame:
+    of_kind = pages.where(F.col("page_kind").isin(*kinds)).withColumn("symbol", F.lower("symbol"))
+    return COMPANY_PAGES.latest(of_kind, key)
+
+
 def _labels() -> Column:
     """A statement table's column labels, or else its fiscal quarters paired with its years."""
 

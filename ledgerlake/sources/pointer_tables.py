@@ -9,6 +9,7 @@ A pointer that leads nowhere yields null, so it costs only its own cells.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlake.execution import computed_once
 from ledgerlake.functions.json_values import as_integer, as_list, as_object, as_text, member
 from ledgerlake.functions.numbers import to_number
 from ledgerlake.sources.responses import COMPANY_PAGES
@@ -36,7 +37,7 @@ def follow_all(pointers: Column) -> Column:
 
 def cell_value(cell: Column) -> Column:
     """A cell's value: a list there stands for its first element."""
-    return F.coalesce(F.try_variant_get(cell, "$[0]", "variant"), cell)
+    return F.coalesce(F.get(as_list(cell), 0), cell)
 
 
 def entry_values(key: str) -> Column:
@@ -90,6 +91,6 @@ def numeric_cells(entries: DataFrame, cells: Column, columns: str) -> DataFrame:
                 "text": cell_value(F.col("cell")).cast("string"),
             }
         )
-        .withColumn("value", to_number(F.col("text")))
+        .withColumn("value", computed_once(to_number(F.col("text"))))
         .dropna(subset=["column", "value"])
     )

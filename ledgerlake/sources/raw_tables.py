@@ -36,6 +36,9 @@ SCHEMAS = {
     "screener_fields": "field_key string, field_name string, is_descriptor boolean, field_rank int",
 }
 
+# The price vendor's field names and the columns they become.
+BAR_FIELDS = {"o": "open", "h": "high", "l": "low", "c": "close", "v": "volume"}
+
 
 @dataclass(frozen=True)
 class RawTables:

@@ -1,13 +1,15 @@
 """Validation of fetched response bodies, which may be empty, cut short, HTML or an error."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlake.execution import computed_once, spread
 from ledgerlake.functions.json_text import number_keys
+from ledgerlake.operators.selection import newest
 
 READABLE = "readable"
 
@@ -45,13 +47,20 @@ class ResponseFormat:
             .when(self.root(self.root_shape).isNull(), "no_data")
             .otherwise(READABLE)
         )
-        # Filters are not pushed through a generator, so each body is parsed only once.
-        documents = responses.withColumn("document", F.explode(F.array(parsed)))
-        return documents.withColumn("status", status)
+        return (
+            spread(responses)
+            .withColumns({"source_table": F.lit(self.table), "response_id": F.col(self.id_column)})
+            .withColumn("document", computed_once(parsed))
+            .withColumn("status", computed_once(status))
+        )
 
-    def readable(self, responses: DataFrame) -> DataFrame:
-        """The readable responses with their parsed ``document``."""
-        return self.classify(responses).where(F.col("status") == READABLE).drop("status")
+    def latest(self, responses: DataFrame, key: Sequence[str]) -> DataFrame:
+        """The newest readable response of each ``key`` and every bad response once, classified."""
+        is_bad = F.col("status") != READABLE
+        classified = self.classify(responses).withColumns(
+            {"bad_id": F.when(is_bad, F.col("response_id")), "body": F.when(is_bad, F.col("body"))}
+        )
+        return spread(newest(classified, [*key, "bad_id"], "response_id").drop("bad_id"), *key)
 
     def root(self, schema: str) -> Column:
         """The root of ``document`` as ``schema``; members of another shape become null."""
@@ -63,8 +72,8 @@ class ResponseFormat:
         return (
             self.classify(responses)
             .groupBy(
-                F.lit(self.table).alias("source_table"),
-                F.col(self.id_column).alias("response_id"),
+                "source_table",
+                "response_id",
                 status,
                 F.coalesce(F.length("body"), F.lit(0)).alias("body_length"),
                 F.when(status != READABLE, F.col("body")).alias("body"),
@@ -72,19 +81,16 @@ class ResponseFormat:
             .agg(F.count("*").alias("deliveries"))
         )
 
-    def unreadable(self, responses: DataFrame) -> DataFrame:
-        """Each bad response once, as it is kept in quarantine."""
-        return (
-            self.classify(responses)
-            .where(F.col("status") != READABLE)
-            .select(
-                F.lit(self.table).alias("source_table"),
-                F.col(self.id_column).alias("response_id"),
-                "status",
-                "body",
-            )
-            .distinct()
-        )
+
+def rejected(classified: DataFrame) -> DataFrame:
+    """The bad ones among classified responses, each once, as they are kept in quarantine."""
+    bad = classified.where(F.col("status") != READABLE)
+    return bad.select("source_table", "response_id", "status", "body").distinct()
+
+
+def readable(classified: DataFrame) -> DataFrame:
+    """The readable ones among classified responses."""
+    return classified.where(F.col("status") == READABLE)
 
 
 FILING_DOCS = ResponseFormat(

@@ -3,23 +3,22 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.execution import spread
 from ledgerlake.functions.json_text import quote_numbers
 from ledgerlake.functions.json_values import is_number_type, json_type
-from ledgerlake.sources.responses import SCREENER_BATCHES
+from ledgerlake.sources.responses import SCREENER_BATCHES, readable
 
 SYMBOLS_SCHEMA = "map<string,map<string,variant>>"
 
 
 def batch_cells(batches: DataFrame) -> DataFrame:
-    """One row per readable batch, symbol and field: its ``text`` and whether it ``is_numeric``.
+    """One row per symbol and field of classified batches, with ``text`` and ``is_numeric``.
 
     Every symbol has a row even if it comes without a usable field; ``field_key`` is then null.
     """
     kind = F.col("kind")
     is_scalar = is_number_type(kind) | kind.isin("STRING", "VOID")
     return (
-        SCREENER_BATCHES.readable(spread(batches))
+        readable(batches)
         .select("*", F.explode(SCREENER_BATCHES.root(SYMBOLS_SCHEMA)).alias("symbol", "fields"))
         .where(F.col("fields").isNotNull())
         .withColumn("symbol", F.lower("symbol"))
@@ -36,7 +35,7 @@ def batch_cells(batches: DataFrame) -> DataFrame:
     )
 
 
-def with_numbers_as_written(batches: DataFrame) -> DataFrame:
-    """The readable batches with every number in quotes, so that 1.50 is not decoded as '1.5'."""
-    readable = SCREENER_BATCHES.readable(spread(batches)).drop("document")
-    return readable.withColumn("body", quote_numbers(F.col("body")))
+def batches_as_written(batches: DataFrame) -> DataFrame:
+    """The readable batches, classified, with their numbers as texts exactly as they were sent."""
+    well_formed = readable(SCREENER_BATCHES.classify(batches))
+    return SCREENER_BATCHES.classify(well_formed.withColumn("body", quote_numbers(F.col("body"))))

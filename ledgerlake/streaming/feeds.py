@@ -54,10 +54,10 @@ class Feed:
         query.awaitTermination()
 
     def _split(self, table: str, batches: int) -> str:
-        """Cut a table that is a single file into ranges of its delivery order, once."""
+        """Cut a table that is a single file into several, once, keeping its rows as they are."""
         if not self._state.has(table):
             rows, folder = self.raw[table], f"{self._state.path}/{table}-{uuid.uuid4().hex}"
             files = max(batches, self.raw.spark.sparkContext.defaultParallelism)
-            rows.repartitionByRange(files, rows.columns[0]).write.parquet(folder)
+            rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / files)).parquet(folder)
             self._state.create_text(table, folder)
         return self._state.read_text(table)

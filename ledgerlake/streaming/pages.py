@@ -11,13 +11,8 @@ from ledgerlake.operators.ratios import standard_ratios
 from ledgerlake.operators.screener import current_cells
 from ledgerlake.operators.selection import newest
 from ledgerlake.sinks.table import Table
-from ledgerlake.sources.company_pages import (
-    RATIO_KINDS,
-    current_ratio_pages,
-    pages_of_kind,
-    ratio_figures,
-)
-from ledgerlake.sources.responses import COMPANY_PAGES, SCREENER_BATCHES
+from ledgerlake.sources.company_pages import latest_ratio_pages, ratio_figures
+from ledgerlake.sources.responses import SCREENER_BATCHES, readable, rejected
 from ledgerlake.sources.screener_batches import batch_cells
 
 
@@ -26,11 +21,12 @@ def merge_screener_cells(batch: DataFrame, cells: Table, quarantine: Table) -> N
 
     Null and junk cells are stored too, because they go on outranking those of later batches.
     """
+    parsed = _parsed_once(SCREENER_BATCHES.classify(batch))
 
     def merge() -> None:
-        cells.merge(materialize(current_cells(batch_cells(batch))), ["symbol"], current_cells)
+        cells.merge(materialize(current_cells(batch_cells(parsed))), ["symbol"], current_cells)
 
-    _while_setting_aside(SCREENER_BATCHES.unreadable(batch), quarantine, merge)
+    _while_setting_aside(parsed, quarantine, merge)
 
 
 def replace_ratios(batch: DataFrame, companies: DataFrame, pages: Table, quarantine: Table) -> None:
@@ -39,17 +35,17 @@ def replace_ratios(batch: DataFrame, companies: DataFrame, pages: Table, quarant
     ``pages`` has one row per company, with that page's ratios nested in it. A page without ratios
     thus still shuts out older pages that arrive after it.
     """
+    parsed = _parsed_once(latest_ratio_pages(batch))
 
     def merge() -> None:
-        current = materialize(of_companies(current_ratio_pages(batch), companies))
+        current = of_companies(readable(parsed), companies)
         ratio = F.struct("item", "header", "period_date", "value")
         ratios = standard_ratios(ratio_figures(current))
         nested = ratios.groupBy("symbol").agg(F.collect_list(ratio).alias("ratios"))
         incoming = current.select("symbol", "fetched_at", "page_id").join(nested, "symbol", "left")
         pages.merge(materialize(incoming), ["symbol"], _newest_pages)
 
-    unreadable = COMPANY_PAGES.unreadable(pages_of_kind(batch, RATIO_KINDS))
-    _while_setting_aside(unreadable, quarantine, merge)
+    _while_setting_aside(parsed, quarantine, merge)
 
 
 def stored_ratios(pages: Table) -> DataFrame:
@@ -61,9 +57,15 @@ def _newest_pages(pages: DataFrame) -> DataFrame:
     return newest(pages, ["symbol"], "page_id")
 
 
-def _while_setting_aside(unreadable: DataFrame, quarantine: Table, merge: Callable) -> None:
+def _parsed_once(responses: DataFrame) -> DataFrame:
+    """A batch's classified responses, stored with a share for every core to decode."""
+    cores = responses.sparkSession.sparkContext.defaultParallelism
+    return materialize(responses.repartition(cores))
+
+
+def _while_setting_aside(parsed: DataFrame, quarantine: Table, merge: Callable[[], None]) -> None:
     run_together(
-        unreadable.sparkSession,
+        parsed.sparkSession,
         merge,
-        lambda: quarantine.upsert(materialize(unreadable), ["response_id"]),
+        lambda: quarantine.upsert(materialize(rejected(parsed)), ["response_id"]),
     )

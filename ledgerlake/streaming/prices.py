@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.execution import materialize
-from ledgerlake.operators.companies import listed_filers, of_companies
+from ledgerlake.operators.companies import listed_filers
 from ledgerlake.operators.filings import accepted_facts
 from ledgerlake.operators.prices import DAY_KEY, latest_revisions, month_start, typed_bars
 from ledgerlake.operators.technicals import extreme_moves
@@ -25,7 +25,7 @@ def merge_bars(batch: DataFrame, bars: Table) -> DataFrame:
 
 def update_months(batch: DataFrame, companies: DataFrame, bars: Table, months: Table) -> None:
     """Merge raw bars and summarise the months they touch afresh, so replaced bars drop out."""
-    incoming = merge_bars(of_companies(batch, companies), bars)
+    incoming = merge_bars(batch, bars)
     touched = incoming.select(month_start(), "symbol").distinct()
     summaries = (
         bars.read()
@@ -70,7 +70,7 @@ def update_matches(batch: DataFrame, companies: DataFrame, days: Table, matches:
         .withColumn("ago", F.explode(F.lit(WATCHED_DAYS)))
         .selectExpr("date_add(filed, ago) as date", "symbol", "shiftleft(1, ago) as filed_ago")
     )
-    traded = of_companies(batch, companies).select(*DAY_KEY, bar.alias("bar"))
+    traded = batch.where(F.isnotnull("bar_id")).select(*DAY_KEY, bar.alias("bar"))
     incoming = materialize(_combine_days(traded.unionByName(watched, allowMissingColumns=True)))
     days.merge(incoming, DAY_KEY, _combine_days)
     matched = (
