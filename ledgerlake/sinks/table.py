@@ -18,6 +18,12 @@ from ledgerlake.files import Folder, literal_path
 
 VERSIONS_FOLDER = "_versions"
 
+# Up to this many files, handling the whole table is quicker than finding the parts that matter.
+FEW_FILES = 16
+
+# The most key values that are listed in a filter; beyond that their range is used.
+MAX_LISTED_VALUES = 1000
+
 
 class Table:
     """A table stored under ``path``."""
@@ -42,6 +48,19 @@ class Table:
         """One company's rows; files are sorted by symbol, so Parquet skips those of the others."""
         return self.read().where(F.col("symbol") == symbol.lower())
 
+    def read_around(self, keys: DataFrame) -> DataFrame:
+        """At least the rows that agree with ``keys`` in its first column.
+
+        The values become a literal filter, so that a large table skips the files without them.
+        """
+        stored, column = self.read(), keys.columns[0]
+        if len(stored.inputFiles()) <= FEW_FILES:
+            return stored
+        values = keys.select(column).distinct().take(MAX_LISTED_VALUES + 1)
+        if len(values) <= MAX_LISTED_VALUES:
+            return stored.where(F.col(column).isin([value for (value,) in values]))
+        return stored.where(F.col(column).between(*keys.agg(F.min(column), F.max(column)).first()))
+
     def replace(
         self, rows: DataFrame, check: Callable[[DataFrame], None] | None = None
     ) -> DataFrame:
@@ -83,21 +102,32 @@ class Table:
         """Insert ``rows`` in place of the stored rows with the same key."""
         self.replace_keys(rows.select(*key), rows)
 
+    def superseded_folders(self) -> list[str]:
+        """The data folders that the table no longer uses, for the storage's housekeeping."""
+        version = self._current()
+        in_use = {path.split("/")[0] for path in version["paths"]} if version else set()
+        folders = Folder(self.spark, self.path).names(folders_only=True)
+        return [f"{self.path}/{name}" for name in folders if name not in in_use]
+
     def _rewrite_files_holding(
         self, keys: DataFrame, incoming: DataFrame, rewrite: Callable[[DataFrame], DataFrame]
     ) -> None:
-        """Rewrite only the files that hold one of ``keys``; the others stay part of the table."""
         previous = self._current()
-        affected, untouched = incoming.limit(0), []
-        if previous is not None:
-            stored = self._scan(StructType.fromJson(previous["schema"]), previous["paths"])
-            file = F.substring_index("_metadata.file_path", "/", -2).alias("file")
-            hits = stored.select(*keys.columns, file).join(keys, keys.columns, "left_semi")
-            touched = {row.file for row in hits.select("file").distinct().collect()}
-            files = {"/".join(uri.split("/")[-2:]) for uri in stored.inputFiles()}
-            affected, untouched = self._scan(stored.schema, sorted(touched)), files - touched
+        affected, untouched = self._split_by(keys) if previous else (incoming.limit(0), [])
         rows = rewrite(affected)
-        self._publish(previous, rows.schema, [*sorted(untouched), self._write(rows)])
+        self._publish(previous, rows.schema, [*untouched, self._write(rows)])
+
+    def _split_by(self, keys: DataFrame) -> tuple[DataFrame, list[str]]:
+        """The rows of the files that may hold one of ``keys``, and the paths of the other files."""
+        stored = self.read()
+        files = {"/".join(uri.split("/")[-2:]) for uri in stored.inputFiles()}
+        if len(files) <= FEW_FILES:
+            return stored, []
+        file = F.substring_index("_metadata.file_path", "/", -2).alias("file")
+        candidates = self.read_around(keys).select(*keys.columns, file)
+        hits = candidates.join(keys, keys.columns, "left_semi").select("file").distinct()
+        touched = {row.file for row in hits.collect()}
+        return self._scan(stored.schema, sorted(touched)), sorted(files - touched)
 
     def _write(self, rows: DataFrame) -> str:
         folder = f"data-{uuid.uuid4().hex}"

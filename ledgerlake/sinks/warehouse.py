@@ -6,6 +6,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.execution import run_together, scratch_folder
+from ledgerlake.files import Folder
+from ledgerlake.functions.text import quoted
 from ledgerlake.sinks.checks import require_key
 from ledgerlake.sinks.table import Table
 
@@ -41,3 +43,11 @@ class Warehouse:
             self.store(name, views[name](table))
 
         run_together(self.spark, *[partial(rebuild, name) for name in views])
+
+    def register_views(self, schema: str = DEFAULT_SCHEMA) -> list[str]:
+        """Make the finished tables of a schema available to Spark SQL, and return their names."""
+        found = Folder(self.spark, f"{self.folder}/{schema}").names(folders_only=True)
+        names = [name for name in found if self.table(name, schema).exists()]
+        for name in names:
+            self.table(name, schema).read().createOrReplaceTempView(quoted(name))
+        return names

@@ -51,7 +51,7 @@ def update_activity(batch: DataFrame, concept_map: DataFrame, seen: Table, weeks
     seen.merge(incoming, SEEN_KEY, _combine_bitmaps)
     touched = incoming.select(*WEEK_KEY).distinct()
     counts = (
-        seen.read()
+        seen.read_around(touched)
         .join(touched, list(WEEK_KEY), "left_semi")
         .groupBy(*WEEK_KEY)
         .agg(
@@ -61,7 +61,7 @@ def update_activity(batch: DataFrame, concept_map: DataFrame, seen: Table, weeks
             F.count_distinct("cik").alias("filers"),
         )
     )
-    weeks.replace_keys(touched, counts)
+    weeks.upsert(materialize(counts), WEEK_KEY)
 
 
 def _combine_bitmaps(rows: DataFrame) -> DataFrame:

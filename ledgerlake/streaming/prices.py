@@ -27,8 +27,10 @@ def update_months(batch: DataFrame, companies: DataFrame, bars: Table, months: T
     """Merge raw bars and summarise the months they touch afresh, so replaced bars drop out."""
     incoming = merge_bars(batch, bars)
     touched = incoming.select(month_start(), "symbol").distinct()
+    start = F.col("month_start_date")
+    every_day = F.explode(F.sequence(start, F.last_day(start))).alias("date")
     summaries = (
-        bars.read()
+        bars.read_around(touched.select(start).distinct().select(every_day))
         .select("*", month_start())
         .join(touched, list(MONTH_KEY), "left_semi")
         .join(companies.select("symbol", "sector"), "symbol")
@@ -40,7 +42,7 @@ def update_months(batch: DataFrame, companies: DataFrame, bars: Table, months: T
             (F.max("high") - F.min("low")).alias("high_low_range"),
         )
     )
-    months.replace_keys(touched, summaries)
+    months.upsert(materialize(summaries), MONTH_KEY)
 
 
 def update_alerts(batch: DataFrame, bars: Table, alerts: Table) -> None:
@@ -74,7 +76,7 @@ def update_matches(batch: DataFrame, companies: DataFrame, days: Table, matches:
     incoming = materialize(_combine_days(traded.unionByName(watched, allowMissingColumns=True)))
     days.merge(incoming, DAY_KEY, _combine_days)
     matched = (
-        days.read()
+        days.read_around(incoming)
         .dropna()
         .join(incoming, list(DAY_KEY), "left_semi")
         .withColumn("ago", F.explode(F.lit(WATCHED_DAYS)))

@@ -24,6 +24,12 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture
+def large_tables(monkeypatch):
+    """Make every stored table count as large, so that merges look for the files they touch."""
+    monkeypatch.setattr("ledgerlake.sinks.table.FEW_FILES", 0)
+
+
 @pytest.fixture(scope="session")
 def tiny_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")

@@ -18,6 +18,8 @@ from tests.comparison import assert_same_rows, expected_rows
 
 STREAMS = sorted(name for name in jobs() if name.startswith("stream_"))
 
+pytestmark = pytest.mark.usefixtures("large_tables")
+
 
 @pytest.fixture
 def deliver(spark, tmp_path):

@@ -48,7 +48,10 @@ def test_orphans_are_refused(spark):
         require_parents(spark.range(4), spark.range(3), "id")
 
 
-def test_an_upsert_rewrites_only_the_files_it_touches_and_can_be_repeated(spark, warehouse):
+@pytest.mark.usefixtures("large_tables")
+@pytest.mark.parametrize("listed_values", [1, 100])
+def test_an_upsert_rewrites_only_the_files_it_touches(spark, warehouse, monkeypatch, listed_values):
+    monkeypatch.setattr("ledgerlake.sinks.table.MAX_LISTED_VALUES", listed_values)
     table = warehouse.table("t")
     before = set(table.replace(numbers(spark, 0, 40, "old")).inputFiles())
     for _ in range(2):
@@ -64,6 +67,19 @@ def test_keys_can_be_replaced_by_nothing(spark, warehouse):
     assert table.read().collect() == []
 
 
+def test_replaced_data_is_listed_for_housekeeping(spark, warehouse):
+    table = warehouse.table("t")
+    (old,) = {path.split("/")[-2] for path in table.replace(spark.range(2)).inputFiles()}
+    table.replace(spark.range(3))
+    assert table.superseded_folders() == [f"{table.path}/{old}"]
+
+
+def test_stored_tables_can_be_queried_by_name(spark, warehouse):
+    warehouse.store("daily bars", spark.range(3))
+    assert warehouse.register_views() == ["daily bars"]
+    assert spark.sql("SELECT sum(id) FROM `daily bars`").first()[0] == 3
+
+
 def test_each_object_is_copied_or_fails_on_its_own(spark, warehouse, tmp_path):
     rows = spark.range(3).selectExpr("id % 2 as `#A.b`", "date'2024-01-01' as `Größe (net)`")
     warehouse.store("Daily Bars", rows)
