@@ -46,7 +46,7 @@ ARGUMENTS = {
     "source": (str, "folder to copy, or catalog:<name>"),
     "lake": (str, "folder of the lake"),
     "run_id": (str, "name of this refresh; give it again to resume"),
-    "stop_after": (str, "step to pause after"),
+    "stop_after": (str, "last load to run: statements, ratios, prices or screener"),
     "sector": (str, "the only sector to work on"),
     "as_of": (datetime.date.fromisoformat, "last day of prices, as yyyy-MM-dd"),
     "peers": (int, "peers per company"),

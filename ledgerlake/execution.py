@@ -50,6 +50,14 @@ def spread(rows: DataFrame, *key: str) -> DataFrame:
     return rows.repartition(cores, *key) if 0 < len(rows.inputFiles()) < cores else rows
 
 
+def shuffled_lookup(rows: DataFrame) -> DataFrame:
+    """Mark the smaller side of a join whose other side is far larger than Spark estimates.
+
+    Both sides are then shuffled, and the underestimated one is never broadcast.
+    """
+    return rows.hint("shuffle_hash")
+
+
 def computed_once(value: Column) -> Column:
     """``value`` as a generator of one row, so that later filters do not each compute it again."""
     return F.explode(F.array(value))

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlake.execution import shuffled_lookup
 from ledgerlake.functions.accounting import DOLLARS, SHARES
 from ledgerlake.functions.numbers import percent_return
 from ledgerlake.operators.companies import listed_filers
@@ -68,6 +69,7 @@ def price_reactions(events: DataFrame, closes: DataFrame) -> DataFrame:
     an equi-join of each filing with at most two spans.
     """
     first, last = F.date_sub("filed", REACTION_DAYS), F.date_add("filed", DRIFT_DAYS)
+    spans = events.withColumn("span", F.explode(F.sequence(_span(first), _span(last))))
     offset = F.datediff("date", "filed")
 
     def days(low: int, high: int) -> Column:
@@ -75,8 +77,8 @@ def price_reactions(events: DataFrame, closes: DataFrame) -> DataFrame:
 
     before, after = F.col("close_before"), F.col("close_after")
     return (
-        events.withColumn("span", F.explode(F.sequence(_span(first), _span(last))))
-        .join(closes.withColumn("span", _span(F.col("date"))), ["symbol", "span"])
+        closes.withColumn("span", _span(F.col("date")))
+        .join(shuffled_lookup(spans), ["symbol", "span"])
         .where(F.col("date").between(first, last))
         .groupBy(*events.columns)
         .agg(

@@ -46,7 +46,7 @@ def update_months(batch: DataFrame, companies: DataFrame, bars: Table, months: T
 
 
 def update_alerts(batch: DataFrame, bars: Table, alerts: Table) -> None:
-    """Merge raw bars and judge their symbols' moves afresh, withdrawing stale alerts."""
+    """Merge raw bars and check their symbols' moves afresh, withdrawing stale alerts."""
     touched = merge_bars(batch, bars).select("symbol").distinct()
     closes = bars.read().join(touched, "symbol", "left_semi").where(F.col("close") > 0)
     alerts.replace_keys(touched, materialize(extreme_moves(closes)))

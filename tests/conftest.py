@@ -1,9 +1,12 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from ledgerlake.cli import jobs
 from ledgerlake.session import build_session
 from tests.awkward_tables import write_awkward_tables
+from tests.builders import write_raw_tables
 
 
 @pytest.fixture(scope="session")
@@ -48,3 +51,27 @@ def large_dir():
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory):
     return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    return write_raw_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="module")
+def job_results(spark, request):
+    """A future for the rows of each job ``name`` on the ``tables`` that the module's tests select.
+
+    A job on small tables mostly waits for planning, so several are run at a time.
+    """
+
+    def run(name, data_dir):
+        return jobs()[name](spark, data_dir).toArrow()
+
+    cases = [t.callspec.params for t in request.session.items if t.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (name, tables): pool.submit(run, name, request.getfixturevalue(tables))
+        for name, tables in ((case["name"], case["tables"]) for case in cases)
+    }
+    pool.shutdown(cancel_futures=True)
