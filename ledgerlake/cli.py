@@ -49,6 +49,7 @@ ARGUMENTS = {
     "stop_after": (str, "last load to run: statements, ratios, prices or screener"),
     "sector": (str, "the only sector to work on"),
     "as_of": (datetime.date.fromisoformat, "last day of prices, as yyyy-MM-dd"),
+    "since": (datetime.date.fromisoformat, "first screener run to merge, as yyyy-MM-dd"),
     "peers": (int, "peers per company"),
     "clusters": (int, "number of clusters"),
     "factors": (int, "number of factors"),

@@ -1,6 +1,7 @@
 """Parsing, cleaning and rounding of numbers."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,6 +14,9 @@ FLOAT_ERROR = 2.0**-50
 # However large the operands, a result this far (in last places) from a tie is no tie.
 WIDEST_TIE = 1e-5
 
+# Sketches of this accuracy are off by at most 0.1 percent of the group in rank.
+SKETCH_ACCURACY = 1000
+
 
 def finite(value: Column) -> Column:
     """``value``, or null where it is NaN or infinite."""
@@ -65,5 +69,11 @@ def varies(value: Column | str) -> Column:
     return F.min(value) < F.max(value)
 
 
+def approximate_percentiles(value: Column, percents: Sequence[int]) -> list[Column]:
+    """Aggregates named ``p<percent>`` that share one mergeable sketch."""
+    estimates = F.percentile_approx(value, [p / 100 for p in percents], SKETCH_ACCURACY)
+    return [estimates[index].alias(f"p{percent}") for index, percent in enumerate(percents)]
+
+
 def _tie_width(size: Column, places: int) -> Column:
     return F.least(size * (10.0**places * FLOAT_ERROR), F.lit(WIDEST_TIE))

@@ -64,14 +64,17 @@ def quarter_index_header(index: Column) -> Column:
 
 
 def calendar_period_end(period: Column, year: Column) -> Column:
-    """The last day of a period of the calendar year; unknown periods end with the year."""
+    """The last day of a period of the calendar year; unknown periods end with the year.
+
+    A year that no date can have gives null rather than an error.
+    """
     month = (
         F.when(period == "Q1", 3)
         .when(period.isin("Q2", "H1"), 6)
         .when(period == "Q3", 9)
         .otherwise(12)
     )
-    return F.last_day(F.make_date(year, month, F.lit(1)))
+    return F.when(year.between(0, 9999), F.last_day(F.make_date(year, month, F.lit(1))))
 
 
 def year_month(day: Column) -> Column:

@@ -18,7 +18,9 @@ from ledgerlake.operators.selection import top_per_key
 from ledgerlake.operators.vocabulary import UNKNOWN_STATEMENT, Vocabulary
 
 SUGGESTIONS = 3
-MIN_SCORE = 0.4
+
+# Names that merely share one word, such as "charges", score below this.
+MIN_SCORE = 0.65
 
 # Figures assumed not to match before any is seen, so that one coincidence is weak evidence.
 PRIOR_MISSES = 2

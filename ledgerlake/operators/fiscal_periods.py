@@ -16,7 +16,7 @@ from ledgerlake.functions.accounting import (
     SHARES,
     is_flow,
 )
-from ledgerlake.functions.periods import QUARTERS, period_header, quarter_index
+from ledgerlake.functions.periods import QUARTERS, calendar_period_end, period_header, quarter_index
 
 
 def single_quarters(lines: DataFrame, owner: str, is_cumulative: Column | bool = True) -> DataFrame:
@@ -94,7 +94,7 @@ def complete_years(lines: DataFrame, owner: str) -> DataFrame:
     is_new = F.col("is_new")
     new_q4, new_year = is_new & (period == "FY"), is_new & (period == "Q4")
     label = F.when(new_q4, "Q4").when(new_year, "FY").otherwise(period)
-    year_end = F.make_date(year, F.lit(12), F.lit(31))
+    year_end = calendar_period_end(F.lit("Q4"), year)
     filing_type = F.when(new_q4, DERIVED_Q4).when(new_year, DERIVED_FY)
     return (
         lines.withColumn("missing", F.when(is_flow(F.col("statement_type")), missing_value))

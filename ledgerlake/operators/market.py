@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.numbers import percent_return, varies
+from ledgerlake.functions.numbers import approximate_percentiles, percent_return, varies
 from ledgerlake.operators.prices import by_date, month_start
-from ledgerlake.operators.screener_summary import QUANTILE_ACCURACY
 
 # Days of returns below which a regression or correlation says too little.
 MIN_RETURN_DAYS = 60
@@ -72,13 +71,10 @@ def market_regression(returns: DataFrame) -> DataFrame:
 def liquidity_quantiles(days: DataFrame, companies: DataFrame) -> DataFrame:
     """The spread of daily dollar volume by sector and month, from mergeable sketches."""
     close, volume = F.col("close"), F.col("volume")
-    quantiles = F.percentile_approx(close * volume, [0.1, 0.5, 0.9], QUANTILE_ACCURACY)
+    quantiles = approximate_percentiles(close * volume, [10, 50, 90])
     return (
         days.where((close > 0) & (volume > 0))
         .join(companies.select("symbol", "sector"), "symbol")
         .groupBy("sector", month_start())
-        .agg(
-            F.count("*").alias("bar_count"),
-            *[quantiles[index].alias(name) for index, name in enumerate(("p10", "p50", "p90"))],
-        )
+        .agg(F.count("*").alias("bar_count"), *quantiles)
     )

@@ -92,6 +92,9 @@ SOLVENCY_RATIOS = (
     Formula("Debt to Assets Ratio", "nullif(debt, 0)", "assets"),
 )
 
+RATIOS = RETURN_RATIOS + SOLVENCY_RATIOS
+CALCULATED_ITEMS = tuple(formula.item for formula in SUBTOTALS + RATIOS)
+
 
 def template_line() -> Column:
     """An aggregate: a period's first reported monetary line, which gives its date and currency."""

@@ -106,7 +106,7 @@ def revised_days(stored: DataFrame, incoming: DataFrame) -> DataFrame:
 
     Besides the incoming bars, whose ``action`` is 'inserted' or 'updated', these are the 'kept'
     bars that follow one and so get another ``change``. Of the history before a symbol's first
-    incoming bar only the last day is shuffled.
+    incoming bar only the last day takes part.
     """
     starts = incoming.groupBy("symbol").agg(F.min("date").alias("first_incoming"))
     history = stored.join(starts, "symbol").withColumn(

@@ -1,5 +1,7 @@
 """The screener load, and the reports on the screener."""
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -121,14 +123,19 @@ def stock_screen(
 
 
 def screener_descriptor_history(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    since: datetime.date = datetime.date.min,
 ) -> DataFrame:
     """Merge run after run into the stored history of company descriptors.
 
-    The result has one row for each stretch of runs in which a descriptor kept its value.
+    The result has one row for each stretch of runs in which a descriptor kept its value. Runs
+    before ``since`` are left out, to save merging those again that the history already holds.
     """
     raw, table = RawTables(spark, data_dir), Warehouse(spark, output).table("descriptor_history")
-    cells = batch_cells(batches_as_written(raw["screener_batches"]))
+    batches = raw["screener_batches"].where(F.col("run_date") >= since.isoformat())
+    cells = batch_cells(batches_as_written(batches))
     observed = materialize(observed_intervals(named_cells(cells, raw["screener_fields"])))
     runs = collect_bounded(observed.select("valid_from").distinct(), "screener runs")
     for (run_date,) in sorted(runs):

@@ -11,7 +11,7 @@ from ledgerlake.sinks.table import Table
 from ledgerlake.sinks.warehouse import Warehouse
 from ledgerlake.sources.raw_tables import SCHEMAS, RawTables
 
-# A backlog is worked off in at least this many batches, none of them larger than the limit.
+# A backlog is worked off in about this many batches, or in more if they would pass the limit.
 BACKLOG_BATCHES = 3
 MAX_FILES_PER_BATCH = 10_000
 
