@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ledgerlake.functions.text import text_array
+
 QUARTERS = ("Q1", "Q2", "Q3", "Q4")
 
 # Order of the periods of one year: down the rows of a statement, and everywhere else.
@@ -17,10 +19,8 @@ MILLIS_PER_DAY = 86_400_000
 
 def rank_in(value: Column, order: Sequence[str]) -> Column:
     """The position of ``value`` in ``order``, from 1; anything else sorts after all of them."""
-    rank = F.when(value == order[0], 1)
-    for position, known in enumerate(order[1:], start=2):
-        rank = rank.when(value == known, position)
-    return rank.otherwise(UNLISTED_RANK)
+    position = F.array_position(text_array(order), value).cast("int")
+    return F.coalesce(F.nullifzero(position), F.lit(UNLISTED_RANK))
 
 
 def period_header(period: Column, year: Column) -> Column:
