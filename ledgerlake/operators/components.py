@@ -31,7 +31,8 @@ def component_roots(links: DataFrame) -> DataFrame:
 def with_components(rows: DataFrame, key: str, links: DataFrame) -> DataFrame:
     """Add the ``root`` and ``size`` of each row's component; an unlinked row is one by itself."""
     roots = component_roots(links).withColumnRenamed("node", key)
-    sizes = roots.groupBy("root").agg((F.count("*") + 1).alias("size"))
+    # Spark splits the join of a giant component only if the other side is stored, not aggregated.
+    sizes = materialize(roots.groupBy("root").agg((F.count("*") + 1).alias("size")))
     return (
         rows.join(roots, key, "left")
         .withColumn("root", F.coalesce("root", key))

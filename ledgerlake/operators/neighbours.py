@@ -79,7 +79,8 @@ def nearest_neighbours(
         .cogroup(candidates.groupBy("cell"))
         .applyInArrow(search_cell, "vector array<double>, peer string, distance double")
     )
-    closest = top_per_key(found, ["vector"], ["distance", "peer"], wanted)
+    # Stored, so that Spark can split the join for a vector that very many rows share.
+    closest = materialize(top_per_key(found, ["vector"], ["distance", "peer"], wanted))
     others = points.join(closest, "vector").where(F.col(key) != F.col("peer"))
     return top_per_key(others, [key], ["distance", "peer"], count).select(
         key, "place", "peer", "distance"
