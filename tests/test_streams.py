@@ -13,6 +13,9 @@ from ledgerlake.plans.streams import (
     stream_ratio_replace,
 )
 from ledgerlake.sinks.table import Table
+from ledgerlake.sinks.warehouse import Warehouse
+from ledgerlake.sources.raw_tables import RawTables
+from ledgerlake.streaming.feeds import Feed
 from tests.builders import as_set, instant, ratio_page, raw_table
 from tests.comparison import assert_same_rows, expected_rows
 
@@ -42,6 +45,15 @@ def bar(day_no, close, fetched=0):
     return day_no * 10 + fetched, "AA", day_no * 86_400_000, *prices, instant(fetched)
 
 
+def test_a_single_file_is_fed_whole_in_several_batches_and_only_once(spark, awkward_dir, tmp_path):
+    raw, sizes = RawTables(spark, awkward_dir), []
+    for _ in range(2):
+        feed = Feed(raw, Warehouse(spark, str(tmp_path)), "counting")
+        feed.drain(feed.read("price_bars"), lambda batch: sizes.append(batch.count()))
+    assert len(sizes) == 3
+    assert sum(sizes) == raw["price_bars"].count()
+
+
 @pytest.mark.parametrize("name", STREAMS)
 def test_a_stream_stopped_in_mid_batch_resumes(spark, awkward_dir, tmp_path, monkeypatch, name):
     publish, writes = Table._publish, itertools.count(1)
