@@ -15,14 +15,18 @@ from pyspark.sql import functions as F
 
 from ledgerlake.execution import materialize
 
+# A task collapses about this many links at a time.
+TASK_LINKS = 1_000_000
+
 
 def component_roots(links: DataFrame) -> DataFrame:
     """Each linked ``node`` with its component's least node as ``root``; roots have no row.
 
-    ``links`` has two text columns. The more of a component lies in one of its partitions, the
-    fewer passes are needed; the result does not depend on that.
+    ``links`` has two columns of one type. The more of a component lies in one of its partitions,
+    the fewer passes are needed; the result does not depend on that.
     """
-    edges = materialize(links.mapInArrow(_local_stars, "node string, root string"))
+    _, kind = links.dtypes[0]
+    edges = materialize(links.mapInArrow(_local_stars, f"node {kind}, root {kind}"))
     while not _is_star_forest(edges):
         edges = materialize(_small_star(materialize(_large_star(edges))))
     return edges
@@ -41,18 +45,34 @@ def with_components(rows: DataFrame, key: str, links: DataFrame) -> DataFrame:
     )
 
 
+def unite(roots: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Join the sets of ``ends[0]`` and ``ends[1]``, given each position's least fellow member."""
+    roots = roots.copy()
+    while (ends := ends[:, roots[ends[0]] != roots[ends[1]]]).size:
+        linked = roots[ends]
+        np.minimum.at(roots, linked.max(axis=0), linked.min(axis=0))
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+    return roots
+
+
 def _local_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held = []
     for batch in batches:
-        nodes = pa.chunked_array(batch.columns).unique().sort()
-        ends = np.array([pc.index_in(column, nodes).to_numpy() for column in batch.columns])
-        roots = np.arange(len(nodes))
-        while (roots[ends[0]] != roots[ends[1]]).any():
-            linked = roots[ends]
-            np.minimum.at(roots, linked.max(axis=0), linked.min(axis=0))
-            while (roots != roots[roots]).any():
-                roots = roots[roots]
-        stars = pa.record_batch({"node": nodes, "root": nodes.take(roots)})
-        yield stars.filter(roots != np.arange(len(nodes)))
+        held.append(batch)
+        if sum(map(len, held)) >= TASK_LINKS:
+            yield _stars(pa.Table.from_batches(held))
+            held = []
+    if held:
+        yield _stars(pa.Table.from_batches(held))
+
+
+def _stars(links: pa.Table) -> pa.RecordBatch:
+    nodes = pa.chunked_array(links[0].chunks + links[1].chunks).unique().sort()
+    ends = np.array([pc.index_in(column, nodes).to_numpy() for column in links.columns])
+    roots = unite(np.arange(len(nodes)), ends)
+    stars = pa.record_batch({"node": nodes, "root": nodes.take(roots)})
+    return stars.filter(roots != np.arange(len(nodes)))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
