@@ -1,0 +1,34 @@
+"""Joins from rows to their groups that stay even when one group holds a large share of the rows.
+
+Every row takes one of 64 lanes, by a hash of what identifies it. A group notes the lanes of its
+rows in a bitmap and is copied to just those, so a huge group is spread over 64 join keys while a
+group of one row is not copied at all. Adaptive execution may split each lane further.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+LANES = 64
+
+
+def lane_of(*identity: Column | str) -> Column:
+    """The ``lane`` of a row."""
+    return F.pmod(F.xxhash64(*identity), F.lit(LANES)).cast("int").alias("lane")
+
+
+def lanes_used() -> Column:
+    """Aggregate the ``lane`` of a group's rows to its ``lanes``."""
+    return F.bit_or(F.expr("shiftleft(1L, lane)")).alias("lanes")
+
+
+def set_bits(bitmap: Column | str) -> Column:
+    """The positions of the ones in a 64-bit number."""
+    return F.filter(F.sequence(F.lit(0), F.lit(63)), lambda bit: F.getbit(bitmap, bit) == 1)
+
+
+def join_groups(rows: DataFrame, groups: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Left-join ``rows``, which have a ``lane``, to ``groups``, which have ``lanes``."""
+    copies = groups.withColumn("lane", F.explode(set_bits("lanes"))).drop("lanes")
+    return rows.join(copies, [*key, "lane"], "left")
