@@ -39,9 +39,9 @@ MAX_BROADCAST_TOKENS = 1_000_000
 class LeakRules:
     """When a document counts as holding an item.
 
-    It does if one alignment covers ``min_tokens`` of the item's tokens, or if all its alignments
-    together cover ``min_coverage`` of them. An item shorter than ``window`` is a single window. A
-    window with fewer than ``min_words`` tokens outside slots is too unspecific to match.
+    It does if one alignment covers ``min_tokens`` of the item's tokens in a row, or if all its
+    alignments together cover ``min_coverage`` of them. An item shorter than ``window`` is a single
+    window. A window with fewer than ``min_words`` tokens outside slots is too unspecific to match.
     """
 
     window: int = 8
@@ -119,18 +119,20 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> DataFrame
         _consistency(F.col("bindings")) >= rules.min_consistency
     )
     is_changed = F.exists("bindings", lambda slot: slot.original != slot.found)
+    reach = rules.min_tokens - 1
+    run_starts = F.filter("covered", lambda first, i: F.get("covered", i + reach) == first + reach)
     readings = (
-        consistent.withColumns({"length": F.size("covered"), "is_changed": is_changed})
+        consistent.withColumns({"has_run": F.size(run_starts) > 0, "is_changed": is_changed})
         .withColumn("position", F.explode("covered"))
         .groupBy("row_key", "item_key", "is_template", "n_tokens")
         .agg(
             (F.size(F.collect_set("position")) / F.col("n_tokens")).alias("coverage"),
-            F.max("length").alias("longest"),
+            F.bool_or("has_run").alias("has_run"),
             F.bool_or("is_changed").alias("reparameterised"),
             F.min("start").alias("start"),
             F.max("end").alias("end"),
         )
-        .where((F.col("longest") >= rules.min_tokens) | (F.col("coverage") >= rules.min_coverage))
+        .where(F.col("has_run") | (F.col("coverage") >= rules.min_coverage))
     )
     item_id = F.col("item_key.doc_id").alias("item_id")
     leak = F.struct(item_id, "coverage", "reparameterised", "start", "end")
@@ -158,7 +160,7 @@ def _alignments(hits: DataFrame) -> DataFrame:
         return F.struct(original.position.alias("position"), original.type.alias("type"), *values)
 
     def union(arrays: Column) -> Column:
-        return F.array_distinct(F.flatten(F.collect_list(arrays)))
+        return F.sort_array(F.array_distinct(F.flatten(F.collect_list(arrays))))
 
     first = F.col("item.position")
     return hits.groupBy(
