@@ -28,7 +28,10 @@ STEM_LENGTHS = (4, 5, 6, 7)
 
 # A cue is at least this many times as common in toxic documents as in others, with this G-statistic.
 MIN_LIFT = 3.0
-MIN_EVIDENCE = 8.0
+MIN_EVIDENCE = 10.0
+
+# The logit of a sentence before its cues count. Were it learned, it could stand in for their weights.
+SENTENCE_BIAS = -6.0
 
 SCORE_TYPE = "score double, sentences array<struct<start: long, end: long, score: double>>"
 
@@ -42,17 +45,16 @@ class ToxicityTraining:
 
     rows_per_label: int = 10_000
     max_cues: int = 20_000
-    sparsity: float = 0.1
+    sparsity: float = 0.03
     steps: int = 400
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The hashes of the cues with their weights, the sentences' bias, and the documents' leak."""
+    """The hashes of the cues with their weights, and the documents' leak."""
 
     cues: np.ndarray
     weights: np.ndarray
-    bias: float
     leak: float
 
     def score(self, text: Column | str, sentence_threshold: float = 0.5) -> Column:
@@ -66,7 +68,7 @@ class ToxicityModel:
         def kernel(texts: pa.Array) -> pa.Array:
             sentences = Sentences(texts)
             numbers, holders, cues = sentences.with_cues(index)
-            logits = self.bias + np.bincount(holders, self.weights[cues])
+            logits = SENTENCE_BIAS + np.bincount(holders, self.weights[cues])
             owners, scores = sentences.texts[numbers], _sigmoid(logits)
             hazards = np.bincount(owners, np.logaddexp(0, logits), len(texts))
             offends = scores >= sentence_threshold
@@ -91,7 +93,7 @@ def train_toxicity(
     sample = _labelled_sample(docs, labels, training.rows_per_label)
     sizes = dict(sample.groupBy("toxic").count().collect())
     if not sizes.get(True):
-        return ToxicityModel(np.empty(0, np.int64), np.empty(0), 0.0, 0.0)
+        return ToxicityModel(np.empty(0, np.int64), np.empty(0), 0.0)
     cues = _select_cues(sample, sizes[True], sizes.get(False, 0), training.max_cues)
     return _fit(_Bags(sample, cues), cues, training)
 
@@ -208,18 +210,18 @@ def _document_frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
 
 def _fit(bags: _Bags, cues: np.ndarray, training: ToxicityTraining) -> ToxicityModel:
     """Maximise the penalised likelihood of the labels with Adam, keeping the weights non-negative."""
-    parameters = np.concatenate([np.zeros(len(cues)), [-5.0, -4.0]])
+    parameters = np.append(np.zeros(len(cues)), -4.0)
     momentum, energy = np.zeros((2, len(parameters)))
     for step in range(1, training.steps + 1):
         gradient = _gradient(bags, parameters)
-        gradient[:-2] += training.sparsity
+        gradient[:-1] += training.sparsity
         momentum += 0.1 * (gradient - momentum)
         energy += 0.05 * (gradient**2 - energy)
         direction = momentum / (1 - 0.9**step) / (np.sqrt(energy / (1 - 0.95**step)) + 1e-3)
         parameters -= 0.4 * (1 - step / training.steps) * direction
-        parameters[:-2].clip(min=0, out=parameters[:-2])
-    weights, (bias, leak_logit) = parameters[:-2], parameters[-2:]
-    return ToxicityModel(cues[weights > 0], weights[weights > 0], bias, _sigmoid(leak_logit))
+        parameters[:-1].clip(min=0, out=parameters[:-1])
+    weights, leak_logit = parameters[:-1], parameters[-1]
+    return ToxicityModel(cues[weights > 0], weights[weights > 0], _sigmoid(leak_logit))
 
 
 def _gradient(bags: _Bags, parameters: np.ndarray) -> np.ndarray:
@@ -228,14 +230,14 @@ def _gradient(bags: _Bags, parameters: np.ndarray) -> np.ndarray:
     With the hazard ``h = -log(1 - P(document))``, which adds up over sentences, a clean document
     costs ``h`` and a toxic one ``-log(1 - exp(-h))``.
     """
-    weights, (bias, leak_logit) = parameters[:-2], parameters[-2:]
-    logits = bias + np.bincount(bags.holders, weights[bags.cues])
+    weights, leak_logit = parameters[:-1], parameters[-1]
+    logits = SENTENCE_BIAS + np.bincount(bags.holders, weights[bags.cues])
     from_sentences = np.bincount(bags.bag_of_sentence, np.logaddexp(0, logits), len(bags.is_toxic))
     hazards = np.logaddexp(0, leak_logit) + from_sentences
     by_hazard = np.where(bags.is_toxic, np.exp(-hazards) / np.expm1(-hazards), 1.0)
     by_logit = by_hazard[bags.bag_of_sentence] * _sigmoid(logits)
     by_weight = np.bincount(bags.cues, by_logit[bags.holders], len(weights))
-    return np.concatenate([by_weight, [by_logit.sum(), by_hazard.sum() * _sigmoid(leak_logit)]])
+    return np.append(by_weight, by_hazard.sum() * _sigmoid(leak_logit))
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:
