@@ -35,17 +35,22 @@ MIN_PRIOR = 0.01
 
 @dataclass(frozen=True)
 class QualityTraining:
-    """``prior`` replaces the estimate if it is known. ``ridge`` penalises the squared weights."""
+    """``prior`` replaces the estimate if it is known. ``ridge`` penalises the squared weights.
+
+    Too high a prior lets junk pass, while too low a one only lowers all good scores a little. The
+    risk is therefore taken with a prior that is smaller by the share ``caution``.
+    """
 
     prior: float | None = None
-    ridge: float = 1e-4
+    caution: float = 0.05
+    ridge: float = 2e-5
     max_passes: int = 25
     tolerance: float = 1e-5
 
 
 @dataclass(frozen=True)
 class QualityModel:
-    """A logistic model over ``text_statistics``, and the class prior that it was trained with."""
+    """A logistic model over ``text_statistics``, and the class prior that was given or estimated."""
 
     weights: np.ndarray
     prior: float
@@ -88,10 +93,11 @@ def _train(trusted: DataFrame, unlabelled: DataFrame, training: QualityTraining)
         return QualityModel(np.zeros(WEIGHTS), training.prior or 0.5)
     examples = examples.coalesce(sum(sizes.values()) // ROWS_PER_TASK + 1)
     prior = training.prior or _estimate_prior(examples, training)
+    good_share = prior * (1 - training.caution)
 
     def non_negative_risk(losses: _Losses) -> tuple[np.ndarray, np.ndarray]:
-        on_good = prior * losses.trusted_as_good
-        return on_good, on_good + losses.unlabelled_as_bad - prior * losses.trusted_as_bad
+        on_good = good_share * losses.trusted_as_good
+        return on_good, on_good + losses.unlabelled_as_bad - good_share * losses.trusted_as_bad
 
     return QualityModel(_minimise(examples, non_negative_risk, training), prior)
 
