@@ -109,7 +109,6 @@ def warc_round_trip(spark: SparkSession, data_dir: str, archives: str | None = N
         "response.payload_digest",
         "response.record_type",
         page_id("original_metadata").alias("refers_to"),
-        "capture_id",
         F.size("requests").alias("n_requests"),
     )
 
