@@ -73,7 +73,8 @@ def flag_contaminated(
     columns are null for a clean document, except that the coverage is zero.
     """
     best = F.min_by("leak", F.struct(-F.col("leak.coverage"), "leak")).alias("leak")
-    found = _leaks(docs, benchmark, rules).groupBy("row_key").agg(F.count("*").alias("n_items"), best)
+    leaks = _leaks(docs, benchmark, rules)
+    found = leaks.groupBy("row_key").agg(F.count("*").alias("n_items"), best)
     return (
         docs.select(row_key())
         .join(found, "row_key", "left")

@@ -33,12 +33,14 @@ HOST_PATTERN = r"^\s*(?:[^:/?#]+:)?//(?:[^/?#@]*@)?([^/?#]+)"
 
 # Tags that structure running text. Any other block element is a box that may hold an article.
 HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-PROSE_TAGS = HEADING_TAGS | set("blockquote dd dl dt figcaption figure hgroup li ol p pre ul".split())
+PROSE_TAGS = HEADING_TAGS.union(
+    "blockquote dd dl dt figcaption figure hgroup li ol p pre ul".split()
+)
 
 # Tags whose texts may well recur in many articles.
 LABEL_TAGS = HEADING_TAGS | {"caption", "dt", "li", "td", "th"}
 
-# A slot is furniture beyond this share of characters in links, or below this share of distinct texts.
+# A slot is furniture above this share of characters in links, or below that of distinct texts.
 MAX_LINK_SHARE = 0.5
 MIN_VARIETY = 0.2
 
@@ -160,15 +162,16 @@ def _find_article(
         bonus = (DECLARED_BONUS if is_declared else 1) * (HEADLINE_BONUS if box is lead else 1)
         return weights[box.role] * bonus, box.chars
 
-    box = max((element for element in elements if weights.get(element.role)), key=merit, default=None)
-    if box is None:
+    boxes = [element for element in elements if weights.get(element.role)]
+    if not boxes:
         return None
+    box = max(boxes, key=merit)
     if declared := [element for element in box.lineage() if element.tag == "article"]:
         return declared[0]
     # A box among others like it is a section, a paragraph or a cell of the article.
-    is_single_text = any(len(token.text) == box.chars for token in blocks)
-    while box.parent and repeats[box.role] > 1 and (box.name or box.tag == "section" or is_single_text):
-        box, is_single_text = box.parent, is_single_text and box.tag in ("td", "th")
+    is_one_text = any(len(token.text) == box.chars for token in blocks)
+    while repeats[box.role] > 1 and (box.name or box.tag == "section" or is_one_text):
+        box, is_one_text = box.parent, is_one_text and box.tag in ("td", "th")
     return box
 
 
@@ -246,7 +249,8 @@ def _frequent_slots(outlines: DataFrame, templates: DataFrame) -> DataFrame:
         .where(F.col("pages") >= F.col("min_pages"))
     )
     slot = F.struct("slot", F.struct("box", "boxes", "pages", "chars", "link_chars", "variety"))
-    return slots.groupBy("host").agg(F.to_json(F.map_from_entries(F.collect_list(slot))).alias("slots"))
+    by_id = F.map_from_entries(F.collect_list(slot))
+    return slots.groupBy("host").agg(F.to_json(by_id).alias("slots"))
 
 
 def _slot_fillings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -283,5 +287,6 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if template not in known:
                 listed = json.loads(batch["slots"][row].as_py() or "{}")
                 known[template] = {int(slot): Slot(**fields) for slot, fields in listed.items()}
-            texts.append(article_text(page_tokens(batch["html"][row].as_py()), template, known[template]))
+            tokens = page_tokens(batch["html"][row].as_py())
+            texts.append(article_text(tokens, template, known[template]))
         yield batch.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))

@@ -21,7 +21,9 @@ BLOCK_TAGS = frozenset(
     section summary table td th tr ul""".split()
 )
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
-UNRENDERED_TAGS = "script|style|title|textarea|noscript|template|iframe|svg|select|button|video|audio"
+UNRENDERED_TAGS = "|".join(
+    "audio button iframe noscript script select style svg template textarea title video".split()
+)
 
 # For a tag, the open elements that it ends although their end tags were left out.
 IMPLIED_ENDS = {
@@ -185,7 +187,8 @@ class _Reader:
                 element = self._open[-1]
                 element.chars += len(text)
                 links = 0 if element.tag == "h1" else min(self._link_chars, len(text))
-                self._tokens.append(Token(_token_id(text, element.role) | TEXT, element, text, links))
+                text_id = _token_id(text, element.role) | TEXT
+                self._tokens.append(Token(text_id, element, text, links))
             self._parts, self._link_chars = [], 0
 
 

@@ -94,11 +94,9 @@ def warc_round_trip(spark: SparkSession, data_dir: str, archives: str | None = N
     """Write the pages to web archives, read them back, and list what was captured of each page."""
     archives = archives or scratch_folder(spark, "archives")
     write_archives(table(spark, data_dir, "pages"), archives, DEFAULT_CAPTURE_TIME)
-    records = read_records(spark, archives).select(
-        *("archive", "position", "record_id", "record_type", "concurrent_to", "refers_to"),
-        *("payload_bytes", "payload_digest"),
-        F.when(F.col("record_type") == "metadata", F.col("payload").cast("string")).alias("details"),
-    )
+    details = F.when(F.col("record_type") == "metadata", F.col("payload").cast("string"))
+    unused = "target_uri", "captured_at", "content_type", "http_head", "payload", "fault"
+    records = read_records(spark, archives).withColumn("details", details).drop(*unused)
 
     def page_id(metadata: str) -> Column:
         return F.from_json(F.get(metadata, 0)["details"], "page_id long")["page_id"]
@@ -125,7 +123,8 @@ def language_id(spark: SparkSession, data_dir: str, tokenizers: str | None = Non
 
 def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say of every document whether it holds a benchmark item, as it is or with other values."""
-    return flag_contaminated(_texts(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+    docs, benchmark = _texts(spark, data_dir, "documents"), table(spark, data_dir, "benchmark")
+    return flag_contaminated(docs, benchmark)
 
 
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

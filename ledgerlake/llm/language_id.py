@@ -52,7 +52,7 @@ class PieceTrie:
         self._piece_at[piece_nodes] = np.arange(len(self.pieces))
 
     def matches(self, data: np.ndarray, limits: np.ndarray) -> Iterator[np.ndarray]:
-        """The starts, ends and numbers of the pieces in ``data`` that end by their start's limit."""
+        """The starts, ends and numbers of the pieces that end by the limit of their start."""
         starts = np.flatnonzero(np.arange(len(data)) < limits)
         ends, nodes = starts, np.zeros_like(starts)
         while len(starts):
@@ -106,7 +106,7 @@ class Lattice:
         weights: np.ndarray,
         turns: np.ndarray,
     ) -> np.ndarray:
-        """The log of the summed weight of all paths to each position, advancing all words at once."""
+        """The log of the summed weight of all paths to each position, for all words at once."""
         totals = np.full((len(turns), *weights.shape[1:]), -np.inf)
         totals[origins] = 0
         order = np.argsort(turns[tails], stable=True)
@@ -115,8 +115,8 @@ class Lattice:
         for edges in (slice(*pair) for pair in pairwise(bounds)):
             arriving = totals.take(tails[edges], axis=0) + weights[edges]
             present = totals.take(heads[edges], axis=0)
-            greater = np.maximum(arriving, present)
-            totals[heads[edges]] = greater + np.log1p(np.exp(-np.abs(arriving - present).clip(0, 40)))
+            greater, lesser = np.maximum(arriving, present), np.minimum(arriving, present)
+            totals[heads[edges]] = greater + np.log1p(np.exp((lesser - greater).clip(min=-40)))
         return totals
 
 
@@ -150,7 +150,8 @@ class LanguageModel:
         words = Words(texts, _letter_runs)
         by_word = np.empty((len(words.distinct), len(self.languages)), np.float32)
         for block in blocks(words.distinct, LATTICE_CELLS // len(self.languages)):
-            by_word[block] = Lattice(self.trie, words.distinct[block]).log_likelihoods(self.log_probs)
+            lattice = Lattice(self.trie, words.distinct[block])
+            by_word[block] = lattice.log_likelihoods(self.log_probs)
         return np.stack([words.sum_by_text(column) for column in by_word.T], axis=1)
 
 
@@ -199,8 +200,10 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             texts = batch["text"].filter(pc.equal(batch["lang"], language))
             for block in blocks(texts, WORD_BLOCK_BYTES):
                 words = Words(texts[block], _letter_runs)
-                columns = pa.repeat(language, len(words.distinct)), words.distinct, words.frequencies()
-                yield pa.record_batch(list(columns), ["lang", "word", "frequency"])
+                languages = pa.repeat(language, len(words.distinct))
+                yield pa.record_batch(
+                    {"lang": languages, "word": words.distinct, "frequency": words.frequencies()}
+                )
 
 
 def _letter_runs(parts: pa.Array) -> pa.Array:

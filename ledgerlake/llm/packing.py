@@ -15,7 +15,6 @@ from dataclasses import dataclass
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from ledgerlake.execution import materialize
 
@@ -137,7 +136,7 @@ def pack_documents(docs: DataFrame, capacity: int = 2048, shard_pieces: int = 81
         return shard.append_column("bin_offset", pa.array(offsets))
 
     shards = pieces.count() // shard_pieces + 1
-    schema = StructType([*pieces.schema.toNullable()]).add("bin_id", "long").add("bin_offset", "long")
+    schema = pieces.schema.toNullable().add("bin_id", "long").add("bin_offset", "long")
     dealt = pieces.withColumn("shard", F.pmod(F.xxhash64(*pieces.columns), F.lit(shards)))
     # Pieces are tiny but slow to place, so their bytes would be given too few tasks.
     tasks = min(shards, 4 * docs.sparkSession.sparkContext.defaultParallelism)

@@ -50,7 +50,7 @@ class QualityTraining:
 
 @dataclass(frozen=True)
 class QualityModel:
-    """A logistic model over ``text_statistics``, and the class prior that was given or estimated."""
+    """A logistic model over ``text_statistics``, and the class prior, as given or estimated."""
 
     weights: np.ndarray
     prior: float
@@ -140,7 +140,7 @@ class _Losses:
     def __init__(self, examples: DataFrame, weights: np.ndarray):
         def sums(batch: pa.RecordBatch) -> np.ndarray:
             trusted, unlabelled = _trusted_and_unlabelled(batch)
-            return np.array([_loss_as_bad(rows, weights) for rows in (-trusted, trusted, unlabelled)])
+            return np.array([_loss_as_bad(own, weights) for own in (-trusted, trusted, unlabelled)])
 
         totals = sum_vectors(examples, sums, (3, 2 + WEIGHTS + WEIGHTS**2))
         means = totals[:, 1:] / np.maximum(totals[:, :1], 1)
@@ -156,8 +156,8 @@ def _minimise(
     weights, step, least = np.zeros(WEIGHTS), np.zeros(WEIGHTS), np.inf
     for _ in range(training.max_passes):
         trial = weights + step
-        ridge = training.ridge * np.concatenate([[trial @ trial / 2], trial, np.eye(WEIGHTS).ravel()])
-        first, second = (risk + ridge for risk in risks(_Losses(examples, trial)))
+        squares = np.concatenate([[trial @ trial / 2], trial, np.eye(WEIGHTS).ravel()])
+        first, second = np.array(risks(_Losses(examples, trial))) + training.ridge * squares
         if max(first[0], second[0]) >= least:
             step /= 2
             continue
@@ -181,7 +181,8 @@ def _loss_as_bad(rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
     logits = rows @ weights
     scores = _sigmoid(logits)
     hessian = (rows.T * (scores * (1 - scores))) @ rows
-    return np.concatenate([[len(rows), np.logaddexp(0, logits).sum()], scores @ rows, hessian.ravel()])
+    loss = np.logaddexp(0, logits).sum()
+    return np.concatenate([[len(rows), loss], scores @ rows, hessian.ravel()])
 
 
 def _trusted_and_unlabelled(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:

@@ -87,7 +87,8 @@ class Canonicaliser:
         is_joined = np.isin(characters.points[ends[:-1]], (ord(" "), ord("-")))
         is_joined &= (starts[1:] == ends[:-1] + 1) & (types[1:] == types[:-1])
         is_joined &= (types[1:] == NAME) | (types[1:] == NUMBER) & (first[1:] != DIGIT)
-        return literal, _joined(Tokens(owners, literal.starts, literal.ends, types, values), is_joined)
+        slotted = Tokens(owners, literal.starts, literal.ends, types, values)
+        return literal, _joined(slotted, is_joined)
 
     def _mark_listed(self, types: np.ndarray, values: np.ndarray, owners: np.ndarray) -> None:
         entries = self._listed.get_indexer(values)

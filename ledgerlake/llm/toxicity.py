@@ -26,11 +26,11 @@ from ledgerlake.llm.characters import Characters
 # A longer word also counts as its first so many letters, which its inflections share.
 STEM_LENGTHS = (4, 5, 6, 7)
 
-# A cue is at least this many times as common in toxic documents as in others, with this G-statistic.
+# A cue is this many times as common in toxic documents as in others, with this G-statistic.
 MIN_LIFT = 3.0
 MIN_EVIDENCE = 10.0
 
-# The logit of a sentence before its cues count. Were it learned, it could stand in for their weights.
+# The logit of a sentence before its cues count. If learned, it could stand in for their weights.
 SENTENCE_BIAS = -6.0
 
 SCORE_TYPE = "score double, sentences array<struct<start: long, end: long, score: double>>"
@@ -114,7 +114,8 @@ class Sentences:
         self._characters = characters
         self.texts = characters.text_at[self._ends - 1]
 
-        features, holders = [characters.hashes(self._word_starts, word_ends)], [self._sentence_of_word]
+        features = [characters.hashes(self._word_starts, word_ends)]
+        holders = [self._sentence_of_word]
         for length in STEM_LENGTHS:
             longer = np.flatnonzero(word_ends - self._word_starts > length)
             starts = self._word_starts[longer]
@@ -124,7 +125,7 @@ class Sentences:
         self.holders = np.concatenate(holders)
 
     def with_cues(self, index: pd.Index) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The sentences that hold a cue, and the distinct pairs of a place in that list and a cue."""
+        """The sentences with a cue, and the distinct pairs of a place in that list and a cue."""
         entries = index.get_indexer(self.features)
         pairs = np.unique(self.holders[entries >= 0] << 32 | entries[entries >= 0])
         numbers, places = np.unique(pairs >> 32, return_inverse=True)
@@ -194,22 +195,24 @@ def _select_cues(sample: DataFrame, n_toxic: int, n_clean: int, limit: int) -> n
         for seen, expected in seen_and_expected
     )
     leaning = counts.where((toxic * n_clean >= MIN_LIFT * clean * n_toxic) & (toxic > 1))
-    chosen = leaning.where(evidence >= MIN_EVIDENCE).orderBy(evidence.desc(), "feature").limit(limit)
-    return chosen.select("feature").toArrow()["feature"].to_numpy()
+    strongest = leaning.where(evidence >= MIN_EVIDENCE).orderBy(evidence.desc(), "feature")
+    return strongest.limit(limit).toArrow()["feature"].to_numpy()
 
 
 def _document_frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in (batch[rows] for batch in batches for rows in blocks(batch["text"])):
         sentences = Sentences(block["text"])
         codes, features = pd.factorize(sentences.features)
-        owners, codes = np.divmod(pd.unique(sentences.texts[sentences.holders] << 32 | codes), 1 << 32)
+        pairs = pd.unique(sentences.texts[sentences.holders] << 32 | codes)
+        owners, codes = np.divmod(pairs, 1 << 32)
         is_toxic = block["toxic"].to_numpy(zero_copy_only=False)[owners]
-        toxic, clean = (np.bincount(codes[own], None, len(features)) for own in (is_toxic, ~is_toxic))
+        toxic = np.bincount(codes[is_toxic], minlength=len(features))
+        clean = np.bincount(codes[~is_toxic], minlength=len(features))
         yield pa.record_batch({"feature": features, "toxic": toxic, "clean": clean})
 
 
 def _fit(bags: _Bags, cues: np.ndarray, training: ToxicityTraining) -> ToxicityModel:
-    """Maximise the penalised likelihood of the labels with Adam, keeping the weights non-negative."""
+    """Maximise the labels' penalised likelihood with Adam, keeping the weights non-negative."""
     parameters = np.append(np.zeros(len(cues)), -4.0)
     momentum, energy = np.zeros((2, len(parameters)))
     for step in range(1, training.steps + 1):

@@ -57,7 +57,9 @@ def write_archives(
     )
     (mean_size,) = payloads.agg(F.avg("size")).first()
     shared = payloads.where(F.col("size") >= min_revisit_bytes).drop("size")
-    records = F.concat_ws(RECORD_END, *(build(captured_at) for build in (_request, _reply, _metadata)))
+    records = F.concat_ws(
+        RECORD_END, _request(captured_at), _reply(captured_at), _metadata(captured_at)
+    )
     options = {
         "maxRecordsPerFile": max(1, int(archive_bytes / ((mean_size or 0) + 1024))),
         "zlib.compress.level": "BEST_SPEED",
@@ -105,7 +107,8 @@ def parse_records(stream: io.BufferedIOBase, archive: str) -> Iterator[dict]:
             http_head = head.decode("latin-1")
         digest = hashlib.sha256(payload).hexdigest()
         algorithm, _, declared = first("warc-payload-digest", "").partition(":")
-        is_checked = algorithm == "sha256" and len(declared) == 64 and first("warc-type") != "revisit"
+        is_hex_sha256 = algorithm == "sha256" and len(declared) == len(digest)
+        is_checked = is_hex_sha256 and first("warc-type") != "revisit"
         if not length.isdecimal():
             fault = "no length"
         elif len(block) < int(length):
@@ -186,8 +189,9 @@ def _captures(pages: DataFrame) -> DataFrame:
     # White space and control characters would break the record's header lines.
     uri = F.coalesce(F.regexp_replace("url", r"[\x00-\x20\x7f]", "%20"), F.lit("about:blank"))
     name = F.concat(details, "digest")
+    capture = F.struct(F.isnull("page_id"), "page_id", name.alias("name"), uri.alias("uri"))
     return rows.select(
-        F.struct(F.isnull("page_id"), "page_id", name.alias("name"), uri.alias("uri")).alias("capture"),
+        capture.alias("capture"),
         details.alias("details"),
         "payload",
         "digest",
@@ -197,9 +201,8 @@ def _captures(pages: DataFrame) -> DataFrame:
 
 
 def _request(captured_at: str) -> Column:
-    host, path = (
-        F.regexp_extract("capture.uri", r"//(?:[^/?#@]*@)?([^/?#]*)/?([^#]*)", part) for part in (1, 2)
-    )
+    pattern = r"//(?:[^/?#@]*@)?([^/?#]*)/?([^#]*)"
+    host, path = (F.regexp_extract("capture.uri", pattern, group) for group in (1, 2))
     block = F.concat(F.lit("GET /"), path, _lines(F.lit(" HTTP/1.1"), {"Host": host}))
     headers = {
         "WARC-Concurrent-To": _record_id("reply"),
@@ -227,7 +230,8 @@ def _reply(captured_at: str) -> Column:
 
 def _metadata(captured_at: str) -> Column:
     headers = {"WARC-Concurrent-To": _record_id("reply"), "Content-Type": F.lit("application/json")}
-    return _record(F.lit("metadata"), _record_id("metadata"), captured_at, headers, F.col("details"))
+    block = F.col("details")
+    return _record(F.lit("metadata"), _record_id("metadata"), captured_at, headers, block)
 
 
 def _record(
