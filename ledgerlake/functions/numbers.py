@@ -14,6 +14,9 @@ FLOAT_ERROR = 2.0**-50
 # However large the operands, a result this far (in last places) from a tie is no tie.
 WIDEST_TIE = 1e-5
 
+# Doubles of this size have no fraction, and scaling them up could overflow.
+WHOLE_NUMBERS_FROM = 2.0**52
+
 # Sketches of this accuracy are off by at most 0.1 percent of the group in rank.
 SKETCH_ACCURACY = 1000
 
@@ -36,7 +39,8 @@ def round_half_even(value: Column, places: int) -> Column:
     scaled = value * 10.0**places
     tie = F.rint(scaled * 2) / 2
     is_tie = F.abs(scaled - tie) <= _tie_width(F.abs(value), places)
-    return F.rint(F.when(is_tie, tie).otherwise(scaled)) / 10.0**places
+    rounded = F.rint(F.when(is_tie, tie).otherwise(scaled)) / 10.0**places
+    return F.when(F.abs(value) < WHOLE_NUMBERS_FROM, rounded).otherwise(value)
 
 
 def round_half_away(value: Column, places: int, operand_size: Column | None = None) -> Column:

@@ -24,7 +24,8 @@ from ledgerlake.operators.selection import first_per_key
 GROSS_PROFIT = "Gross Profit"
 METRIC_PLACES = 4
 
-# Totals are summed as decimals, so that amounts which cancel give exactly 0.
+# Amounts are added as decimals, so that those which cancel give exactly 0. Any that are too large
+# for this type are added as doubles.
 AMOUNT_TYPE = "decimal(36,12)"
 
 INCOME_ROLES = ("revenue", "cogs", "operating_income", "interest", "depreciation", "net_income")
@@ -55,23 +56,28 @@ def _subtotal(item: str, numerator: str, denominator: str = "1") -> Formula:
     return Formula(item, numerator, denominator, "has_income_statement", SUBTOTAL)
 
 
+def _plus(first: str, second: str) -> str:
+    exact = f"try_cast({first} as {AMOUNT_TYPE}) + try_cast({second} as {AMOUNT_TYPE})"
+    return f"coalesce(double({exact}), {first} + {second})"
+
+
 def _on_average(item: str, flow: str, balance: str) -> Formula:
-    average = f"({balance} + coalesce(prior_{balance}, {balance})) / 2"
+    average = _plus(balance, f"coalesce(prior_{balance}, {balance})") + " / 2"
     return Formula(item, f"nullif({flow}, 0)", average, "has_balance_sheet")
 
 
 SUBTOTALS = (
     Formula(
         GROSS_PROFIT,
-        "revenue - cogs",
-        condition="has_income_statement and gross_profit is null",
+        _plus("revenue", "-cogs"),
+        condition="has_income_statement and not has_gross_profit",
         filing_type=SUBTOTAL,
         is_rounded=False,
     ),
     _subtotal("EBIT", "operating_income"),
-    _subtotal("EBITDA", "operating_income + coalesce(nullif(added_back, 0), depreciation)"),
+    _subtotal("EBITDA", _plus("operating_income", "coalesce(nullif(added_back, 0), depreciation)")),
     _subtotal("Operating Margin", "operating_income", "revenue"),
-    _subtotal("Gross Margin", "coalesce(gross_profit, revenue - cogs)", "revenue"),
+    _subtotal("Gross Margin", f"coalesce(gross_profit, {_plus('revenue', '-cogs')})", "revenue"),
 )
 
 RETURN_RATIOS = (
@@ -119,7 +125,8 @@ def period_totals(lines: DataFrame, owner: str) -> DataFrame:
             template_line().alias("template"),
             F.expr(f"bool_or(statement_type = '{INCOME_STATEMENT}') as has_income_statement"),
             F.expr(f"bool_or(statement_type = '{BALANCE_SHEET}') as has_balance_sheet"),
-            F.expr(f"sum(amount) filter (where item = '{GROSS_PROFIT}') as gross_profit"),
+            F.expr(f"bool_or(item = '{GROSS_PROFIT}') as has_gross_profit"),
+            F.expr(f"sum(original_value) filter (where item = '{GROSS_PROFIT}') as gross_profit"),
             _total(CASH_FLOW_STATEMENT, "depreciation", "added_back"),
             *[_total(INCOME_STATEMENT, role, role) for role in INCOME_ROLES],
             *[_total(BALANCE_SHEET, role, role) for role in BALANCE_ROLES],
@@ -173,9 +180,11 @@ def metric_lines(totals: DataFrame, owner: str, formulas: Sequence[Formula]) ->
 def _with_amount(lines: DataFrame) -> DataFrame:
     is_used = F.isnotnull("calc_role") | (F.col("item") == GROSS_PROFIT)
     amount = F.when(is_used, F.col("original_value").try_cast(AMOUNT_TYPE))
-    return lines.withColumn("amount", amount)
+    excess = F.when(is_used & F.isnull("amount"), F.col("original_value"))
+    return lines.withColumn("amount", amount).withColumn("excess", excess)
 
 
 def _total(statement: str, role: str, name: str) -> Column:
-    lines = f"statement_type = '{statement}' and calc_role = '{role}'"
-    return F.expr(f"coalesce(sum(amount) filter (where {lines}), 0) as {name}")
+    lines = f"filter (where statement_type = '{statement}' and calc_role = '{role}')"
+    exact, excess = f"double(sum(amount) {lines})", f"sum(excess) {lines}"
+    return F.expr(f"coalesce({exact}, 0) + coalesce({excess}, 0) as {name}")

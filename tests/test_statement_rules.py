@@ -103,6 +103,19 @@ def test_amounts_that_cancel_are_a_zero_total(spark):
     assert calculated(spark, lines, metrics.SOLVENCY_RATIOS) == {"Debt to Assets Ratio": 0.25}
 
 
+@pytest.mark.parametrize("revenue", [2e24, 1e305])
+def test_amounts_beyond_the_decimal_range_still_count(spark, revenue):
+    lines = [line(role, "FY_2024", revenue) for role in ("revenue", "operating_income")]
+    found = calculated(spark, [*lines, line("cogs", "FY_2024", 5)], metrics.SUBTOTALS)
+    assert (found["Gross Profit"], found["EBITDA"], found["Gross Margin"]) == (revenue, revenue, 1)
+
+
+def test_quotes_beyond_the_decimal_range_still_count(spark):
+    quotes = [(n, "AAA", "d", day(f"2024-01-0{n}"), v, False) for n, v in ((1, "2"), (2, "4e18"))]
+    rates = monthly_rates(raw_frame(spark, "fx_observations", quotes))
+    assert as_set(rates, "rate_to_usd") == {(2e18,)}
+
+
 def test_a_subtotal_with_a_role_feeds_the_ratios(spark):
     formulas = metrics.SUBTOTALS[1:] + metrics.RETURN_RATIOS + metrics.SOLVENCY_RATIOS
     vocabulary = vocabulary_from(
