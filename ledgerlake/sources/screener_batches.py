@@ -36,6 +36,5 @@ def batch_cells(batches: DataFrame) -> DataFrame:
 
 
 def batches_as_written(batches: DataFrame) -> DataFrame:
-    """The readable batches, classified, with their numbers as texts exactly as they were sent."""
-    well_formed = readable(SCREENER_BATCHES.classify(batches))
-    return SCREENER_BATCHES.classify(well_formed.withColumn("body", quote_numbers(F.col("body"))))
+    """The batches, classified, with their numbers as texts exactly as they were sent."""
+    return SCREENER_BATCHES.classify(batches.withColumn("body", quote_numbers(F.col("body"))))
