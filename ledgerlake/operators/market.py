@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlake.execution import materialize
 from ledgerlake.functions.numbers import approximate_percentiles, percent_return, varies
 from ledgerlake.operators.prices import by_date, month_start
 
@@ -13,23 +14,31 @@ MIN_RETURN_DAYS = 60
 def trading_gaps(closes: DataFrame) -> DataFrame:
     """The stretches of trading days between two successive closes of a symbol.
 
-    A trading day is a date on which any symbol has a close.
+    A trading day is a date on which any symbol has a close. These are numbered once, and the length
+    of a gap is a difference of two numbers.
     """
     day, before = F.col("date"), F.col("before")
-    trading_days = closes.select(day.alias("skipped")).distinct()
-    skipped_days = F.sequence(F.date_add(before["date"], 1), F.date_sub(day, 1))
-    jump = percent_return(F.col("close"), before["close"])
-    return (
+    jump = percent_return(F.col("close"), before["close"]).alias("jump_pct")
+    pause = F.struct("symbol", before["date"].alias("last_date"), jump)
+    # One pass over the closes leaves both the calendar and the steps that skip any calendar day.
+    days = materialize(
         closes.withColumn("before", F.lag(F.struct("date", "close")).over(by_date()))
-        .where(F.datediff(day, before["date"]) > 1)
-        .select("symbol", day, jump.alias("jump_pct"), F.explode(skipped_days).alias("skipped"))
-        .join(trading_days, "skipped", "left_semi")
-        .groupBy("symbol", day, "jump_pct")
-        .agg(
-            F.min("skipped").alias("gap_start"),
-            F.max("skipped").alias("gap_end"),
-            F.count("*").cast("int").alias("days_missing"),
-        )
+        .select(day, F.when(F.datediff(day, before["date"]) > 1, pause).alias("pause"))
+        .distinct()
+    )
+    in_time = Window.orderBy("date")
+    calendar = materialize(
+        days.select(day)
+        .distinct()
+        .select(day, *(f.over(in_time) for f in (F.row_number(), F.lag(day), F.lead(day))))
+    )
+    return (
+        days.where(F.isnotnull("pause"))
+        .select(day, "pause.*")
+        .join(calendar.toDF("last_date", "last_no", "day_before", "gap_start"), "last_date")
+        .where(F.col("gap_start") < day)
+        .join(calendar.toDF("date", "day_no", "gap_end", "day_after"), "date")
+        .withColumn("days_missing", F.col("day_no") - F.col("last_no") - 1)
         .select("symbol", "gap_start", "gap_end", "days_missing", "jump_pct")
     )
 
