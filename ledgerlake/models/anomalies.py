@@ -3,12 +3,17 @@
 Each period is described by signals that do not depend on the filer's size or currency. What is
 normal for a signal is learned as its median and spread among periods of the same length in the same
 sector, so the anomalies being looked for do not distort it.
+
+Flows are compared as yearly rates over the days that they cover. Single quarters would not do: a
+quarter whose predecessor is missing stays a year-to-date figure, and would look like a jump.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.execution import materialize
+from ledgerlake.functions.accounting import is_flow
+from ledgerlake.functions.periods import QUARTERS, rank_in
 from ledgerlake.operators.order_statistics import largest_group, with_standings
 
 # Signals as SQL over a period's key figures and those of the same period a year earlier.
@@ -25,8 +30,10 @@ SIGNALS = {
     "asset_growth": "ln(try_divide(assets, earlier.assets))",
 }
 
-# A sector with fewer observations of a signal is judged against the whole market.
-MIN_OBSERVATIONS = 30
+# A sector's norm is blended with the market's, which weighs as much as this many observations.
+MARKET_WEIGHT = 30
+
+DAYS_PER_YEAR = 365.25
 
 # The interquartile range of a normal distribution in deviations, and the least deviation assumed.
 QUARTILE_SPAN = 1.349
@@ -35,6 +42,17 @@ MIN_SPREAD = 0.005
 REVIEW_SCORE = 10.0
 
 
+def yearly_rates(lines: DataFrame) -> DataFrame:
+    """Scale filed flows to a year. One without a usable ``start_date`` counts as year-to-date."""
+    days = F.datediff("period_date", "start_date") + 1
+    quarters = F.least(rank_in(F.col("fiscal_period"), QUARTERS), F.lit(4))
+    years = F.when(days > 1, days / DAYS_PER_YEAR).otherwise(quarters / 4)
+    scale = F.when(is_flow(F.col("statement_type")), years).otherwise(1)
+    return lines.dropna(subset="original_value").withColumn(
+        "original_value", F.col("original_value") / scale
+    )
+
+
 def score_periods(figures: DataFrame, sectors: DataFrame) -> DataFrame:
     """One row per filer and period of ``role_totals`` that has any signal.
 
@@ -43,12 +61,11 @@ def score_periods(figures: DataFrame, sectors: DataFrame) -> DataFrame:
     """
     signals = materialize(_signals(figures).join(sectors, "cik", "left"))
     kind = ["signal", "is_annual"]
-    normal = F.when(F.col("own.size") >= MIN_OBSERVATIONS, F.col("own")).otherwise(F.col("market"))
     z, strongest = F.col("z"), F.max(F.struct(F.abs("z"), "signal", "z"))
     scores = materialize(
         signals.join(_normal_range(signals, kind, "market"), kind)
         .join(_normal_range(signals, [*kind, "sector"], "own"), [*kind, "sector"], "left")
-        .withColumn("z", (F.col("value") - normal["median"]) / normal["spread"])
+        .withColumn("z", (F.col("value") - _blended("median")) / _blended("spread"))
         .groupBy("cik", "header", "period_date", "sector")
         .agg(
             F.count("*").cast("int").alias("signals"),
@@ -82,6 +99,11 @@ def _signals(figures: DataFrame) -> DataFrame:
     )
 
 
+def _blended(field: str) -> Column:
+    own, market, size = F.col("own")[field], F.col("market")[field], F.col("own.size")
+    return market + F.zeroifnull((own - market) * size / (size + MARKET_WEIGHT))
+
+
 def _normal_range(signals: DataFrame, keys: list[str], name: str) -> DataFrame:
     quartiles = F.percentile_approx("value", [0.25, 0.5, 0.75])
     spread = F.greatest((quartiles[2] - quartiles[0]) / QUARTILE_SPAN, F.lit(MIN_SPREAD))

@@ -1,90 +1,44 @@
 """K-means clusters of company fundamentals.
 
-One run of k-means often ends in a poor optimum, and many runs over all rows are costly. Restarts
-are therefore compared on a small weighted sample that favours far-out points (Bachem et al.,
-"Scalable k-Means Clustering via Lightweight Coresets", 2018), and only the best is refined on all.
+One run of k-means often ends in a poor optimum, so several are made on all companies, from
+different starts, and the one with the least sum of squares is kept.
 """
 
-import numpy as np
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from functools import partial
 
-from ledgerlake.execution import local_frame
-from ledgerlake.models.features import Points, squared_distance
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-SAMPLE_SIZE = 500
-RESTARTS = 24
-SAMPLE_PASSES = 20
+from ledgerlake.execution import local_frame, materialize, run_together
+from ledgerlake.models.features import Points
 
-# Refinement ends when at most this share of the symbols would still change cluster.
-UNSETTLED_SHARE = 0.02
+# Rounds in which candidates for the starting centres are drawn, favouring far-out points.
+START_ROUNDS = 5
+MAX_PASSES = 100
 
 CLUSTER_SCHEMA = "symbol string, cluster int, distance double"
 
 
-def cluster_points(points: Points, clusters: int) -> DataFrame:
+def cluster_points(points: Points, clusters: int, restarts: int = 8) -> DataFrame:
     """Each symbol's ``cluster``, from 0, and its ``distance`` to the mean of that cluster."""
+    spark = points.rows.sparkSession
     if not points.count:
-        return local_frame(points.rows.sparkSession, [], CLUSTER_SCHEMA)
-    centres = _best_of_restarts(*_weighted_sample(points), clusters)
-    means, _ = _reassign(points, centres, centres)
-    while True:
-        next_means, moved = _reassign(points, centres, means)
-        if moved <= points.count * UNSETTLED_SHARE:
-            break
-        centres, means = means, next_means
-    to_means = F.array(*map(squared_distance, means))
-    return points.rows.withColumn("cluster", _nearest(centres)).select(
-        "symbol", "cluster", F.sqrt(to_means[F.col("cluster")]).alias("distance")
+        return local_frame(spark, [], CLUSTER_SCHEMA)
+    assigned = points.rows.withColumn("cluster", F.lit(0))
+    if clusters > 1:
+        rows = points.rows.withColumn("features", array_to_vector("vector"))
+        k_means = partial(
+            KMeans, k=clusters, initSteps=START_ROUNDS, maxIter=MAX_PASSES, predictionCol="cluster"
+        )
+        runs = [partial(k_means(seed=seed).fit, rows) for seed in range(restarts)]
+        best = min(run_together(spark, *runs), key=lambda model: model.summary.trainingCost)
+        assigned = materialize(best.transform(rows).drop("features"))
+    axes = range(points.dimensions)
+    mean = F.array(*[F.avg(F.col("vector")[axis]) for axis in axes])
+    squares = [(F.col("vector")[axis] - F.col("mean")[axis]) ** 2 for axis in axes]
+    means = F.broadcast(assigned.groupBy("cluster").agg(mean.alias("mean")))
+    return assigned.join(means, "cluster").select(
+        "symbol", "cluster", F.sqrt(sum(squares)).alias("distance")
     )
-
-
-def _reassign(points: Points, old: np.ndarray, new: np.ndarray) -> tuple[np.ndarray, int]:
-    """The cluster means under the ``new`` centres, and how many symbols changed cluster."""
-    cluster = F.col("cluster")
-    mean = F.array(*[F.expr(f"avg(vector[{i}])") for i in range(points.dimensions)])
-    summaries = (
-        points.rows.withColumn("cluster", _nearest(new))
-        .groupBy(cluster)
-        .agg(mean.alias("mean"), F.count_if(cluster != _nearest(old)).alias("moved"))
-        .collect()
-    )
-    means = new.copy()
-    for summary in summaries:
-        means[summary.cluster] = summary.mean
-    return means, sum(summary.moved for summary in summaries)
-
-
-def _nearest(centres: np.ndarray) -> Column:
-    distances = F.array(*map(squared_distance, centres))
-    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
-
-
-def _weighted_sample(points: Points) -> tuple[np.ndarray, np.ndarray]:
-    """About ``SAMPLE_SIZE`` points, chosen by a hash of their symbol, and what each stands for."""
-    remoteness = squared_distance(np.zeros(points.dimensions)) / points.dimensions
-    chance = F.least((1 + remoteness) * (SAMPLE_SIZE / 2 / points.count), F.lit(1.0))
-    draw = F.shiftrightunsigned(F.xxhash64("symbol"), 11) / 2.0**53
-    sample = sorted(points.rows.where(draw < chance).select("vector", 1 / chance).collect())
-    return np.array([vector for vector, _ in sample]), np.array([weight for _, weight in sample])
-
-
-def _best_of_restarts(sample: np.ndarray, weights: np.ndarray, clusters: int) -> np.ndarray:
-    random = np.random.default_rng(0)
-
-    def squares(centres: np.ndarray) -> np.ndarray:
-        return ((sample[:, None] - centres) ** 2).sum(axis=2)
-
-    def restart() -> np.ndarray:
-        centres, odds = sample[:0], weights
-        while len(centres) < clusters and odds.any():
-            centres = np.vstack([centres, random.choice(sample, p=odds / odds.sum())])
-            odds = weights * squares(centres).min(axis=1)
-        for _ in range(SAMPLE_PASSES):
-            shares = np.eye(len(centres))[squares(centres).argmin(axis=1)].T * weights
-            filled = shares.any(axis=1)
-            centres[filled] = shares[filled] @ sample / shares[filled].sum(axis=1, keepdims=True)
-        return centres
-
-    candidates = (restart() for _ in range(RESTARTS))
-    return min(candidates, key=lambda centres: weights @ squares(centres).min(axis=1))

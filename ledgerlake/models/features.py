@@ -48,8 +48,3 @@ def standardised_points(metrics: DataFrame, names: Sequence[str] = FUNDAMENTALS)
 def dot_product(weights: np.ndarray) -> Column:
     """The dot product of ``vector`` with fixed weights."""
     return F.expr(" + ".join(f"vector[{i}] * {w:.17e}" for i, w in enumerate(weights)))
-
-
-def squared_distance(centre: np.ndarray) -> Column:
-    """The squared distance of ``vector`` from a fixed point."""
-    return F.expr(" + ".join(f"pow(vector[{i}] - {c:.17e}, 2)" for i, c in enumerate(centre)))

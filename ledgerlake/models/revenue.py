@@ -5,26 +5,24 @@ sorts last quarter's growth into bands and learns the median growth that followe
 keep the misfiled quarters, which are common, from bending it.
 """
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.execution import materialize
 
 HISTORY_QUARTERS = 5
-MAX_BANDS = 64
+GROWTH_BANDS = 20
 
 
-def forecast_latest_quarter(quarters: DataFrame) -> DataFrame:
+def forecast_latest_quarter(quarters: DataFrame, bands: int = GROWTH_BANDS) -> DataFrame:
     """Hold out the latest of each revenue series' ``monetary_quarters``, and forecast it.
 
-    ``baseline`` is the naive forecast: the same quarter a year earlier.
+    ``baseline`` is the naive forecast: the same quarter a year earlier. The ``bands`` hold equally
+    many earlier quarters; more of them follow the data more closely but need more history.
     """
     examples = materialize(_examples(quarters))
     growth = F.log("actual") - F.log("baseline")
     train = examples.where(~F.col("is_latest"))
-    bands = min(max(int(math.sqrt(train.count()) / 2), 1), MAX_BANDS)
     edges = F.percentile_approx("last_growth", [step / bands for step in range(bands)])
     inner_edges = F.lit((train.agg(edges).first()[0] or [])[1:]).cast("array<double>")
     band = F.array_size(F.filter(inner_edges, lambda edge: edge < F.col("last_growth")))

@@ -46,13 +46,16 @@ def mapped_facts(facts: DataFrame, concept_map: DataFrame) -> DataFrame:
     return accepted_facts(facts).join(concept_map.select("concept", "item"), "concept")
 
 
-def best_facts(facts: DataFrame, position: Sequence[str] = ("fact_id",)) -> DataFrame:
+def best_facts(
+    facts: DataFrame, position: Sequence[str] = ("fact_id",), apart: Sequence[str] = ()
+) -> DataFrame:
     """One fact per filer, item and period end: an amendment if there is one, else the first filed.
 
-    ``position`` names the columns that give the order of delivery, which breaks ties.
+    ``position`` names the columns that give the order of delivery, which breaks ties. Facts that
+    differ in the columns ``apart`` do not compete.
     """
     order = [is_amendment(F.col("form")).desc(), "filed", *position]
-    return first_per_key(facts, ["cik", "item", "end_date"], order)
+    return first_per_key(facts, ["cik", "item", "end_date", *apart], order)
 
 
 def filed_lines(
@@ -60,6 +63,7 @@ def filed_lines(
     concept_map: DataFrame,
     position: Sequence[str] = ("fact_id",),
     by_filer: bool = False,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """One statement line per filer, item and fiscal period, from mapped facts.
 
@@ -68,6 +72,7 @@ def filed_lines(
 
     Only ``best_facts`` sees the raw volume; after it a filer has at most one row per item and date.
     With ``by_filer`` these are partitioned by filer, so later per-filer steps need no shuffle.
+    A line also has the columns ``position`` and ``carry`` of its fact.
     """
     dated = best_facts(facts, position).dropna(subset=["fy", "fp"])
     dated = dated.repartition("cik") if by_filer else dated.repartition("cik", "item", "fy")
@@ -84,4 +89,5 @@ def filed_lines(
         F.col("form").alias("filing_type"),
         F.col("filed").alias("filed_date"),
         *position,
+        *carry,
     ).join(chart_items(concept_map).drop("entry_no"), "item")

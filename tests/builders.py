@@ -25,6 +25,22 @@ LINE_SCHEMA = """
     fiscal_year int, fiscal_period string, period_date date, original_value double,
     original_currency string, filing_type string, calc_role string"""
 
+# Concepts, which are also their items' names, with statement, order and role.
+ACCOUNTS = [
+    ("Sales", "Income Statement", 1, "revenue"),
+    ("Profit", "Income Statement", 2, "net_income"),
+    ("Gross Profit", "Income Statement", 3, None),
+    ("Eps", "Income Statement", 4, "eps"),
+    ("Cash", "Balance Sheet", 5, "cash"),
+    ("Payables", "Balance Sheet", 6, "current_liabilities"),
+    ("Shares", "Balance Sheet", 7, "shares"),
+    ("Inflow", "Cash Flow Statement", 8, "operating_cash"),
+    ("Capex", "Cash Flow Statement", 9, "capex"),
+]
+CHART = [(number, name, name, *rest) for number, (name, *rest) in enumerate(ACCOUNTS)]
+
+PERIOD_ENDS = {"Q1": "03-31", "Q2": "06-30", "Q3": "09-30", "FY": "12-31"}
+
 day = datetime.date.fromisoformat
 
 
@@ -56,6 +72,44 @@ def write_raw_tables(folder: Path, **tables) -> str:
     return str(folder)
 
 
+def company(symbol: str, cik, **attributes) -> dict:
+    return {"symbol": symbol, "cik_raw": None if cik is None else str(cik)} | attributes
+
+
+def fact(concept: str, header: str, value, cik: int = 1, **changes) -> dict:
+    """A year-to-date dollar fact of a calendar period, filed thirty days after its end."""
+    period, year = header.split("_")
+    end = day(f"{year}-{PERIOD_ENDS[period]}")
+    return {
+        "cik": f"{cik:010d}",
+        "taxonomy": "us-gaap",
+        "concept": concept,
+        "unit_code": "USD",
+        "start_date": day(f"{year}-01-01"),
+        "end_date": end,
+        "val": value,
+        "accn": f"{cik}-{header}",
+        "fy": int(year),
+        "fp": period,
+        "form": "10-K" if period == "FY" else "10-Q",
+        "filed": end + datetime.timedelta(30),
+    } | changes
+
+
+def facts(*rows: dict) -> list[dict]:
+    """Facts numbered in their order of delivery."""
+    return [row | {"fact_id": number} for number, row in enumerate(rows)]
+
+
+def bars(**histories: dict) -> list[tuple]:
+    """Raw bars from each symbol's closes by date, with a range of two and a volume of three."""
+    days = [(symbol, *close) for symbol, closes in histories.items() for close in closes.items()]
+    return [
+        (n, symbol, millis(day(date)), c, c and c + 1, c and c - 1, c, 3, instant(0))
+        for n, (symbol, date, c) in enumerate(days)
+    ]
+
+
 def line(item, header, value, statement="Income Statement", **changes):
     """A statement line of filer '1' whose item is also its role."""
     period, year = header.split("_")
@@ -120,5 +174,12 @@ def ratio_page(dates, **ratios) -> str:
     return page.body(entries)
 
 
+def statement_page(title: str, figures: dict) -> str:
+    """A page with one entry, from its values by column label."""
+    page = PointerPage()
+    page.title("entry", title)
+    return page.body({"entry": page.cells(figures.values())}, list(figures))
+
+
 def screener_body(symbols: dict) -> str:
     return json.dumps({"data": {"data": symbols}})

@@ -10,7 +10,7 @@ from ledgerlake.execution import local_frame
 from ledgerlake.models.anomalies import score_periods
 from ledgerlake.models.clusters import cluster_points
 from ledgerlake.models.factors import factor_scores
-from ledgerlake.models.features import FUNDAMENTALS, standardised_points
+from ledgerlake.models.features import FUNDAMENTALS, Points, standardised_points
 from ledgerlake.models.ratings import RATINGS, predict_ratings
 from ledgerlake.models.revenue import forecast_latest_quarter
 from ledgerlake.models.valuation import with_least_squares
@@ -19,7 +19,7 @@ from ledgerlake.plans import learning
 from ledgerlake.plans.fundamentals import key_figures
 from ledgerlake.sinks.warehouse import Warehouse
 from ledgerlake.sources.raw_tables import RawTables
-from tests.builders import PointerPage, as_set, day, instant, write_raw_tables
+from tests.builders import CHART, PointerPage, as_set, day, fact, facts, instant, write_raw_tables
 from tests.comparison import expected_rows
 
 METRIC_SCHEMA = "symbol string, screener_metric string, metric_value double"
@@ -83,6 +83,21 @@ def test_far_outliers_get_clusters_of_their_own(spark):
     assert sorted(row["count"] for row in sizes.collect()) == [1, 1, 3000]
 
 
+def test_a_small_far_cluster_is_found_among_a_hundred_thousand_points(spark):
+    generator = np.random.default_rng(3)
+    centres = np.vstack([generator.normal(0, 6, (5, 3)), [[900, 0, 0]]])
+    labels = np.append(generator.integers(0, 5, 100_000), [5] * 8)
+    vectors = centres[labels] + generator.normal(size=(len(labels), 3))
+    rows = [(f"{n:06d}", vector) for n, vector in enumerate(vectors.tolist())]
+    frame = local_frame(spark, rows, "symbol string, vector array<double>").checkpoint()
+    result = cluster_points(Points(frame, len(rows), 3), 6).toArrow().sort_by("symbol")
+    found = result["cluster"].to_numpy()
+    means = [vectors[found == cluster].mean(axis=0) for cluster in range(6)]
+    assert (distances(vectors, means).argmin(axis=1) == found).mean() >= 0.95
+    assert (result["distance"].to_numpy() ** 2).sum() <= ((vectors - centres[labels]) ** 2).sum()
+    assert (found == found[-1]).sum() == 8
+
+
 def test_equal_companies_form_one_cluster_and_have_no_factors(spark):
     points = points_of(spark, [[0.1, 7.0, 0.0]] * 9)
     assert as_set(cluster_points(points, 6).select("cluster", "distance").distinct()) == {(0, 0)}
@@ -132,6 +147,17 @@ def test_ratings_beat_the_commonest_label_on_held_out_companies(spark, large_dir
     assert tuple(report) == pytest.approx((len(test), accuracy, baseline))
 
 
+def test_the_last_of_very_many_metrics_is_learned_from(spark):
+    ratings = {f"{'az'[number % 2]}{number}": RATINGS[number % 5] for number in range(100)}
+    metrics = [(symbol, f"m{number}", 1.0) for symbol in ratings for number in range(600)]
+    metrics += [(symbol, "telling", RATINGS.index(rating)) for symbol, rating in ratings.items()]
+    result = predict_ratings(
+        local_frame(spark, metrics, METRIC_SCHEMA),
+        local_frame(spark, ratings.items(), "symbol string, analyst_rating string"),
+    )
+    assert as_set(result, "symbol", "predicted_rating") == set(ratings.items())
+
+
 @pytest.mark.parametrize(
     ("train_ratings", "prediction"), [(("Buy", "Buy"), "Buy"), (("buy", None), None)]
 )
@@ -179,18 +205,19 @@ def test_held_out_quarters_do_not_influence_forecasts(spark, length):
 
 
 def test_mappings_are_suggested_by_spelling_and_by_figures(spark, tmp_path):
-    def fact(concept, year, value):
+    def annual(concept, year, value):
         start, end = day(f"{year}-01-01"), day(f"{year}-12-31")
         return "0000000001", "x", concept, "USD", start, end, value, "a", year, "FY", "10-K", end
 
     values = {"NetSales": 5, "Umsatz": 5, "InterestChargesPaid": 6, "Zzz": 7, "TradeDebtorsSold": 8}
-    facts = [fact(name, year, v * year) for name, v in values.items() for year in range(2015, 2025)]
+    years = range(2015, 2025)
+    filed = [annual(name, year, value * year) for name, value in values.items() for year in years]
     page = PointerPage()
     page.title("d", "Trade Debtor")
     body = page.body({"d": page.cells([3])}, ["FY 2024"])
     data_dir = write_raw_tables(
         tmp_path,
-        filing_facts=[(number, *row) for number, row in enumerate(facts)],
+        filing_facts=[(number, *row) for number, row in enumerate(filed)],
         company_pages=[(1, "aa", "balance", "annual", instant(0), body)],
         concept_map=[
             (1, "NetSales", "Net sales", "Income Statement", 1, None),
@@ -227,3 +254,22 @@ def test_planted_errors_are_flagged_for_review(spark, sample_dir):
     scores = score_periods(planted, sectors).where(period.isin(victims)).collect()
     assert len(scores) == 20 and all(row.needs_review for row in scores)
     assert {r.top_signal for r in scores if r.cik + r.header in victims[10:]} == {"balance_gap"}
+
+
+def test_a_missing_quarter_is_no_anomaly_but_a_wrong_scale_is(spark, tmp_path):
+    year_to_date = {"Q1": 100, "Q2": 200, "Q3": 300, "FY": 400}
+    changed = {(1, "Q2_2024"): None, (2, "Q3_2024"): 300_000}
+    filed = [
+        fact("Sales", header, changed.get((cik, header), value), cik)
+        for cik in range(20)
+        for period, value in year_to_date.items()
+        for header in (f"{period}_2023", f"{period}_2024")
+    ]
+    data_dir = write_raw_tables(tmp_path, filing_facts=facts(*filed), concept_map=CHART)
+    flagged = learning.statement_anomaly_scores(spark, data_dir).where("needs_review")
+    assert as_set(flagged, "cik", "header") == {("0000000002", "Q3_2024")}
+
+
+def test_flags_do_not_gather_in_any_quarter(spark, large_dir):
+    scores = learning.statement_anomaly_scores(spark, large_dir).toPandas()
+    assert scores.needs_review.groupby(scores.header.str[:2]).mean().max() < 0.03
