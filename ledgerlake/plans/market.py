@@ -5,10 +5,12 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.operators.companies import directory
+from ledgerlake.operators.companies import directory, listed_filers
 from ledgerlake.operators.components import with_components
 from ledgerlake.operators.correlation import COHORT, best_correlated, cohort_blocks
+from ledgerlake.operators.currency import monthly_rates
 from ledgerlake.operators.filing_events import earnings_multiples, filing_days, price_reactions
+from ledgerlake.operators.fundamentals import annual_figures
 from ledgerlake.operators.market import (
     equal_weighted_index,
     liquidity_quantiles,
@@ -16,6 +18,7 @@ from ledgerlake.operators.market import (
     trading_gaps,
 )
 from ledgerlake.operators.prices import daily_bars, daily_closes, daily_returns
+from ledgerlake.operators.selection import first_per_key
 from ledgerlake.operators.technicals import (
     horizon_returns,
     running_ranges,
@@ -23,6 +26,13 @@ from ledgerlake.operators.technicals import (
     trend_signals,
     worst_drawdowns,
 )
+from ledgerlake.operators.valuation import (
+    against_peers,
+    price_multiples,
+    value_portfolios,
+    with_last_rate,
+)
+from ledgerlake.plans.filings import quarter_lines_of
 from ledgerlake.plans.prices import DEFAULT_AS_OF
 from ledgerlake.sources.raw_tables import RawTables
 
@@ -86,6 +96,27 @@ def point_in_time_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
     return earnings_multiples(closes, raw["filing_facts"], raw["concept_map"], companies)
 
 
+def valuation_comps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Value every company by its multiples, and find the price that its industry's would imply."""
+    raw, companies = RawTables(spark, data_dir), _companies(spark, data_dir)
+    years = annual_figures(quarter_lines_of(raw), "cik")
+    latest = first_per_key(years, ["cik"], [F.desc("fiscal_year")])
+    last_close = F.max_by("close", "date").alias("close")
+    closes = _closes(spark, data_dir).groupBy("symbol").agg(last_close)
+    priced = (
+        with_last_rate(latest, monthly_rates(raw["fx_observations"]))
+        .join(listed_filers(companies, "industry"), "cik")
+        .join(closes, "symbol")
+    )
+    return against_peers(price_multiples(priced), companies.count())
+
+
+def value_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test whether cheap stocks beat dear ones, by the earnings yield that was known each month."""
+    days = point_in_time_valuation(spark, data_dir)
+    return value_portfolios(days, _companies(spark, data_dir).count())
+
+
 def filing_price_reaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how each company's price moved around and after its filings."""
     events = filing_days(RawTables(spark, data_dir)["filing_facts"], _companies(spark, data_dir))

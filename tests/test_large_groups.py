@@ -54,6 +54,8 @@ def test_standings_match_brute_force(spark, group_bound):
         "ratio_peer_benchmark",
         "sector_annual_totals",
         "stock_screen",
+        "valuation_comps",
+        "value_backtest",
     ],
 )
 def test_jobs_give_the_same_rows_when_no_group_fits_a_task(spark, awkward_dir, monkeypatch, name):
