@@ -47,12 +47,14 @@ ARGUMENTS = {
     "lake": (str, "folder of the lake"),
     "run_id": (str, "name of this refresh; give it again to resume"),
     "stop_after": (str, "last load to run: statements, ratios, prices or screener"),
+    "schema": (str, "catalog schema to publish the tables in"),
     "sector": (str, "the only sector to work on"),
     "as_of": (datetime.date.fromisoformat, "last day of prices, as yyyy-MM-dd"),
     "since": (datetime.date.fromisoformat, "first screener run to merge, as yyyy-MM-dd"),
     "peers": (int, "peers per company"),
     "clusters": (int, "number of clusters"),
     "factors": (int, "number of factors"),
+    "bands": (int, "number of bands of past growth"),
 }
 
 

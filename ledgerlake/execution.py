@@ -53,9 +53,9 @@ def spread(rows: DataFrame, *key: str) -> DataFrame:
 def shuffled_lookup(rows: DataFrame) -> DataFrame:
     """Mark the smaller side of a join whose other side is far larger than Spark estimates.
 
-    Both sides are then shuffled, and the underestimated one is never broadcast.
+    Both sides are then shuffled and sorted, which can spill, and neither is ever broadcast.
     """
-    return rows.hint("shuffle_hash")
+    return rows.hint("merge")
 
 
 def computed_once(value: Column) -> Column:

@@ -20,19 +20,14 @@ class Folder:
         self._hadoop_path = self._jvm.org.apache.hadoop.fs.Path
         self._fs = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def exists(self) -> bool:
-        """Whether there is a folder, rather than a file or nothing, at the path."""
-        return self._fs.isDirectory(self._hadoop_path(self.path))
-
     def names(self, folders_only: bool = False) -> list[str]:
         """The sorted names in the folder, without hidden ones; none if it does not exist."""
-        entries = [e for e in self._matching("[^._]*") if e.isDirectory() or not folders_only]
-        return [entry.getPath().getName() for entry in entries]
+        found = self._fs.globStatus(self._hadoop_path(f"{literal_path(self.path)}/[^._]*")) or []
+        return [e.getPath().getName() for e in found if e.isDirectory() or not folders_only]
 
-    def last_name(self, pattern: str) -> str | None:
-        """The greatest name that matches a wildcard pattern."""
-        entries = self._matching(pattern)
-        return entries[len(entries) - 1].getPath().getName() if len(entries) else None
+    def absolute(self) -> str:
+        """The folder's path with its file system, and not relative to any working directory."""
+        return self._fs.makeQualified(self._hadoop_path(self.path)).toString()
 
     def has(self, name: str) -> bool:
         """Whether the folder holds this file or folder."""
@@ -59,6 +54,3 @@ class Folder:
 
     def _child(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
-
-    def _matching(self, pattern: str):
-        return self._fs.globStatus(self._hadoop_path(f"{literal_path(self.path)}/{pattern}")) or []

@@ -1,8 +1,6 @@
-"""The history of company descriptors as validity intervals.
+"""The history of company descriptors as validity intervals."""
 
-Each interval remembers the runs that observed it. A history can therefore absorb any run, also
-one that arrives late or twice, and comes out as if all runs had been merged in order.
-"""
+import datetime
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,34 +9,30 @@ from ledgerlake.operators.selection import first_per_key
 
 HISTORY_KEY = ("symbol", "field_name")
 
+# The end of an interval that is still open. As a date it puts all those into one partition.
+STILL_VALID = datetime.date.max
 
-def observed_intervals(cells: DataFrame) -> DataFrame:
-    """Each run's observation of each descriptor, as an open interval, from named cells."""
-    observed = first_per_key(cells.where("is_descriptor"), [*HISTORY_KEY, "run_date"], ["batch_id"])
-    return observed.select(
-        *HISTORY_KEY,
-        F.col("run_date").alias("valid_from"),
-        F.lit(None).cast("date").alias("valid_to"),
-        F.col("text").alias("field_value"),
-        F.array(F.struct("run_date", "batch_id")).alias("observations"),
-    )
+
+def observations(cells: DataFrame) -> DataFrame:
+    """Each run's observation of each descriptor: the cell of the first batch that holds it."""
+    columns = [*HISTORY_KEY, "run_date", "batch_id", "text"]
+    return first_per_key(cells.select(*columns), [*HISTORY_KEY, "run_date"], ["batch_id"])
 
 
-def merge_intervals(intervals: DataFrame) -> DataFrame:
-    """Rebuild possibly overlapping intervals into stretches of equal consecutive observations."""
-    observations = intervals.select(*HISTORY_KEY, "field_value", F.inline("observations"))
-    series = Window.partitionBy(*HISTORY_KEY)
-    by_run = series.orderBy("run_date")
-    is_change = ~F.col("field_value").eqNullSafe(F.lag("field_value").over(by_run))
+def intervals(observed: DataFrame, running: DataFrame | None = None) -> DataFrame:
+    """The stretches of equal consecutive observations.
+
+    ``running`` has the intervals that began before all these observations and reach up to them.
+    """
+    rows = observed.select(
+        *HISTORY_KEY, F.col("run_date").alias("valid_from"), F.col("text").alias("field_value")
+    )
+    if running is not None:
+        rows = rows.union(running.select(*rows.columns))
+    by_run, value = Window.partitionBy(*HISTORY_KEY).orderBy("valid_from"), F.struct("field_value")
+    valid_to = F.coalesce(F.lead("valid_from").over(by_run), F.lit(STILL_VALID))
     return (
-        first_per_key(observations, [*HISTORY_KEY, "run_date"], ["batch_id"])
-        .withColumn("is_change", is_change)
-        .withColumn("stretch", F.count_if("is_change").over(by_run))
-        .groupBy(*HISTORY_KEY, "stretch", "field_value")
-        .agg(
-            F.min("run_date").alias("valid_from"),
-            F.sort_array(F.collect_list(F.struct("run_date", "batch_id"))).alias("observations"),
-        )
-        .withColumn("valid_to", F.lead("valid_from").over(series.orderBy("valid_from")))
-        .select(*intervals.columns)
+        rows.withColumn("is_change", ~value.eqNullSafe(F.lag(value).over(by_run)))
+        .where("is_change")
+        .select(*HISTORY_KEY, "valid_from", valid_to.alias("valid_to"), "field_value")
     )

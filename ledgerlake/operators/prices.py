@@ -6,6 +6,7 @@ symbol has at most one row per calendar day, and windows over one symbol stay sm
 
 import datetime
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -14,14 +15,14 @@ from ledgerlake.functions.numbers import finite
 from ledgerlake.functions.periods import MILLIS_PER_DAY, utc_date
 from ledgerlake.operators.companies import PROFILE
 from ledgerlake.operators.rolling import with_rolling_deviation
-from ledgerlake.operators.selection import first_per_key, newest
+from ledgerlake.operators.selection import newest
 from ledgerlake.sources.raw_tables import BAR_FIELDS
 
 PRICE_COLUMNS = tuple(BAR_FIELDS.values())
 TRADING_DAYS_PER_YEAR = 252
 
-# The date leads, so that tables laid out by this key take new days without rewriting old ones.
 DAY_KEY = ("date", "symbol")
+MONTH_KEY = ("month_start_date", "symbol")
 
 # Decimals of the daily change and the volatility; dollar volume is rounded to tens.
 CHANGE_PLACES, VOLATILITY_PLACES, DOLLAR_VOLUME_PLACES = 3, 4, -1
@@ -86,9 +87,7 @@ def price_history(days: DataFrame) -> DataFrame:
     close = F.col("close")
     volatility = F.col("deviation") * math.sqrt(TRADING_DAYS_PER_YEAR)
     return with_volatility(days).select(
-        "symbol",
-        "date",
-        *PRICE_COLUMNS,
+        *days.columns,
         close.alias("adjusted_close"),
         _daily_change(F.col("previous_close")).alias("change"),
         F.bround(close * F.col("volume"), DOLLAR_VOLUME_PLACES).alias("dollar_volume"),
@@ -101,35 +100,40 @@ def with_daily_change(days: DataFrame) -> DataFrame:
     return days.withColumn("change", _daily_change(F.lag("close").over(by_date())))
 
 
-def revised_days(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+def revised_days(
+    stored: DataFrame, incoming: DataFrame, derive: Callable[[DataFrame], DataFrame], reach: int
+) -> DataFrame:
     """The rows that must be written to merge ``incoming`` daily bars into ``stored`` ones.
 
-    Besides the incoming bars, whose ``action`` is 'inserted' or 'updated', these are the 'kept'
-    bars that follow one and so get another ``change``. Of the history before a symbol's first
-    incoming bar only the last day takes part.
+    ``derive`` adds the columns that depend on the ``reach`` rows before a bar, and ``stored`` must
+    go that far back. Besides the incoming bars, whose ``action`` is 'inserted' or 'updated', the
+    result has the 'kept' bars within reach after one.
     """
-    starts = incoming.groupBy("symbol").agg(F.min("date").alias("first_incoming"))
-    history = stored.join(starts, "symbol").withColumn(
-        "slot", F.greatest("date", F.date_sub("first_incoming", 1))
-    )
-    recent = first_per_key(history, ["symbol", "slot"], [F.desc("date")])
     columns = ["symbol", "date", *PRICE_COLUMNS]
-    both = recent.select(*columns, F.lit(False).alias("is_new")).unionByName(
+    both = stored.select(*columns, F.lit(False).alias("is_new")).unionByName(
         incoming.select(*columns, F.lit(True).alias("is_new"))
     )
     old_then_new = Window.partitionBy("symbol").orderBy("date", "is_new")
-    day, is_new = F.col("date"), F.col("is_new")
+    day, is_new, place = F.col("date"), F.col("is_new"), F.col("place")
     action = (
         F.when(is_new & (day == F.lag(day).over(old_then_new)), "updated")
         .when(is_new, "inserted")
         .when(~day.eqNullSafe(F.lead(day).over(old_then_new)), "kept")
     )
-    merged = both.withColumn("action", action).where(F.isnotnull("action"))
     return (
-        with_daily_change(merged)
-        .withColumn("follows_new", F.lag(is_new).over(by_date()))
-        .where(is_new | F.col("follows_new"))
-        .select(*columns, "change", "action")
+        derive(both.withColumn("action", action).where(F.isnotnull("action")))
+        .withColumn("place", F.row_number().over(by_date()))
+        .withColumn("last_new", F.max(F.when(is_new, place)).over(by_date()))
+        .where(place <= F.col("last_new") + reach)
+        .drop("is_new", "place", "last_new")
+    )
+
+
+def with_actions(days: DataFrame, revised: DataFrame) -> DataFrame:
+    """Add the ``action`` that ``revised_days`` took on each row of the merged table."""
+    actions = revised.where(F.col("action") != "kept").select("symbol", "date", "action")
+    return days.join(actions, ["symbol", "date"], "left").select(
+        *days.columns, F.coalesce("action", F.lit("kept")).alias("action")
     )
 
 

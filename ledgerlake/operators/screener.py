@@ -2,12 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.execution import collect_bounded, local_frame
+from ledgerlake.execution import collect_bounded
 from ledgerlake.functions.numbers import to_number
-from ledgerlake.functions.text import quoted
+from ledgerlake.functions.text import quoted, text_array
 from ledgerlake.operators.companies import FULL_PROFILE, with_profile
 from ledgerlake.operators.reshape import MAX_COLUMNS, keyed_columns, map_to_columns
 from ledgerlake.operators.selection import first_per_key
@@ -60,8 +60,8 @@ def profiled_metrics(cells: DataFrame, companies: DataFrame) -> DataFrame:
 
 def long_table(cells: DataFrame, companies: DataFrame, fields: DataFrame) -> DataFrame:
     """``profiled_metrics`` followed by one text column per descriptor field."""
-    listed = _in_column_order(fields.where("is_descriptor"))
-    names = [row.field_name for row in collect_bounded(listed, "descriptors", MAX_COLUMNS)]
+    listed = fields.where("is_descriptor").orderBy(*_column_order())
+    names = [row.field_name for row in collect_bounded(listed, "descriptors")]
     descriptors = _pivot(cells.where("is_descriptor"), dict.fromkeys(names, "string"), LONG_COLUMNS)
     return profiled_metrics(cells, companies).join(descriptors, "symbol", "left")
 
@@ -77,46 +77,50 @@ def metric_columns(metrics: DataFrame, names: Sequence[str]) -> DataFrame:
     )
 
 
-def wide_table(cells: DataFrame, fields: DataFrame) -> DataFrame:
-    """One row per symbol and one column per field, ranked fields first and the rest by name.
+def field_columns(cells: DataFrame, fields: DataFrame) -> DataFrame:
+    """Each field of the cells with its ``column_no``, ``column_type`` and number of ``symbols``.
 
-    A column is of type double if all its values came as numbers, and text otherwise.
+    Ranked fields come first and the rest by name. A column is of type double if all its values came
+    as numbers, and text otherwise.
     """
     is_numeric = F.bool_and(F.col("is_numeric") | F.isnull("text"))
-    column_type = F.when(is_numeric, "double").otherwise("string")
-    types = cells.groupBy("field_name").agg(column_type.alias("type")).dropna()
-    found = _in_column_order(types.join(fields, "field_name", "left"))
-    columns = collect_bounded(found, "screener fields", MAX_COLUMNS)
-    return _pivot(cells, {row.field_name: row.type for row in columns})
+    column_type = F.when(is_numeric, "double").otherwise("string").alias("column_type")
+    column_no = F.row_number().over(Window.orderBy(*_column_order())).alias("column_no")
+    return (
+        cells.where(F.isnotnull("field_name"))
+        .groupBy("field_name")
+        .agg(column_type, F.count("*").alias("symbols"))
+        .join(fields, "field_name", "left")
+        .select("field_name", column_no, "column_type", "symbols")
+    )
+
+
+def wide_table(cells: DataFrame, columns: DataFrame) -> DataFrame:
+    """One row per symbol, with the ``field_columns`` in order; of too many, the most used."""
+    chosen = columns.orderBy(F.desc("symbols"), "column_no").limit(MAX_COLUMNS).collect()
+    in_order = sorted(chosen, key=lambda column: column.column_no)
+    return _pivot(cells, {column.field_name: column.column_type for column in in_order})
 
 
 def melt(wide: DataFrame) -> DataFrame:
-    """The filled cells of a ``wide_table`` as ``text``, with their column's number and type."""
-    types, columns = dict(wide.dtypes), enumerate(keyed_columns(wide).items(), start=1)
-    catalog = local_frame(
-        wide.sparkSession,
-        [(number, field, types[name]) for number, (field, name) in columns],
-        "column_no int, field_name string, column_type string",
-    )
-    texts = ", ".join(f"string({quoted(name)})" for name in wide.columns)
+    """The filled cells of a ``wide_table``, as ``symbol``, ``field_name`` and ``text``."""
+    columns = keyed_columns(wide)
+    texts = ", ".join(f"string({quoted(name)})" for name in columns.values())
     return (
-        wide.selectExpr("symbol", f"posexplode(array({texts})) as (column_no, text)")
+        wide.selectExpr("symbol", f"posexplode(array({texts})::array<string>) as (place, text)")
         .where(F.isnotnull("text"))
-        .join(catalog, "column_no")
+        .select("symbol", text_array(columns)[F.col("place")].alias("field_name"), "text")
     )
 
 
-def upserted_cells(stored: DataFrame, cells: DataFrame) -> DataFrame:
-    """``cells`` together with those of all other symbols in a stored ``wide_table``."""
-    kept = melt(stored.join(cells, "symbol", "left_anti")).withColumn(
-        "is_numeric", F.col("column_type") == "double"
-    )
-    columns = ["symbol", "field_name", "text", "is_numeric"]
-    return cells.select(*columns).unionByName(kept.select(*columns))
+def cells_without_column(cells: DataFrame, wide: DataFrame) -> DataFrame:
+    """The filled cells that ``wide`` had no room for, in the form of ``melt``."""
+    has_column = F.array_contains(text_array(keyed_columns(wide)), F.col("field_name"))
+    return cells.where(~has_column & F.isnotnull("text")).select("symbol", "field_name", "text")
 
 
-def _in_column_order(fields: DataFrame) -> DataFrame:
-    return fields.orderBy(F.asc_nulls_last("field_rank"), "field_name")
+def _column_order() -> list[Column]:
+    return [F.asc_nulls_last("field_rank"), F.asc("field_name")]
 
 
 def _pivot(cells: DataFrame, types: dict[str, str], reserved: Sequence[str] = ()) -> DataFrame:

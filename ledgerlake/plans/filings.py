@@ -17,8 +17,10 @@ from ledgerlake.operators.metrics import (
     period_totals,
     with_prior_balances,
 )
+from ledgerlake.operators.sourcing import sift_facts
 from ledgerlake.operators.statements import number_lines
 from ledgerlake.plans.ingest import set_aside
+from ledgerlake.sinks.layout import BY_FILER
 from ledgerlake.sinks.warehouse import Warehouse
 from ledgerlake.sources.filing_documents import document_facts, latest_documents
 from ledgerlake.sources.raw_tables import RawTables
@@ -31,6 +33,12 @@ def lines_of(raw: RawTables, by_filer: bool = False) -> DataFrame:
     return filed_lines(facts, concept_map, by_filer=by_filer)
 
 
+def sifted_facts_of(raw: RawTables) -> DataFrame:
+    """All facts read once, and reduced to what ``sift_facts`` keeps of them."""
+    items = raw["concept_map"].select("concept", "item")
+    return materialize(sift_facts(raw["filing_facts"].join(items, "concept", "left")))
+
+
 def quarter_lines_of(raw: RawTables) -> DataFrame:
     """Every filer's filed lines, with flow figures for single quarters, partitioned by filer."""
     return single_quarters(lines_of(raw, by_filer=True), "cik")
@@ -123,14 +131,14 @@ def filer_replace(spark: SparkSession, data_dir: str, output: str | None = None)
     yield no line keeps the lines it has.
     """
     raw, warehouse = RawTables(spark, data_dir), Warehouse(spark, output)
-    table = warehouse.table("filer_lines")
+    table = warehouse.table("filer_lines", layout=BY_FILER)
 
     def as_stored(lines: DataFrame, origin: str) -> DataFrame:
         return lines.select("cik", *LINE_COLUMNS, "filed_date", F.lit(origin).alias("origin"))
 
     def create_table() -> None:
         if not table.exists():
-            table.replace(as_stored(lines_of(raw), "stored"))
+            table.replace(as_stored(lines_of(raw, by_filer=True), "stored"))
 
     def reload_filers() -> DataFrame:
         documents = set_aside(latest_documents(raw["filing_docs"]), warehouse, "filing_docs")

@@ -18,7 +18,8 @@ from ledgerlake.operators.quality import (
     reconcile_sources,
     restatements,
 )
-from ledgerlake.plans.filings import lines_of, solvency_ratios
+from ledgerlake.operators.sourcing import sifted_lines
+from ledgerlake.plans.filings import lines_of, sifted_facts_of, solvency_ratios
 from ledgerlake.plans.fundamentals import key_figures
 from ledgerlake.plans.ratios import published_ratios
 from ledgerlake.plans.statements import vocabulary_of
@@ -31,7 +32,8 @@ from ledgerlake.sources.raw_tables import RawTables
 def cik_failure_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the companies for which filings gave nothing, and why."""
     work = WorkList(spark, data_dir)
-    return filing_failures(work.companies, work.raw["filing_facts"], lines_of(work.raw))
+    facts = sifted_facts_of(work.raw)
+    return filing_failures(work.companies, facts, sifted_lines(facts, work.raw["concept_map"]))
 
 
 def company_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

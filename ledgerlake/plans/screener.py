@@ -5,7 +5,7 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.execution import collect_bounded, materialize, run_together
+from ledgerlake.execution import local_frame, materialize, run_together
 from ledgerlake.functions.numbers import to_number
 from ledgerlake.operators.benchmarks import (
     STANDARD_SCREEN,
@@ -17,65 +17,71 @@ from ledgerlake.operators.clipping import clipped_statistics
 from ledgerlake.operators.companies import directory
 from ledgerlake.operators.descriptor_history import (
     HISTORY_KEY,
-    merge_intervals,
-    observed_intervals,
+    STILL_VALID,
+    intervals,
+    observations,
 )
 from ledgerlake.operators.screener import (
     LONG_COLUMNS,
+    cells_without_column,
     current_cells,
+    field_columns,
     long_table,
     melt,
     metric_values,
     named_cells,
     profiled_metrics,
-    upserted_cells,
     wide_table,
 )
 from ledgerlake.operators.screener_summary import approximate_quartiles, summary_statistics
 from ledgerlake.plans.ingest import set_aside
+from ledgerlake.sinks.layout import BY_SYMBOL, Layout
 from ledgerlake.sinks.warehouse import Warehouse
 from ledgerlake.sources.raw_tables import RawTables
 from ledgerlake.sources.responses import SCREENER_BATCHES
 from ledgerlake.sources.screener_batches import batch_cells, batches_as_written
 
 
-def cells_of(raw: RawTables, warehouse: Warehouse | None = None) -> DataFrame:
+def cells_of(raw: RawTables) -> DataFrame:
     """The named cells of each symbol's latest screener run."""
-    batches = SCREENER_BATCHES.classify(raw["screener_batches"])
-    cells = batch_cells(set_aside(batches, warehouse, "screener_batches"))
+    cells = batch_cells(SCREENER_BATCHES.classify(raw["screener_batches"]))
     return named_cells(current_cells(cells), raw["screener_fields"])
 
 
 def screener_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Upsert screener batches into one wide table, and rebuild its long form and statistics.
 
-    The result lists the filled cells of the wide table with their column's position and type.
+    All three are built from the stored cells, in which a symbol's latest run always wins, so
+    batches may come late or twice. If there are too many fields for the wide table, the cells of
+    the rarest go to the quarantine. The result lists all filled cells with their column's position
+    and type.
     """
     raw, warehouse = RawTables(spark, data_dir), Warehouse(spark, output)
-    fields, table = raw["screener_fields"], warehouse.table("screener_wide")
-    cells = materialize(cells_of(raw, warehouse))
+    fields, table = raw["screener_fields"], warehouse.table("screener_cells", layout=BY_SYMBOL)
+    batches = SCREENER_BATCHES.classify(raw["screener_batches"])
+    table.merge(batch_cells(set_aside(batches, warehouse, "screener_batches")), current_cells)
+    cells = named_cells(table.read(), fields)
 
-    def upsert_wide() -> DataFrame:
-        merged = upserted_cells(table.read(), cells) if table.exists() else cells
-        return table.replace(wide_table(merged, fields))
+    def rebuild_wide() -> DataFrame:
+        columns = materialize(field_columns(cells, fields))
+        wide = warehouse.store("screener_wide", wide_table(cells, columns))
+        others = warehouse.quarantine("screener_wide").replace(cells_without_column(cells, wide))
+        return melt(wide).union(others).join(columns, "field_name")
 
     def rebuild_long() -> None:
         metrics = long_table(cells, directory(raw["companies"]), fields)
         stored = warehouse.store("screener_long", metrics)
         warehouse.store("screener_statistics", summary_statistics(stored))
 
-    wide, _ = run_together(spark, upsert_wide, rebuild_long)
-    return (
-        melt(wide)
-        .withColumn("number_value", to_number(F.col("text")))
-        .select(
-            "symbol",
-            F.col("field_name").alias("column_name"),
-            "column_no",
-            "column_type",
-            "number_value",
-            F.when(F.isnull("number_value"), F.col("text")).alias("text_value"),
-        )
+    filled, _ = run_together(spark, rebuild_wide, rebuild_long)
+    number = to_number(F.col("text"))
+    return filled.select(
+        "symbol",
+        F.col("field_name").alias("column_name"),
+        "column_no",
+        "column_type",
+        number.alias("number_value"),
+        F.when(number.isNull(), F.col("text")).alias("text_value"),
     )
 
 
@@ -128,19 +134,30 @@ def screener_descriptor_history(
     output: str | None = None,
     since: datetime.date = datetime.date.min,
 ) -> DataFrame:
-    """Merge run after run into the stored history of company descriptors.
+    """Merge screener runs into the stored history of company descriptors.
 
-    The result has one row for each stretch of runs in which a descriptor kept its value. Runs
+    The result has one row for each stretch of runs in which a descriptor kept its value. Runs may
+    come late or twice, and only the stretches that reach the earliest of them are rebuilt. Runs
     before ``since`` are left out, to save merging those again that the history already holds.
     """
-    raw, table = RawTables(spark, data_dir), Warehouse(spark, output).table("descriptor_history")
+    raw, warehouse = RawTables(spark, data_dir), Warehouse(spark, output)
+    seen = warehouse.table("descriptor_observations", layout=Layout(date="run_date", months=1))
+    history = warehouse.table("descriptor_history", layout=Layout(date="valid_to", months=1))
     batches = raw["screener_batches"].where(F.col("run_date") >= since.isoformat())
-    cells = batch_cells(batches_as_written(batches))
-    observed = materialize(observed_intervals(named_cells(cells, raw["screener_fields"])))
-    runs = collect_bounded(observed.select("valid_from").distinct(), "screener runs")
-    for (run_date,) in sorted(runs):
-        table.merge(observed.where(F.col("valid_from") == run_date), HISTORY_KEY, merge_intervals)
-    return (table.read() if table.exists() else observed).drop("observations")
+    cells = named_cells(batch_cells(batches_as_written(batches)), raw["screener_fields"])
+    observed = materialize(observations(cells.where("is_descriptor")))
+    seen.merge(observed, observations)
+
+    (start,) = observed.agg(F.min("run_date")).first()
+    if not history.exists():
+        history.replace(intervals(seen.read()))
+    elif start:
+        span = local_frame(spark, [(start,)], "start date")
+        later = seen.read_around(span, first="start").where(F.col("run_date") >= start)
+        reached = history.read_around(span, first="start").where(F.col("valid_to") >= start)
+        rebuilt = materialize(intervals(later, reached.where(F.col("valid_from") < start)))
+        history.replace_keys(reached.select(*HISTORY_KEY, "valid_to"), rebuilt)
+    return history.read().withColumn("valid_to", F.nullif("valid_to", F.lit(STILL_VALID)))
 
 
 def _profiled_metrics(raw: RawTables) -> DataFrame:

@@ -32,6 +32,5 @@ SELECT cik, taxonomy, concept, unit_code, fact_no, item, upper(unit_code) AS ori
        CASE json_type(fact, '$.fp') WHEN 'VARCHAR' THEN fact ->> '$.fp' END AS fp,
        fact ->> '$.form' AS form,
        try_cast(regexp_extract(fact ->> '$.filed', '^\d{4}-\d\d-\d\d$') AS DATE) AS filed,
-       unit_place
+       unit_place, regexp_full_match(upper(form), '(10-K|10-Q|20-F|40-F)(/A)?') AS accepted
 FROM facts JOIN concept_map USING (concept)
-WHERE regexp_full_match(upper(form), '(10-K|10-Q|20-F|40-F)(/A)?')

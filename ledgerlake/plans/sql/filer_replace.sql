@@ -1,5 +1,5 @@
 WITH best AS (
-    SELECT * FROM document_facts WHERE end_date IS NOT NULL AND filed IS NOT NULL
+    SELECT * FROM document_facts WHERE accepted AND end_date IS NOT NULL AND filed IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY cik, item, end_date
                                ORDER BY form ILIKE '%/A' DESC, filed, unit_place, fact_no) = 1
 ), reloaded AS (

@@ -1 +1 @@
-SELECT * EXCLUDE (unit_place) FROM document_facts
+SELECT * EXCLUDE (unit_place, accepted) FROM document_facts WHERE accepted

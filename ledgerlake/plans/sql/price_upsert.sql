@@ -1,13 +1,8 @@
-WITH incoming AS (
-    SELECT b.symbol, date, open, high, low, close, volume
-    FROM price_pages_ingest b JOIN price_pages USING (page_id)
-    QUALIFY row_number() OVER (PARTITION BY b.symbol, date
-                               ORDER BY fetched_at DESC, page_id DESC, bar_no DESC) = 1
-), merged AS (
+WITH merged AS (
     SELECT i.*, if(bar_id IS NULL, 'inserted', 'updated') AS action
-    FROM incoming i LEFT JOIN daily_bars USING (symbol, date)
+    FROM incoming_bars i LEFT JOIN daily_bars USING (symbol, date)
     UNION ALL
-    SELECT * EXCLUDE (bar_id), 'kept' FROM daily_bars ANTI JOIN incoming USING (symbol, date)
+    SELECT * EXCLUDE (bar_id), 'kept' FROM daily_bars ANTI JOIN incoming_bars USING (symbol, date)
 )
 SELECT symbol, date, open, high, low, close, volume,
        round_even((close - lag(close) OVER w) / nullif(lag(close) OVER w, 0) * 100, 3) AS change, action

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.operators.companies import directory
 from ledgerlake.operators.screener import metric_values, named_cells
+from ledgerlake.sinks.layout import BY_SYMBOL, BY_SYMBOL_AND_YEAR, Layout
 from ledgerlake.sinks.warehouse import Warehouse
 from ledgerlake.sources.raw_tables import RawTables
-from ledgerlake.streaming.feeds import Feed
+from ledgerlake.streaming.feeds import Delivery, Feed
 from ledgerlake.streaming.filings import merge_best_facts, update_activity
 from ledgerlake.streaming.pages import merge_screener_cells, replace_ratios, stored_ratios
 from ledgerlake.streaming.prices import (
@@ -20,85 +21,92 @@ from ledgerlake.streaming.prices import (
     update_months,
 )
 
+AS_DELIVERED = Delivery()
 
-def stream_price_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+# A batch of a live feed touches every symbol but only the last few days.
+BY_QUARTER = Layout(date="date", months=3)
+
+
+def stream_price_upsert(
+    spark: SparkSession, data_dir: str, output: str | None = None, delivery: Delivery = AS_DELIVERED
+) -> DataFrame:
     """Keep a daily price table current from a feed of bars and their revisions."""
-    feed = _feed(spark, data_dir, output, "live_prices")
-    bars = feed.table("bars")
-    feed.drain(feed.read("price_bars"), lambda batch: merge_bars(batch, bars))
-    return bars.read().drop("fetched_at")
+    feed = Feed(RawTables(spark, data_dir), Warehouse(spark, output), "live_prices", delivery)
+    stream, bars = feed.read("price_bars"), feed.table("bars", BY_QUARTER)
+    return feed.drain(stream, lambda batch: merge_bars(batch, bars), bars).drop("fetched_at")
 
 
 def stream_monthly_prices(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, delivery: Delivery = AS_DELIVERED
 ) -> DataFrame:
     """Keep monthly price summaries current, taking back the bars that revisions replace."""
-    feed = _feed(spark, data_dir, output, "live_months")
-    companies = directory(feed.raw["companies"])
-    bars, months = feed.table("bars"), feed.table("summaries")
-    feed.drain(feed.read("price_bars"), lambda batch: update_months(batch, companies, bars, months))
-    return months.read()
+    feed = Feed(RawTables(spark, data_dir), Warehouse(spark, output), "live_months", delivery)
+    stream, companies = feed.read("price_bars"), directory(feed.raw["companies"])
+    bars = feed.table("bars", BY_QUARTER)
+    months = feed.table("summaries", Layout(date="month_start_date"))
+    return feed.drain(stream, lambda batch: update_months(batch, companies, bars, months), months)
 
 
-def stream_price_alerts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_price_alerts(
+    spark: SparkSession, data_dir: str, output: str | None = None, delivery: Delivery = AS_DELIVERED
+) -> DataFrame:
     """Flag moves that are extreme against the past year, correcting flags as late bars arrive."""
-    feed = _feed(spark, data_dir, output, "live_alerts")
-    bars, alerts = feed.table("bars"), feed.table("moves")
-    feed.drain(feed.read("price_bars"), lambda batch: update_alerts(batch, bars, alerts))
-    return alerts.read()
+    feed = Feed(RawTables(spark, data_dir), Warehouse(spark, output), "live_alerts", delivery)
+    stream, bars = feed.read("price_bars"), feed.table("bars", BY_SYMBOL_AND_YEAR)
+    origins, alerts = feed.table("first_days"), feed.table("moves", Layout(date="date"))
+    return feed.drain(stream, lambda batch: update_alerts(batch, bars, origins, alerts), alerts)
 
 
-def stream_best_facts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_best_facts(
+    spark: SparkSession, data_dir: str, output: str | None = None, delivery: Delivery = AS_DELIVERED
+) -> DataFrame:
     """Keep the best filed figure per filer, item and period end current as filings arrive."""
-    feed = _feed(spark, data_dir, output, "live_facts")
-    concept_map, best = feed.raw["concept_map"], feed.table("best")
-    feed.drain(feed.read("filing_facts"), lambda batch: merge_best_facts(batch, concept_map, best))
-    return best.read()
+    feed = Feed(RawTables(spark, data_dir), Warehouse(spark, output), "live_facts", delivery)
+    facts, concept_map = feed.read("filing_facts"), feed.raw["concept_map"]
+    best = feed.table("best", Layout("cik", "end_date"))
+    return feed.drain(facts, lambda batch: merge_best_facts(batch, concept_map, best), best)
 
 
 def stream_filing_activity(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, delivery: Delivery = AS_DELIVERED
 ) -> DataFrame:
     """Monitor the filing feed by week: filings, filers, facts and how many the chart maps."""
-    feed = _feed(spark, data_dir, output, "live_activity")
+    feed = Feed(RawTables(spark, data_dir), Warehouse(spark, output), "live_activity", delivery)
     facts, concept_map = feed.read("filing_facts"), feed.raw["concept_map"]
-    seen, weeks = feed.table("seen_facts"), feed.table("weeks")
-    feed.drain(facts, lambda batch: update_activity(batch, concept_map, seen, weeks))
-    return weeks.read()
+    seen, weeks = feed.table("seen_facts", Layout(date="week_start", months=6)), feed.table("weeks")
+    return feed.drain(facts, lambda batch: update_activity(batch, concept_map, seen, weeks), weeks)
 
 
 def stream_filing_prices(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, delivery: Delivery = AS_DELIVERED
 ) -> DataFrame:
     """Match the filing feed with the price feed to watch trading in the days after each filing."""
-    feed = _feed(spark, data_dir, output, "live_filing_prices")
-    companies = directory(feed.raw["companies"])
+    raw = RawTables(spark, data_dir)
+    feed = Feed(raw, Warehouse(spark, output), "live_filing_prices", delivery)
+    companies = directory(raw["companies"])
     both = filings_and_bars(feed.read("filing_facts"), feed.read("price_bars"))
-    days, matches = feed.table("days"), feed.table("matches")
-    feed.drain(both, lambda batch: update_matches(batch, companies, days, matches))
-    return matches.read()
+    by_half_year = Layout(date="date", months=6)
+    days, matches = feed.table("days", by_half_year), feed.table("matches", by_half_year)
+    return feed.drain(both, lambda batch: update_matches(batch, companies, days, matches), matches)
 
 
 def stream_screener_upsert(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, delivery: Delivery = AS_DELIVERED
 ) -> DataFrame:
     """Keep the long screener table current as batches of successive runs arrive."""
-    feed = _feed(spark, data_dir, output, "live_screener")
-    batches, cells, bad = feed.read("screener_batches"), feed.table("cells"), feed.quarantine()
-    feed.drain(batches, lambda batch: merge_screener_cells(batch, cells, bad))
-    return metric_values(named_cells(cells.read(), feed.raw["screener_fields"]))
+    feed = Feed(RawTables(spark, data_dir), Warehouse(spark, output), "live_screener", delivery)
+    batches, cells = feed.read("screener_batches"), feed.table("cells", BY_SYMBOL)
+    bad = feed.quarantine()
+    current = feed.drain(batches, lambda batch: merge_screener_cells(batch, cells, bad), cells)
+    return metric_values(named_cells(current, feed.raw["screener_fields"]))
 
 
 def stream_ratio_replace(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, delivery: Delivery = AS_DELIVERED
 ) -> DataFrame:
     """Replace a company's stored ratios whenever a newer ratio page arrives."""
-    feed = _feed(spark, data_dir, output, "live_ratios")
-    companies = directory(feed.raw["companies"])
-    pages, current, bad = feed.read("company_pages"), feed.table("pages"), feed.quarantine()
-    feed.drain(pages, lambda batch: replace_ratios(batch, companies, current, bad))
+    feed = Feed(RawTables(spark, data_dir), Warehouse(spark, output), "live_ratios", delivery)
+    stream, companies = feed.read("company_pages"), directory(feed.raw["companies"])
+    pages, bad = feed.table("pages", BY_SYMBOL), feed.quarantine()
+    current = feed.drain(stream, lambda batch: replace_ratios(batch, companies, pages, bad), pages)
     return stored_ratios(current)
-
-
-def _feed(spark: SparkSession, data_dir: str, output: str | None, job: str) -> Feed:
-    return Feed(RawTables(spark, data_dir), Warehouse(spark, output), job)

@@ -1,5 +1,6 @@
 """The companies that a load works on."""
 
+import copy
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,25 +18,39 @@ class WorkList:
     """The companies of one sector, or of all, and the raw rows that concern them.
 
     For a sector, other companies' rows are dropped before any decoding or shuffling. A sector
-    without companies is refused, since loading it would replace good tables with empty ones.
+    without companies is refused unless ``allow_empty`` is set, since loading it would replace good
+    tables with empty ones.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, sector: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        sector: str | None = None,
+        allow_empty: bool = False,
+    ):
         self.raw = RawTables(spark, data_dir)
-        self.sector = sector
+        self._is_everyone = sector is None
         self.companies = directory(self.raw["companies"], sector)
-        if sector is not None and self.companies.isEmpty():
+        if not (self._is_everyone or allow_empty) and self.companies.isEmpty():
             raise ValueError(f"no company is in sector '{sector}'")
 
+    def narrowed(self, symbols: DataFrame) -> "WorkList":
+        """The part of this list that has one of ``symbols``."""
+        part = copy.copy(self)
+        part.companies = self.companies.join(symbols, "symbol", "left_semi")
+        part._is_everyone = False
+        return part
+
     def by_symbol(self, table: str) -> DataFrame:
         """A raw table that is keyed by symbol."""
         rows = self.raw[table]
-        return rows if self.sector is None else of_companies(rows, self.companies)
+        return rows if self._is_everyone else of_companies(rows, self.companies)
 
     def by_filer(self, table: str) -> DataFrame:
         """A raw table that is keyed by filer number."""
         rows = self.raw[table]
-        if self.sector is None:
+        if self._is_everyone:
             return rows
         return rows.join(listed_filers(self.companies), "cik", "left_semi")
 

@@ -1,65 +1,80 @@
-"""Parquet tables that are replaced or merged into without ever being seen half written.
+"""Partitioned Parquet tables that are replaced or merged into without being seen half written.
 
 Overwriting a Parquet folder deletes the old rows before the new ones exist. Here every write goes
-to a new folder, and takes effect when a small numbered file names the paths that now make up the
-table. A stop at any point leaves the previous version in force. Nothing is deleted, and a table
-has one writer at a time.
+to a new folder, and takes effect when a small numbered file says where each partition now lies. A
+stop at any point leaves the previous version in force. Nothing is deleted, and a table has one
+writer at a time.
 """
 
 import json
 import uuid
-from collections.abc import Callable, Sequence
+from bisect import bisect_left
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ledgerlake.execution import local_frame
 from ledgerlake.files import Folder, literal_path
+from ledgerlake.sinks.layout import UNPARTITIONED, Layout
 
-VERSIONS_FOLDER = "_versions"
 
-# Up to this many files, handling the whole table is quicker than finding the parts that matter.
-FEW_FILES = 16
+@dataclass(frozen=True)
+class Version:
+    """A state of a table. ``folders`` has each partition's path below that of the table."""
 
-# The most key values that are listed in a filter; beyond that their range is used.
-MAX_LISTED_VALUES = 1000
+    number: int
+    schema: StructType
+    layout: Layout
+    folders: dict[int, str]
 
 
 class Table:
-    """A table stored under ``path``."""
+    """A table stored under ``path``. It takes on ``layout`` whenever it is written whole.
 
-    def __init__(self, spark: SparkSession, path: str):
+    Merges read their arguments more than once, so pass them materialized rows.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, layout: Layout = UNPARTITIONED):
         self.spark = spark
         self.path = path
-        self._versions = Folder(spark, f"{path}/{VERSIONS_FOLDER}")
+        self._layout = layout
+        self._versions = Folder(spark, f"{path}/_versions")
 
     def exists(self) -> bool:
         """Whether a write has ever finished."""
-        return self._current() is not None
+        return self._versions.has(_version_file(1))
 
-    def read(self) -> DataFrame:
-        """The rows of the last finished write."""
-        version = self._current()
-        if version is None:
+    def version(self) -> Version:
+        """The result of the last finished write."""
+        number = self._last_number()
+        if not number:
             raise FileNotFoundError(f"no finished table at {self.path}")
-        return self._scan(StructType.fromJson(version["schema"]), version["paths"])
+        stored = json.loads(self._versions.read_text(_version_file(number)))
+        schema, layout = StructType.fromJson(stored["schema"]), Layout(**stored["layout"])
+        return Version(number, schema, layout, _by_partition(stored["folders"]))
+
+    def read(self) -> DataFrame:
+        """All rows."""
+        version = self.version()
+        return self._scan(version, version.folders)
 
     def read_company(self, symbol: str) -> DataFrame:
-        """One company's rows; files are sorted by symbol, so Parquet skips those of the others."""
-        return self.read().where(F.col("symbol") == symbol.lower())
+        """One company's rows, read from its bucket alone."""
+        key = local_frame(self.spark, [(symbol.lower(),)], "symbol string")
+        return self.read_around(key).where(F.col("symbol") == symbol.lower())
 
-    def read_around(self, keys: DataFrame) -> DataFrame:
-        """At least the rows that agree with ``keys`` in its first column.
+    def read_around(
+        self, keys: DataFrame, first: str | None = None, last: str | None = None
+    ) -> DataFrame:
+        """The partitions in which rows like ``keys`` would lie.
 
-        The values become a literal filter, so that a large table skips the files without them.
+        If ``keys`` lacks the table's date, its columns ``first`` and ``last`` may limit the dates.
         """
-        stored, column = self.read(), keys.columns[0]
-        if len(stored.inputFiles()) <= FEW_FILES:
-            return stored
-        values = keys.select(column).distinct().take(MAX_LISTED_VALUES + 1)
-        if len(values) <= MAX_LISTED_VALUES:
-            return stored.where(F.col(column).isin([value for (value,) in values]))
-        return stored.where(F.col(column).between(*keys.agg(F.min(column), F.max(column)).first()))
+        version = self.version()
+        return self._scan(version, _partitions_of(version, keys, first, last))
 
     def replace(
         self, rows: DataFrame, check: Callable[[DataFrame], None] | None = None
@@ -68,86 +83,98 @@ class Table:
 
         ``check`` sees the written rows first; if it raises, the table stays as it was.
         """
-        previous = self._current()
-        folder = self._write(rows)
-        written = self._scan(rows.schema, [folder])
+        layout = self._layout.sized(self.spark)
+        version = Version(self._last_number() + 1, rows.schema, layout, self._write(rows, layout))
+        written = self._scan(version, version.folders)
         if check:
             check(written)
-        self._publish(previous, written.schema, [folder])
+        self._publish(version)
         return written
 
-    def merge(
-        self, incoming: DataFrame, key: Sequence[str], resolve: Callable[[DataFrame], DataFrame]
-    ) -> None:
-        """Add rows and let ``resolve`` settle, key by key, what remains of old and new ones.
-
-        Like all merges this reads ``incoming`` more than once, so pass materialized rows.
-        """
-
-        def rewrite(stored: DataFrame) -> DataFrame:
-            return resolve(stored.unionByName(incoming).repartitionByRange(*key))
-
-        self._rewrite_files_holding(incoming.select(*key), incoming, rewrite)
+    def merge(self, incoming: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> None:
+        """Add rows and let ``resolve`` settle, key by key, what remains of old and new ones."""
+        self._rewrite([incoming], incoming, lambda stored: resolve(stored.unionByName(incoming)))
 
     def replace_keys(self, keys: DataFrame, rows: DataFrame) -> None:
         """Remove the stored rows that match a row of ``keys`` and add ``rows``, in one step."""
-
-        def rewrite(stored: DataFrame) -> DataFrame:
-            merged = rows.unionByName(stored.join(keys, keys.columns, "left_anti"))
-            return clustered(merged, keys.columns)
-
-        self._rewrite_files_holding(keys, rows, rewrite)
+        self._rewrite([keys, rows], rows, lambda stored: _exchange(stored, keys, rows))
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
-        """Insert ``rows`` in place of the stored rows with the same key."""
-        self.replace_keys(rows.select(*key), rows)
-
-    def superseded_folders(self) -> list[str]:
-        """The data folders that the table no longer uses, for the storage's housekeeping."""
-        version = self._current()
-        in_use = {path.split("/")[0] for path in version["paths"]} if version else set()
-        folders = Folder(self.spark, self.path).names(folders_only=True)
-        return [f"{self.path}/{name}" for name in folders if name not in in_use]
-
-    def _rewrite_files_holding(
-        self, keys: DataFrame, incoming: DataFrame, rewrite: Callable[[DataFrame], DataFrame]
+        """Put ``rows`` in place of those with the same key, which covers the layout's columns."""
+        self._rewrite([rows], rows, lambda stored: _exchange(stored, rows.select(*key), rows))
+
+    def _rewrite(
+        self,
+        touching: Sequence[DataFrame],
+        incoming: DataFrame,
+        rewrite: Callable[[DataFrame], DataFrame],
     ) -> None:
-        previous = self._current()
-        affected, untouched = self._split_by(keys) if previous else (incoming.limit(0), [])
-        rows = rewrite(affected)
-        self._publish(previous, rows.schema, [*untouched, self._write(rows)])
-
-    def _split_by(self, keys: DataFrame) -> tuple[DataFrame, list[str]]:
-        """The rows of the files that may hold one of ``keys``, and the paths of the other files."""
-        stored = self.read()
-        files = {"/".join(uri.split("/")[-2:]) for uri in stored.inputFiles()}
-        if len(files) <= FEW_FILES:
-            return stored, []
-        file = F.substring_index("_metadata.file_path", "/", -2).alias("file")
-        candidates = self.read_around(keys).select(*keys.columns, file)
-        hits = candidates.join(keys, keys.columns, "left_semi").select("file").distinct()
-        touched = {row.file for row in hits.collect()}
-        return self._scan(stored.schema, sorted(touched)), sorted(files - touched)
-
-    def _write(self, rows: DataFrame) -> str:
+        if not self.exists():
+            self.replace(rewrite(incoming.limit(0)))
+            return
+        old = self.version()
+        touched = set().union(*(_partitions_of(old, keys) for keys in touching))
+        rows = rewrite(self._scan(old, touched))
+        kept = {number: path for number, path in old.folders.items() if number not in touched}
+        folders = kept | self._write(rows, old.layout)
+        self._publish(Version(old.number + 1, rows.schema, old.layout, folders))
+
+    def _write(self, rows: DataFrame, layout: Layout) -> dict[int, str]:
         folder = f"data-{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.path}/{folder}")
-        return folder
-
-    def _scan(self, schema: StructType, paths: Sequence[str]) -> DataFrame:
-        full_paths = [literal_path(f"{self.path}/{path}") for path in paths]
-        return self.spark.read.schema(schema).parquet(*full_paths)
-
-    def _current(self) -> dict | None:
-        name = self._versions.last_name("[0-9]*.json")
-        return json.loads(self._versions.read_text(name)) if name else None
-
-    def _publish(self, previous: dict | None, schema: StructType, paths: list[str]) -> None:
-        number = previous["number"] + 1 if previous else 1
-        version = {"number": number, "paths": paths, "schema": schema.jsonValue()}
-        self._versions.create_text(f"{number:010d}.json", json.dumps(version))
-
-
-def clustered(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Lay rows out so that each file holds one range of ``key`` and merges touch few files."""
-    return rows.repartitionByRange(*key).sortWithinPartitions(*key)
+        layout.write(rows, f"{self.path}/{folder}")
+        names = Folder(self.spark, f"{self.path}/{folder}").names(folders_only=True)
+        return _by_partition(f"{folder}/{name}" for name in names)
+
+    def _scan(self, version: Version, partitions: Iterable[int]) -> DataFrame:
+        paths = [literal_path(f"{self.path}/{version.folders[n]}") for n in sorted(partitions)]
+        return self.spark.read.schema(version.schema).parquet(*paths)
+
+    def _last_number(self) -> int:
+        """Versions are numbered without gaps, so the last is found without listing them."""
+
+        def is_missing(number: int) -> bool:
+            return not self._versions.has(_version_file(number))
+
+        bound = 1
+        while not is_missing(bound):
+            bound *= 2
+        return bisect_left(range(1, bound), True, key=is_missing)
+
+    def _publish(self, version: Version) -> None:
+        content = {
+            "schema": version.schema.jsonValue(),
+            "layout": asdict(version.layout),
+            "folders": sorted(version.folders.values()),
+        }
+        self._versions.create_text(_version_file(version.number), json.dumps(content))
+
+
+def _partitions_of(
+    version: Version, keys: DataFrame, first: str | None = None, last: str | None = None
+) -> set[int]:
+    """The stored partitions that rows like ``keys`` lie in; only their numbers are collected."""
+    if len(version.folders) <= 1:
+        return set(version.folders)
+    layout, found = version.layout, set()
+    if layout.date in keys.columns:
+        first = last = layout.date
+    bucket = layout.bucket() if layout.key in keys.columns else F.lit(None)
+    ends = [layout.period(end) if end else F.lit(None) for end in (first, last)]
+    periods = {number // layout.buckets for number in version.folders}
+    for own, low, high in keys.select(bucket, *ends).toDF("b", "low", "high").distinct().collect():
+        spanned = [p for p in periods if (low is None or low <= p) and (high is None or p <= high)]
+        buckets = range(layout.buckets) if own is None else [own]
+        found.update(period * layout.buckets + each for period in spanned for each in buckets)
+    return found.intersection(version.folders)
+
+
+def _exchange(stored: DataFrame, keys: DataFrame, rows: DataFrame) -> DataFrame:
+    return rows.unionByName(stored.join(keys, keys.columns, "left_anti"))
+
+
+def _by_partition(folders: Iterable[str]) -> dict[int, str]:
+    return {int(folder.rpartition("=")[2]): folder for folder in folders}
+
+
+def _version_file(number: int) -> str:
+    return f"{number:010d}.json"

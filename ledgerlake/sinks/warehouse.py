@@ -1,14 +1,15 @@
 """The folder that the loads write to, laid out as ``<schema>/<table>``."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlake.execution import run_together, scratch_folder
+from ledgerlake.execution import scratch_folder
 from ledgerlake.files import Folder
 from ledgerlake.functions.text import quoted
 from ledgerlake.sinks.checks import require_key
+from ledgerlake.sinks.layout import UNPARTITIONED, Layout
 from ledgerlake.sinks.table import Table
 
 DEFAULT_SCHEMA = "public"
@@ -22,32 +23,42 @@ class Warehouse:
         self.spark = spark
         self.folder = str(folder) if folder else scratch_folder(spark, "warehouse")
 
-    def table(self, name: str, schema: str = DEFAULT_SCHEMA) -> Table:
+    def table(
+        self, name: str, schema: str = DEFAULT_SCHEMA, layout: Layout = UNPARTITIONED
+    ) -> Table:
         """A table or stored view, which need not exist yet."""
-        return Table(self.spark, f"{self.folder}/{schema}/{name}")
+        return Table(self.spark, f"{self.folder}/{schema}/{name}", layout)
 
     def quarantine(self, name: str) -> Table:
         """A table of input that a job has set aside."""
         return self.table(name, QUARANTINE_SCHEMA)
 
-    def store(self, name: str, rows: DataFrame, key: Sequence[str] = ()) -> DataFrame:
+    def store(
+        self, name: str, rows: DataFrame, key: Sequence[str] = (), layout: Layout = UNPARTITIONED
+    ) -> DataFrame:
         """Replace a table, provided that ``key`` is filled and unique, and return it as stored."""
-        return self.table(name).replace(rows, partial(require_key, key=key) if key else None)
+        check = partial(require_key, key=key) if key else None
+        return self.table(name, layout=layout).replace(rows, check)
 
-    def store_views(
-        self, table: DataFrame, views: Mapping[str, Callable[[DataFrame], DataFrame]]
-    ) -> None:
-        """Rebuild the named views of a stored table, side by side."""
-
-        def rebuild(name: str) -> None:
-            self.store(name, views[name](table))
-
-        run_together(self.spark, *[partial(rebuild, name) for name in views])
+    def table_names(self, schema: str = DEFAULT_SCHEMA) -> list[str]:
+        """The finished tables of a schema."""
+        found = Folder(self.spark, f"{self.folder}/{schema}").names(folders_only=True)
+        return [name for name in found if self.table(name, schema).exists()]
 
     def register_views(self, schema: str = DEFAULT_SCHEMA) -> list[str]:
-        """Make the finished tables of a schema available to Spark SQL, and return their names."""
-        found = Folder(self.spark, f"{self.folder}/{schema}").names(folders_only=True)
-        names = [name for name in found if self.table(name, schema).exists()]
+        """Make the finished tables of a schema temporary views, and return their names."""
+        names = self.table_names(schema)
         for name in names:
             self.table(name, schema).read().createOrReplaceTempView(quoted(name))
         return names
+
+    def superseded_folders(self, name: str, schema: str = DEFAULT_SCHEMA) -> list[str]:
+        """The partition folders that a table no longer uses, for the storage's housekeeping."""
+        table = self.table(name, schema)
+        written = {
+            f"{write}/{partition}"
+            for write in Folder(self.spark, table.path).names(folders_only=True)
+            for partition in Folder(self.spark, f"{table.path}/{write}").names(folders_only=True)
+        }
+        unused = written.difference(table.version().folders.values())
+        return [f"{table.path}/{folder}" for folder in sorted(unused)]

@@ -21,6 +21,7 @@ from ledgerlake.sources.pointer_tables import (
 from ledgerlake.sources.responses import COMPANY_PAGES, READABLE, readable
 
 STATEMENT_KINDS = ("income", "balance", "cashflow")
+PROFILE_KIND = "profile"
 
 # Period and year in a column label such as 'Q1 2024 (restated)'.
 LABEL_PATTERN = r"([A-Z0-9]+)\s(\d{4})"
@@ -34,6 +35,13 @@ def latest_statement_pages(pages: DataFrame) -> DataFrame:
     return _latest(pages, STATEMENT_KINDS, ["symbol", "page_kind", "page_span"])
 
 
+def latest_statement_sources(pages: DataFrame) -> DataFrame:
+    """``latest_statement_pages`` and ``latest_profiles`` together, from one pass over the pages."""
+    span = F.when(F.col("page_kind") != PROFILE_KIND, F.col("page_span"))
+    kinds = [*STATEMENT_KINDS, PROFILE_KIND]
+    return _latest(pages.withColumn("page_span", span), kinds, ["symbol", "page_kind", "page_span"])
+
+
 def latest_ratio_pages(pages: DataFrame) -> DataFrame:
     """Each company's newest readable ratio page, and the bad ones."""
     return _latest(pages, ["ratios"], ["symbol"])
@@ -41,7 +49,7 @@ def latest_ratio_pages(pages: DataFrame) -> DataFrame:
 
 def latest_profiles(pages: DataFrame) -> DataFrame:
     """Each company's newest readable profile page, and the bad ones."""
-    return _latest(pages, ["profile"], ["symbol"])
+    return _latest(pages, [PROFILE_KIND], ["symbol"])
 
 
 def statement_figures(pages: DataFrame) -> DataFrame:

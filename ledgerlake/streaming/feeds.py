@@ -1,63 +1,64 @@
 """Raw tables as streams, and the loop that drains them."""
 
-import math
-import uuid
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from ledgerlake.files import Folder
+from ledgerlake.execution import local_frame
+from ledgerlake.files import literal_path
+from ledgerlake.sinks.layout import UNPARTITIONED, Layout
 from ledgerlake.sinks.table import Table
 from ledgerlake.sinks.warehouse import Warehouse
 from ledgerlake.sources.raw_tables import SCHEMAS, RawTables
 
-# A backlog is worked off in about this many batches, or in more if they would pass the limit.
-BACKLOG_BATCHES = 3
-MAX_FILES_PER_BATCH = 10_000
+
+@dataclass(frozen=True)
+class Delivery:
+    """The ``folder`` where streamed tables arrive, if not with the other raw tables, and how many
+    of their files one batch may take.
+    """
+
+    folder: str | None = None
+    files_per_batch: int = 10_000
 
 
 class Feed:
     """The input, progress and tables of one streaming job, which has a schema of its own."""
 
-    def __init__(self, raw: RawTables, warehouse: Warehouse, job: str):
+    def __init__(self, raw: RawTables, warehouse: Warehouse, job: str, delivery: Delivery):
         self.raw = raw
         self._warehouse = warehouse
         self._job = job
-        self._state = Folder(raw.spark, f"{warehouse.folder}/_streams/{job}")
+        self._delivery = delivery
 
-    def table(self, name: str) -> Table:
+    def table(self, name: str, layout: Layout = UNPARTITIONED) -> Table:
         """One of the job's tables."""
-        return self._warehouse.table(name, self._job)
+        return self._warehouse.table(name, self._job, layout)
 
     def quarantine(self) -> Table:
         """The table of input that the job has set aside."""
         return self._warehouse.quarantine(self._job)
 
-    def read(self, table: str, batches: int = BACKLOG_BATCHES) -> DataFrame:
+    def read(self, table: str) -> DataFrame:
         """A raw table as a stream; files that are added to its folder later are picked up."""
-        spark, folder = self.raw.spark, self.raw.path(table)
-        if not Folder(spark, folder).exists():
-            folder = self._split(table, batches)
-        files = len(spark.read.schema(SCHEMAS[table]).parquet(folder).inputFiles())
-        per_batch = min(max(math.ceil(files / batches), 1), MAX_FILES_PER_BATCH)
-        reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", per_batch)
-        return reader.parquet(folder)
-
-    def drain(self, stream: DataFrame, apply_batch: Callable[[DataFrame], None]) -> None:
-        """Apply every batch that is available, starting after the last one that finished."""
+        reader = self.raw.spark.readStream.schema(SCHEMAS[table])
+        # As a pattern, the path may also name a single file.
+        pattern = f"{literal_path(self._delivery.folder or self.raw.folder)}/{{{table}.parquet}}"
+        return reader.option("maxFilesPerTrigger", self._delivery.files_per_batch).parquet(pattern)
+
+    def drain(
+        self, stream: DataFrame, apply_batch: Callable[[DataFrame], None], result: Table
+    ) -> DataFrame:
+        """Apply every batch after the last one that finished, and return the table ``result``."""
+        progress = f"{self._warehouse.folder}/_streams/{self._job}/checkpoint"
         query = (
             stream.writeStream.foreachBatch(lambda batch, _: apply_batch(batch))
-            .option("checkpointLocation", f"{self._state.path}/checkpoint")
+            .option("checkpointLocation", progress)
             .trigger(availableNow=True)
             .start()
         )
         query.awaitTermination()
-
-    def _split(self, table: str, batches: int) -> str:
-        """Cut a table that is a single file into several, once, keeping its rows as they are."""
-        if not self._state.has(table):
-            rows, folder = self.raw[table], f"{self._state.path}/{table}-{uuid.uuid4().hex}"
-            files = max(batches, self.raw.spark.sparkContext.defaultParallelism)
-            rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / files)).parquet(folder)
-            self._state.create_text(table, folder)
-        return self._state.read_text(table)
+        if not result.exists():
+            apply_batch(local_frame(self.raw.spark, [], stream.schema.toDDL()))
+        return result.read()

@@ -8,7 +8,6 @@ from ledgerlake.functions.accounting import is_accepted_form, is_amendment
 from ledgerlake.operators.filings import best_facts, mapped_facts
 from ledgerlake.sinks.table import Table
 
-FIGURE_KEY = ("end_date", "cik", "item")
 WEEK_KEY = ("week_start", "form_group")
 SEEN_KEY = (*WEEK_KEY, "cik", "accn", "id_block")
 
@@ -27,7 +26,7 @@ def merge_best_facts(batch: DataFrame, concept_map: DataFrame, best: Table) -> N
         "form",
         "filed",
     )
-    best.merge(materialize(incoming), FIGURE_KEY, best_facts)
+    best.merge(materialize(incoming), best_facts)
 
 
 def update_activity(batch: DataFrame, concept_map: DataFrame, seen: Table, weeks: Table) -> None:
@@ -48,7 +47,7 @@ def update_activity(batch: DataFrame, concept_map: DataFrame, seen: Table, weeks
         F.when(F.isnull("item"), 0).otherwise(bit).alias("mapped_ids"),
     )
     incoming = materialize(_combine_bitmaps(bits))
-    seen.merge(incoming, SEEN_KEY, _combine_bitmaps)
+    seen.merge(incoming, _combine_bitmaps)
     touched = incoming.select(*WEEK_KEY).distinct()
     counts = (
         seen.read_around(touched)

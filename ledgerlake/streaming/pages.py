@@ -24,7 +24,7 @@ def merge_screener_cells(batch: DataFrame, cells: Table, quarantine: Table) -> N
     parsed = _parsed_once(SCREENER_BATCHES.classify(batch))
 
     def merge() -> None:
-        cells.merge(materialize(current_cells(batch_cells(parsed))), ["symbol"], current_cells)
+        cells.merge(materialize(current_cells(batch_cells(parsed))), current_cells)
 
     _while_setting_aside(parsed, quarantine, merge)
 
@@ -43,14 +43,14 @@ def replace_ratios(batch: DataFrame, companies: DataFrame, pages: Table, quarant
         ratios = standard_ratios(ratio_figures(current))
         nested = ratios.groupBy("symbol").agg(F.collect_list(ratio).alias("ratios"))
         incoming = current.select("symbol", "fetched_at", "page_id").join(nested, "symbol", "left")
-        pages.merge(materialize(incoming), ["symbol"], _newest_pages)
+        pages.merge(materialize(incoming), _newest_pages)
 
     _while_setting_aside(parsed, quarantine, merge)
 
 
-def stored_ratios(pages: Table) -> DataFrame:
+def stored_ratios(pages: DataFrame) -> DataFrame:
     """One row per company, ratio and header of the table that ``replace_ratios`` keeps."""
-    return pages.read().select("symbol", F.inline("ratios"), "page_id")
+    return pages.select("symbol", F.inline("ratios"), "page_id")
 
 
 def _newest_pages(pages: DataFrame) -> DataFrame:

@@ -6,12 +6,18 @@ from pyspark.sql import functions as F
 from ledgerlake.execution import materialize
 from ledgerlake.operators.companies import listed_filers
 from ledgerlake.operators.filings import accepted_facts
-from ledgerlake.operators.prices import DAY_KEY, latest_revisions, month_start, typed_bars
+from ledgerlake.operators.prices import (
+    DAY_KEY,
+    MONTH_KEY,
+    TRADING_DAYS_PER_YEAR,
+    latest_revisions,
+    month_start,
+    typed_bars,
+)
 from ledgerlake.operators.technicals import extreme_moves
+from ledgerlake.sinks.histories import first_changes, history_since
 from ledgerlake.sinks.table import Table
 
-MONTH_KEY = ("month_start_date", "symbol")
-
 # Calendar days after a filing on which trading is watched, the day itself being 0.
 WATCHED_DAYS = [0, 1, 2, 3]
 
@@ -19,7 +25,7 @@ WATCHED_DAYS = [0, 1, 2, 3]
 def merge_bars(batch: DataFrame, bars: Table) -> DataFrame:
     """Merge raw bars into the table of daily bars, and return the batch's own daily bars."""
     incoming = materialize(latest_revisions(typed_bars(batch)))
-    bars.merge(incoming, DAY_KEY, latest_revisions)
+    bars.merge(incoming, latest_revisions)
     return incoming
 
 
@@ -27,10 +33,8 @@ def update_months(batch: DataFrame, companies: DataFrame, bars: Table, months: T
     """Merge raw bars and summarise the months they touch afresh, so replaced bars drop out."""
     incoming = merge_bars(batch, bars)
     touched = incoming.select(month_start(), "symbol").distinct()
-    start = F.col("month_start_date")
-    every_day = F.explode(F.sequence(start, F.last_day(start))).alias("date")
     summaries = (
-        bars.read_around(touched.select(start).distinct().select(every_day))
+        bars.read_around(incoming)
         .select("*", month_start())
         .join(touched, list(MONTH_KEY), "left_semi")
         .join(companies.select("symbol", "sector"), "symbol")
@@ -45,11 +49,17 @@ def update_months(batch: DataFrame, companies: DataFrame, bars: Table, months: T
     months.upsert(materialize(summaries), MONTH_KEY)
 
 
-def update_alerts(batch: DataFrame, bars: Table, alerts: Table) -> None:
-    """Merge raw bars and check their symbols' moves afresh, withdrawing stale alerts."""
-    touched = merge_bars(batch, bars).select("symbol").distinct()
-    closes = bars.read().join(touched, "symbol", "left_semi").where(F.col("close") > 0)
-    alerts.replace_keys(touched, materialize(extreme_moves(closes)))
+def update_alerts(batch: DataFrame, bars: Table, first_days: Table, alerts: Table) -> None:
+    """Merge raw bars and check each symbol's moves afresh, from its earliest changed day on."""
+    starts = materialize(first_changes(merge_bars(batch, bars)))
+    first_days.merge(starts.toDF("symbol", "first_day"), _earliest_days)
+    closes = history_since(bars, starts, TRADING_DAYS_PER_YEAR + 1, "close > 0", first_days.read())
+
+    def changed(days: DataFrame) -> DataFrame:
+        return days.join(starts, "symbol").where(F.col("date") >= F.col("start")).drop("start")
+
+    stale = changed(alerts.read_around(starts, first="start")).select(*DAY_KEY)
+    alerts.replace_keys(stale, materialize(changed(extreme_moves(closes))))
 
 
 def filings_and_bars(facts: DataFrame, bars: DataFrame) -> DataFrame:
@@ -74,7 +84,7 @@ def update_matches(batch: DataFrame, companies: DataFrame, days: Table, matches:
     )
     traded = batch.where(F.isnotnull("bar_id")).select(*DAY_KEY, bar.alias("bar"))
     incoming = materialize(_combine_days(traded.unionByName(watched, allowMissingColumns=True)))
-    days.merge(incoming, DAY_KEY, _combine_days)
+    days.merge(incoming, _combine_days)
     matched = (
         days.read_around(incoming)
         .dropna()
@@ -89,3 +99,7 @@ def update_matches(batch: DataFrame, companies: DataFrame, days: Table, matches:
 def _combine_days(rows: DataFrame) -> DataFrame:
     newest_bar, any_filing = F.max("bar").alias("bar"), F.bit_or("filed_ago").alias("filed_ago")
     return rows.groupBy(*DAY_KEY).agg(newest_bar, any_filing)
+
+
+def _earliest_days(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("symbol").agg(F.min("first_day").alias("first_day"))

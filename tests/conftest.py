@@ -1,10 +1,12 @@
 import os
+from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from ledgerlake.cli import jobs
 from ledgerlake.session import build_session
+from ledgerlake.sinks.table import Table
 from tests.awkward_tables import write_awkward_tables
 from tests.builders import write_raw_tables
 
@@ -28,9 +30,25 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture
-def large_tables(monkeypatch):
-    """Make every stored table count as large, so that merges look for the files they touch."""
-    monkeypatch.setattr("ledgerlake.sinks.table.FEW_FILES", 0)
+def scans(monkeypatch):
+    """By table name, the partitions that each read of a stored table has opened."""
+    opened, scan = defaultdict(list), Table._scan
+
+    def recording(table, version, partitions):
+        opened[os.path.basename(table.path)].append(set(partitions))
+        return scan(table, version, partitions)
+
+    monkeypatch.setattr(Table, "_scan", recording)
+    return opened
+
+
+@pytest.fixture(scope="module")
+def own_schemas(spark):
+    """Take the catalog schemas that a module's tests create out of the shared session again."""
+    before = set(spark.sql("SHOW SCHEMAS").collect())
+    yield
+    for (schema,) in set(spark.sql("SHOW SCHEMAS").collect()) - before:
+        spark.sql(f"DROP SCHEMA {schema} CASCADE")
 
 
 @pytest.fixture(scope="session")

@@ -19,6 +19,45 @@ def plan_of(capsys):
     return explain
 
 
+@pytest.fixture
+def plans_of(spark, tiny_dir, monkeypatch):
+    """Run a job, and return the plans of all its checkpoints and then that of its result."""
+    plans, frame = [], type(spark.range(0))
+    checkpoint = frame.checkpoint
+
+    def record(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+
+    def run(name):
+        record(jobs()[name](spark, tiny_dir))
+        return plans
+
+    monkeypatch.setattr(frame, "checkpoint", lambda rows: record(rows) or checkpoint(rows))
+    return run
+
+
+@pytest.mark.parametrize(
+    ("name", "first_column"),
+    [("source_strategy", "fact_id"), ("cik_failure_report", "fact_id"), ("price_gaps", "bar_id")],
+)
+def test_the_largest_table_is_scanned_once(plans_of, name, first_column):
+    scans = re.findall(r"FileScan parquet \[(?:fact_id|bar_id|cik)#", "".join(plans_of(name)))
+    assert scans == [f"FileScan parquet [{first_column}#"]
+
+
+def test_the_statement_load_reads_facts_once_and_decodes_only_wanted_pages(plans_of):
+    *checkpoints, _ = plans_of("statement_load")
+    assert len(checkpoints) == 4
+    assert len(re.findall(r"FileScan parquet \[(?:fact_id|cik)#", "".join(checkpoints))) == 1
+    assert "".join(checkpoints).count("parseJson") == 1
+    # A plan lists a step above those that feed it.
+    assert checkpoints[-1].rindex("financialData") < checkpoints[-1].index("= quarterly")
+
+
+def test_descriptor_history_parses_each_body_once(plans_of):
+    assert "".join(plans_of("screener_descriptor_history")).count("parseJson") == 1
+
+
 @pytest.mark.parametrize(
     ("name", "key"),
     [

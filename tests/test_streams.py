@@ -15,13 +15,26 @@ from ledgerlake.plans.streams import (
 from ledgerlake.sinks.table import Table
 from ledgerlake.sinks.warehouse import Warehouse
 from ledgerlake.sources.raw_tables import RawTables
-from ledgerlake.streaming.feeds import Feed
+from ledgerlake.streaming.feeds import Delivery, Feed
 from tests.builders import as_set, instant, ratio_page, raw_table
 from tests.comparison import assert_same_rows, expected_rows
 
 STREAMS = sorted(name for name in jobs() if name.startswith("stream_"))
 
-pytestmark = pytest.mark.usefixtures("large_tables")
+STREAMED_TABLES = ("price_bars", "filing_facts", "screener_batches", "company_pages")
+
+
+@pytest.fixture(scope="module")
+def in_thirds(awkward_dir, tmp_path_factory):
+    """A delivery of the awkward tables in three batches, each with every third row."""
+    folder = tmp_path_factory.mktemp("feeds")
+    for name in STREAMED_TABLES:
+        table = pq.read_table(f"{awkward_dir}/{name}.parquet")
+        (folder / f"{name}.parquet").mkdir()
+        for part in range(3):
+            third = table.take(list(range(part, len(table), 3)))
+            pq.write_table(third, folder / f"{name}.parquet" / f"{part}.parquet")
+    return Delivery(str(folder), files_per_batch=1)
 
 
 @pytest.fixture
@@ -45,17 +58,31 @@ def bar(day_no, close, fetched=0):
     return day_no * 10 + fetched, "AA", day_no * 86_400_000, *prices, instant(fetched)
 
 
-def test_a_single_file_is_fed_whole_in_several_batches_and_only_once(spark, awkward_dir, tmp_path):
+def test_a_feed_is_drained_whole_in_batches_and_only_once(spark, awkward_dir, in_thirds, tmp_path):
     raw, sizes = RawTables(spark, awkward_dir), []
+    feed = Feed(raw, Warehouse(spark, str(tmp_path)), "counting", in_thirds)
+    last = feed.table("last_batch")
+
+    def count(batch):
+        sizes.append(last.replace(batch).count())
+
     for _ in range(2):
-        feed = Feed(raw, Warehouse(spark, str(tmp_path)), "counting")
-        feed.drain(feed.read("price_bars"), lambda batch: sizes.append(batch.count()))
+        feed.drain(feed.read("price_bars"), count, last)
     assert len(sizes) == 3
     assert sum(sizes) == raw["price_bars"].count()
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_a_stream_stopped_in_mid_batch_resumes(spark, awkward_dir, tmp_path, monkeypatch, name):
+def test_a_feed_without_files_gives_an_empty_result(spark, empty_dir, tmp_path, name):
+    for table in STREAMED_TABLES:
+        (tmp_path / f"{table}.parquet").mkdir()
+    assert jobs()[name](spark, empty_dir, delivery=Delivery(str(tmp_path))).collect() == []
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_a_stream_stopped_in_mid_batch_resumes(
+    spark, awkward_dir, in_thirds, tmp_path, monkeypatch, name
+):
     publish, writes = Table._publish, itertools.count(1)
 
     def publish_then_stop(*arguments):
@@ -65,8 +92,8 @@ def test_a_stream_stopped_in_mid_batch_resumes(spark, awkward_dir, tmp_path, mon
 
     monkeypatch.setattr(Table, "_publish", publish_then_stop)
     with pytest.raises(StreamingQueryException, match="stopped"):
-        jobs()[name](spark, awkward_dir, str(tmp_path))
-    resumed = jobs()[name](spark, awkward_dir, str(tmp_path))
+        jobs()[name](spark, awkward_dir, str(tmp_path), in_thirds)
+    resumed = jobs()[name](spark, awkward_dir, str(tmp_path), in_thirds)
     assert_same_rows(resumed.toArrow(), expected_rows(name, awkward_dir))
 
 
@@ -84,6 +111,19 @@ def test_an_alert_is_withdrawn_when_its_bar_is_corrected(deliver):
     assert deliver(stream_price_alerts, "price_bars", [bar(253, 101.0, 1)]).isEmpty()
 
 
+def test_a_new_day_is_checked_against_the_past_year_only(deliver, scans):
+    def young(day_no):
+        return -day_no, "BB", *bar(day_no, 5.0)[2:]
+
+    calm = [bar(day_no, 100.0 + day_no % 2) for day_no in range(3500)]
+    deliver(stream_price_alerts, "price_bars", [*calm, young(3499)])
+    scans.clear()
+    alerts = deliver(stream_price_alerts, "price_bars", [bar(3500, 150.0), young(3500)])
+    assert as_set(alerts, "close") == {(150,)}
+    years = {partition // 2 for partition in set().union(*scans["bars"])}
+    assert years == {1978, 1979}
+
+
 def test_a_newer_page_without_ratios_clears_them_and_shuts_out_older_pages(deliver):
     def page(fetched, body):
         return [(fetched, "aa", "ratios", None, instant(fetched), body)]

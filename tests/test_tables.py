@@ -3,10 +3,12 @@
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerlake.execution import local_frame
 from ledgerlake.plans.refresh import lake_copy
 from ledgerlake.sinks.checks import IntegrityError, require_parents
+from ledgerlake.sinks.layout import Layout
 from ledgerlake.sinks.warehouse import Warehouse
-from tests.builders import as_set
+from tests.builders import as_set, day
 
 
 @pytest.fixture
@@ -48,16 +50,27 @@ def test_orphans_are_refused(spark):
         require_parents(spark.range(4), spark.range(3), "id")
 
 
-@pytest.mark.usefixtures("large_tables")
-@pytest.mark.parametrize("listed_values", [1, 100])
-def test_an_upsert_rewrites_only_the_files_it_touches(spark, warehouse, monkeypatch, listed_values):
-    monkeypatch.setattr("ledgerlake.sinks.table.MAX_LISTED_VALUES", listed_values)
-    table = warehouse.table("t")
-    before = set(table.replace(numbers(spark, 0, 40, "old")).inputFiles())
-    for _ in range(2):
-        table.upsert(numbers(spark, 38, 42, "new"), ["id"])
-        assert as_set(table.read()) == {(n, "old" if n < 38 else "new") for n in range(42)}
-    assert len(before & set(table.read().inputFiles())) == 3
+def test_an_upsert_and_a_read_of_one_key_each_touch_one_partition(spark, warehouse):
+    table = warehouse.table("t", layout=Layout("id", buckets=16))
+    before = set(table.replace(numbers(spark, 0, 200, "old")).inputFiles())
+    for _ in range(5):
+        table.upsert(numbers(spark, 199, 200, "new"), ["id"])
+    assert as_set(table.read()) == {(n, "old" if n < 199 else "new") for n in range(200)}
+    assert (len(before), len(before - set(table.read().inputFiles()))) == (16, 1)
+    assert len(table.read_around(spark.range(1)).inputFiles()) == 1
+    assert table.version().number == 6
+
+
+def test_replaced_rows_may_move_to_other_periods(spark, warehouse):
+    def dated(*rows):
+        typed = [(number, date and day(date)) for number, date in rows]
+        return local_frame(spark, typed, "id long, date date")
+
+    table = warehouse.table("t", layout=Layout(date="date"))
+    table.replace(dated((1, "2020-01-01"), (2, "2021-01-01"), (3, None), (4, "2022-01-01")))
+    table.replace_keys(dated((1, "2020-01-01")), dated((1, "2021-06-01"), (5, None)))
+    moved = dated((1, "2021-06-01"), (2, "2021-01-01"), (3, None), (4, "2022-01-01"), (5, None))
+    assert as_set(table.read()) == as_set(moved)
 
 
 def test_keys_can_be_replaced_by_nothing(spark, warehouse):
@@ -69,9 +82,9 @@ def test_keys_can_be_replaced_by_nothing(spark, warehouse):
 
 def test_replaced_data_is_listed_for_housekeeping(spark, warehouse):
     table = warehouse.table("t")
-    (old,) = {path.split("/")[-2] for path in table.replace(spark.range(2)).inputFiles()}
+    (old,) = {path.split("/")[-3] for path in table.replace(spark.range(2)).inputFiles()}
     table.replace(spark.range(3))
-    assert table.superseded_folders() == [f"{table.path}/{old}"]
+    assert warehouse.superseded_folders("t") == [f"{table.path}/{old}/partition_no=0"]
 
 
 def test_stored_tables_can_be_queried_by_name(spark, warehouse):
