@@ -4,7 +4,7 @@ import argparse
 import datetime
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from ledgerlake.plans import (
     filings,
@@ -71,18 +71,20 @@ def jobs() -> dict[str, Callable]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(
+    available: Mapping[str, Callable], arguments: Mapping[str, tuple[Callable, str]]
+) -> argparse.ArgumentParser:
     """A parser with one subcommand per job, whose options are the job's parameters."""
     parser = argparse.ArgumentParser(prog="ledgerlake", description="Run a job or report.")
     commands = parser.add_subparsers(required=True, metavar="job")
-    for name, job in jobs().items():
+    for name, job in available.items():
         purpose = inspect.getdoc(job)
         command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
         command.set_defaults(job=job)
         command.add_argument("--save", help="new folder for the result; without it rows are shown")
         for parameter in inspect.signature(job).parameters.values():
-            if parameter.name in ARGUMENTS:
-                parse, meaning = ARGUMENTS[parameter.name]
+            if parameter.name in arguments:
+                parse, meaning = arguments[parameter.name]
                 is_required = parameter.default is parameter.empty
                 flag = parameter.name if is_required else "--" + parameter.name.replace("_", "-")
                 command.add_argument(flag, type=parse, help=meaning, default=argparse.SUPPRESS)
@@ -90,8 +92,13 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one job, and save or show its result."""
-    arguments = vars(build_parser().parse_args(argv))
+    """Run one of the warehouse's jobs."""
+    run_command(build_parser(jobs(), ARGUMENTS), argv)
+
+
+def run_command(parser: argparse.ArgumentParser, argv: Sequence[str] | None = None) -> None:
+    """Run the job that the command line names, and save or show its result."""
+    arguments = vars(parser.parse_args(argv))
     job, save = arguments.pop("job"), arguments.pop("save")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("ledgerlake").setLevel(logging.INFO)
