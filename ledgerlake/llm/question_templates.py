@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from ledgerlake.llm.characters import DIGIT, LOWER, UPPER, Characters, runs, scramble
+from ledgerlake.llm.characters import DIGIT, LOWER, SPACE, UPPER, Characters, runs, scramble
 
 # The types of tokens. All but WORD are slots.
 WORD, NUMBER, NAME, UNIT = range(4)
@@ -33,7 +33,7 @@ UNIT_SYMBOLS = """
     mm cm m km ft yd mi ml l gal mg g kg oz lb lbs ms s sec min h hr hrs mph kph usd eur gbp kw kwh
 """.split()
 
-# Signs that are a unit wherever they stand.
+# Signs that are a unit on either side of a numeral.
 UNIT_SIGNS = "$€£¥₹%°"
 
 UNIT_FORMS = {form: unit for unit in UNIT_WORDS for form in (unit, f"{unit}s")} | IRREGULAR_UNITS
@@ -101,12 +101,16 @@ class Canonicaliser:
 
 
 def _token_spans(characters: Characters) -> tuple[np.ndarray, np.ndarray]:
-    """Runs of letters, runs of unit signs, and runs of digits with the separators between them."""
+    """Runs of letters, runs of digits with the separators between them, and their unit signs."""
     points, kinds = characters.points, characters.kinds
     is_numeral = kinds == DIGIT
     between = np.flatnonzero(is_numeral[:-2] & is_numeral[2:]) + 1
     is_numeral[between[np.isin(points[between], [ord(mark) for mark in ".,:/"])]] = True
-    is_sign = np.logical_or.reduce([points == ord(sign) for sign in UNIT_SIGNS])
+    signs = np.flatnonzero(np.logical_or.reduce([points == ord(sign) for sign in UNIT_SIGNS]))
+    is_sign = np.zeros(len(points), bool)
+    for step in (-1, 1):
+        neighbours = signs + step * (1 + (kinds[signs + step] == SPACE))
+        is_sign[signs] |= kinds[neighbours] == DIGIT
     starts, ends = zip(*map(runs, (kinds <= UPPER, is_numeral, is_sign)), strict=True)
     return np.sort(np.concatenate(starts), stable=True), np.sort(np.concatenate(ends), stable=True)
 

@@ -19,6 +19,8 @@ ITEMS = [(1, ORIGINAL), (2, prose(99, 80)), (3, "Solve 12 + 7x = 40"), (4, "Why
 PASSAGES = {
     "verbatim": (ORIGINAL, 1, False),
     "shouted": (ORIGINAL.upper().replace(".", " ;\n"), 1, False),
+    "strewn with signs": (ORIGINAL.replace("e ", "e$$$ "), 1, False),
+    "unit as a sign": (QUESTION.format("Anna", "Anna", "Ben", "3", "two", "%"), 1, True),
     "other values": (QUESTION.format("Li Na", "Li Na", "Omar", "1,250.5", "6", "miles"), 1, True),
     "number words": (QUESTION.format("Eve", "Eve", "Ben", "twenty-one", "1/2", "feet"), 1, True),
     "word inserted": (ORIGINAL.replace("some pears", "some ripe pears"), 1, False),
