@@ -19,15 +19,9 @@ from pyspark.sql.types import StructType
 
 from ledgerlake.execution import materialize
 from ledgerlake.llm.batches import list_array, map_texts, readable, struct_array
-from ledgerlake.llm.html_templates import (
-    Template,
-    TemplateRules,
-    batch_templates,
-    deduce_templates,
-    with_host_facts,
-)
+from ledgerlake.llm.html_templates import Template, TemplateRules, batch_templates, deduce_templates
 from ledgerlake.llm.html_tokens import KIND_MASK, OPEN, Element, Token, page_tokens
-from ledgerlake.llm.skew import lane_of, lanes_used
+from ledgerlake.llm.skew import lane_of, lanes_used, look_up
 
 HOST_PATTERN = r"^\s*(?:[^:/?#]+:)?//(?:[^/?#@]*@)?([^/?#]+)"
 
@@ -37,6 +31,10 @@ PROSE_TAGS = HEADING_TAGS.union(
     "blockquote dd dl dt figcaption figure hgroup li ol p pre ul".split()
 )
 
+# Tags, and beginnings of class names, by which pages declare their content.
+ARTICLE_TAGS = ("article", "main")
+ARTICLE_NAMES = ("article", "entry", "post", "story")
+
 # Tags whose texts may well recur in many articles.
 LABEL_TAGS = HEADING_TAGS | {"caption", "dt", "li", "td", "th"}
 
@@ -94,7 +92,7 @@ def extract_articles(pages: DataFrame, rules: TemplateRules = TemplateRules()) -
     templates = deduce_templates(outlines, rules)
     sites = materialize(templates.join(_frequent_slots(outlines, templates), "host", "left"))
     schema = StructType([*rows.select("page_id", "url").schema.toNullable()]).add("text", "string")
-    return with_host_facts(rows, sites).mapInArrow(_extract, schema)
+    return look_up(rows, sites, ["host"]).mapInArrow(_extract, schema)
 
 
 def article_text(tokens: list[Token], template: Template, host_slots: dict[int, Slot]) -> str:
@@ -133,7 +131,7 @@ def _furniture(elements: Sequence[Element]) -> set[Element]:
             found.add(element)
     for headline in [element for element in found if element.tag == "h1"]:
         wrappers = [element for element in headline.lineage() if element in found]
-        if wrappers[-1].parent.tag in ("article", "main"):
+        if wrappers[-1].parent.tag in ARTICLE_TAGS or wrappers[-1].name.startswith(ARTICLE_NAMES):
             found.remove(headline)
     return found
 
@@ -158,7 +156,7 @@ def _find_article(
     lead = _lead_box(blocks)
 
     def merit(box: Element) -> tuple[float, int]:
-        is_declared = any(element.tag in ("article", "main") for element in box.lineage())
+        is_declared = any(element.tag in ARTICLE_TAGS for element in box.lineage())
         bonus = (DECLARED_BONUS if is_declared else 1) * (HEADLINE_BONUS if box is lead else 1)
         return weights[box.role] * bonus, box.chars
 
@@ -238,7 +236,7 @@ def _frequent_slots(outlines: DataFrame, templates: DataFrame) -> DataFrame:
     schema = ", ".join(["host string", "min_pages long", *(f"{f} long" for f in SLOT_FIELDS)])
     variety = F.least(F.approx_count_distinct("text", 0.1) / F.count("*"), F.lit(1.0))
     slots = (
-        with_host_facts(outlines.drop("lanes"), templates)
+        look_up(outlines.drop("lanes"), templates, ["host"])
         .mapInArrow(_slot_fillings, schema)
         .groupBy("host", "min_pages", "slot", "box")
         .agg(

@@ -21,10 +21,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.execution import materialize
 from ledgerlake.llm.html_tokens import KIND_MASK, TEXT
-from ledgerlake.llm.skew import join_groups
-
-# Facts about hosts are broadcast up to this size in all, and joined by a salted shuffle beyond it.
-MAX_BROADCAST_BYTES = 16 << 20
+from ledgerlake.llm.skew import look_up
 
 
 @dataclass(frozen=True)
@@ -86,7 +83,7 @@ class Template:
 
 
 def deduce_templates(outlines: DataFrame, rules: TemplateRules) -> DataFrame:
-    """One row per host with enough pages: its ``lanes``, ``min_pages``, ``tokens`` and ``invalid``.
+    """One row per host with enough pages: its ``lanes``, ``min_pages``, ``classes``, ``invalid``.
 
     ``outlines`` has a row per distinct page, with its ``host``, ``page`` hash, ``lane``, the
     ``lanes`` of all its copies, and its ``tokens`` (``id``, ``element``, ``nth`` occurrence).
@@ -111,7 +108,7 @@ def deduce_templates(outlines: DataFrame, rules: TemplateRules) -> DataFrame:
     )
     token = F.struct("position", "id", "element", "vector", "pages")
     candidates = materialize(
-        with_host_facts(vectors, hosts)
+        look_up(vectors, hosts, ["host"])
         .where(F.col("pages") >= F.col("min_pages"))
         .groupBy("host")
         .agg(F.to_json(F.array_sort(F.collect_list(token))).alias("classes"))
@@ -119,7 +116,7 @@ def deduce_templates(outlines: DataFrame, rules: TemplateRules) -> DataFrame:
     )
     pages = outlines.select("host", "lane", F.col("tokens.id").alias("ids"))
     invalid = (
-        with_host_facts(pages, candidates)
+        look_up(pages, candidates, ["host"])
         .mapInArrow(_invalid_classes, "host string, name long")
         .groupBy("host")
         .agg(F.collect_set("name").alias("invalid"))
@@ -127,14 +124,6 @@ def deduce_templates(outlines: DataFrame, rules: TemplateRules) -> DataFrame:
     return materialize(candidates.join(invalid, "host", "left"))
 
 
-def with_host_facts(rows: DataFrame, facts: DataFrame) -> DataFrame:
-    """Left-join materialized ``facts`` about hosts, however many rows one host has."""
-    (size,) = facts.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
-    if (size or 0) <= MAX_BROADCAST_BYTES:
-        return rows.join(F.broadcast(facts.drop("lanes")), "host", "left")
-    return join_groups(rows, facts, ["host"])
-
-
 def batch_templates(batch: pa.RecordBatch) -> Iterator[Template]:
     """The template of each row, built once per host from its ``classes`` and any ``invalid``."""
     known = {}

@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 LANES = 64
 
+# Groups are broadcast up to this measured size in all, and joined by lane beyond it.
+MAX_BROADCAST_BYTES = 16 << 20
+
 
 def lane_of(*identity: Column | str) -> Column:
     """The ``lane`` of a row."""
@@ -32,3 +35,11 @@ def join_groups(rows: DataFrame, groups: DataFrame, key: Sequence[str]) -> DataF
     """Left-join ``rows``, which have a ``lane``, to ``groups``, which have ``lanes``."""
     copies = groups.withColumn("lane", F.explode(set_bits("lanes"))).drop("lanes")
     return rows.join(copies, [*key, "lane"], "left")
+
+
+def look_up(rows: DataFrame, groups: DataFrame, key: Sequence[str]) -> DataFrame:
+    """``join_groups`` for materialized groups, which leaves the rows in place if those are few."""
+    (size,) = groups.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
+    if (size or 0) <= MAX_BROADCAST_BYTES:
+        return rows.join(F.broadcast(groups.drop("lanes")), list(key), "left")
+    return join_groups(rows, groups, key)

@@ -6,7 +6,7 @@ import re
 import pytest
 
 from ledgerlake.execution import local_frame
-from ledgerlake.llm import html_templates, jobs
+from ledgerlake.llm import jobs, skew
 from ledgerlake.llm.html_extraction import article_text, extract_articles
 from ledgerlake.llm.html_templates import Template
 from ledgerlake.llm.html_tokens import page_tokens
@@ -65,7 +65,7 @@ def alone(markup: str) -> str:
 
 @pytest.mark.parametrize("broadcast_bytes", [1 << 20, 0])
 def test_each_hosts_template_is_learned_from_its_pages(spark, monkeypatch, broadcast_bytes):
-    monkeypatch.setattr(html_templates, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", broadcast_bytes)
     rows = [
         (number, f"https://{layout.__name__}.example/{number}", layout(number))
         for layout in (opaque_page, table_page, sectioned_page)
@@ -116,6 +116,7 @@ def test_a_gap_is_told_by_its_place_in_all_enclosing_classes():
         ("<p>one<span hidden>not <span>at</span> all</span>, two<button>Go</button>", "one, two"),
         ("<article><p>Text<ul><li>a<li>b</ul><table><tr><td>c<td>d</table>", "Text\na\nb\nc\nd"),
         ("<nav>Home</nav><div class='cookie-bar'>Yes?</div><footer>Bye</footer>", ""),
+        ("<div class='post-header'><h1>Hi</h1>Today</div><p>The whole story", "Hi\nThe whole story"),
         ("</div>bare text<a href='cut", "bare text"),
         ("<div>" * 5000 + "deep", "deep"),
     ],
