@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from ledgerlake.execution import local_frame
-from ledgerlake.files import literal_path
+from ledgerlake.files import Folder, literal_path
 from ledgerlake.sinks.layout import UNPARTITIONED, Layout
 from ledgerlake.sinks.table import Table
 from ledgerlake.sinks.warehouse import Warehouse
@@ -15,9 +15,7 @@ from ledgerlake.sources.raw_tables import SCHEMAS, RawTables
 
 @dataclass(frozen=True)
 class Delivery:
-    """The ``folder`` where streamed tables arrive, if not with the other raw tables, and how many
-    of their files one batch may take.
-    """
+    """Where streamed tables arrive, if not with the other raw tables, and the size of a batch."""
 
     folder: str | None = None
     files_per_batch: int = 10_000
@@ -42,9 +40,12 @@ class Feed:
 
     def read(self, table: str) -> DataFrame:
         """A raw table as a stream; files that are added to its folder later are picked up."""
-        reader = self.raw.spark.readStream.schema(SCHEMAS[table])
+        spark, folder = self.raw.spark, self._delivery.folder or self.raw.folder
+        if not Folder(spark, folder).has(f"{table}.parquet"):
+            raise FileNotFoundError(f"{folder} has no {table}.parquet")
+        reader = spark.readStream.schema(SCHEMAS[table])
         # As a pattern, the path may also name a single file.
-        pattern = f"{literal_path(self._delivery.folder or self.raw.folder)}/{{{table}.parquet}}"
+        pattern = f"{literal_path(folder)}/{{{table}.parquet}}"
         return reader.option("maxFilesPerTrigger", self._delivery.files_per_batch).parquet(pattern)
 
     def drain(

@@ -58,8 +58,9 @@ def update_alerts(batch: DataFrame, bars: Table, first_days: Table, alerts: Tabl
     def changed(days: DataFrame) -> DataFrame:
         return days.join(starts, "symbol").where(F.col("date") >= F.col("start")).drop("start")
 
-    stale = changed(alerts.read_around(starts, first="start")).select(*DAY_KEY)
-    alerts.replace_keys(stale, materialize(changed(extreme_moves(closes))))
+    found = materialize(changed(extreme_moves(closes)))
+    stale = changed(alerts.read_around(starts, first="start")) if alerts.exists() else found
+    alerts.replace_keys(stale.select(*DAY_KEY), found)
 
 
 def filings_and_bars(facts: DataFrame, bars: DataFrame) -> DataFrame:
