@@ -56,6 +56,9 @@ NAME_WORD = re.compile(r"[A-Z]?[a-z\d]+|[A-Z\d]+")
 INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 SERIAL_NUMBER = re.compile(r"[-_]\d+|\d{3,}")
 
+# A character reference with more digits than Python converts to a number.
+ABSURD_REFERENCE = re.compile(r"&#[0-9]{600,};?")
+
 # Browsers also stop nesting at such a depth; deeper elements only end blocks of text.
 MAX_DEPTH = 256
 
@@ -119,7 +122,7 @@ class _Reader:
 
     def text(self, raw: str) -> None:
         if not self._muting:
-            self._parts.append(unescape(raw))
+            self._parts.append(unescape(ABSURD_REFERENCE.sub("\ufffd", raw)))
             if self._in_link:
                 self._link_chars += len(self._parts[-1].strip())
 

@@ -119,7 +119,9 @@ def test_a_gap_is_told_by_its_place_in_all_enclosing_classes():
         ("<div class='post-header'><h1>Hi</h1>Today</div><p>The whole story", "Hi\nThe whole story"),
         ("</div>bare text<a href='cut", "bare text"),
         ("<div>" * 5000 + "deep", "deep"),
+        ("&#" + "1" * 5000 + ";", "\ufffd"),
     ],
+    ids=lambda value: value[:20],
 )
 def test_markup_is_read_as_browsers_do(markup, text):
     assert alone(markup) == text
