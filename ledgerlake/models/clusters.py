@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from ledgerlake.execution import local_frame, materialize, run_together
 from ledgerlake.models.features import Points
 
-# Rounds in which candidates for the starting centres are drawn, favouring far-out points.
-START_ROUNDS = 5
+# Passes in which candidates for the starting centres are drawn, favouring far-out points.
+START_PASSES = 5
 MAX_PASSES = 100
 
 CLUSTER_SCHEMA = "symbol string, cluster int, distance double"
@@ -30,7 +30,7 @@ def cluster_points(points: Points, clusters: int, restarts: int = 8) -> DataFram
     if clusters > 1:
         rows = points.rows.withColumn("features", array_to_vector("vector"))
         k_means = partial(
-            KMeans, k=clusters, initSteps=START_ROUNDS, maxIter=MAX_PASSES, predictionCol="cluster"
+            KMeans, k=clusters, initSteps=START_PASSES, maxIter=MAX_PASSES, predictionCol="cluster"
         )
         runs = [partial(k_means(seed=seed).fit, rows) for seed in range(restarts)]
         best = min(run_together(spark, *runs), key=lambda model: model.summary.trainingCost)
