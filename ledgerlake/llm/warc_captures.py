@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.execution import materialize
-from ledgerlake.llm.skew import join_groups, lane_of, lanes_used
+from ledgerlake.llm.skew import lane_of, lanes_used, look_up
 
 # The types of the record around which a capture forms.
 REPLY_TYPES = ("response", "revisit", "resource")
@@ -16,12 +16,12 @@ PAYLOAD_FIELDS = ("payload", "payload_bytes", "payload_digest")
 def assemble_captures(records: DataFrame, max_nested: int = 1000) -> DataFrame:
     """Join the rows of ``read_records`` through their concurrent-to identifiers.
 
-    Returns ``capture_id``, the ``response`` (or revisit or resource) as a struct, and arrays of its
-    ``requests`` and ``metadata``. A struct has all columns of ``records``, so drop those that are
-    not needed first. The records of a capture may lie in different archives, either of two records
-    may name the other, and metadata may be linked through the request.
+    Returns the ``response`` (or revisit or resource) as a struct, the MD5 of its record id as
+    ``capture_id``, and arrays of its ``requests`` and ``metadata``. A struct has all columns of
+    ``records``, so drop those that are not needed first. The records of a capture may lie in
+    different archives, either of two may name the other, and metadata may name just the request.
 
-    A record that fits several captures joins one that it names, then that with the smallest id. One
+    A record that fits several captures joins one that it names, then the least ``capture_id``. One
     that fits none forms a capture with a null ``response``. Records with one id count once, those
     without an id stay apart, and other types such as warcinfo belong to no capture.
 
@@ -29,7 +29,8 @@ def assemble_captures(records: DataFrame, max_nested: int = 1000) -> DataFrame:
     and metadata records are they dealt out to further parts of about that size.
     """
     members = materialize(_members(records))
-    names = F.array_prepend(F.coalesce("record.concurrent_to", F.array()), F.col("id"))
+    cited = F.transform(F.coalesce("record.concurrent_to", F.array()), _short_id)
+    names = F.array_prepend(cited, F.col("id"))
     links = members.select("id", "role", F.explode(names).alias("name"))
     replies, requests, metadata = (links.where(F.col("role") == role) for role in ROLES)
 
@@ -40,7 +41,7 @@ def assemble_captures(records: DataFrame, max_nested: int = 1000) -> DataFrame:
 
     sizes = placed.groupBy("capture_id").agg(F.ceil(F.count("*") / max_nested), lanes_used())
     oversized = materialize(sizes.toDF("capture_id", "parts", "lanes").where(F.col("parts") > 1))
-    placed = join_groups(placed, oversized, ["capture_id"])
+    placed = look_up(placed, oversized, ["capture_id"])
     part = F.coalesce(F.pmod(F.hash("id"), "parts"), F.lit(0)).alias("part")
     return (
         members.join(placed, ["id", "role"], "left")
@@ -61,7 +62,7 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
     """
     is_revisit = F.col("response.record_type") == "revisit"
     # Other captures refer to themselves, which keeps them from crowding into one null key.
-    target = F.coalesce(F.when(is_revisit, F.col("response.refers_to")), "capture_id")
+    target = F.coalesce(F.when(is_revisit, _short_id(F.col("response.refers_to"))), "capture_id")
     columns = ["capture_id", "part", "response", "requests", "metadata"]
     rows = materialize(captures.select(*columns, target.alias("target"), lane_of("capture_id")))
     wanted = rows.where(is_revisit).groupBy("target").agg(lanes_used())
@@ -72,7 +73,7 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
     for field in set(PAYLOAD_FIELDS).intersection(rows.select("response.*").columns):
         restored = restored.withField(field, F.col("original")[field])
     return (
-        join_groups(rows, originals.join(wanted, "target"), ["target"])
+        look_up(rows, materialize(originals.join(wanted, "target")), ["target"])
         .withColumn("response", F.when(is_revisit, restored).otherwise(F.col("response")))
         .withColumn("original_metadata", F.when(is_revisit, F.col("original_metadata")))
         .select(*columns, "original_metadata")
@@ -81,7 +82,7 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
 
 def _members(records: DataFrame) -> DataFrame:
     """The first copy of every record that can belong to a capture, with its id and role."""
-    own_id = F.coalesce("record_id", F.concat_ws("#", "archive", "position"))
+    own_id = _short_id(F.coalesce("record_id", F.concat_ws("#", "archive", "position")))
     role = F.when(F.col("record_type").isin(*REPLY_TYPES), "reply").otherwise(F.col("record_type"))
     return (
         records.select(own_id.alias("id"), role.alias("role"), F.struct("*").alias("record"))
@@ -105,5 +106,10 @@ def _attach(links: DataFrame, claims: DataFrame) -> DataFrame:
 
 def _nested(role: str) -> Column:
     """Aggregate the records with a role, in the order of their ids."""
-    listed = F.collect_list(F.when(F.col("role") == role, F.struct("id", "record")))
-    return F.array_sort(listed, lambda a, b: F.when(a.id < b.id, -1).otherwise(1))["record"]
+    listed = F.collect_list(F.when(F.col("role") == role, F.col("record")))
+    return F.array_sort(listed, lambda a, b: F.when(a.record_id < b.record_id, -1).otherwise(1))
+
+
+def _short_id(record_id: Column) -> Column:
+    """Sixteen bytes that stand for a record id in all joins."""
+    return F.unhex(F.md5(record_id))

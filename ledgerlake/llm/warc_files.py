@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ledgerlake.execution import materialize
-from ledgerlake.llm.skew import join_groups, lane_of, lanes_used
+from ledgerlake.llm.skew import lane_of, lanes_used, look_up
 
 # Constants of the WARC format.
 VERSION = "WARC/1.1"
@@ -51,12 +51,12 @@ def write_archives(
     """
     captures = _captures(pages)
     payloads = materialize(
-        captures.groupBy("digest").agg(
-            F.min("capture").alias("original"), F.max("size").alias("size"), lanes_used()
+        captures.groupBy("digest", "size").agg(
+            F.when(F.count("*") > 1, F.min("capture")).alias("original"), lanes_used()
         )
     )
     (mean_size,) = payloads.agg(F.avg("size")).first()
-    shared = payloads.where(F.col("size") >= min_revisit_bytes).drop("size")
+    shared = payloads.where(F.col("size") >= min_revisit_bytes).drop("size").dropna()
     records = F.concat_ws(
         RECORD_END, _request(captured_at), _reply(captured_at), _metadata(captured_at)
     )
@@ -64,7 +64,7 @@ def write_archives(
         "maxRecordsPerFile": max(1, int(archive_bytes / ((mean_size or 0) + 1024))),
         "zlib.compress.level": "BEST_SPEED",
     }
-    writer = join_groups(captures, shared, ["digest"]).select(records).write.options(**options)
+    writer = look_up(captures, shared, ["digest"]).select(records).write.options(**options)
     writer.text(folder, compression="gzip", lineSep=RECORD_END)
 
 
@@ -74,7 +74,8 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
     An HTTP message is split into its ``http_head`` and its ``payload`` as transferred; any other
     block is all payload. ``payload_digest`` is the SHA-256 of what was read. A record that is cut
     short, lacks a length or fails its declared SHA-256 has a ``fault``, and reading goes on at the
-    next record. Gzipped archives of any size are streamed; a plain one is loaded whole.
+    next record. Gzipped archives of any size are streamed; a plain one is loaded whole. Broken
+    compression fails the job, unless ``spark.sql.files.ignoreCorruptFiles`` is set.
     """
     # A compressed file is never split, so its fragments reach one task in order.
     fragments = spark.read.text(folder, lineSep=RECORD_END, pathGlobFilter="*.gz").select(
