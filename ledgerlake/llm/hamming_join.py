@@ -84,9 +84,9 @@ class TrieForest:
 
 
 def _deal_into_tries(prints: DataFrame, budget: int, trie_size: int) -> DataFrame:
-    pending = prints.select(
-        "fingerprint", F.lit(0).alias("trie"), _parts(F.lit(-1).cast("long"), budget + 1)
-    )
+    bits = 1 << np.arange(64)
+    masks = np.array([bits[first :: budget + 1].sum() for first in range(budget + 1)])
+    pending = prints.select("fingerprint", F.lit(0).alias("trie"), F.lit(masks).alias("parts"))
     varying = F.bit_or("fingerprint").bitwiseXOR(F.bit_and("fingerprint")).alias("varying")
     finished = []
     while True:
