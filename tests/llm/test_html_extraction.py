@@ -116,7 +116,7 @@ def test_a_gap_is_told_by_its_place_in_all_enclosing_classes():
         ("<p>one<span hidden>not <span>at</span> all</span>, two<button>Go</button>", "one, two"),
         ("<article><p>Text<ul><li>a<li>b</ul><table><tr><td>c<td>d</table>", "Text\na\nb\nc\nd"),
         ("<nav>Home</nav><div class='cookie-bar'>Yes?</div><footer>Bye</footer>", ""),
-        ("<div class='post-header'><h1>Hi</h1>Today</div><p>The whole story", "Hi\nThe whole story"),
+        ("<div class='post-header'><h1>Hi</h1>Today</div><p>A long story", "Hi\nA long story"),
         ("</div>bare text<a href='cut", "bare text"),
         ("<div>" * 5000 + "deep", "deep"),
         ("&#" + "1" * 5000 + ";", "\ufffd"),
