@@ -43,6 +43,11 @@ def round_half_even(value: Column, places: int) -> Column:
     return F.when(F.abs(value) < WHOLE_NUMBERS_FROM, rounded).otherwise(value)
 
 
+def round_to_tens(value: Column) -> Column:
+    """Round half to even, like ``bround(value, -1)`` but without its slow decimal arithmetic."""
+    return F.when(F.abs(value) < WHOLE_NUMBERS_FROM, F.rint(value / 10) * 10 + 0.0).otherwise(value)
+
+
 def round_half_away(value: Column, places: int, operand_size: Column | None = None) -> Column:
     """Round the result of decimal arithmetic, with exact ties going away from zero.
 

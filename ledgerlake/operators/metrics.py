@@ -24,8 +24,8 @@ from ledgerlake.operators.selection import first_per_key
 GROSS_PROFIT = "Gross Profit"
 METRIC_PLACES = 4
 
-# Amounts are added as decimals, so that those which cancel give exactly 0. Any that are too large
-# for this type are added as doubles.
+# Fractions are added as decimals, so that those which cancel give exactly 0. Whole numbers, and any
+# that are too large for this type, are added as doubles.
 AMOUNT_TYPE = "decimal(36,12)"
 
 INCOME_ROLES = ("revenue", "cogs", "operating_income", "interest", "depreciation", "net_income")
@@ -58,7 +58,8 @@ def _subtotal(item: str, numerator: str, denominator: str = "1") -> Formula:
 
 def _plus(first: str, second: str) -> str:
     exact = f"try_cast({first} as {AMOUNT_TYPE}) + try_cast({second} as {AMOUNT_TYPE})"
-    return f"coalesce(double({exact}), {first} + {second})"
+    are_whole = f"{first} = rint({first}) and {second} = rint({second})"
+    return f"coalesce(if({are_whole}, null, double({exact})), {first} + {second})"
 
 
 def _on_average(item: str, flow: str, balance: str) -> Formula:
@@ -119,30 +120,34 @@ def template_line() -> Column:
 def period_totals(lines: DataFrame, owner: str) -> DataFrame:
     """One row per owner and header that has a ``template`` line, with each role's total or 0."""
     return (
-        _with_amount(lines)
-        .groupBy(owner, "header")
+        lines.groupBy(owner, "header")
         .agg(
             template_line().alias("template"),
             F.expr(f"bool_or(statement_type = '{INCOME_STATEMENT}') as has_income_statement"),
             F.expr(f"bool_or(statement_type = '{BALANCE_SHEET}') as has_balance_sheet"),
             F.expr(f"bool_or(item = '{GROSS_PROFIT}') as has_gross_profit"),
             F.expr(f"sum(original_value) filter (where item = '{GROSS_PROFIT}') as gross_profit"),
+            _amounts(),
+        )
+        .where(F.isnotnull("template"))
+        .selectExpr(
+            "* except (amounts)",
             _total(CASH_FLOW_STATEMENT, "depreciation", "added_back"),
             *[_total(INCOME_STATEMENT, role, role) for role in INCOME_ROLES],
             *[_total(BALANCE_SHEET, role, role) for role in BALANCE_ROLES],
         )
-        .where(F.isnotnull("template"))
     )
 
 
 def with_prior_balances(totals: DataFrame, lines: DataFrame, owner: str) -> DataFrame:
     """Add ``prior_<role>``: the balance dated exactly one year earlier, null if there is none."""
     balance_lines = lines.where(F.col("statement_type") == BALANCE_SHEET).repartition(owner)
-    once = first_per_key(balance_lines, [owner, "period_date", "item"], [F.desc("header")])
+    priors = [_total(BALANCE_SHEET, role, f"prior_{role}") for role in AVERAGED_ROLES]
     balances = (
-        _with_amount(once)
-        .groupBy(owner, F.col("period_date").alias("prior_date"))
-        .agg(*[_total(BALANCE_SHEET, role, f"prior_{role}") for role in AVERAGED_ROLES])
+        first_per_key(balance_lines, [owner, "period_date", "item"], [F.desc("header")])
+        .groupBy(owner, "period_date")
+        .agg(_amounts())
+        .selectExpr(owner, "period_date as prior_date", *priors)
     )
     dated = totals.withColumn("prior_date", F.add_months("template.period_date", -12))
     return dated.join(balances, [owner, "prior_date"], "left")
@@ -177,14 +182,15 @@ def metric_lines(totals: DataFrame, owner: str, formulas: Sequence[Formula]) ->
     )
 
 
-def _with_amount(lines: DataFrame) -> DataFrame:
-    is_used = F.isnotnull("calc_role") | (F.col("item") == GROSS_PROFIT)
-    amount = F.when(is_used, F.col("original_value").try_cast(AMOUNT_TYPE))
-    excess = F.when(is_used & F.isnull("amount"), F.col("original_value"))
-    return lines.withColumn("amount", amount).withColumn("excess", excess)
+def _amounts() -> Column:
+    """An aggregate: a period's lines that have a role and a value, at most one per chart item."""
+    return F.expr(
+        """sort_array(collect_list(struct(calc_role, statement_type, original_value))
+            filter (where calc_role is not null and original_value is not null)) as amounts"""
+    )
 
 
-def _total(statement: str, role: str, name: str) -> Column:
-    lines = f"filter (where statement_type = '{statement}' and calc_role = '{role}')"
-    exact, excess = f"double(sum(amount) {lines})", f"sum(excess) {lines}"
-    return F.expr(f"coalesce({exact}, 0) + coalesce({excess}, 0) as {name}")
+def _total(statement: str, role: str, name: str) -> str:
+    counts = f"line.calc_role = '{role}' and line.statement_type = '{statement}'"
+    step = f"if({counts}, {_plus('total', 'line.original_value')}, total)"
+    return f"aggregate(amounts, 0d, (total, line) -> {step}) as {name}"

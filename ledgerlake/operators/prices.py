@@ -11,7 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.numbers import finite
+from ledgerlake.functions.numbers import finite, round_to_tens
 from ledgerlake.functions.periods import MILLIS_PER_DAY, utc_date
 from ledgerlake.operators.companies import PROFILE
 from ledgerlake.operators.rolling import with_rolling_deviation
@@ -24,8 +24,8 @@ TRADING_DAYS_PER_YEAR = 252
 DAY_KEY = ("date", "symbol")
 MONTH_KEY = ("month_start_date", "symbol")
 
-# Decimals of the daily change and the volatility; dollar volume is rounded to tens.
-CHANGE_PLACES, VOLATILITY_PLACES, DOLLAR_VOLUME_PLACES = 3, 4, -1
+# Decimals of the daily change and the volatility.
+CHANGE_PLACES, VOLATILITY_PLACES = 3, 4
 
 
 def by_date() -> WindowSpec:
@@ -90,7 +90,7 @@ def price_history(days: DataFrame) -> DataFrame:
         *days.columns,
         close.alias("adjusted_close"),
         _daily_change(F.col("previous_close")).alias("change"),
-        F.bround(close * F.col("volume"), DOLLAR_VOLUME_PLACES).alias("dollar_volume"),
+        round_to_tens(close * F.col("volume")).alias("dollar_volume"),
         F.bround(volatility, VOLATILITY_PLACES).alias("volatility_past_year"),
     )
 

@@ -22,8 +22,9 @@ def map_to_columns(
     """
     others = [name for name in rows.columns if name != cells]
     names = distinct_column_names(types, [*others, *reserved])
-    # One loop over all keys; a lookup per column generates a method too long for the JIT compiler.
-    values = F.transform(text_array(types), lambda key: F.col(cells)[key])
+    # Zipping puts all values in the keys' order in one pass; each lookup would search the map.
+    keys = F.map_from_arrays(text_array(types), text_array(types))
+    values = F.map_values(F.map_zip_with(keys, cells, lambda key, _, value: value))
     columns = [
         F.expr(f"try_cast({cells}[{index}] as {types[key]})").alias(name, metadata={KEY: key})
         for index, (key, name) in enumerate(names.items())

@@ -34,7 +34,7 @@ class Version:
 class Table:
     """A table stored under ``path``. It takes on ``layout`` whenever it is written whole.
 
-    Merges read their arguments more than once, so pass them materialized rows.
+    Merges read their arguments more than once, so materialize any that are costly.
     """
 
     def __init__(self, spark: SparkSession, path: str, layout: Layout = UNPARTITIONED):

@@ -23,8 +23,8 @@ WATCHED_DAYS = [0, 1, 2, 3]
 
 
 def merge_bars(batch: DataFrame, bars: Table) -> DataFrame:
-    """Merge raw bars into the table of daily bars, and return the batch's own daily bars."""
-    incoming = materialize(latest_revisions(typed_bars(batch)))
+    """Merge raw bars into the table of daily bars, and return them typed."""
+    incoming = typed_bars(batch)
     bars.merge(incoming, latest_revisions)
     return incoming
 

@@ -1,6 +1,7 @@
 """Column functions against hand-worked values and exact decimal arithmetic."""
 
 import json
+import math
 from decimal import ROUND_HALF_EVEN, ROUND_HALF_UP, Decimal
 
 import pytest
@@ -99,3 +100,9 @@ def test_keys_of_containers_are_numbered_in_order(apply):
     assert json.loads(numbered) == {
         "units": {"z\x1f1": [], "z\x1f2": {}, "units\x1f3": [], "text": '":{'}
     }
+
+
+def test_rounding_to_tens_agrees_with_decimal_arithmetic(apply):
+    ties = [5.0, 15.0, -25.0, 1e15 + 5]
+    values = [math.nextafter(tie, goal) for tie in ties for goal in (0, tie, 2 * tie)] + [2e24]
+    assert apply(numbers.round_to_tens, values, "double") == {v: round(v, -1) for v in values}

@@ -47,11 +47,12 @@ def test_the_largest_table_is_scanned_once(plans_of, name, first_column):
 
 def test_the_statement_load_reads_facts_once_and_decodes_only_wanted_pages(plans_of):
     *checkpoints, _ = plans_of("statement_load")
-    assert len(checkpoints) == 4
+    assert len(checkpoints) == 5
     assert len(re.findall(r"FileScan parquet \[(?:fact_id|cik)#", "".join(checkpoints))) == 1
     assert "".join(checkpoints).count("parseJson") == 1
     # A plan lists a step above those that feed it.
-    assert checkpoints[-1].rindex("financialData") < checkpoints[-1].index("= quarterly")
+    (decoding,) = (plan for plan in checkpoints if "financialData" in plan)
+    assert decoding.rindex("financialData") < decoding.index("= quarterly")
 
 
 def test_descriptor_history_parses_each_body_once(plans_of):
