@@ -2,7 +2,8 @@
 
 Each partition first collapses the links that it holds. What remains is joined up by alternating
 large-star and small-star steps (Kiveris et al., "Connected Components in MapReduce and Beyond",
-2014), which need few passes even for long chains and aggregate hubs before shuffling them.
+2014), which need few passes even for long chains. The edges of a hub are aggregated before they are
+shuffled, and joined in lanes, so no task receives all of them.
 """
 
 from collections.abc import Iterator
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.execution import materialize
+from ledgerlake.operators.skew import join_groups, lane_of, lanes_used
 
 # A task collapses about this many links at a time.
 TASK_LINKS = 1_000_000
@@ -33,16 +35,13 @@ def component_roots(links: DataFrame) -> DataFrame:
 
 
 def with_components(rows: DataFrame, key: str, links: DataFrame) -> DataFrame:
-    """Add the ``root`` and ``size`` of each row's component; an unlinked row is one by itself."""
+    """Add the ``root`` of each row's component and its ``size`` in rows, one if it is unlinked."""
     roots = component_roots(links).withColumnRenamed("node", key)
-    # Spark splits the join of a giant component only if the other side is stored, not aggregated.
-    sizes = materialize(roots.groupBy("root").agg((F.count("*") + 1).alias("size")))
-    return (
-        rows.join(roots, key, "left")
-        .withColumn("root", F.coalesce("root", key))
-        .join(sizes, "root", "left")
-        .fillna({"size": 1})
+    members = rows.join(roots, key, "left").withColumns(
+        {"root": F.coalesce("root", key), "lane": lane_of(key)}
     )
+    sizes = members.groupBy("root").agg(F.count("*").alias("size"), lanes_used())
+    return join_groups(members, sizes, ["root"]).drop("lane")
 
 
 def unite(roots: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -77,19 +76,19 @@ def _stars(links: pa.Table) -> pa.RecordBatch:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Attach the greater end of every edge to the least neighbour of its lesser end."""
+    laned = edges.select("node", F.col("root").alias("lesser"), lane_of("node"))
     least = edges.groupBy(F.col("node").alias("lesser")).agg(F.min("root").alias("least"))
-    return (
-        edges.withColumnRenamed("root", "lesser")
-        .join(least, "lesser", "left")
-        .select("node", F.coalesce("least", "lesser").alias("root"))
-    )
+    moving = laned.groupBy("lesser").agg(lanes_used()).join(least, "lesser")
+    new_root = F.coalesce("least", "lesser").alias("root")
+    return join_groups(laned, moving, ["lesser"]).select("node", new_root)
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach every node and all its lesser neighbours to the least of them."""
-    least = edges.groupBy("node").agg(F.min("root").alias("least"))
+    laned = edges.select("node", "root", lane_of("root"))
+    least = laned.groupBy("node").agg(F.min("root").alias("least"), lanes_used())
     moved = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    return edges.join(least, "node").select(moved, "least").toDF("node", "root").distinct()
+    return join_groups(laned, least, ["node"]).select(moved, "least").toDF("node", "root").distinct()
 
 
 def _is_star_forest(edges: DataFrame) -> bool:

@@ -5,10 +5,11 @@ import statistics
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerlake.cli import jobs
 from ledgerlake.execution import local_frame
-from ledgerlake.operators import order_statistics
+from ledgerlake.operators import components, order_statistics
 from ledgerlake.operators.companies import directory
 from ledgerlake.operators.components import with_components
 from ledgerlake.operators.correlation import best_correlated, cohort_blocks
@@ -85,6 +86,27 @@ def test_components_follow_long_chains_and_hubs_across_partitions(spark):
     }
 
 
+@pytest.fixture
+def no_broadcasts(spark):
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    spark.conf.set(setting, "-1")
+    yield
+    spark.conf.unset(setting)
+
+
+def test_no_task_gets_most_of_a_hub(spark, no_broadcasts):
+    spokes = spark.range(10, 4010)
+    lesser_hub = spokes.selectExpr("id as node", "5L as root").union(spark.sql("SELECT 5L, 1L"))
+    greater_hub = spokes.selectExpr("9999L as node", "id as root")
+    for joined in (
+        components._large_star(lesser_hub),
+        components._small_star(greater_hub),
+        with_components(spokes, "id", lesser_hub),
+    ):
+        sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(sizes) >= 4000 > 3 * max(sizes)
+
+
 @pytest.mark.parametrize("size", [1, 4, 600])
 def test_neighbours_match_brute_force_despite_copies_ties_and_outliers(spark, size):
     generator = np.random.default_rng(3)
