@@ -18,11 +18,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgerlake.execution import materialize
+from ledgerlake.execution import materialize, shuffled_lookup
 from ledgerlake.llm.batches import blocks, readable, struct_array
 from ledgerlake.llm.characters import window_hashes
 from ledgerlake.llm.question_templates import NAME, WORD, Canonicaliser, Tokens
 from ledgerlake.llm.rows import row_key, rows_without
+from ledgerlake.operators.skew import join_groups, lane_of, lanes_used
 
 WINDOW_FIELDS = """
     window_hash long, is_template boolean, position long, n_tokens long, start long, end long,
@@ -31,7 +32,7 @@ WINDOW_FIELDS = """
 FILTER_BITS_PER_WINDOW = 256
 MAX_FILTER_BITS = 1 << 28
 
-# Up to this many benchmark tokens in all windows are broadcast; more are joined by a shuffle.
+# Up to this many benchmark tokens in all windows are broadcast; more are joined in lanes.
 MAX_BROADCAST_TOKENS = 1_000_000
 
 
@@ -149,8 +150,12 @@ def _hits(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> DataFrame:
     probes = _windows(docs, rules, sorted(windows_by_width), WindowFilter(items, count))
     key = ["window_hash", "is_template", "width"]
     index = items.select(*key, F.struct("*").alias("item"))
-    strategy = "broadcast" if count * rules.window <= MAX_BROADCAST_TOKENS else "merge"
-    return probes.select(*key, F.struct("*").alias("doc")).join(index.hint(strategy), key)
+    probes = probes.select(*key, F.struct("*").alias("doc"), lane_of("row_key", "position"))
+    if count * rules.window <= MAX_BROADCAST_TOKENS:
+        return probes.join(F.broadcast(index), key)
+    probes = materialize(probes)
+    probed = shuffled_lookup(index).join(probes.groupBy(*key).agg(lanes_used()), key)
+    return join_groups(probes, shuffled_lookup(probed), key).where(F.isnotnull("item"))
 
 
 def _alignments(hits: DataFrame) -> DataFrame:
