@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.execution import materialize
-from ledgerlake.llm.skew import lane_of, lanes_used, look_up
+from ledgerlake.operators.skew import join_groups, lane_of, lanes_used, look_up
 
 # The types of the record around which a capture forms.
 REPLY_TYPES = ("response", "revisit", "resource")
@@ -31,7 +31,7 @@ def assemble_captures(records: DataFrame, max_nested: int = 1000) -> DataFrame:
     members = materialize(_members(records))
     cited = F.transform(F.coalesce("record.concurrent_to", F.array()), _short_id)
     names = F.array_prepend(cited, F.col("id"))
-    links = members.select("id", "role", F.explode(names).alias("name"))
+    links = members.select("id", "role", lane_of("id"), F.explode(names).alias("name"))
     replies, requests, metadata = (links.where(F.col("role") == role) for role in ROLES)
 
     claims = replies.select("name", F.col("id").alias("capture_id"))
@@ -96,9 +96,15 @@ def _attach(links: DataFrame, claims: DataFrame) -> DataFrame:
     """The capture of each record, given the names it has or cites and the captures' claims."""
     # One claim per name is left, so a name that many records cite does not multiply them.
     claim = F.struct((F.col("name") != F.col("capture_id")).alias("is_cited"), "capture_id")
-    owners = materialize(claims.groupBy("name").agg(F.min(claim).alias("claim")))
+    owners = (
+        claims.select("name", claim.alias("claim"))
+        .unionByName(links.select("name", "lane"), allowMissingColumns=True)
+        .groupBy("name")
+        .agg(F.min("claim").alias("claim"), lanes_used())
+        .dropna()
+    )
     return (
-        links.join(owners, "name", "left")
+        join_groups(links, owners, ["name"])
         .groupBy("id", "role")
         .agg(F.coalesce(F.min("claim")["capture_id"], "id").alias("capture_id"))
     )
