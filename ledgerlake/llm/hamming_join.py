@@ -18,8 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.execution import materialize
-from ledgerlake.llm.skew import join_groups, lane_of, lanes_used, set_bits
 from ledgerlake.operators.components import unite
+from ledgerlake.operators.skew import join_groups, lane_of, lanes_used, set_bits
 
 # The node pairs that are advanced in one step; the others wait on a stack.
 PAIRS_PER_STEP = 1 << 16

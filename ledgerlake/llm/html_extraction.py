@@ -21,7 +21,7 @@ from ledgerlake.execution import materialize
 from ledgerlake.llm.batches import list_array, map_texts, readable, struct_array
 from ledgerlake.llm.html_templates import Template, TemplateRules, batch_templates, deduce_templates
 from ledgerlake.llm.html_tokens import KIND_MASK, OPEN, Element, Token, page_tokens
-from ledgerlake.llm.skew import lane_of, lanes_used, look_up
+from ledgerlake.operators.skew import lane_of, lanes_used, look_up
 
 HOST_PATTERN = r"^\s*(?:[^:/?#]+:)?//(?:[^/?#@]*@)?([^/?#]+)"
 

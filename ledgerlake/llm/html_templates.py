@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.execution import materialize
 from ledgerlake.llm.html_tokens import KIND_MASK, TEXT
-from ledgerlake.llm.skew import look_up
+from ledgerlake.operators.skew import look_up
 
 
 @dataclass(frozen=True)

@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ledgerlake.execution import materialize
-from ledgerlake.llm.skew import lane_of, lanes_used, look_up
+from ledgerlake.operators.skew import lane_of, lanes_used, look_up
 
 # Constants of the WARC format.
 VERSION = "WARC/1.1"

@@ -6,10 +6,11 @@ import re
 import pytest
 
 from ledgerlake.execution import local_frame
-from ledgerlake.llm import jobs, skew
+from ledgerlake.llm import jobs
 from ledgerlake.llm.html_extraction import article_text, extract_articles
 from ledgerlake.llm.html_templates import Template
 from ledgerlake.llm.html_tokens import page_tokens
+from ledgerlake.operators import skew
 from tests.llm.corpora import as_rows, prose, with_clashing_columns
 
 SMALL_PRINT = prose(-1, 300)
