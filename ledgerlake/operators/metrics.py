@@ -1,13 +1,14 @@
 """Subtotals and analytical ratios, calculated from the roles that chart items play.
 
 Synonymous items share a role, so every formula is written over role totals. One aggregation
-yields all totals of a period, and one projection turns them into any number of metric lines.
+yields all totals of a period, and one projection turns them into any number of metric lines. No
+step joins, so lines that are partitioned by their owner are read once and stay where they are.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.accounting import (
@@ -19,7 +20,7 @@ from ledgerlake.functions.accounting import (
     SUBTOTAL,
 )
 from ledgerlake.functions.numbers import round_half_even
-from ledgerlake.operators.selection import first_per_key
+from ledgerlake.operators.vocabulary import PLACEMENT_SCHEMA, Placement
 
 GROSS_PROFIT = "Gross Profit"
 METRIC_PLACES = 4
@@ -39,6 +40,11 @@ BALANCE_ROLES = (
     "debt",
 )
 
+# What a line has beside its owner and header, by where a metric's line takes it from.
+METRIC_FIELDS = ("item", "filing_type", "original_value")
+PLACEMENT_FIELDS = ("statement_type", "sort_order_item", "calc_role")
+TEMPLATE_FIELDS = ("fiscal_year", "fiscal_period", "period_date", "original_currency")
+
 
 @dataclass(frozen=True)
 class Formula:
@@ -105,31 +111,26 @@ CALCULATED_ITEMS = tuple(formula.item for formula in SUBTOTALS + RATIOS)
 
 def template_line() -> Column:
     """An aggregate: a period's first reported monetary line, which gives its date and currency."""
-    line = F.struct(
-        "sort_order_item",
-        "item",
-        "fiscal_year",
-        "fiscal_period",
-        "period_date",
-        "original_currency",
-    )
+    line = F.struct("sort_order_item", "item", *TEMPLATE_FIELDS)
     is_eligible = (F.col("original_currency") != SHARES) & (F.col("filing_type") != SUBTOTAL)
     return F.min(F.when(is_eligible, line))
 
 
 def period_totals(lines: DataFrame, owner: str) -> DataFrame:
-    """One row per owner and header that has a ``template`` line, with each role's total or 0."""
+    """One row per owner and header: its ``lines``, its ``template`` and each role's total or 0."""
+    line = F.struct(*METRIC_FIELDS, *PLACEMENT_FIELDS, *TEMPLATE_FIELDS)
     return (
         lines.groupBy(owner, "header")
         .agg(
+            F.collect_list(line).alias("lines"),
             template_line().alias("template"),
             F.expr(f"bool_or(statement_type = '{INCOME_STATEMENT}') as has_income_statement"),
             F.expr(f"bool_or(statement_type = '{BALANCE_SHEET}') as has_balance_sheet"),
             F.expr(f"bool_or(item = '{GROSS_PROFIT}') as has_gross_profit"),
             F.expr(f"sum(original_value) filter (where item = '{GROSS_PROFIT}') as gross_profit"),
-            _amounts(),
+            F.sort_array(F.collect_list(_amount())).alias("amounts"),
+            F.collect_set(_dated_balance()).alias("balances"),
         )
-        .where(F.isnotnull("template"))
         .selectExpr(
             "* except (amounts)",
             _total(CASH_FLOW_STATEMENT, "depreciation", "added_back"),
@@ -139,55 +140,99 @@ def period_totals(lines: DataFrame, owner: str) -> DataFrame:
     )
 
 
-def with_prior_balances(totals: DataFrame, lines: DataFrame, owner: str) -> DataFrame:
-    """Add ``prior_<role>``: the balance dated exactly one year earlier, null if there is none."""
-    balance_lines = lines.where(F.col("statement_type") == BALANCE_SHEET).repartition(owner)
+def with_prior_balances(totals: DataFrame, owner: str) -> DataFrame:
+    """Add ``prior_<role>``: the balance dated exactly one year earlier, null if there is none.
+
+    Every period offers its balances under their dates and asks under its prior date. Where several
+    offer one item on one date, the last header counts.
+    """
+    question = "struct(add_months(template.period_date, -12) as date, null as item, null as amount)"
+    entries = f"posexplode(concat(array({question}), balances)) as (place, entry)"
+    is_offer = F.col("place") > 0
+    same_date = Window.partitionBy(owner, "entry.date")
+    same_item = Window.partitionBy(owner, "entry.date", "entry.item").orderBy(F.desc("header"))
+    offered = F.sort_array(F.collect_list("amount").over(same_date))
     priors = [_total(BALANCE_SHEET, role, f"prior_{role}") for role in AVERAGED_ROLES]
-    balances = (
-        first_per_key(balance_lines, [owner, "period_date", "item"], [F.desc("header")])
-        .groupBy(owner, "period_date")
-        .agg(_amounts())
-        .selectExpr(owner, "period_date as prior_date", *priors)
+    return (
+        totals.selectExpr("* except (balances)", entries)
+        .withColumn("lines", F.when(~is_offer, F.col("lines")))
+        .withColumn("amount", F.when(F.row_number().over(same_item) == 1, F.col("entry.amount")))
+        .withColumn("amounts", F.when(F.bool_or(is_offer).over(same_date), offered))
+        .where(~is_offer)
+        .selectExpr("* except (place, entry, amount, amounts)", *priors)
     )
-    dated = totals.withColumn("prior_date", F.add_months("template.period_date", -12))
-    return dated.join(balances, [owner, "prior_date"], "left")
 
 
 def metric_lines(totals: DataFrame, owner: str, formulas: Sequence[Formula]) -> DataFrame:
-    """One line per row of ``totals`` and formula that applies to it."""
+    """One line per row of ``totals`` that has a template and formula that applies to it."""
+    return totals.select(owner, "header", "template", F.inline(_metrics(formulas))).select(
+        owner,
+        "header",
+        "item",
+        "original_value",
+        "template.period_date",
+        "template.original_currency",
+        "filing_type",
+    )
+
+
+def lines_and_metrics(
+    totals: DataFrame, owner: str, formulas: Sequence[Formula], place: Callable[[str], Placement]
+) -> DataFrame:
+    """The lines that ``totals`` were made of, and their metrics where ``place`` puts them."""
+    items = [formula.item for formula in formulas]
+    kind = f"struct<{PLACEMENT_SCHEMA}>"
+    placed = F.array(*(F.struct(*map(F.lit, place(item))).cast(kind) for item in items))
+    placements = F.map_from_arrays(F.lit(items), placed)
+
+    def as_line(metric: Column) -> Column:
+        sources = {
+            METRIC_FIELDS: metric,
+            PLACEMENT_FIELDS: placements[metric["item"]],
+            TEMPLATE_FIELDS: F.col("template"),
+        }
+        return F.struct(*(sources[names][name].alias(name) for names in sources for name in names))
+
+    added = F.transform(_metrics(formulas), as_line)
+    return totals.select(owner, "header", F.inline(F.concat("lines", added)))
+
+
+def _metrics(formulas: Sequence[Formula]) -> Column:
+    """The ``METRIC_FIELDS`` of each formula that has a value for a row of ``period_totals``."""
     terms = ", ".join(
         f"""struct(
             '{formula.item}' as item,
             '{formula.filing_type}' as filing_type,
             {formula.is_rounded} as is_rounded,
-            if({formula.condition}, double({formula.numerator}), null) as numerator,
-            double({formula.denominator}) as denominator)"""
+            if(template is not null and {formula.condition},
+                try_divide(double({formula.numerator}), double({formula.denominator})),
+                null) as exact)"""
         for formula in formulas
     )
-    exact = F.col("exact")
-    value = F.when(F.col("is_rounded"), round_half_even(exact, METRIC_PLACES)).otherwise(exact)
-    return (
-        totals.selectExpr(owner, "header", "template", f"inline(array({terms}))")
-        .withColumn("exact", F.try_divide("numerator", "denominator"))
-        .where(exact.isNotNull())
-        .select(
-            owner,
-            "header",
-            "item",
-            value.alias("original_value"),
-            "template.period_date",
-            "template.original_currency",
-            "filing_type",
-        )
-    )
+
+    def finished(term: Column) -> Column:
+        rounded = F.when(term.is_rounded, round_half_even(term.exact, METRIC_PLACES))
+        value = rounded.otherwise(term.exact).alias("original_value")
+        return F.struct(term["item"].alias("item"), term.filing_type.alias("filing_type"), value)
+
+    return F.transform(F.expr(f"filter(array({terms}), term -> term.exact is not null)"), finished)
+
+
+def _amount() -> Column:
+    """What a line adds to its role's total; null if it has no role or no value."""
+    counts = F.isnotnull("calc_role") & F.isnotnull("original_value")
+    return F.when(counts, F.struct("calc_role", "statement_type", "original_value"))
 
 
-def _amounts() -> Column:
-    """An aggregate: a period's lines that have a role and a value, at most one per chart item."""
-    return F.expr(
-        """sort_array(collect_list(struct(calc_role, statement_type, original_value))
-            filter (where calc_role is not null and original_value is not null)) as amounts"""
+def _dated_balance() -> Column:
+    """The date of a balance-sheet line, with its item and amount if its role is averaged."""
+    is_averaged = F.col("calc_role").isin(*AVERAGED_ROLES)
+    balance = F.struct(
+        F.col("period_date").alias("date"),
+        F.when(is_averaged, F.col("item")).alias("item"),
+        F.when(is_averaged, _amount()).alias("amount"),
     )
+    return F.when((F.col("statement_type") == BALANCE_SHEET) & F.isnotnull("period_date"), balance)
 
 
 def _total(statement: str, role: str, name: str) -> str:

@@ -84,8 +84,8 @@ def statement_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def return_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute returns and turnovers on the mean of this and the prior year's balance sheet."""
-    lines = materialize(quarter_lines_of(RawTables(spark, data_dir)))
-    totals = with_prior_balances(period_totals(lines, "cik"), lines, "cik")
+    lines = quarter_lines_of(RawTables(spark, data_dir))
+    totals = with_prior_balances(period_totals(lines, "cik"), "cik")
     return metric_lines(totals, "cik", RETURN_RATIOS).drop("filing_type")
 
 

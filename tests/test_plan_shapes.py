@@ -6,6 +6,7 @@ import pytest
 
 from ledgerlake.cli import jobs
 from ledgerlake.operators.prices import bars_between, daily_closes
+from ledgerlake.sinks.layout import Layout
 from ledgerlake.sources.raw_tables import RawTables
 from tests.builders import day
 
@@ -45,14 +46,34 @@ def test_the_largest_table_is_scanned_once(plans_of, name, first_column):
     assert scans == [f"FileScan parquet [{first_column}#"]
 
 
-def test_the_statement_load_reads_facts_once_and_decodes_only_wanted_pages(plans_of):
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The plans of the rows that are stored as tables."""
+    plans, write = [], Layout.write
+
+    def recording(layout, rows, folder):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        write(layout, rows, folder)
+
+    monkeypatch.setattr(Layout, "write", recording)
+    return plans
+
+
+def test_the_statement_load_reads_once_decodes_only_wanted_pages_and_shuffles_lines_once(
+    plans_of, written_plans
+):
     *checkpoints, _ = plans_of("statement_load")
-    assert len(checkpoints) == 5
-    assert len(re.findall(r"FileScan parquet \[(?:fact_id|cik)#", "".join(checkpoints))) == 1
-    assert "".join(checkpoints).count("parseJson") == 1
+    assert len(checkpoints) == 4
+    everything = "".join(checkpoints + written_plans)
+    assert len(re.findall(r"FileScan parquet \[(?:fact_id|cik)#", everything)) == 1
+    assert everything.count("parseJson") == 1
     # A plan lists a step above those that feed it.
-    (decoding,) = (plan for plan in checkpoints if "financialData" in plan)
-    assert decoding.rindex("financialData") < decoding.index("= quarterly")
+    (load,) = (plan for plan in checkpoints + written_plans if "financialData" in plan)
+    assert load.rindex("financialData") < load.index("= quarterly")
+    after_merge = load[: load.index("Union")]
+    assert load.count("Union") == 1
+    assert re.findall(r"Exchange \w+\((\w+)#\d+, \d+\)", after_merge) == ["symbol"]
+    assert after_merge.count("Exchange") == 1
 
 
 def test_descriptor_history_parses_each_body_once(plans_of):
@@ -64,6 +85,7 @@ def test_descriptor_history_parses_each_body_once(plans_of):
     [
         ("period_alignment", "cik"),
         ("statement_subtotals", "cik"),
+        ("return_ratios", "cik"),
         ("statement_row_order", "cik"),
         ("trailing_twelve_months", "cik"),
         ("moving_average_signals", "symbol"),

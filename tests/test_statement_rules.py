@@ -32,7 +32,7 @@ def vocabulary_from(spark, **tables):
 
 def calculated(spark, lines, formulas):
     frame = line_frame(spark, lines)
-    totals = metrics.with_prior_balances(metrics.period_totals(frame, "cik"), frame, "cik")
+    totals = metrics.with_prior_balances(metrics.period_totals(frame, "cik"), "cik")
     return dict(as_set(metrics.metric_lines(totals, "cik", formulas), "item", "original_value"))
 
 
