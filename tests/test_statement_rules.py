@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlake.execution import local_frame
+from ledgerlake.functions.accounting import SHARES
 from ledgerlake.operators import metrics
 from ledgerlake.operators.currency import in_dollars, monthly_rates
 from ledgerlake.operators.fiscal_periods import align_periods, complete_years, single_quarters
@@ -97,6 +98,32 @@ def test_returns_use_the_mean_with_last_years_balance(spark):
     assert calculated(spark, lines, metrics.RETURN_RATIOS) == {"Return on Assets (ROA)": 0.2}
 
 
+@pytest.mark.parametrize(
+    ("last_year", "expected"),
+    [
+        ([], 0.15),
+        ([("assets", "FY_2023", 100), ("assets", "Q4_2023", 400)], 0.1),
+        ([("assets", "FY_2023", 100), ("assets", "Q4_2023", None)], 0.3),
+        ([("cash", "FY_2023", 100)], 0.3),
+    ],
+    ids=["no sheet", "last header", "last header without value", "sheet without assets"],
+)
+def test_which_of_last_years_balances_counts(spark, last_year, expected):
+    lines = [
+        line("net_income", "FY_2024", 30, period_date=day("2024-12-31")),
+        line("assets", "FY_2024", 200, BALANCE, period_date=day("2024-12-31")),
+        *(line(*balance, BALANCE, period_date=day("2023-12-31")) for balance in last_year),
+    ]
+    assert calculated(spark, lines, metrics.RETURN_RATIOS) == {"Return on Assets (ROA)": expected}
+
+
+def test_a_period_of_share_counts_keeps_its_lines_and_gets_no_metrics(spark):
+    vocabulary = vocabulary_from(spark, concept_map=[], item_aliases=[], metric_tree=[])
+    lines = line_frame(spark, [line("shares", "FY_2024", 7, original_currency=SHARES)])
+    completed = with_metrics(lines, "cik", vocabulary)
+    assert as_set(completed, "item", "original_value") == {("shares", 7)}
+
+
 def test_amounts_that_cancel_are_a_zero_total(spark):
     parts = [line(f"e{v}", "FY_2024", v, BALANCE, calc_role="equity") for v in (0.1, 0.2, -0.3)]
     lines = [*parts, line("debt", "FY_2024", 5, BALANCE), line("assets", "FY_2024", 20, BALANCE)]
