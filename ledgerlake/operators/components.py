@@ -88,7 +88,8 @@ def _small_star(edges: DataFrame) -> DataFrame:
     laned = edges.select("node", "root", lane_of("root"))
     least = laned.groupBy("node").agg(F.min("root").alias("least"), lanes_used())
     moved = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    return join_groups(laned, least, ["node"]).select(moved, "least").toDF("node", "root").distinct()
+    attached = join_groups(laned, least, ["node"]).select(moved, "least")
+    return attached.toDF("node", "root").distinct()
 
 
 def _is_star_forest(edges: DataFrame) -> bool:
