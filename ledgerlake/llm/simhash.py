@@ -5,22 +5,22 @@ and the links are closed into groups, so copies are never expanded into pairs.
 """
 
 from dataclasses import dataclass
-from itertools import islice, repeat
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh64_intdigest
 
 from ledgerlake.execution import materialize
 from ledgerlake.llm.batches import map_texts
 from ledgerlake.llm.hamming_join import spanning_links
 from ledgerlake.llm.rows import one_row_per_key, row_key
+from ledgerlake.llm.shingles import shingle_hashes
 from ledgerlake.operators.components import TASK_LINKS, component_roots
 from ledgerlake.operators.skew import join_groups, lane_of, lanes_used
 
-SHINGLES_PER_STEP = 1 << 15
+# Masked with this, the bytes of a sum count eight bits at once, for up to 255 hashes.
+LOW_BIT_OF_EACH_BYTE = 0x0101010101010101
 
 
 @dataclass(frozen=True)
@@ -41,8 +41,7 @@ def fingerprint(text: Column | str, rules: SimHashRules = SimHashRules()) -> Col
     """
 
     def kernel(texts: pa.Array) -> pa.Array:
-        prints = [_fingerprint(raw, rules) for raw in texts.cast(pa.large_binary()).to_pylist()]
-        return pa.array(np.frombuffer(b"".join(prints), np.int64))
+        return pa.array(_majority_bits(*shingle_hashes(texts, rules.shingle_words, rules.seed)))
 
     return map_texts(text, kernel, "long").alias("fingerprint")
 
@@ -86,13 +85,12 @@ def _linked_prints(rows: DataFrame, rules: SimHashRules) -> DataFrame:
     )
 
 
-def _fingerprint(text: bytes, rules: SimHashRules) -> bytes:
-    words = text.lower().split()
-    width = min(rules.shingle_words, len(words))
-    shingles = map(b" ".join, zip(*(islice(words, skip, None) for skip in range(width))))
-    hashes = map(xxh64_intdigest, shingles, repeat(rules.seed))
-    count, votes = 0, np.zeros(64, np.int64)
-    while len(portion := np.fromiter(islice(hashes, SHINGLES_PER_STEP), np.uint64)):
-        count += len(portion)
-        votes += np.unpackbits(portion.view(np.uint8)).reshape(-1, 64).sum(0, dtype=np.uint16)
-    return np.packbits(2 * votes > count).tobytes()
+def _majority_bits(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """For each text, which has the next ``counts`` hashes, the bits that over half of them set."""
+    firsts = (np.cumsum(counts) - counts)[counts > 0]
+    cuts = np.union1d(firsts, np.arange(0, len(hashes), 255))
+    sums = [np.add.reduceat(hashes >> bit & LOW_BIT_OF_EACH_BYTE, cuts) for bit in range(8)]
+    tallies = np.stack([each.view(np.uint8) for each in sums], axis=1).reshape(-1, 64)
+    votes = np.zeros((len(counts), 64), np.int64)
+    votes[counts > 0] = np.add.reduceat(tallies, np.searchsorted(cuts, firsts), dtype=np.int64)
+    return np.packbits(2 * votes > counts[:, None], bitorder="little").view(np.int64)

@@ -5,6 +5,7 @@ import re
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from hypothesis import given, settings
@@ -13,6 +14,7 @@ from hypothesis import strategies as st
 from ledgerlake.execution import local_frame
 from ledgerlake.llm import hamming_join, jobs
 from ledgerlake.llm.hamming_join import TrieForest, spanning_links
+from ledgerlake.llm.shingles import shingle_hashes, span_hashes
 from ledgerlake.llm.simhash import drop_near_duplicates, fingerprint, near_duplicates
 from tests.llm.corpora import (
     as_rows,
@@ -26,11 +28,15 @@ from tests.llm.corpora import (
 ALL_BITS = (1 << 64) - 1
 
 
-def plain_fingerprint(text: str | None) -> int:
+def plain_hashes(text: str | None, width: int = 3) -> list[int]:
     lowered = re.sub("[A-Z]", lambda letter: letter[0].lower(), text or "")
     words = re.findall(r"[^\x20\x09-\x0D]+", lowered)
-    shingles = [words[start : start + 3] for start in range(max(len(words) - 2, 1)) if words]
-    hashes = np.array([xxhash.xxh64(" ".join(s).encode(), 42).intdigest() for s in shingles], "u8")
+    starts = range(max(len(words) - width + 1, 1) if words else 0)
+    return [xxhash.xxh64_intdigest(" ".join(words[at : at + width]).encode(), 42) for at in starts]
+
+
+def plain_fingerprint(text: str | None) -> int:
+    hashes = np.array(plain_hashes(text), "u8")
     return sum(1 << bit for bit in range(64) if 2 * (hashes >> bit & 1).sum() > len(hashes))
 
 
@@ -48,6 +54,23 @@ def test_fingerprints_follow_their_definition(spark):
     found = [value & ALL_BITS for value in values_for(spark, fingerprint("text"), texts)]
     assert found == [plain_fingerprint(text) for text in texts]
     assert found[:3] == [0, 0, 0]
+    assert values_for(spark, fingerprint("text"), [None, " "]) == [0, 0]
+
+
+@pytest.mark.parametrize("seed", [0, 42, ALL_BITS])
+def test_spans_of_every_length_and_offset_hash_as_in_the_library(seed):
+    data = random.Random(0).randbytes(70)
+    starts, ends = np.triu_indices(len(data) + 1)
+    expected = [xxhash.xxh64_intdigest(data[a:b], seed) for a, b in zip(starts, ends, strict=True)]
+    assert span_hashes(data, starts, ends, seed).tolist() == expected
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.text("aZÉ😀\x00\x1c\xa0 \t\n\v\f\r", max_size=40), min_size=1), st.integers(1, 5))
+def test_shingles_stay_within_their_texts(texts, width):
+    hashes, counts = shingle_hashes(pa.array(texts), width, 42)
+    found = [part.tolist() for part in np.split(hashes, np.cumsum(counts)[:-1])]
+    assert found == [plain_hashes(text, width) for text in texts]
 
 
 @settings(deadline=None)
