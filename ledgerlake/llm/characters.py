@@ -39,12 +39,12 @@ class Characters:
     """The characters of ``texts`` in a row, with a line feed added after every text."""
 
     def __init__(self, texts: pa.Array):
-        self.points = _code_points(texts)
+        self.points = code_points(texts)
         self.kinds = KINDS.take(self.points, mode="clip")
         self.lengths = pc.utf8_length(texts).to_numpy().astype(np.int64) + 1
         self.text_starts = np.cumsum(self.lengths) - self.lengths
         self.text_at = np.repeat(np.arange(len(texts)), self.lengths)
-        terms = _code_points(pc.utf8_lower(texts)) * _powers(HASH_BASE, len(self.points))
+        terms = code_points(pc.utf8_lower(texts)) * _powers(HASH_BASE, len(self.points))
         self._sums = np.cumulative_sum(terms, include_initial=True)
         self._shifts = _powers(INVERSE_HASH_BASE, len(self.points))
 
@@ -88,7 +88,8 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 29)
 
 
-def _code_points(texts: pa.Array) -> np.ndarray:
+def code_points(texts: pa.Array) -> np.ndarray:
+    """The code points of ``texts`` in a row, with a line feed after every text."""
     return np.frombuffer("\n".join([*texts.to_pylist(), ""]).encode("utf-32-le"), np.uint32)
 
 

@@ -7,11 +7,13 @@ that each failure link pops replaced by its length.
 from collections import deque
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 
-from ledgerlake.llm.batches import map_texts, struct_array
+from ledgerlake.llm.batches import blocks, map_texts, struct_array
+from ledgerlake.llm.characters import code_points
 from ledgerlake.llm.vocabularies import WordPieces
 from ledgerlake.llm.words import WORD_BLOCK_BYTES, Words
 
@@ -20,28 +22,54 @@ LONE_CHARACTER = r"([[:punct:]\pP\p{Han}])"
 
 # The roots of the tries of initial and of continuing pieces.
 WORD_ROOT, PIECE_ROOT = 0, 1
+NOWHERE = -1
+
+# Fewer words than this are quicker walked one by one than together.
+MIN_WORDS_PER_STEP = 128
 
 
 class LongestMatchAutomaton:
     """A vocabulary trie with failure links.
 
     Where the next character leads nowhere, greedy matching would cut ``pops[node]`` pieces off the
-    characters read so far and be left at ``fail[node]``, or at None if no piece fits.
+    characters read so far and be left at ``fail[node]``, or ``NOWHERE`` if no piece fits.
     """
 
     def __init__(self, pieces: WordPieces):
         self.children: list[dict[str, int]] = [{}, {}]
         piece_ends = {self._insert(WORD_ROOT, piece) for piece in sorted(pieces.initial)}
         piece_ends |= {self._insert(PIECE_ROOT, piece) for piece in sorted(pieces.continuing)}
-        self.fail: list[int | None] = [None] * len(self.children)
+        self.fail = [NOWHERE] * len(self.children)
         self.pops = [0] * len(self.children)
+        edges = ~np.arange(len(self.children))
         queue = deque([WORD_ROOT, PIECE_ROOT])
         while queue:
             parent = queue.popleft()
             for character, node in self.children[parent].items():
                 link = (PIECE_ROOT, 1) if node in piece_ends else self._detour(parent, character)
                 self.fail[node], self.pops[node] = link
+                edges[node] = parent << 32 | ord(character)
                 queue.append(node)
+        self._edges, self._links = pd.Index(edges), np.array([self.fail, self.pops])
+
+    def count_all(self, words: pa.Array) -> np.ndarray:
+        """The ``count`` of each of ``words``, which take their steps through the trie together."""
+        (fail, pops), points = self._links, code_points(words)
+        lengths = pc.utf8_length(words).to_numpy()
+        ends = np.cumsum(lengths + 1, dtype=np.int64) - 1
+        walking, places = np.arange(len(words)), ends - lengths
+        nodes, totals = np.full(len(words), WORD_ROOT), np.zeros(len(words), np.int64)
+        while len(walking) >= MIN_WORDS_PER_STEP:
+            children = self._edges.get_indexer(nodes << 32 | points[places])
+            is_read = places == ends[walking]
+            advances = (children != NOWHERE) & ~is_read
+            totals[walking] += pops[nodes] * ~advances
+            nodes = np.where(advances, children, fail[nodes])
+            totals[walking[nodes == NOWHERE]] = 0
+            going = np.flatnonzero((nodes != NOWHERE) & ~(is_read & (nodes == PIECE_ROOT)))
+            walking, nodes, places = walking[going], nodes[going], (places + advances)[going]
+        totals[walking] = list(map(self.count, words.take(walking).to_pylist()))
+        return totals
 
     def count(self, word: str) -> int:
         """The number of pieces in a word, or zero if greedy matching cannot cover it."""
@@ -50,12 +78,12 @@ class LongestMatchAutomaton:
         for character in word:
             while character not in children[node]:
                 total, node = total + pops[node], fail[node]
-                if node is None:
+                if node == NOWHERE:
                     return 0
             node = children[node][character]
         while node != PIECE_ROOT:
             total, node = total + pops[node], fail[node]
-            if node is None:
+            if node == NOWHERE:
                 return 0
         return total
 
@@ -66,12 +94,12 @@ class LongestMatchAutomaton:
                 self.children.append({})
         return node
 
-    def _detour(self, parent: int, character: str) -> tuple[int | None, int]:
+    def _detour(self, parent: int, character: str) -> tuple[int, int]:
         """Follow failure links from ``parent`` until ``character`` can be read."""
         node, popped = self.fail[parent], self.pops[parent]
-        while node is not None and character not in self.children[node]:
+        while node != NOWHERE and character not in self.children[node]:
             node, popped = self.fail[node], popped + self.pops[node]
-        return (None, 0) if node is None else (self.children[node][character], popped)
+        return (NOWHERE, 0) if node == NOWHERE else (self.children[node][character], popped)
 
 
 def count_tokens(text: Column | str, pieces: WordPieces) -> Column:
@@ -85,7 +113,9 @@ def count_tokens(text: Column | str, pieces: WordPieces) -> Column:
 
     def kernel(texts: pa.Array) -> pa.Array:
         words = Words(texts, lambda raw: pc.replace_substring_regex(raw, LONE_CHARACTER, r" \1 "))
-        counts = np.fromiter(map(automaton.count, words.distinct.to_pylist()), np.int64)
+        counts = np.zeros(len(words.distinct), np.int64)
+        for block in blocks(words.distinct):
+            counts[block] = automaton.count_all(words.distinct[block])
         return struct_array(
             n_words=words.sum_by_text(np.ones_like(counts)).astype(np.int64),
             n_tokens=words.sum_by_text(np.maximum(counts, 1)).astype(np.int64),

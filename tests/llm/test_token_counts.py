@@ -1,5 +1,8 @@
 """The longest-match automaton against greedy matching done the slow way."""
 
+from itertools import product
+
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer, models, pre_tokenizers
@@ -31,6 +34,16 @@ def test_the_automaton_counts_like_greedy_matching(initial, continuing, alphabet
     assert LongestMatchAutomaton(pieces).count(word) == greedy_count(word, pieces)
 
 
+@settings(max_examples=200, deadline=None)
+@given(PIECE_SETS, PIECE_SETS, st.text("ab😀", max_size=3))
+def test_words_that_walk_together_count_like_greedy_matching(initial, continuing, alphabet):
+    pieces = WordPieces(initial | set(alphabet), continuing | set(alphabet))
+    words = ["".join(letters) for size in range(6) for letters in product("abc😀", repeat=size)]
+    words += ["ab" * 40, "ab" * 40 + "?"]
+    counts = LongestMatchAutomaton(pieces).count_all(pa.array(words))
+    assert counts.tolist() == [greedy_count(word, pieces) for word in words]
+
+
 def test_the_job_matches_a_word_piece_tokenizer(spark, sample_dir):
     pieces = read_word_pieces(tokenizer_file(jobs.WORD_PIECE_FILE))
     listed = {piece for piece in pieces.initial if not piece.startswith("##")}
