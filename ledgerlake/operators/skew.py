@@ -39,7 +39,12 @@ def join_groups(rows: DataFrame, groups: DataFrame, key: Sequence[str]) -> DataF
 
 def look_up(rows: DataFrame, groups: DataFrame, key: Sequence[str]) -> DataFrame:
     """``join_groups`` for materialized groups, which leaves the rows in place if those are few."""
-    (size,) = groups.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
-    if (size or 0) <= MAX_BROADCAST_BYTES:
+    if fits_broadcast(groups):
         return rows.join(F.broadcast(groups.drop("lanes")), list(key), "left")
     return join_groups(rows, groups, key)
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether materialized ``rows`` measure at most ``MAX_BROADCAST_BYTES``."""
+    (size,) = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
+    return (size or 0) <= MAX_BROADCAST_BYTES
