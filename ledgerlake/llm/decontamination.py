@@ -7,9 +7,13 @@ value each time, and different names must stay different.
 
 A Bloom filter of bounded size keeps windows that no item has out of the join. It never hides a
 match, and the benchmark itself is not collected.
+
+A stock phrase, which many items share, would pair every document that uses it with all of them. If
+an item's stock phrases are together too little for a leak, any leak of it has some other window
+too. They are then looked for only in the documents that have one, which loses no leak.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -29,6 +33,11 @@ WINDOW_FIELDS = """
     window_hash long, is_template boolean, position long, n_tokens long, start long, end long,
     width int, slots array<struct<position: long, type: tinyint, value: long>>"""
 
+WINDOW_KEY = ("window_hash", "is_template", "width")
+
+# A window is a stock phrase if the benchmark has it more often than this.
+STOCK_USES = 8
+
 FILTER_BITS_PER_WINDOW = 256
 MAX_FILTER_BITS = 1 << 28
 
@@ -121,10 +130,8 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> DataFrame
         _consistency(F.col("bindings")) >= rules.min_consistency
     )
     is_changed = F.exists("bindings", lambda slot: slot.original != slot.found)
-    reach = rules.min_tokens - 1
-    run_starts = F.filter("covered", lambda first, i: F.get("covered", i + reach) == first + reach)
     readings = (
-        consistent.withColumns({"has_run": F.size(run_starts) > 0, "is_changed": is_changed})
+        consistent.withColumns({"has_run": _has_run("covered", rules), "is_changed": is_changed})
         .withColumn("position", F.explode("covered"))
         .groupBy("row_key", "item_key", "is_template", "n_tokens")
         .agg(
@@ -143,41 +150,87 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> DataFrame
 
 
 def _hits(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> DataFrame:
-    """The pairs of equal windows, as the structs ``doc`` and ``item``."""
-    items = materialize(_windows(benchmark.select("item_id", "text").toDF("doc_id", "text"), rules))
-    windows_by_width = dict(items.groupBy("width").count().collect())
-    count = sum(windows_by_width.values())
-    probes = _windows(docs, rules, sorted(windows_by_width), WindowFilter(items, count))
-    key = ["window_hash", "is_template", "width"]
-    index = items.select(*key, F.struct("*").alias("item"))
-    probes = probes.select(*key, F.struct("*").alias("doc"), lane_of("row_key", "position"))
-    if count * rules.window <= MAX_BROADCAST_TOKENS:
-        return probes.join(F.broadcast(index), key)
-    probes = materialize(probes)
-    probed = shuffled_lookup(index).join(probes.groupBy(*key).agg(lanes_used()), key)
-    return join_groups(probes, shuffled_lookup(probed), key).where(F.isnotnull("item"))
+    """The pairs of equal windows that can be part of a leak, as structs ``doc`` and ``item``."""
+    questions = benchmark.select("item_id", "text").toDF("doc_id", "text").distinct()
+    items = materialize(_windows(questions, rules))
+    uses = items.groupBy(*WINDOW_KEY).count()
+    sizes = uses.groupBy("width").agg(F.sum("count"), F.max("count")).collect()
+    count, widths = sum(total for _, total, _ in sizes), sorted(width for width, _, _ in sizes)
+    is_small = count * rules.window <= MAX_BROADCAST_TOKENS
+    probes = _nested(_windows(docs, rules, widths, WindowFilter(items, count)), "doc")
+    probes = probes.select("*", lane_of("doc_key", "doc.position"))
+    if all(most <= STOCK_USES for _, _, most in sizes):
+        return _join_index(probes, _nested(items, "item"), WINDOW_KEY, is_small)
+
+    probes, stock = materialize(probes), materialize(_deferrable_windows(items, rules))
+    telling = items.join(stock, ["row_key", "is_template", "position"], "left_anti")
+    telling = _nested(telling.select(items.columns), "item")
+    hits = materialize(_join_index(probes, telling, WINDOW_KEY, is_small))
+    suspects = hits.select("doc_key", "item_key", "is_template", lane_of("doc_key")).distinct()
+    sought = _join_index(suspects, _nested(stock, "item"), ["item_key", "is_template"], is_small)
+    found = probes.join(shuffled_lookup(sought.drop("lane")), [*WINDOW_KEY, "doc_key"])
+    return hits.unionByName(found)
+
+
+def _deferrable_windows(items: DataFrame, rules: LeakRules) -> DataFrame:
+    """The stock phrases of those items that cannot be leaked by their stock phrases alone."""
+    laned = items.select("*", lane_of("row_key", "position"))
+    uses = laned.groupBy(*WINDOW_KEY).agg(F.count("*").alias("uses"), lanes_used())
+    stock = join_groups(laned, uses, WINDOW_KEY).where(F.col("uses") > STOCK_USES)
+    coverage = F.size("covered") / F.col("n_tokens")
+    return (
+        stock.groupBy("row_key", "is_template", "n_tokens")
+        .agg(_covered("position"), F.collect_list(F.struct(*items.columns)).alias("windows"))
+        .where(~_has_run("covered", rules) & (coverage < rules.min_coverage))
+        .select(F.inline("windows"))
+    )
+
+
+def _nested(windows: DataFrame, side: str) -> DataFrame:
+    own_key = F.col("row_key").alias(f"{side}_key")
+    return windows.select(*WINDOW_KEY, own_key, F.struct("*").alias(side))
+
+
+def _join_index(rows: DataFrame, index: DataFrame, key: Sequence[str], is_small: bool) -> DataFrame:
+    """Pair ``rows``, which have a ``lane``, with the benchmark's windows of the same ``key``."""
+    if is_small:
+        return rows.join(F.broadcast(index), list(key))
+    rows = materialize(rows)
+    probed = shuffled_lookup(index).join(rows.groupBy(*key).agg(lanes_used()), list(key))
+    return join_groups(rows, shuffled_lookup(probed), key).where(F.isnotnull("item"))
+
+
+def _covered(first: str) -> Column:
+    """Aggregate the windows that begin at ``first`` to the ascending positions of their tokens."""
+    return _union(F.sequence(first, F.col(first) + F.col("width") - 1)).alias("covered")
+
+
+def _union(arrays: Column) -> Column:
+    return F.sort_array(F.array_distinct(F.flatten(F.collect_set(arrays))))
+
+
+def _has_run(covered: str, rules: LeakRules) -> Column:
+    reach = rules.min_tokens - 1
+    run_starts = F.filter(covered, lambda first, i: F.get(covered, i + reach) == first + reach)
+    return F.size(run_starts) > 0
 
 
 def _alignments(hits: DataFrame) -> DataFrame:
-    """Gather the hits of each shift, which are at most as many as the item has windows."""
+    """Gather the distinct hits of each shift, which are at most as many as the item's windows."""
 
     def binding(original: Column, found: Column) -> Column:
         values = original.value.alias("original"), found.value.alias("found")
         return F.struct(original.position.alias("position"), original.type.alias("type"), *values)
 
-    def union(arrays: Column) -> Column:
-        return F.sort_array(F.array_distinct(F.flatten(F.collect_list(arrays))))
-
-    first = F.col("item.position")
     return hits.groupBy(
-        F.col("doc.row_key").alias("row_key"),
-        F.col("item.row_key").alias("item_key"),
+        F.col("doc_key").alias("row_key"),
+        "item_key",
         F.col("item.n_tokens").alias("n_tokens"),
         "is_template",
-        (F.col("doc.position") - first).alias("shift"),
+        (F.col("doc.position") - F.col("item.position")).alias("shift"),
     ).agg(
-        union(F.sequence(first, first + F.col("width") - 1)).alias("covered"),
-        union(F.zip_with("item.slots", "doc.slots", binding)).alias("bindings"),
+        _covered("item.position"),
+        _union(F.zip_with("item.slots", "doc.slots", binding)).alias("bindings"),
         F.min("doc.start").alias("start"),
         F.max("doc.end").alias("end"),
     )

@@ -6,7 +6,13 @@ import pytest
 
 from ledgerlake.execution import local_frame
 from ledgerlake.llm import decontamination, jobs
-from ledgerlake.llm.decontamination import benchmark_leaks, drop_contaminated, flag_contaminated
+from ledgerlake.llm.decontamination import (
+    LeakRules,
+    benchmark_leaks,
+    drop_contaminated,
+    flag_contaminated,
+)
+from ledgerlake.operators import skew
 from tests.llm.corpora import as_rows, documents, prose, with_clashing_columns
 
 QUESTION = (
@@ -80,6 +86,45 @@ def test_the_job_finds_what_shared_runs_of_words_do(
     assert any(expected.values()) and dict(result["doc_id", "contaminated"].collect()) == expected
 
 
+@pytest.mark.parametrize("broadcast_tokens", [1_000_000, 0])
+def test_a_stock_phrase_pairs_nothing_by_itself_but_counts_towards_leaks(
+    spark, monkeypatch, broadcast_tokens
+):
+    monkeypatch.setattr(decontamination, "MAX_BROADCAST_TOKENS", broadcast_tokens)
+    phrase = "which of the following statements is the most likely to be true"
+    preamble = prose(5, 16).lower()
+    questions = [f"{phrase if n < 20 else preamble} {prose(n + 10, 20).lower()}" for n in range(30)]
+    items = benchmark(spark, enumerate(questions))
+    with_one_more_word = " ".join(questions[4].split()[:13])
+    passages = [questions[3], with_one_more_word, preamble, *[phrase] * 20]
+    docs = documents(spark, [embedded(passage) for passage in passages])
+
+    leaks = benchmark_leaks(docs, items)["doc_id", "item_id", "coverage"].collect()
+    by_preamble = [(2, item, 16 / 36) for item in range(20, 30)]
+    assert sorted(leaks) == [(0, 3, 1), (1, 4, 13 / 32), *by_preamble]
+    hits = decontamination._hits(docs, items, LeakRules())
+    paired = hits.select("doc_key.doc_id", "item_key.doc_id").collect()
+    assert set(paired) == {leak[:2] for leak in leaks}
+
+
+def test_the_slots_of_a_stock_phrase_are_checked_too(spark):
+    def question(number, *values):
+        opening = "{} gives {} pears to {} and then asks {}".format(*values)
+        return f"{opening} {prose(number + 10, 6).lower()}"
+
+    items = benchmark(spark, [(n, question(n, "Anna", n, "Ben", "Ben")) for n in range(12)])
+    changed = question(7, "Eve", 99, "Omar", "Omar"), question(7, "Eve", 99, "Omar", "Kim")
+    leaks = benchmark_leaks(documents(spark, list(map(embedded, changed))), items)
+    assert as_rows(leaks, "doc_id", "item_id", "coverage", "reparameterised") == [(0, 7, 1, True)]
+
+
+@pytest.mark.parametrize("broadcast_bytes", [1 << 20, -1])
+def test_leaks_are_dropped_however_many_they_are(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    docs = documents(spark, [ORIGINAL, "fine"])
+    assert as_rows(drop_contaminated(docs, benchmark(spark))) == [(1, "fine")]
+
+
 def test_nulls_long_texts_repeated_rows_and_clashing_columns(spark):
     late = f"{prose(3, 200_000)} {ORIGINAL}"
     clean = [(1, None), (2, ""), (None, "fine"), (4, "fine"), (4, "fine")]
