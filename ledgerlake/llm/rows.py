@@ -3,6 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlake.execution import materialize
+from ledgerlake.operators.skew import fits_broadcast
+
 
 def row_key() -> Column:
     """The ``row_key`` of a document: its id and a hash of its text, ordered by id, nulls last."""
@@ -18,8 +21,13 @@ def one_row_per_key(docs: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def rows_without(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows of ``docs``, with all their columns, whose ``row_key`` is not in ``keys``."""
-    return _keyed(docs).join(keys, "row_key", "left_anti").select("row.*")
+    """The rows of ``docs``, with all their columns, whose ``row_key`` is not in ``keys``.
+
+    The texts are shuffled only if the keys are too many to broadcast.
+    """
+    keys = materialize(keys)
+    unwanted = F.broadcast(keys) if fits_broadcast(keys) else keys
+    return _keyed(docs).join(unwanted, "row_key", "left_anti").select("row.*")
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
