@@ -10,7 +10,8 @@ match, and the benchmark itself is not collected.
 
 A stock phrase, which many items share, would pair every document that uses it with all of them. If
 an item's stock phrases are together too little for a leak, any leak of it has some other window
-too. They are then looked for only in the documents that have one, which loses no leak.
+too. They are then looked for only in the documents that have one, which loses no leak. The same
+goes for every stock phrase of slots alone, such as a row of numbers, since a leak needs words.
 """
 
 from collections.abc import Iterator, Sequence
@@ -51,7 +52,8 @@ class LeakRules:
 
     It does if one alignment covers ``min_tokens`` of the item's tokens in a row, or if all its
     alignments together cover ``min_coverage`` of them. An item shorter than ``window`` is a single
-    window. A window with fewer than ``min_words`` tokens outside slots is too unspecific to match.
+    window. Either way, what is covered must have ``min_words`` tokens outside slots, in whichever
+    windows they lie; with fewer it is too unspecific.
     """
 
     window: int = 8
@@ -130,18 +132,22 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> DataFrame
         _consistency(F.col("bindings")) >= rules.min_consistency
     )
     is_changed = F.exists("bindings", lambda slot: slot.original != slot.found)
+    has_run = _has_run("covered", rules) & _is_specific("covered", "bindings", rules)
+    word = F.when(~F.array_contains("bindings.position", F.col("position")), F.col("position"))
     readings = (
-        consistent.withColumns({"has_run": _has_run("covered", rules), "is_changed": is_changed})
+        consistent.withColumns({"has_run": has_run, "is_changed": is_changed})
         .withColumn("position", F.explode("covered"))
         .groupBy("row_key", "item_key", "is_template", "n_tokens")
         .agg(
             (F.size(F.collect_set("position")) / F.col("n_tokens")).alias("coverage"),
+            F.size(F.collect_set(word)).alias("n_words"),
             F.bool_or("has_run").alias("has_run"),
             F.bool_or("is_changed").alias("reparameterised"),
             F.min("start").alias("start"),
             F.max("end").alias("end"),
         )
         .where(F.col("has_run") | (F.col("coverage") >= rules.min_coverage))
+        .where(F.col("n_words") >= rules.min_words)
     )
     item_id = F.col("item_key.doc_id").alias("item_id")
     leak = F.struct(item_id, "coverage", "reparameterised", "start", "end")
@@ -173,16 +179,24 @@ def _hits(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> DataFrame:
 
 
 def _deferrable_windows(items: DataFrame, rules: LeakRules) -> DataFrame:
-    """The stock phrases of those items that cannot be leaked by their stock phrases alone."""
+    """Each item's stock phrases, or just those without words if together they could leak it."""
     laned = items.select("*", lane_of("row_key", "position"))
     uses = laned.groupBy(*WINDOW_KEY).agg(F.count("*").alias("uses"), lanes_used())
     stock = join_groups(laned, uses, WINDOW_KEY).where(F.col("uses") > STOCK_USES)
     coverage = F.size("covered") / F.col("n_tokens")
+    is_enough = _has_run("covered", rules) | (coverage >= rules.min_coverage)
+    could_leak = is_enough & _is_specific("covered", "filled", rules)
     return (
         stock.groupBy("row_key", "is_template", "n_tokens")
-        .agg(_covered("position"), F.collect_list(F.struct(*items.columns)).alias("windows"))
-        .where(~_has_run("covered", rules) & (coverage < rules.min_coverage))
-        .select(F.inline("windows"))
+        .agg(
+            _covered("position"),
+            _union(F.col("slots.position")).alias("filled"),
+            F.collect_list(F.struct(*items.columns)).alias("windows"),
+        )
+        .withColumn("could_leak", could_leak)
+        .select("could_leak", F.inline("windows"))
+        .where(~F.col("could_leak") | (F.size("slots") == F.col("width")))
+        .drop("could_leak")
     )
 
 
@@ -215,6 +229,10 @@ def _has_run(covered: str, rules: LeakRules) -> Column:
     return F.size(run_starts) > 0
 
 
+def _is_specific(covered: str, slots: str, rules: LeakRules) -> Column:
+    return F.size(covered) - F.size(slots) >= rules.min_words
+
+
 def _alignments(hits: DataFrame) -> DataFrame:
     """Gather the distinct hits of each shift, which are at most as many as the item's windows."""
 
@@ -270,7 +288,7 @@ def _windows(
             for is_template, tokens in zip((False, True), canonicaliser.read(block["text"])):
                 for width in widths:
                     hashes = window_hashes(tokens.template(), width).view(np.int64)
-                    members = _specific(tokens, chosen(tokens, hashes, width), width, rules)
+                    members = _members(tokens, chosen(tokens, hashes, width), width)
                     if len(members):
                         yield _window_batch(block["row_key"], tokens, hashes, members, is_template)
 
@@ -279,11 +297,10 @@ def _windows(
     return keyed.mapInArrow(cut, schema.toNullable())
 
 
-def _specific(tokens: Tokens, firsts: np.ndarray, width: int, rules: LeakRules) -> np.ndarray:
-    """A row of token numbers for each window that lies in one text and has enough words."""
+def _members(tokens: Tokens, firsts: np.ndarray, width: int) -> np.ndarray:
+    """A row of token numbers for each window that lies in one text."""
     members = firsts[:, None] + np.arange(width)
-    is_whole = tokens.texts[firsts] == tokens.texts[members[:, -1]]
-    return members[is_whole & ((tokens.types[members] == WORD).sum(1) >= rules.min_words)]
+    return members[tokens.texts[firsts] == tokens.texts[members[:, -1]]]
 
 
 def _window_batch(

@@ -118,6 +118,45 @@ def test_the_slots_of_a_stock_phrase_are_checked_too(spark):
     assert as_rows(leaks, "doc_id", "item_id", "coverage", "reparameterised") == [(0, 7, 1, True)]
 
 
+@pytest.mark.parametrize("copies, broadcast_tokens", [(1, 1_000_000), (9, 1_000_000), (9, 0)])
+def test_questions_dense_in_slots_are_found_with_other_values(
+    spark, monkeypatch, copies, broadcast_tokens
+):
+    monkeypatch.setattr(decontamination, "MAX_BROADCAST_TOKENS", broadcast_tokens)
+    train = "A train travels {} in {} hours. What is its average speed?"
+    # No window of this one has four words outside slots.
+    laps = "{} ran 5 km in {} minutes, Ben 8 km in 50 minutes and {} 2 km more."
+    debt = "{} owes Ben 5 dollars, Carl 7 dollars. How much does {} have to pay back in all?"
+    questions = train.format("120 km", 2), laps.format("Ann", 30, "Ann"), debt.format("Ann", "Ann")
+    passages = [
+        train.format("300 miles", 5),
+        laps.format("Eve", 41, "Eve"),
+        debt.format("Eve", "Eve"),
+        laps.format("Eve", 41, "Kim").replace("2 km", "2 miles"),
+        debt.format("Eve", "Kim"),
+        "A train travels 300 miles in 5 hours. Nobody gets off.",
+    ]
+    docs = documents(spark, list(map(embedded, passages)))
+    leaks = benchmark_leaks(docs, benchmark(spark, enumerate(questions * copies)))
+    found = leaks["doc_id", "item_id", "coverage", "reparameterised"].collect()
+    assert sorted(found) == sorted((item % 3, item, 1, True) for item in range(3 * copies))
+
+
+@pytest.mark.parametrize("copies", [1, 9])
+def test_a_row_of_numbers_counts_towards_a_leak_but_is_none_by_itself(spark, copies):
+    words = prose(6, 30).lower()
+    opening = " ".join(words.split()[:8])
+    row, other_row = (" ".join(map(str, range(first, first + 16))) for first in (10, 50))
+    items = benchmark(spark, enumerate([f"{words} {row}"] * copies))
+    passages = [f"{words} {other_row}", f"{opening} zu {other_row}", other_row]
+    docs = documents(spark, list(map(embedded, passages)))
+
+    leaks = benchmark_leaks(docs, items)["doc_id", "item_id", "coverage"].collect()
+    assert sorted(leaks) == [(0, item, 1) for item in range(copies)]
+    paired = decontamination._hits(docs, items, LeakRules()).select("doc_key.doc_id").collect()
+    assert set(paired) == {(0,), (1,)}
+
+
 @pytest.mark.parametrize("broadcast_bytes", [1 << 20, -1])
 def test_leaks_are_dropped_however_many_they_are(spark, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", broadcast_bytes)
