@@ -40,11 +40,10 @@ SCORE_TYPE = "score double, sentences array<struct<start: long, end: long, score
 class ToxicityTraining:
     """The model is fitted on at most ``rows_per_label`` labelled documents of either kind.
 
-    It has at most ``max_cues`` weights, each of which costs ``sparsity`` per unit.
+    Every cue in them gets a weight, which costs ``sparsity`` per unit.
     """
 
     rows_per_label: int = 10_000
-    max_cues: int = 20_000
     sparsity: float = 0.03
     steps: int = 400
 
@@ -94,7 +93,7 @@ def train_toxicity(
     sizes = dict(sample.groupBy("toxic").count().collect())
     if not sizes.get(True):
         return ToxicityModel(np.empty(0, np.int64), np.empty(0), 0.0)
-    cues = _select_cues(sample, sizes[True], sizes.get(False, 0), training.max_cues)
+    cues = _select_cues(sample, sizes[True], sizes.get(False, 0))
     return _fit(_Bags(sample, cues), cues, training)
 
 
@@ -175,8 +174,8 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, rows_per_label: int) ->
     )
 
 
-def _select_cues(sample: DataFrame, n_toxic: int, n_clean: int, limit: int) -> np.ndarray:
-    """The features with the strongest evidence of leaning towards toxic documents."""
+def _select_cues(sample: DataFrame, n_toxic: int, n_clean: int) -> np.ndarray:
+    """All features with enough evidence of leaning towards toxic documents, the strongest first."""
     counts = (
         sample.mapInArrow(_document_frequencies, "feature long, toxic long, clean long")
         .groupBy("feature")
@@ -195,8 +194,8 @@ def _select_cues(sample: DataFrame, n_toxic: int, n_clean: int, limit: int) -> n
         for seen, expected in seen_and_expected
     )
     leaning = counts.where((toxic * n_clean >= MIN_LIFT * clean * n_toxic) & (toxic > 1))
-    strongest = leaning.where(evidence >= MIN_EVIDENCE).orderBy(evidence.desc(), "feature")
-    return strongest.limit(limit).toArrow()["feature"].to_numpy()
+    cues = leaning.where(evidence >= MIN_EVIDENCE).orderBy(evidence.desc(), "feature")
+    return cues.toArrow()["feature"].to_numpy()
 
 
 def _document_frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,6 +1,7 @@
 """Toxicity on held-out documents, and the sentences it finds. The insults are made-up words."""
 
 import math
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -80,6 +81,16 @@ def test_training_reads_no_more_labelled_rows_than_it_may(spark):
     assert len(train_toxicity(docs, marks, ToxicityTraining(rows_per_label=1)).cues) == 0
 
 
+def test_a_rare_insult_is_learned_however_many_stronger_cues_there_are(spark):
+    tirade = " ".join(map("".join, product("bcdfghjklmnpq", repeat=4)))
+    insults = [tirade] * 12 + ["Zorg"] * 8 + [""] * 60
+    docs = documents(spark, [f"{insult}. {prose(n)}" for n, insult in enumerate(insults)])
+    marks = labels(spark, [(n, int(bool(insult))) for n, insult in enumerate(insults)])
+    score = train_toxicity(docs, marks).score("text")["score"]
+    rare, clean = values_for(spark, score, ["Zorg.", prose(500)])
+    assert rare > 0.7 and clean < 0.1
+
+
 def test_the_job_is_accurate_on_held_out_documents(spark, large_dir):
     labels = jobs.table(spark, large_dir, "labels")
     result = jobs.toxicity_scores(spark, large_dir).join(labels, "doc_id")
