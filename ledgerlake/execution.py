@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from ledgerlake.files import literal_path
+
 MAX_CONCURRENT_ACTIONS = 8
 MAX_COLLECTED_ROWS = 50_000
 
@@ -44,6 +46,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def staged(rows: DataFrame) -> DataFrame:
+    """``materialize`` as Parquet, for bulky rows of which each reader needs only some columns."""
+    folder = scratch_folder(rows.sparkSession, "staged")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(folder))
+
+
 def spread(rows: DataFrame, *key: str) -> DataFrame:
     """Give every core a share of rows that are costly to decode but come from few files."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
