@@ -15,7 +15,10 @@ JOBS = (
     jobs.simhash_near_dedup,
     jobs.benchmark_decontamination,
     jobs.token_counts,
+    jobs.phrase_collocations,
+    jobs.fill_in_middle,
     jobs.best_fit_packing,
+    jobs.curve_packing,
 )
 
 ARGUMENTS = {

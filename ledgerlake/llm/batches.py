@@ -64,3 +64,18 @@ def struct_array(**fields: np.ndarray | pa.Array) -> pa.StructArray:
 def list_array(values: np.ndarray | pa.Array, owners: np.ndarray, size: int) -> pa.ListArray:
     """Deal ``values`` out to ``size`` lists; ``owners`` ascends and names the list of each."""
     return pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(size + 1)), values)
+
+
+def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of strings or binaries in a row, uncopied, and their bounds from 0 to the total."""
+    bounds = np.cumulative_sum(pc.binary_length(texts), dtype=np.int64, include_initial=True)
+    whole = texts.cast(pa.large_binary())
+    _, offsets, data = whole.buffers()
+    first = np.frombuffer(offsets, np.int64)[whole.offset]
+    return np.frombuffer(data or b"", np.uint8)[first : first + bounds[-1]], bounds
+
+
+def cut_bytes(data: np.ndarray, bounds: np.ndarray, kind: pa.DataType = pa.string()) -> pa.Array:
+    """The strings or binaries that lie between each two byte ``bounds`` of ``data``, uncopied."""
+    buffers = [None, pa.array(bounds, pa.int32()).buffers()[1], pa.py_buffer(data.ravel())]
+    return pa.Array.from_buffers(kind, len(bounds) - 1, buffers)

@@ -9,14 +9,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.execution import scratch_folder, spread
+from ledgerlake.llm.collocations import top_collocations
+from ledgerlake.llm.curve_packing import pack_along_curve
 from ledgerlake.llm.decontamination import flag_contaminated
 from ledgerlake.llm.exact_dedup import exact_duplicates
+from ledgerlake.llm.fill_in_middle import infill_example, restored_document
 from ledgerlake.llm.html_extraction import extract_articles
 from ledgerlake.llm.language_id import train_language_model
 from ledgerlake.llm.packing import pack_documents
 from ledgerlake.llm.quality import score_quality
 from ledgerlake.llm.simhash import near_duplicates
 from ledgerlake.llm.token_counts import count_tokens
+from ledgerlake.llm.token_ids import TokenEncoder
 from ledgerlake.llm.toxicity import ToxicityModel, train_toxicity
 from ledgerlake.llm.vocabularies import read_byte_pieces, read_word_pieces, tokenizer_file
 from ledgerlake.llm.warc_captures import assemble_captures, resolve_revisits
@@ -27,6 +31,10 @@ QUALITY_THRESHOLD = 0.3
 
 WORD_PIECE_FILE = "piece_bpe_32k.model"
 BYTE_PIECE_FILE = "byte_bpe_multi_50k.tiktoken"
+TOKEN_ID_FILE = "byte_bpe_50k.json"
+
+# The id that closes every packed document.
+END_OF_DOCUMENT = 0
 
 # Pages do not say when they were fetched, but every archive record needs a date.
 DEFAULT_CAPTURE_TIME = "2025-06-30T00:00:00Z"
@@ -133,6 +141,41 @@ def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumnRenamed("digest", "text_sha256")
 
 
+def fill_in_middle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rearrange every document for infilling, and show by digests that it can be restored."""
+    examples = _texts(spark, data_dir, "documents").select(
+        "doc_id", infill_example("doc_id", "text").alias("example")
+    )
+    return examples.select(
+        "doc_id",
+        *(f"example.{name}" for name in ("n", "form", "prefix_chars", "middle_chars")),
+        F.col("example.sha256").alias("output_sha256"),
+        restored_document("example.output", "example.form")["sha256"].alias("restored_sha256"),
+    )
+
+
+def curve_packing(
+    spark: SparkSession, data_dir: str, capacity: int = 1024, tokenizers: str | None = None
+) -> DataFrame:
+    """Pack the documents' token ids into sequences in which neighbours resemble each other."""
+    encoder = TokenEncoder(tokenizer_file(TOKEN_ID_FILE, tokenizers), END_OF_DOCUMENT)
+    return pack_along_curve(_texts(spark, data_dir, "documents"), encoder, capacity).select(
+        "doc_id",
+        "start",
+        "length",
+        F.crc32("ids").alias("ids_crc32"),
+        "doc_tokens",
+        "sequence_id",
+        "offset",
+        "curve_key",
+    )
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each language's 2,000 strongest phrases of two or three words."""
+    return top_collocations(_texts(spark, data_dir, "documents"))
+
+
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the input tables."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")

@@ -14,6 +14,7 @@ SYLLABLES = "ba ke li mo nu pa re si to vu".split()
 CLASHING_NAMES = """
     row row_key lane lanes rank salt content digest winner kept fingerprint component_id root score
     statistics toxic shard bin_id token_start item_id coverage host payload capture size
+    form output ids position row_no start length curve_key block word words count phrase n
 """.split()
 
 
