@@ -17,6 +17,7 @@ from ledgerlake.plans import (
     ratios,
     refresh,
     screener,
+    sectors,
     statements,
     streams,
     work_list,
@@ -25,6 +26,7 @@ from ledgerlake.session import build_session
 
 JOB_MODULES = (
     refresh,
+    sectors,
     work_list,
     statements,
     ratios,
@@ -39,6 +41,15 @@ JOB_MODULES = (
     streams,
 )
 
+
+def _yes_or_no(text: str) -> bool:
+    return bool(("no", "yes").index(text))
+
+
+def _limit(text: str) -> int | None:
+    return None if text == "none" else int(text)
+
+
 # The job parameters that can be given on the command line: how each is parsed, and what it is.
 ARGUMENTS = {
     "data_dir": (str, "folder of the raw tables"),
@@ -49,6 +60,11 @@ ARGUMENTS = {
     "stop_after": (str, "last load to run: statements, ratios, prices or screener"),
     "schema": (str, "catalog schema to publish the tables in"),
     "sector": (str, "the only sector to work on"),
+    "sectors": (lambda text: text.split(","), "sectors to load, separated by commas"),
+    "all_others": (_yes_or_no, "yes to load all companies outside these sectors instead"),
+    "keep_stored": (_yes_or_no, "yes to keep other companies, merged documents and merged pages"),
+    "junk_labels": (_limit, "odd period labels above which a page is junk, or none"),
+    "max_columns": (_limit, "most fields that get a column; by default all do"),
     "as_of": (datetime.date.fromisoformat, "last day of prices, as yyyy-MM-dd"),
     "since": (datetime.date.fromisoformat, "first screener run to merge, as yyyy-MM-dd"),
     "peers": (int, "peers per company"),

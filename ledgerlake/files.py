@@ -2,6 +2,8 @@
 
 import re
 import uuid
+from bisect import bisect_left
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
@@ -25,6 +27,23 @@ class Folder:
         found = self._fs.globStatus(self._hadoop_path(f"{literal_path(self.path)}/[^._]*")) or []
         return [e.getPath().getName() for e in found if e.isDirectory() or not folders_only]
 
+    def matching(self, pattern: str) -> list[str]:
+        """The paths below the folder that match a pattern with wildcards."""
+        found = self._fs.globStatus(self._hadoop_path(f"{literal_path(self.path)}/{pattern}")) or []
+        depth = pattern.count("/") + 1
+        return ["/".join(entry.getPath().toString().split("/")[-depth:]) for entry in found]
+
+    def count_numbered(self, name_of: Callable[[int], str]) -> int:
+        """How many files are numbered from 1 without gaps, found without listing them."""
+        bound = 1
+        while self.has(name_of(bound)):
+            bound *= 2
+        return bisect_left(range(1, bound), True, key=lambda number: not self.has(name_of(number)))
+
+    def size(self) -> int:
+        """The bytes of all files in and below the folder."""
+        return self._fs.getContentSummary(self._hadoop_path(self.path)).getLength()
+
     def absolute(self) -> str:
         """The folder's path with its file system, and not relative to any working directory."""
         return self._fs.makeQualified(self._hadoop_path(self.path)).toString()

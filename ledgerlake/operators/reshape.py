@@ -7,8 +7,6 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.text import distinct_column_names, text_array
 
-# Keys come from untrusted responses, so only this many get a column. The rest stay in long form.
-MAX_COLUMNS = 1000
 KEY = "key"
 
 

@@ -9,7 +9,7 @@ from ledgerlake.execution import collect_bounded
 from ledgerlake.functions.numbers import to_number
 from ledgerlake.functions.text import quoted, text_array
 from ledgerlake.operators.companies import FULL_PROFILE, with_profile
-from ledgerlake.operators.reshape import MAX_COLUMNS, keyed_columns, map_to_columns
+from ledgerlake.operators.reshape import keyed_columns, map_to_columns
 from ledgerlake.operators.selection import first_per_key
 
 LONG_COLUMNS = ("symbol", *FULL_PROFILE, "screener_metric", "metric_value")
@@ -95,10 +95,11 @@ def field_columns(cells: DataFrame, fields: DataFrame) -> DataFrame:
     )
 
 
-def wide_table(cells: DataFrame, columns: DataFrame) -> DataFrame:
-    """One row per symbol, with the ``field_columns`` in order; of too many, the most used."""
-    chosen = columns.orderBy(F.desc("symbols"), "column_no").limit(MAX_COLUMNS).collect()
-    in_order = sorted(chosen, key=lambda column: column.column_no)
+def wide_table(cells: DataFrame, columns: DataFrame, max_columns: int | None = None) -> DataFrame:
+    """One row per symbol, with all ``field_columns`` in order, or the ``max_columns`` most used."""
+    if max_columns is not None:
+        columns = columns.orderBy(F.desc("symbols"), "column_no").limit(max_columns)
+    in_order = sorted(columns.collect(), key=lambda column: column.column_no)
     return _pivot(cells, {column.field_name: column.column_type for column in in_order})
 
 

@@ -1,4 +1,4 @@
-"""Choice of the first rows of each group."""
+"""Choice of rows: the first of each group, or those with other keys."""
 
 from collections.abc import Sequence
 
@@ -26,3 +26,10 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column |
 def newest(rows: DataFrame, key: Sequence[str], *tiebreaks: str) -> DataFrame:
     """The row of each key that was fetched last, then the one with the greatest ``tiebreaks``."""
     return first_per_key(rows, key, [F.desc(column) for column in ("fetched_at", *tiebreaks)])
+
+
+def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that agree with no row of ``keys`` in all its columns; null agrees with null."""
+    renamed = keys.toDF(*(f"unwanted_{name}" for name in keys.columns))
+    agrees = [F.col(name).eqNullSafe(F.col(f"unwanted_{name}")) for name in keys.columns]
+    return rows.join(renamed, agrees, "left_anti")

@@ -20,6 +20,7 @@ from ledgerlake.operators.metrics import (
 from ledgerlake.operators.sourcing import sift_facts
 from ledgerlake.operators.statements import number_lines
 from ledgerlake.plans.ingest import set_aside
+from ledgerlake.sinks.filers import FETCH_TYPES, replace_unless_older, with_fetch
 from ledgerlake.sinks.layout import BY_FILER
 from ledgerlake.sinks.warehouse import Warehouse
 from ledgerlake.sources.filing_documents import document_facts, latest_documents
@@ -128,7 +129,7 @@ def filer_replace(spark: SparkSession, data_dir: str, output: str | None = None)
     """Reload single filers from fresh documents, replacing all their stored lines and no others.
 
     The table is first built from the filed facts if it does not exist. A filer whose documents
-    yield no line keeps the lines it has.
+    yield no line keeps the lines it has, and so does one that has those of a later document.
     """
     raw, warehouse = RawTables(spark, data_dir), Warehouse(spark, output)
     table = warehouse.table("filer_lines", layout=BY_FILER)
@@ -138,17 +139,17 @@ def filer_replace(spark: SparkSession, data_dir: str, output: str | None = None)
 
     def create_table() -> None:
         if not table.exists():
-            table.replace(as_stored(lines_of(raw, by_filer=True), "stored"))
+            table.replace(with_fetch(as_stored(lines_of(raw, by_filer=True), "stored")))
 
     def reload_filers() -> DataFrame:
         documents = set_aside(latest_documents(raw["filing_docs"]), warehouse, "filing_docs")
         facts = document_facts(documents, raw["concept_map"]).dropna(subset=["end_date", "filed"])
         lines = filed_lines(facts, raw["concept_map"], position=["unit_no", "fact_no"])
-        return materialize(as_stored(lines, "document"))
+        return materialize(with_fetch(as_stored(lines, "document"), documents))
 
     reloaded, _ = run_together(spark, reload_filers, create_table)
-    table.replace_keys(reloaded.select("cik").distinct(), reloaded)
-    return table.read()
+    replace_unless_older(table, reloaded)
+    return table.read().drop(*FETCH_TYPES)
 
 
 def _derived_lines(raw: RawTables, filing_type: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.execution import materialize
+from ledgerlake.sinks.layout import Layout
 from ledgerlake.sinks.warehouse import Warehouse
 from ledgerlake.sources.company_pages import (
     latest_profiles,
@@ -24,12 +25,13 @@ from ledgerlake.sources.responses import RESPONSE_FORMATS, rejected
 def set_aside(responses: DataFrame, warehouse: Warehouse | None, name: str) -> DataFrame:
     """Quarantine the bad ones among classified responses, if there is a warehouse to do it in.
 
-    The responses are returned for decoding, which will not parse them again.
+    What earlier runs set aside stays. The responses are returned for decoding, which will not parse
+    them again.
     """
     if warehouse is None:
         return responses
     parsed = materialize(responses)
-    warehouse.quarantine(name).replace(rejected(parsed))
+    warehouse.quarantine(name, Layout("response_id")).upsert(rejected(parsed), ["response_id"])
     return parsed
 
 
@@ -44,7 +46,8 @@ def filing_docs_ingest(spark: SparkSession, data_dir: str, output: str | None =
 def decode_price_pages(pages: DataFrame, warehouse: Warehouse) -> DataFrame:
     """The dated bars of price pages; unreadable pages and bars without a time are set aside."""
     bars = page_bars(set_aside(distinct_price_pages(pages), warehouse, "price_pages"))
-    warehouse.quarantine("undated_bars").replace(bars.where(F.isnull("date")).drop("date"))
+    undated = bars.where(F.isnull("date")).drop("date")
+    warehouse.quarantine("undated_bars", Layout("page_id")).upsert(undated, ["page_id"])
     return bars.where(F.isnotnull("date"))
 
 

@@ -48,13 +48,15 @@ def cells_of(raw: RawTables) -> DataFrame:
     return named_cells(current_cells(cells), raw["screener_fields"])
 
 
-def screener_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def screener_load(
+    spark: SparkSession, data_dir: str, output: str | None = None, max_columns: int | None = None
+) -> DataFrame:
     """Upsert screener batches into one wide table, and rebuild its long form and statistics.
 
     All three are built from the stored cells, in which a symbol's latest run always wins, so
-    batches may come late or twice. If there are too many fields for the wide table, the cells of
-    the rarest go to the quarantine. The result lists all filled cells with their column's position
-    and type.
+    batches may come late or twice. Every field gets a column, unless ``max_columns`` is given; the
+    cells of the rarest then go to the quarantine. The result lists all filled cells with their
+    column's position and type.
     """
     raw, warehouse = RawTables(spark, data_dir), Warehouse(spark, output)
     fields, table = raw["screener_fields"], warehouse.table("screener_cells", layout=BY_SYMBOL)
@@ -64,7 +66,7 @@ def screener_load(spark: SparkSession, data_dir: str, output: str | None = None)
 
     def rebuild_wide() -> DataFrame:
         columns = materialize(field_columns(cells, fields))
-        wide = warehouse.store("screener_wide", wide_table(cells, columns))
+        wide = warehouse.store("screener_wide", wide_table(cells, columns, max_columns))
         others = warehouse.quarantine("screener_wide").replace(cells_without_column(cells, wide))
         return melt(wide).union(others).join(columns, "field_name")
 
@@ -141,8 +143,8 @@ def screener_descriptor_history(
     before ``since`` are left out, to save merging those again that the history already holds.
     """
     raw, warehouse = RawTables(spark, data_dir), Warehouse(spark, output)
-    seen = warehouse.table("descriptor_observations", layout=Layout(date="run_date", months=1))
-    history = warehouse.table("descriptor_history", layout=Layout(date="valid_to", months=1))
+    seen = warehouse.table("descriptor_observations", layout=Layout("symbol", "run_date"))
+    history = warehouse.table("descriptor_history", layout=Layout("symbol", "valid_to"))
     batches = raw["screener_batches"].where(F.col("run_date") >= since.isoformat())
     cells = named_cells(batch_cells(batches_as_written(batches)), raw["screener_fields"])
     observed = materialize(observations(cells.where("is_descriptor")))

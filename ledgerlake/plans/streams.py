@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.operators.companies import directory
 from ledgerlake.operators.screener import metric_values, named_cells
-from ledgerlake.sinks.layout import BY_SYMBOL, BY_SYMBOL_AND_YEAR, Layout
+from ledgerlake.sinks.layout import BY_SYMBOL, BY_SYMBOL_AND_DATE, BY_SYMBOL_AND_MONTH, Layout
 from ledgerlake.sinks.warehouse import Warehouse
 from ledgerlake.sources.raw_tables import RawTables
 from ledgerlake.streaming.feeds import Delivery, Feed
@@ -23,16 +23,13 @@ from ledgerlake.streaming.prices import (
 
 AS_DELIVERED = Delivery()
 
-# A batch of a live feed touches every symbol but only the last few days.
-BY_QUARTER = Layout(date="date", months=3)
-
 
 def stream_price_upsert(
     spark: SparkSession, data_dir: str, output: str | None = None, delivery: Delivery = AS_DELIVERED
 ) -> DataFrame:
     """Keep a daily price table current from a feed of bars and their revisions."""
     feed = Feed(RawTables(spark, data_dir), Warehouse(spark, output), "live_prices", delivery)
-    stream, bars = feed.read("price_bars"), feed.table("bars", BY_QUARTER)
+    stream, bars = feed.read("price_bars"), feed.table("bars", BY_SYMBOL_AND_DATE)
     return feed.drain(stream, lambda batch: merge_bars(batch, bars), bars).drop("fetched_at")
 
 
@@ -42,8 +39,8 @@ def stream_monthly_prices(
     """Keep monthly price summaries current, taking back the bars that revisions replace."""
     feed = Feed(RawTables(spark, data_dir), Warehouse(spark, output), "live_months", delivery)
     stream, companies = feed.read("price_bars"), directory(feed.raw["companies"])
-    bars = feed.table("bars", BY_QUARTER)
-    months = feed.table("summaries", Layout(date="month_start_date"))
+    bars = feed.table("bars", BY_SYMBOL_AND_DATE)
+    months = feed.table("summaries", BY_SYMBOL_AND_MONTH)
     return feed.drain(stream, lambda batch: update_months(batch, companies, bars, months), months)
 
 
@@ -52,8 +49,8 @@ def stream_price_alerts(
 ) -> DataFrame:
     """Flag moves that are extreme against the past year, correcting flags as late bars arrive."""
     feed = Feed(RawTables(spark, data_dir), Warehouse(spark, output), "live_alerts", delivery)
-    stream, bars = feed.read("price_bars"), feed.table("bars", BY_SYMBOL_AND_YEAR)
-    origins, alerts = feed.table("first_days"), feed.table("moves", Layout(date="date"))
+    stream, bars = feed.read("price_bars"), feed.table("bars", BY_SYMBOL_AND_DATE)
+    origins, alerts = feed.table("first_days"), feed.table("moves", BY_SYMBOL_AND_DATE)
     return feed.drain(stream, lambda batch: update_alerts(batch, bars, origins, alerts), alerts)
 
 
@@ -73,7 +70,7 @@ def stream_filing_activity(
     """Monitor the filing feed by week: filings, filers, facts and how many the chart maps."""
     feed = Feed(RawTables(spark, data_dir), Warehouse(spark, output), "live_activity", delivery)
     facts, concept_map = feed.read("filing_facts"), feed.raw["concept_map"]
-    seen, weeks = feed.table("seen_facts", Layout(date="week_start", months=6)), feed.table("weeks")
+    seen, weeks = feed.table("seen_facts", Layout("cik", "week_start")), feed.table("weeks")
     return feed.drain(facts, lambda batch: update_activity(batch, concept_map, seen, weeks), weeks)
 
 
@@ -85,8 +82,7 @@ def stream_filing_prices(
     feed = Feed(raw, Warehouse(spark, output), "live_filing_prices", delivery)
     companies = directory(raw["companies"])
     both = filings_and_bars(feed.read("filing_facts"), feed.read("price_bars"))
-    by_half_year = Layout(date="date", months=6)
-    days, matches = feed.table("days", by_half_year), feed.table("matches", by_half_year)
+    days, matches = (feed.table(name, BY_SYMBOL_AND_DATE) for name in ("days", "matches"))
     return feed.drain(both, lambda batch: update_matches(batch, companies, days, matches), matches)
 
 

@@ -2,8 +2,10 @@
 
 import copy
 import logging
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerlake.operators.companies import RATED_PROFILE, directory, listed_filers, of_companies
 from ledgerlake.sinks.warehouse import Warehouse
@@ -14,8 +16,20 @@ logger = logging.getLogger(__name__)
 DEFAULT_SECTOR = "Utilities"
 
 
+@dataclass(frozen=True)
+class Sectors:
+    """Some sectors, or with ``all_others`` the remaining ones and the companies without any."""
+
+    names: tuple[str, ...]
+    all_others: bool = False
+
+    def condition(self) -> Column:
+        """Whether a company is meant."""
+        return F.col("sector").isin(*self.names).eqNullSafe(True) != self.all_others
+
+
 class WorkList:
-    """The companies of one sector, or of all, and the raw rows that concern them.
+    """The companies of some sectors, or of all, and the raw rows that concern them.
 
     For a sector, other companies' rows are dropped before any decoding or shuffling. A sector
     without companies is refused unless ``allow_empty`` is set, since loading it would replace good
@@ -26,15 +40,23 @@ class WorkList:
         self,
         spark: SparkSession,
         data_dir: str,
-        sector: str | None = None,
+        sector: str | Sectors | None = None,
         allow_empty: bool = False,
     ):
         self.raw = RawTables(spark, data_dir)
         self._is_everyone = sector is None
-        self.companies = directory(self.raw["companies"], sector)
+        if isinstance(sector, Sectors):
+            self.companies = directory(self.raw["companies"]).where(sector.condition())
+        else:
+            self.companies = directory(self.raw["companies"], sector)
         if not (self._is_everyone or allow_empty) and self.companies.isEmpty():
             raise ValueError(f"no company is in sector '{sector}'")
 
+    @property
+    def symbols(self) -> DataFrame:
+        """The companies' symbols."""
+        return self.companies.select("symbol")
+
     def narrowed(self, symbols: DataFrame) -> "WorkList":
         """The part of this list that has one of ``symbols``."""
         part = copy.copy(self)

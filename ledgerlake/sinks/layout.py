@@ -1,64 +1,101 @@
-"""How the rows of a stored table are dealt to partition folders."""
+"""The partition columns of a stored table, sized by its data.
 
+A table is cut just finely enough for its partitions to hold about ``partition_bytes``: first into
+spans of days, down to single days, and then into buckets of its key. A merge rewrites the
+partitions that it touches, so its cost follows the change however large the table grows.
+"""
+
+import math
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-PARTITION_COLUMN = "partition_no"
+PERIOD, BUCKET = "period_start", "key_bucket"
+
+PARTITION_BYTES_SETTING = "spark.ledgerlake.partitionBytes"
+DEFAULT_PARTITION_BYTES = 64 << 20
 
-# A table has at most this many buckets per core, and this many times fewer if also cut by date.
-BUCKETS_PER_CORE = 4
+
+def partition_bytes(spark: SparkSession) -> int:
+    """The size that the session wants partitions to have."""
+    return int(spark.conf.get(PARTITION_BYTES_SETTING, str(DEFAULT_PARTITION_BYTES)))
 
 
 @dataclass(frozen=True)
 class Layout:
-    """Partitions by a hash of ``key``, by spans of ``months`` in ``date``, by both or by neither.
-
-    Unless it is given, the number of ``buckets`` is that of the shuffle partitions of the session
-    that writes the whole table, within a limit per core.
-    """
+    """Partitions by ``buckets`` of the column ``key`` and by spans of ``days`` in ``date``."""
 
     key: str | None = None
     date: str | None = None
-    months: int = 12
-    buckets: int | None = None
-
-    def sized(self, spark: SparkSession) -> "Layout":
-        """This layout with its number of buckets fixed."""
-        limit = BUCKETS_PER_CORE * spark.sparkContext.defaultParallelism
-        buckets = min(int(spark.conf.get("spark.sql.shuffle.partitions")), limit)
-        buckets = max(buckets // BUCKETS_PER_CORE, 1) if self.date else buckets
-        return replace(self, buckets=(self.buckets or buckets) if self.key else 1)
-
-    def bucket(self) -> Column:
-        """The bucket of a row, which is also its partition in a shuffle by the key."""
-        return F.pmod(F.hash(self.key), F.lit(self.buckets)) if self.key else F.lit(0)
-
-    def period(self, day: Column | str) -> Column:
-        """The number of the span that a date lies in."""
-        if not self.date:
-            return F.lit(0)
-        return F.floor((F.year(day) * 12 + F.month(day) - 1) / self.months)
+    buckets: int = 1
+    days: int | None = None
 
-    def write(self, rows: DataFrame, folder: str) -> None:
-        """Write rows under ``folder``, with few files to a partition, sorted by key and date."""
-        order = [column for column in (self.key, self.date) if column]
-        if not order:
-            rows.write.parquet(f"{folder}/{PARTITION_COLUMN}=0")
-            return
-        number = F.zeroifnull(self.period(self.date)) * self.buckets + self.bucket()
-        rows = rows.withColumn(PARTITION_COLUMN, number)
-        if self.date:
-            rows = rows.hint("rebalance", PARTITION_COLUMN)
-        else:
-            rows = rows.repartition(self.buckets, self.key)
-        rows.sortWithinPartitions(PARTITION_COLUMN, *order).write.parquet(
-            folder, partitionBy=PARTITION_COLUMN
+    def partition_columns(self) -> dict[str, Column]:
+        """The columns that the table is cut by; none while it is a single partition."""
+        by_date = {PERIOD: self._period(self.date)} if self.days else {}
+        return by_date | ({BUCKET: self._bucket(self.key)} if self.buckets > 1 else {})
+
+    def holding(self, key: str) -> Column:
+        """A filter for the rows of one key, which also lets Spark skip the other buckets."""
+        in_bucket = F.col(BUCKET) == self._bucket(F.lit(key)) if self.buckets > 1 else True
+        return (F.col(self.key) == key) & in_bucket
+
+    def around(self, keys: DataFrame, first: str | None = None, last: str | None = None) -> Column:
+        """A filter on the partition columns that passes every row like one of ``keys``.
+
+        If ``keys`` lacks the table's date, its columns ``first`` and ``last`` may limit the dates.
+        """
+        if self.date in keys.columns:
+            first = last = self.date
+        ends = {">=": first, "<=": last} if self.days else {}
+        limits = [
+            F.concat(F.lit(f"{PERIOD} {sign} '"), self._period(end), F.lit("'"))
+            for sign, end in ends.items()
+            if end
+        ]
+        by_key = self.buckets > 1 and self.key in keys.columns
+        if not (limits or by_key):
+            return F.lit(True)
+        buckets = F.collect_set(self._bucket(self.key)) if by_key else F.lit([])
+        spans = keys.groupBy(F.concat_ws(" and ", F.lit("true"), *limits)).agg(buckets).collect()
+        terms = (
+            f"{dates} and {BUCKET} in ({', '.join(map(str, numbers))})" if by_key else dates
+            for dates, numbers in spans
         )
+        return F.expr(" or ".join(terms) or "false")
+
+    def fitted(self, rows: DataFrame, size: int) -> "Layout":
+        """The layout for ``rows`` of ``size`` bytes; this one unless it is off by half or more."""
+        parts = size / partition_bytes(rows.sparkSession)
+        buckets, days = math.ceil(parts), None
+        if self.date and parts > 1:
+            fullest = F.max("count") / F.sum("count")
+            per_day = parts * (rows.groupBy(self.date).count().agg(fullest).first()[0] or 1)
+            buckets, days = math.ceil(per_day), max(int(1 / per_day), 1)
+        ideal = replace(self, buckets=max(buckets, 1) if self.key else 1, days=days)
+        change = ideal.buckets / self.buckets * (self.days or 1) / (days or 1)
+        return self if bool(days) == bool(self.days) and 0.5 < change < 2 else ideal
+
+    def write(self, rows: DataFrame, folder: str) -> None:
+        """Write rows under ``folder``, sorted by key and date; tasks share a large partition."""
+        columns = self.partition_columns()
+        if columns:
+            rows = rows.withColumns(columns).hint("rebalance", *columns)
+        if order := [*columns, *filter(None, (self.key, self.date))]:
+            rows = rows.sortWithinPartitions(*order)
+        rows.write.parquet(folder, partitionBy=list(columns))
+
+    def _bucket(self, key: Column | str) -> Column:
+        return F.pmod(F.hash(key), F.lit(self.buckets))
+
+    def _period(self, day: str) -> Column:
+        number = F.zeroifnull(F.unix_date(day))
+        return F.date_from_unix_date(number - F.pmod(number, F.lit(self.days)))
 
 
 UNPARTITIONED = Layout()
 BY_SYMBOL = Layout("symbol")
 BY_FILER = Layout("cik")
-BY_SYMBOL_AND_YEAR = Layout("symbol", "date")
+BY_SYMBOL_AND_DATE = Layout("symbol", "date")
+BY_SYMBOL_AND_MONTH = Layout("symbol", "month_start_date")

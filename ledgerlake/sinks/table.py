@@ -1,38 +1,43 @@
 """Partitioned Parquet tables that are replaced or merged into without being seen half written.
 
 Overwriting a Parquet folder deletes the old rows before the new ones exist. Here every write goes
-to a new folder, and takes effect when a small numbered file says where each partition now lies. A
-stop at any point leaves the previous version in force. Nothing is deleted, and a table has one
-writer at a time.
+to a new folder, and takes effect when a small numbered file lists the folders now in use. A stop at
+any point leaves the previous version in force. Nothing is deleted, and a table has one writer at a
+time. Reads are ordinary filters on partition columns, which Spark prunes.
 """
 
 import json
 import uuid
-from bisect import bisect_left
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, IntegerType, StringType, StructType
 
-from ledgerlake.execution import local_frame
 from ledgerlake.files import Folder, literal_path
-from ledgerlake.sinks.layout import UNPARTITIONED, Layout
+from ledgerlake.operators.selection import without_keys
+from ledgerlake.sinks.layout import BUCKET, PERIOD, UNPARTITIONED, Layout, partition_bytes
+
+WRITE = "write_id"
+FOLDER_FIELDS = (
+    StructType().add(WRITE, StringType()).add(PERIOD, DateType()).add(BUCKET, IntegerType())
+)
 
 
 @dataclass(frozen=True)
 class Version:
-    """A state of a table. ``folders`` has each partition's path below that of the table."""
+    """A state of a table, with the path of each partition below that of the table."""
 
-    number: int
     schema: StructType
     layout: Layout
-    folders: dict[int, str]
+    folders: list[str]
 
 
 class Table:
-    """A table stored under ``path``. It takes on ``layout`` whenever it is written whole.
+    """A table stored under ``path``, partitioned as ``layout`` says once it is large enough.
 
     Merges read their arguments more than once, so materialize any that are costly.
     """
@@ -45,36 +50,40 @@ class Table:
 
     def exists(self) -> bool:
         """Whether a write has ever finished."""
-        return self._versions.has(_version_file(1))
+        return self.writes() > 0
+
+    def writes(self) -> int:
+        """How many writes have finished."""
+        return self._versions.count_numbered(_version_file)
 
     def version(self) -> Version:
         """The result of the last finished write."""
-        number = self._last_number()
-        if not number:
+        if not (number := self.writes()):
             raise FileNotFoundError(f"no finished table at {self.path}")
         stored = json.loads(self._versions.read_text(_version_file(number)))
-        schema, layout = StructType.fromJson(stored["schema"]), Layout(**stored["layout"])
-        return Version(number, schema, layout, _by_partition(stored["folders"]))
+        schema = StructType.fromJson(stored["schema"])
+        return Version(schema, Layout(**stored["layout"]), stored["folders"])
+
+    def size(self, version: Version | None = None) -> int:
+        """The bytes of the current version, or of another."""
+        files = self.spark.read.load(self._paths(version or self.version()), "binaryFile")
+        return files.agg(F.zeroifnull(F.sum("length"))).first()[0]
 
     def read(self) -> DataFrame:
         """All rows."""
-        version = self.version()
-        return self._scan(version, version.folders)
+        return self._scan(self.version())
 
     def read_company(self, symbol: str) -> DataFrame:
-        """One company's rows, read from its bucket alone."""
-        key = local_frame(self.spark, [(symbol.lower(),)], "symbol string")
-        return self.read_around(key).where(F.col("symbol") == symbol.lower())
+        """One company's rows of a table that is laid out by symbol."""
+        version = self.version()
+        return self._scan(version, version.layout.holding(symbol.lower()))
 
     def read_around(
         self, keys: DataFrame, first: str | None = None, last: str | None = None
     ) -> DataFrame:
-        """The partitions in which rows like ``keys`` would lie.
-
-        If ``keys`` lacks the table's date, its columns ``first`` and ``last`` may limit the dates.
-        """
+        """The partitions in which rows like ``keys`` would lie; see ``Layout.around``."""
         version = self.version()
-        return self._scan(version, _partitions_of(version, keys, first, last))
+        return self._scan(version, version.layout.around(keys, first, last))
 
     def replace(
         self, rows: DataFrame, check: Callable[[DataFrame], None] | None = None
@@ -83,9 +92,11 @@ class Table:
 
         ``check`` sees the written rows first; if it raises, the table stays as it was.
         """
-        layout = self._layout.sized(self.spark)
-        version = Version(self._last_number() + 1, rows.schema, layout, self._write(rows, layout))
-        written = self._scan(version, version.folders)
+        layout = self.version().layout if self.exists() else self._layout
+        if (layout.key, layout.date) != (self._layout.key, self._layout.date):
+            layout = self._layout
+        version = self._sized(self._write(rows, layout))
+        written = self._scan(version)
         if check:
             check(written)
         self._publish(version)
@@ -93,87 +104,74 @@ class Table:
 
     def merge(self, incoming: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> None:
         """Add rows and let ``resolve`` settle, key by key, what remains of old and new ones."""
-        self._rewrite([incoming], incoming, lambda stored: resolve(stored.unionByName(incoming)))
+        self._rewrite(lambda stored: resolve(stored.unionByName(incoming)), incoming)
 
     def replace_keys(self, keys: DataFrame, rows: DataFrame) -> None:
         """Remove the stored rows that match a row of ``keys`` and add ``rows``, in one step."""
-        self._rewrite([keys, rows], rows, lambda stored: _exchange(stored, keys, rows))
+        self._rewrite(lambda stored: rows.unionByName(without_keys(stored, keys)), rows, keys)
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Put ``rows`` in place of those with the same key, which covers the layout's columns."""
-        self._rewrite([rows], rows, lambda stored: _exchange(stored, rows.select(*key), rows))
+        self._rewrite(lambda stored: rows.unionByName(without_keys(stored, rows[list(key)])), rows)
 
     def _rewrite(
-        self,
-        touching: Sequence[DataFrame],
-        incoming: DataFrame,
-        rewrite: Callable[[DataFrame], DataFrame],
+        self, rewrite: Callable[[DataFrame], DataFrame], rows: DataFrame, *keys: DataFrame
     ) -> None:
         if not self.exists():
-            self.replace(rewrite(incoming.limit(0)))
+            self.replace(rewrite(rows.limit(0)))
             return
-        old = self.version()
-        touched = set().union(*(_partitions_of(old, keys) for keys in touching))
-        rows = rewrite(self._scan(old, touched))
-        kept = {number: path for number, path in old.folders.items() if number not in touched}
-        folders = kept | self._write(rows, old.layout)
-        self._publish(Version(old.number + 1, rows.schema, old.layout, folders))
-
-    def _write(self, rows: DataFrame, layout: Layout) -> dict[int, str]:
-        folder = f"data-{uuid.uuid4().hex}"
-        layout.write(rows, f"{self.path}/{folder}")
-        names = Folder(self.spark, f"{self.path}/{folder}").names(folders_only=True)
-        return _by_partition(f"{folder}/{name}" for name in names)
-
-    def _scan(self, version: Version, partitions: Iterable[int]) -> DataFrame:
-        paths = [literal_path(f"{self.path}/{version.folders[n]}") for n in sorted(partitions)]
-        return self.spark.read.schema(version.schema).parquet(*paths)
-
-    def _last_number(self) -> int:
-        """Versions are numbered without gaps, so the last is found without listing them."""
-
-        def is_missing(number: int) -> bool:
-            return not self._versions.has(_version_file(number))
-
-        bound = 1
-        while not is_missing(bound):
-            bound *= 2
-        return bisect_left(range(1, bound), True, key=is_missing)
+        old, kept = self.version(), []
+        is_touched = reduce(or_, map(old.layout.around, (rows, *keys)))
+        if columns := _folder_columns(old.layout):
+            folder = F.concat_ws("/", *(F.concat(F.lit(f"{c}="), c) for c in columns))
+            touched = self._partitions(old).where(is_touched).select(folder).distinct().collect()
+            kept = set(old.folders).difference(folder for (folder,) in touched)
+        written = self._write(rewrite(self._scan(old, is_touched)), old.layout)
+        self._publish(self._sized(written, kept))
+
+    def _write(self, rows: DataFrame, layout: Layout) -> Version:
+        name = f"{WRITE}={uuid.uuid4().hex}"
+        layout.write(rows, f"{self.path}/{name}")
+        pattern = "/".join([name, *(f"{column}=*" for column in layout.partition_columns())])
+        return Version(rows.schema, layout, Folder(self.spark, self.path).matching(pattern))
+
+    def _sized(self, written: Version, kept: Collection[str] | None = None) -> Version:
+        """The written and ``kept`` partitions, laid out anew if they no longer suit the data.
+
+        A merge does that only after the table has doubled, so its share of the cost stays fixed.
+        """
+        whole = Version(written.schema, written.layout, sorted([*(kept or ()), *written.folders]))
+        if not written.folders or whole.layout == UNPARTITIONED:
+            return whole
+        size = Folder(self.spark, f"{self.path}/{written.folders[0].split('/')[0]}").size()
+        is_crowded = size / len(written.folders) > 2 * partition_bytes(self.spark)
+        if is_crowded or (kept is None and whole.layout != self._layout):
+            layout = whole.layout.fitted(self._scan(whole), self.size(whole))
+            return whole if layout == whole.layout else self._write(self._scan(whole), layout)
+        return whole
+
+    def _scan(self, version: Version, condition: Column | str = "true") -> DataFrame:
+        return self._partitions(version).where(condition).drop(*_folder_columns(version.layout))
+
+    def _partitions(self, version: Version) -> DataFrame:
+        """All rows, with the columns that their folders are named by."""
+        named = [FOLDER_FIELDS[column] for column in _folder_columns(version.layout)]
+        reader = self.spark.read.schema(StructType([*version.schema, *named]))
+        base = {"basePath": self.path} if named else {}
+        return reader.options(**base).parquet(*self._paths(version))
+
+    def _paths(self, version: Version) -> list[str]:
+        return [literal_path(f"{self.path}/{folder}") for folder in version.folders]
 
     def _publish(self, version: Version) -> None:
-        content = {
-            "schema": version.schema.jsonValue(),
-            "layout": asdict(version.layout),
-            "folders": sorted(version.folders.values()),
-        }
-        self._versions.create_text(_version_file(version.number), json.dumps(content))
-
-
-def _partitions_of(
-    version: Version, keys: DataFrame, first: str | None = None, last: str | None = None
-) -> set[int]:
-    """The stored partitions that rows like ``keys`` lie in; only their numbers are collected."""
-    if len(version.folders) <= 1:
-        return set(version.folders)
-    layout, found = version.layout, set()
-    if layout.date in keys.columns:
-        first = last = layout.date
-    bucket = layout.bucket() if layout.key in keys.columns else F.lit(None)
-    ends = [layout.period(end) if end else F.lit(None) for end in (first, last)]
-    periods = {number // layout.buckets for number in version.folders}
-    for own, low, high in keys.select(bucket, *ends).toDF("b", "low", "high").distinct().collect():
-        spanned = [p for p in periods if (low is None or low <= p) and (high is None or p <= high)]
-        buckets = range(layout.buckets) if own is None else [own]
-        found.update(period * layout.buckets + each for period in spanned for each in buckets)
-    return found.intersection(version.folders)
-
-
-def _exchange(stored: DataFrame, keys: DataFrame, rows: DataFrame) -> DataFrame:
-    return rows.unionByName(stored.join(keys, keys.columns, "left_anti"))
-
-
-def _by_partition(folders: Iterable[str]) -> dict[int, str]:
-    return {int(folder.rpartition("=")[2]): folder for folder in folders}
+        schema, layout = version.schema.jsonValue(), asdict(version.layout)
+        content = {"schema": schema, "layout": layout, "folders": version.folders}
+        self._versions.create_text(_version_file(self.writes() + 1), json.dumps(content))
+
+
+def _folder_columns(layout: Layout) -> list[str]:
+    columns = list(layout.partition_columns())
+    return columns and [WRITE, *columns]
 
 
 def _version_file(number: int) -> str:

@@ -5,7 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlake.execution import scratch_folder
+from ledgerlake.execution import materialize, scratch_folder
 from ledgerlake.files import Folder
 from ledgerlake.functions.text import quoted
 from ledgerlake.sinks.checks import require_key
@@ -14,6 +14,7 @@ from ledgerlake.sinks.table import Table
 
 DEFAULT_SCHEMA = "public"
 QUARANTINE_SCHEMA = "quarantine"
+STATE_SCHEMA = "_state"
 
 
 class Warehouse:
@@ -29,9 +30,13 @@ class Warehouse:
         """A table or stored view, which need not exist yet."""
         return Table(self.spark, f"{self.folder}/{schema}/{name}", layout)
 
-    def quarantine(self, name: str) -> Table:
+    def quarantine(self, name: str, layout: Layout = UNPARTITIONED) -> Table:
         """A table of input that a job has set aside."""
-        return self.table(name, QUARANTINE_SCHEMA)
+        return self.table(name, QUARANTINE_SCHEMA, layout)
+
+    def state(self, name: str, layout: Layout = UNPARTITIONED) -> Table:
+        """A table that only the jobs read, which is neither published nor copied to the lake."""
+        return self.table(name, STATE_SCHEMA, layout)
 
     def store(
         self, name: str, rows: DataFrame, key: Sequence[str] = (), layout: Layout = UNPARTITIONED
@@ -40,6 +45,15 @@ class Warehouse:
         check = partial(require_key, key=key) if key else None
         return self.table(name, layout=layout).replace(rows, check)
 
+    def store_companies(
+        self, name: str, symbols: DataFrame, rows: DataFrame, key: Sequence[str], layout: Layout
+    ) -> DataFrame:
+        """Like ``store``, but replace only the companies ``symbols``, and return their rows."""
+        rows = materialize(rows)
+        require_key(rows, key)
+        self.table(name, layout=layout).replace_keys(symbols, rows)
+        return rows
+
     def table_names(self, schema: str = DEFAULT_SCHEMA) -> list[str]:
         """The finished tables of a schema."""
         found = Folder(self.spark, f"{self.folder}/{schema}").names(folders_only=True)
@@ -55,10 +69,8 @@ class Warehouse:
     def superseded_folders(self, name: str, schema: str = DEFAULT_SCHEMA) -> list[str]:
         """The partition folders that a table no longer uses, for the storage's housekeeping."""
         table = self.table(name, schema)
-        written = {
-            f"{write}/{partition}"
-            for write in Folder(self.spark, table.path).names(folders_only=True)
-            for partition in Folder(self.spark, f"{table.path}/{write}").names(folders_only=True)
-        }
-        unused = written.difference(table.version().folders.values())
+        below = Folder(self.spark, table.path).matching
+        folders = {path for depth in (1, 2, 3) for path in below("/".join(["*=*"] * depth))}
+        partitions = folders - {path.rpartition("/")[0] for path in folders}
+        unused = partitions.difference(table.version().folders)
         return [f"{table.path}/{folder}" for folder in sorted(unused)]

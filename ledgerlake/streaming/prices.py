@@ -32,9 +32,9 @@ def merge_bars(batch: DataFrame, bars: Table) -> DataFrame:
 def update_months(batch: DataFrame, companies: DataFrame, bars: Table, months: Table) -> None:
     """Merge raw bars and summarise the months they touch afresh, so replaced bars drop out."""
     incoming = merge_bars(batch, bars)
-    touched = incoming.select(month_start(), "symbol").distinct()
+    touched = incoming.select("symbol", month_start(), F.last_day("date").alias("end")).distinct()
     summaries = (
-        bars.read_around(incoming)
+        bars.read_around(touched, "month_start_date", "end")
         .select("*", month_start())
         .join(touched, list(MONTH_KEY), "left_semi")
         .join(companies.select("symbol", "sector"), "symbol")

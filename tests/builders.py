@@ -141,6 +141,11 @@ def as_set(frame, *columns) -> set[tuple]:
     return set(rows)
 
 
+def plan(frame) -> str:
+    """The physical plan of a result."""
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 class PointerPage:
     """Encodes nested values the way company pages do."""
 
@@ -183,3 +188,15 @@ def statement_page(title: str, figures: dict) -> str:
 
 def screener_body(symbols: dict) -> str:
     return json.dumps({"data": {"data": symbols}})
+
+
+def price_page(fetched: int, symbol: str, closes: dict) -> tuple:
+    results = [{"t": millis(day(date)), "c": close, "v": 1} for date, close in closes.items()]
+    return fetched, symbol, instant(fetched), json.dumps({"results": results})
+
+
+def sales_document(cik: int, year: int, value: float, fetched: int = 0) -> tuple:
+    filed = {"end": f"{year}-12-31", "val": value, "fy": year, "fp": "FY", "form": "10-K"}
+    units = {"units": {"USD": [filed | {"filed": "2025-03-01"}]}}
+    body = json.dumps({"facts": {"us-gaap": {"Sales": units}}})
+    return cik, f"{cik:010d}", instant(fetched), body

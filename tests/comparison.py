@@ -1,6 +1,8 @@
 """Comparison of Spark results with the SQL statements that describe them."""
 
+import shutil
 from functools import cache
+from pathlib import Path
 
 import duckdb
 import numpy as np
@@ -13,6 +15,16 @@ from ledgerlake.sources.raw_tables import SCHEMAS
 RELATIVE_TOLERANCE = 1e-11
 ABSOLUTE_TOLERANCE = 1e-9
 
+# The facts that remain when the documents of reloaded filers take the place of their raw facts.
+REPLACED_FACTS = """
+WITH reloaded AS (SELECT cik FROM filer_replace WHERE origin = 'document')
+SELECT * FROM filing_facts ANTI JOIN reloaded USING (cik)
+UNION ALL
+SELECT row_number() OVER (ORDER BY unit_place, fact_no), cik, taxonomy, concept, unit_code,
+       start_date, end_date, val, accn, fy, fp, form, filed
+FROM document_facts SEMI JOIN reloaded USING (cik) WHERE end_date IS NOT NULL AND filed IS NOT NULL
+"""
+
 
 @cache
 def database(data_dir: str) -> duckdb.DuckDBPyConnection:
@@ -31,6 +43,14 @@ def expected_rows(name: str, data_dir: str) -> pa.Table:
     return connection.table(name).to_arrow_table()
 
 
+def with_documents_as_facts(data_dir: str, folder: Path) -> str:
+    """A copy of the raw tables in which the facts of reloaded filers come from their documents."""
+    shutil.copytree(data_dir, folder)
+    expected_rows("filer_replace", data_dir)
+    database(data_dir).execute(f"COPY ({REPLACED_FACTS}) TO '{folder}/filing_facts.parquet'")
+    return str(folder)
+
+
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Require the same columns and the same rows in any order, floats up to rounding error."""
     assert actual.column_names == expected.column_names, expected.column_names

@@ -1,11 +1,13 @@
 import os
 from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 
 import pytest
 
 from ledgerlake.cli import jobs
 from ledgerlake.session import build_session
+from ledgerlake.sinks.layout import UNPARTITIONED
 from ledgerlake.sinks.table import Table
 from tests.awkward_tables import write_awkward_tables
 from tests.builders import write_raw_tables
@@ -31,17 +33,50 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def scans(monkeypatch):
-    """By table name, the partitions that each read of a stored table has opened."""
+    """By table name, the partitions that Spark is left to open for each read of a stored table."""
     opened, scan = defaultdict(list), Table._scan
 
-    def recording(table, version, partitions):
-        opened[os.path.basename(table.path)].append(set(partitions))
-        return scan(table, version, partitions)
+    def recording(table, version, condition="true"):
+        rows = table._partitions(version).where(condition)
+        partitions = rows.select(*version.layout.partition_columns()).distinct().collect()
+        names = {"/".join(f"{k}={v}" for k, v in row.asDict().items()) for row in partitions}
+        opened[os.path.basename(table.path)].append(names)
+        return scan(table, version, condition)
 
     monkeypatch.setattr(Table, "_scan", recording)
     return opened
 
 
+@pytest.fixture
+def split_tables(monkeypatch):
+    """Partition even tiny tables: into eight buckets, or into two buckets and spans of days."""
+    create = Table.__init__
+
+    def split(days=365):
+        def splitting(table, spark, path, layout=UNPARTITIONED):
+            buckets = (2 if layout.date else 8) if layout.key else 1
+            create(table, spark, path, replace(layout, buckets=buckets, days=layout.date and days))
+
+        monkeypatch.setattr(Table, "__init__", splitting)
+
+    split()
+    return split
+
+
+@pytest.fixture
+def configure(spark):
+    """Change settings of the shared session for one test."""
+    changed = []
+
+    def change(key, value):
+        changed.append(key)
+        spark.conf.set(key, value)
+
+    yield change
+    for key in changed:
+        spark.conf.unset(key)
+
+
 @pytest.fixture(scope="module")
 def own_schemas(spark):
     """Take the catalog schemas that a module's tests create out of the shared session again."""

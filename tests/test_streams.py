@@ -81,7 +81,7 @@ def test_a_feed_without_files_gives_an_empty_result(spark, empty_dir, tmp_path,
 
 @pytest.mark.parametrize("name", STREAMS)
 def test_a_stream_stopped_in_mid_batch_resumes(
-    spark, awkward_dir, in_thirds, tmp_path, monkeypatch, name
+    spark, awkward_dir, in_thirds, tmp_path, monkeypatch, split_tables, name
 ):
     publish, writes = Table._publish, itertools.count(1)
 
@@ -111,7 +111,7 @@ def test_an_alert_is_withdrawn_when_its_bar_is_corrected(deliver):
     assert deliver(stream_price_alerts, "price_bars", [bar(253, 101.0, 1)]).isEmpty()
 
 
-def test_a_new_day_is_checked_against_the_past_year_only(deliver, scans):
+def test_a_new_day_is_checked_against_the_past_year_only(deliver, split_tables, scans):
     def young(day_no):
         return -day_no, "BB", *bar(day_no, 5.0)[2:]
 
@@ -120,8 +120,8 @@ def test_a_new_day_is_checked_against_the_past_year_only(deliver, scans):
     scans.clear()
     alerts = deliver(stream_price_alerts, "price_bars", [bar(3500, 150.0), young(3500)])
     assert as_set(alerts, "close") == {(150,)}
-    years = {partition // 2 for partition in set().union(*scans["bars"])}
-    assert years == {1978, 1979}
+    years = {partition.split("/")[0] for partition in set().union(*scans["bars"])}
+    assert years == {"period_start=1977-12-30", "period_start=1978-12-30"}
 
 
 def test_a_newer_page_without_ratios_clears_them_and_shuts_out_older_pages(deliver):

@@ -1,14 +1,18 @@
 """Stored tables: atomic replacement, merges that rewrite little, and the lake copy."""
 
+import re
+from functools import partial
+
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerlake.execution import local_frame
+from ledgerlake.files import Folder
 from ledgerlake.plans.refresh import lake_copy
 from ledgerlake.sinks.checks import IntegrityError, require_parents
-from ledgerlake.sinks.layout import Layout
+from ledgerlake.sinks.layout import BY_SYMBOL, BY_SYMBOL_AND_DATE, PARTITION_BYTES_SETTING, Layout
 from ledgerlake.sinks.warehouse import Warehouse
-from tests.builders import as_set, day
+from tests.builders import as_set, day, plan
 
 
 @pytest.fixture
@@ -50,15 +54,70 @@ def test_orphans_are_refused(spark):
         require_parents(spark.range(4), spark.range(3), "id")
 
 
-def test_an_upsert_and_a_read_of_one_key_each_touch_one_partition(spark, warehouse):
+def test_an_upsert_and_a_read_of_one_key_each_touch_one_partition(spark, warehouse, scans):
     table = warehouse.table("t", layout=Layout("id", buckets=16))
     before = set(table.replace(numbers(spark, 0, 200, "old")).inputFiles())
     for _ in range(5):
         table.upsert(numbers(spark, 199, 200, "new"), ["id"])
     assert as_set(table.read()) == {(n, "old" if n < 199 else "new") for n in range(200)}
     assert (len(before), len(before - set(table.read().inputFiles()))) == (16, 1)
-    assert len(table.read_around(spark.range(1)).inputFiles()) == 1
-    assert table.version().number == 6
+    one_key = table.read_around(spark.range(1))
+    assert re.search(r"PartitionFilters: \[[^]]*key_bucket", plan(one_key))
+    assert len(scans["t"][-1]) == 1
+    assert table.writes() == 6
+
+
+def quotes(spark, symbols, days, first_day=0):
+    """Rows of about sixty bytes that do not compress."""
+    return spark.range(symbols * days).selectExpr(
+        f"concat('s', id % {symbols}) as symbol",
+        f"date_add(date'2024-01-01', int(id div {symbols}) + {first_day}) as date",
+        "unhex(sha2(string(id), 384)) as payload",
+    )
+
+
+def rewritten_bytes(table, merge) -> int:
+    before = set(table.version().folders)
+    merge()
+    written = set(table.version().folders) - before
+    return sum(Folder(table.spark, f"{table.path}/{folder}").size() for folder in written)
+
+
+def test_a_tenfold_table_does_not_make_a_merge_rewrite_more(spark, warehouse, configure):
+    configure(PARTITION_BYTES_SETTING, 400_000)
+    one, rewritten = quotes(spark, 1, 20), []
+    for symbols in (1000, 10_000):
+        table = warehouse.table(f"t{symbols}", layout=BY_SYMBOL)
+        table.replace(quotes(spark, symbols, 20))
+        rewritten.append(rewritten_bytes(table, partial(table.replace_keys, one[["symbol"]], one)))
+        assert table.read().count() == symbols * 20
+    assert table.size() > 9_000_000 and max(rewritten) < 500_000
+    assert as_set(table.read_company("S0"), "date") == as_set(one, "date")
+
+
+def test_a_batch_of_one_day_rewrites_one_day(spark, warehouse, configure):
+    configure(PARTITION_BYTES_SETTING, 50_000)
+    table, revised = warehouse.table("t", layout=BY_SYMBOL_AND_DATE), quotes(spark, 1500, 1, 7)
+    table.replace(quotes(spark, 1500, 10))
+    before = set(table.version().folders)
+    table.upsert(revised, ["symbol", "date"])
+    assert table.version().layout == Layout("symbol", "date", buckets=2, days=1)
+    changed = {folder.split("/")[1] for folder in before ^ set(table.version().folders)}
+    assert changed == {"period_start=2024-01-08"}
+    assert table.read().count() == 15_000
+    assert table.read_around(revised).exceptAll(revised).isEmpty()
+
+
+def test_the_layout_follows_a_table_that_grows_by_merges_or_shrinks(spark, warehouse, configure):
+    configure(PARTITION_BYTES_SETTING, 100_000)
+    table, buckets = warehouse.table("t", layout=BY_SYMBOL), []
+    for symbols in (1000, 2000, 6000, 7000, 20_000):
+        table.upsert(quotes(spark, symbols, 1), ["symbol"])
+        buckets.append(table.version().layout.buckets)
+        assert table.read().count() == symbols
+    assert 1 == buckets[0] == buckets[1] < buckets[2] == buckets[3] < buckets[4]
+    table.replace(quotes(spark, 100, 1))
+    assert len(table.version().folders) == 1
 
 
 def test_replaced_rows_may_move_to_other_periods(spark, warehouse):
@@ -66,7 +125,7 @@ def test_replaced_rows_may_move_to_other_periods(spark, warehouse):
         typed = [(number, date and day(date)) for number, date in rows]
         return local_frame(spark, typed, "id long, date date")
 
-    table = warehouse.table("t", layout=Layout(date="date"))
+    table = warehouse.table("t", layout=Layout(date="date", days=365))
     table.replace(dated((1, "2020-01-01"), (2, "2021-01-01"), (3, None), (4, "2022-01-01")))
     table.replace_keys(dated((1, "2020-01-01")), dated((1, "2021-06-01"), (5, None)))
     moved = dated((1, "2021-06-01"), (2, "2021-01-01"), (3, None), (4, "2022-01-01"), (5, None))
@@ -80,11 +139,14 @@ def test_keys_can_be_replaced_by_nothing(spark, warehouse):
     assert table.read().collect() == []
 
 
-def test_replaced_data_is_listed_for_housekeeping(spark, warehouse):
-    table = warehouse.table("t")
-    (old,) = {path.split("/")[-3] for path in table.replace(spark.range(2)).inputFiles()}
-    table.replace(spark.range(3))
-    assert warehouse.superseded_folders("t") == [f"{table.path}/{old}/partition_no=0"]
+@pytest.mark.parametrize("buckets", [1, 4])
+def test_replaced_data_is_listed_for_housekeeping(spark, warehouse, buckets):
+    table = warehouse.table("t", layout=Layout("id", buckets=buckets))
+    table.replace(spark.range(20))
+    before = set(table.version().folders)
+    table.upsert(spark.range(1), ["id"])
+    (old,) = before.difference(table.version().folders)
+    assert warehouse.superseded_folders("t") == [f"{table.path}/{old}"]
 
 
 def test_stored_tables_can_be_queried_by_name(spark, warehouse):
