@@ -1,11 +1,12 @@
 """Jobs that decode fetched responses and set the unreadable ones aside."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.execution import materialize
+from ledgerlake.execution import materialize, run_together, staged
+from ledgerlake.files import Folder
 from ledgerlake.sinks.layout import Layout
 from ledgerlake.sinks.warehouse import Warehouse
 from ledgerlake.sources.company_pages import (
@@ -19,7 +20,8 @@ from ledgerlake.sources.company_pages import (
 from ledgerlake.sources.filing_documents import document_facts, latest_documents
 from ledgerlake.sources.price_pages import distinct_price_pages, page_bars
 from ledgerlake.sources.raw_tables import RawTables
-from ledgerlake.sources.responses import RESPONSE_FORMATS, rejected
+from ledgerlake.sources.response_files import CORRUPT, MISNAMED, read_response_files
+from ledgerlake.sources.responses import READABLE, RESPONSE_FORMATS, ResponseFormat, rejected
 
 
 def set_aside(responses: DataFrame, warehouse: Warehouse | None, name: str) -> DataFrame:
@@ -35,6 +37,42 @@ def set_aside(responses: DataFrame, warehouse: Warehouse | None, name: str) -> D
     return parsed
 
 
+def response_files_ingest(
+    spark: SparkSession, responses: str, output: str | None = None
+) -> DataFrame:
+    """Take a folder of fetched response files into the raw tables that the loads read.
+
+    ``sources.response_files`` describes the folder. Responses are added to the tables in ``output``
+    unless their id is there already, so a folder may be ingested again. Files that are not readable
+    go to the quarantine, and those that are corrupt or misnamed to no table. The result has a row
+    for every file.
+    """
+    if not Folder(spark, responses).has("."):
+        raise FileNotFoundError(f"there is no folder {responses}")
+    target = Warehouse(spark, output)
+    raw = RawTables(spark, target.folder)
+
+    def ingest(source: ResponseFormat) -> DataFrame:
+        files = staged(read_response_files(spark, responses, source))
+        whole = files.where(~F.col("status").isin(CORRUPT, MISNAMED) & F.isnotnull("fetched_at"))
+        raw.add_new(source.table, whole, [F.col("status") != READABLE, "path"])
+        return files
+
+    tables = run_together(spark, *(partial(ingest, source) for source in RESPONSE_FORMATS))
+    files = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
+    described = "source_table", "response_id", "status"
+    bad = files.where(F.col("status") != READABLE).select("path", *described)
+    target.quarantine("response_files", Layout("path")).replace_keys(files.select("path"), bad)
+    return files.select(
+        *described,
+        "cik",
+        F.lower("symbol").alias("symbol"),
+        *("page_kind", "page_span", "run_date", "batch_no", "fetched_at"),
+        F.octet_length("body").cast("long").alias("body_bytes"),
+        F.sha2("body", 256).alias("body_sha256"),
+    )
+
+
 def filing_docs_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Flatten each filer's newest document into typed facts of mapped concepts, and store them."""
     raw, warehouse = RawTables(spark, data_dir), Warehouse(spark, output)

@@ -1,8 +1,13 @@
 """The raw input tables and their declared schemas."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from ledgerlake.files import Folder
+from ledgerlake.operators.selection import first_per_key
 
 SCHEMAS = {
     "companies": """
@@ -54,3 +59,11 @@ class RawTables:
     def __getitem__(self, name: str) -> DataFrame:
         """A table under its declared schema; columns that its files lack are null."""
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+
+    def add_new(self, name: str, rows: DataFrame, preference: Sequence[Column | str]) -> None:
+        """Append one row for every id that a table lacks: the first by ``preference``."""
+        id_column, *others = StructType.fromDDL(SCHEMAS[name]).names
+        if Folder(self.spark, self.folder).has(f"{name}.parquet"):
+            rows = rows.join(self[name].select(id_column), id_column, "left_anti")
+        new = first_per_key(rows, [id_column], preference).select(id_column, *others)
+        new.write.parquet(self.path(name), "append")
