@@ -10,6 +10,7 @@ from ledgerlake.operators.screener import metric_values, named_cells
 from ledgerlake.sinks.layout import BY_SYMBOL, BY_SYMBOL_AND_DATE, BY_SYMBOL_AND_MONTH, Layout
 from ledgerlake.sinks.warehouse import Warehouse
 from ledgerlake.sources.raw_tables import RawTables
+from ledgerlake.streaming.changes import price_changes
 from ledgerlake.streaming.feeds import Delivery, Feed
 from ledgerlake.streaming.filings import merge_best_facts, update_activity
 from ledgerlake.streaming.pages import merge_screener_cells, replace_ratios, stored_ratios
@@ -33,6 +34,17 @@ def stream_price_upsert(
     return feed.drain(stream, lambda batch: merge_bars(batch, bars), bars).drop("fetched_at")
 
 
+def stream_price_change_feed(
+    spark: SparkSession, data_dir: str, output: str | None = None, delivery: Delivery = AS_DELIVERED
+) -> DataFrame:
+    """Turn a feed of bars into a feed of real changes: new days, and corrections however late.
+
+    Files are taken in the order of their modification times, which must be that of delivery.
+    """
+    feed = Feed(RawTables(spark, data_dir), Warehouse(spark, output), "live_changes", delivery)
+    return feed.append(price_changes(feed.read("price_bars")), "price_changes")
+
+
 def stream_monthly_prices(
     spark: SparkSession, data_dir: str, output: str | None = None, delivery: Delivery = AS_DELIVERED
 ) -> DataFrame:

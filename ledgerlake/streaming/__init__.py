@@ -1,7 +1,9 @@
 """Keeping tables current from feeds.
 
-No row may be lost for being late, so there are no watermarks, and state lives in warehouse tables
-instead of Spark's state store. Each batch is reduced and then merged by a rule that gives the same
+No row may be lost for being late, so there are no watermarks. A job whose result is a table keeps
+its state in warehouse tables. Each batch is reduced and then merged by a rule that gives the same
 result in any order and when applied twice. That makes batch boundaries irrelevant, and makes it
 harmless that the batch in flight at a stop is delivered again.
+
+The feed of changes must know what each bar replaces, and keeps that in Spark's state store.
 """

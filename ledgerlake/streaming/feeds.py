@@ -4,6 +4,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter
 
 from ledgerlake.execution import local_frame
 from ledgerlake.files import Folder, literal_path
@@ -52,14 +53,21 @@ class Feed:
         self, stream: DataFrame, apply_batch: Callable[[DataFrame], None], result: Table
     ) -> DataFrame:
         """Apply every batch after the last one that finished, and return the table ``result``."""
-        progress = f"{self._warehouse.folder}/_streams/{self._job}/checkpoint"
-        query = (
-            stream.writeStream.foreachBatch(lambda batch, _: apply_batch(batch))
-            .option("checkpointLocation", progress)
-            .trigger(availableNow=True)
-            .start()
-        )
-        query.awaitTermination()
+        self._run(stream.writeStream.foreachBatch(lambda batch, _: apply_batch(batch)))
         if not result.exists():
             apply_batch(local_frame(self.raw.spark, [], stream.schema.toDDL()))
         return result.read()
+
+    def append(self, stream: DataFrame, name: str) -> DataFrame:
+        """Add every new batch to a Parquet folder exactly once, and return all its rows.
+
+        Others can follow the folder as a stream of their own.
+        """
+        folder = f"{self._warehouse.folder}/{self._job}/{name}"
+        self._run(stream.writeStream.format("parquet").option("path", folder))
+        return self.raw.spark.read.schema(stream.schema).parquet(literal_path(folder))
+
+    def _run(self, writer: DataStreamWriter) -> None:
+        progress = f"{self._warehouse.folder}/_streams/{self._job}/checkpoint"
+        query = writer.option("checkpointLocation", progress).trigger(availableNow=True).start()
+        query.awaitTermination()

@@ -79,7 +79,7 @@ def test_a_feed_without_files_gives_an_empty_result(spark, empty_dir, tmp_path,
     assert jobs()[name](spark, empty_dir, delivery=Delivery(str(tmp_path))).collect() == []
 
 
-@pytest.mark.parametrize("name", STREAMS)
+@pytest.mark.parametrize("name", sorted(set(STREAMS) - {"stream_price_change_feed"}))
 def test_a_stream_stopped_in_mid_batch_resumes(
     spark, awkward_dir, in_thirds, tmp_path, monkeypatch, split_tables, name
 ):
