@@ -77,22 +77,26 @@ def metric_columns(metrics: DataFrame, names: Sequence[str]) -> DataFrame:
     )
 
 
-def field_columns(cells: DataFrame, fields: DataFrame) -> DataFrame:
-    """Each field of the cells with its ``column_no``, ``column_type`` and number of ``symbols``.
+def field_uses(cells: DataFrame, sign: int = 1) -> DataFrame:
+    """For each field, how many ``symbols`` have it and how many as ``texts``, times ``sign``."""
+    is_text = F.isnotnull("text") & ~F.col("is_numeric")
+    return (
+        cells.where(F.isnotnull("field_name"))
+        .groupBy("field_name")
+        .agg((F.count("*") * sign).alias("symbols"), (F.count_if(is_text) * sign).alias("texts"))
+    )
+
+
+def field_columns(uses: DataFrame, fields: DataFrame) -> DataFrame:
+    """Each of the ``field_uses`` with its ``column_no``, ``column_type`` and number of ``symbols``.
 
     Ranked fields come first and the rest by name. A column is of type double if all its values came
     as numbers, and text otherwise.
     """
-    is_numeric = F.bool_and(F.col("is_numeric") | F.isnull("text"))
-    column_type = F.when(is_numeric, "double").otherwise("string").alias("column_type")
+    column_type = F.when(F.col("texts") == 0, "double").otherwise("string").alias("column_type")
     column_no = F.row_number().over(Window.orderBy(*_column_order())).alias("column_no")
-    return (
-        cells.where(F.isnotnull("field_name"))
-        .groupBy("field_name")
-        .agg(column_type, F.count("*").alias("symbols"))
-        .join(fields, "field_name", "left")
-        .select("field_name", column_no, "column_type", "symbols")
-    )
+    ranked = uses.join(fields, "field_name", "left")
+    return ranked.select("field_name", column_no, column_type, "symbols")
 
 
 def wide_table(cells: DataFrame, columns: DataFrame, max_columns: int | None = None) -> DataFrame:

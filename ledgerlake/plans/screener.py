@@ -5,7 +5,7 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.execution import local_frame, materialize, run_together
+from ledgerlake.execution import local_frame, materialize
 from ledgerlake.functions.numbers import to_number
 from ledgerlake.operators.benchmarks import (
     STANDARD_SCREEN,
@@ -21,13 +21,13 @@ from ledgerlake.operators.descriptor_history import (
     intervals,
     observations,
 )
+from ledgerlake.operators.field_types import retyped_columns, run_kinds, type_history
 from ledgerlake.operators.screener import (
     LONG_COLUMNS,
-    cells_without_column,
     current_cells,
     field_columns,
+    field_uses,
     long_table,
-    melt,
     metric_values,
     named_cells,
     profiled_metrics,
@@ -36,6 +36,7 @@ from ledgerlake.operators.screener import (
 from ledgerlake.operators.screener_summary import approximate_quartiles, summary_statistics
 from ledgerlake.plans.ingest import set_aside
 from ledgerlake.sinks.layout import BY_SYMBOL, Layout
+from ledgerlake.sinks.screener import BY_METRIC, StoredScreener
 from ledgerlake.sinks.warehouse import Warehouse
 from ledgerlake.sources.raw_tables import RawTables
 from ledgerlake.sources.responses import SCREENER_BATCHES
@@ -49,33 +50,24 @@ def cells_of(raw: RawTables) -> DataFrame:
 
 
 def screener_load(
-    spark: SparkSession, data_dir: str, output: str | None = None, max_columns: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    max_columns: int | None = None,
+    refreshable: bool = False,
 ) -> DataFrame:
     """Upsert screener batches into one wide table, and rebuild its long form and statistics.
 
     All three are built from the stored cells, in which a symbol's latest run always wins, so
     batches may come late or twice. Every field gets a column, unless ``max_columns`` is given; the
-    cells of the rarest then go to the quarantine. The result lists all filled cells with their
-    column's position and type.
+    cells of the rarest then go to the quarantine. With ``refreshable``, the histograms that
+    ``screener_refresh`` needs are built now instead of on its first run. The result lists all
+    filled cells with their column's position and type.
     """
-    raw, warehouse = RawTables(spark, data_dir), Warehouse(spark, output)
-    fields, table = raw["screener_fields"], warehouse.table("screener_cells", layout=BY_SYMBOL)
-    batches = SCREENER_BATCHES.classify(raw["screener_batches"])
-    table.merge(batch_cells(set_aside(batches, warehouse, "screener_batches")), current_cells)
-    cells = named_cells(table.read(), fields)
-
-    def rebuild_wide() -> DataFrame:
-        columns = materialize(field_columns(cells, fields))
-        wide = warehouse.store("screener_wide", wide_table(cells, columns, max_columns))
-        others = warehouse.quarantine("screener_wide").replace(cells_without_column(cells, wide))
-        return melt(wide).union(others).join(columns, "field_name")
-
-    def rebuild_long() -> None:
-        metrics = long_table(cells, directory(raw["companies"]), fields)
-        stored = warehouse.store("screener_long", metrics)
-        warehouse.store("screener_statistics", summary_statistics(stored))
-
-    filled, _ = run_together(spark, rebuild_wide, rebuild_long)
+    stored, batches = _open(RawTables(spark, data_dir), Warehouse(spark, output), max_columns)
+    filled = stored.load(batch_cells(batches))
+    if refreshable:
+        stored.aggregate()
     number = to_number(F.col("text"))
     return filled.select(
         "symbol",
@@ -87,6 +79,42 @@ def screener_load(
     )
 
 
+def screener_refresh(
+    spark: SparkSession, data_dir: str, output: str | None = None, max_columns: int | None = None
+) -> DataFrame:
+    """Carry a new screener run through to the stored tables and statistics, without a rebuild.
+
+    The run's symbols lose their stored values and get the new ones, unless theirs are from a later
+    run. Other symbols keep their rows, so load anew after changing the fields or the directory. If
+    ``output`` has no screener, all runs but the latest are loaded first. The result has every group
+    of the statistics before or after, with the ``action`` taken on it and its ``old_median``.
+    """
+    stored, batches = _open(RawTables(spark, data_dir), Warehouse(spark, output), max_columns)
+    if not stored.exists():
+        is_latest = F.col("run_date") == batches.agg(F.max("run_date")).first()[0]
+        stored.load(batch_cells(batches.where(~is_latest)))
+        batches = batches.where(is_latest)
+    return stored.refresh(batch_cells(batches))
+
+
+def screener_schema_drift(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Infer each screener field's type run by run, and report new fields and widened types.
+
+    The current screener is also stored as ``screener_typed``, a wide table in the types that all
+    runs together allow, with dates as dates.
+    """
+    raw, warehouse = RawTables(spark, data_dir), Warehouse(spark, output)
+    fields = raw["screener_fields"]
+    cells = materialize(named_cells(batch_cells(_checked_batches(raw, warehouse)), fields))
+    history = warehouse.store("screener_schema_drift", type_history(run_kinds(cells)))
+    current = materialize(current_cells(cells))
+    columns = retyped_columns(field_columns(field_uses(current), fields), history)
+    warehouse.store("screener_typed", wide_table(current, columns), layout=BY_SYMBOL)
+    return history
+
+
 def screener_long(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the current screener as one number per company and metric, with its dimensions.
 
@@ -95,13 +123,14 @@ def screener_long(spark: SparkSession, data_dir: str, output: str | None = None)
     raw = RawTables(spark, data_dir)
     cells = materialize(cells_of(raw))
     metrics = long_table(cells, directory(raw["companies"]), raw["screener_fields"])
-    return Warehouse(spark, output).store("screener_long", metrics).select(*LONG_COLUMNS)
+    stored = Warehouse(spark, output).store("screener_long", metrics, layout=BY_SYMBOL)
+    return stored.select(*LONG_COLUMNS)
 
 
 def screener_statistics(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store summary statistics of every metric over 33 combinations of company dimensions."""
-    metrics = materialize(_profiled_metrics(RawTables(spark, data_dir)))
-    return Warehouse(spark, output).store("screener_statistics", summary_statistics(metrics))
+    statistics = summary_statistics(materialize(_profiled_metrics(RawTables(spark, data_dir))))
+    return Warehouse(spark, output).store("screener_statistics", statistics, layout=BY_METRIC)
 
 
 def screener_approx_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,5 +191,19 @@ def screener_descriptor_history(
     return history.read().withColumn("valid_to", F.nullif("valid_to", F.lit(STILL_VALID)))
 
 
+def _checked_batches(raw: RawTables, warehouse: Warehouse) -> DataFrame:
+    batches = SCREENER_BATCHES.classify(raw["screener_batches"])
+    return set_aside(batches, warehouse, "screener_batches")
+
+
+def _open(
+    raw: RawTables, warehouse: Warehouse, max_columns: int | None
+) -> tuple[StoredScreener, DataFrame]:
+    """The stored screener, and the delivered batches with the unreadable ones set aside."""
+    companies, fields = directory(raw["companies"]), raw["screener_fields"]
+    stored = StoredScreener(warehouse, companies, fields, max_columns)
+    return stored, _checked_batches(raw, warehouse)
+
+
 def _profiled_metrics(raw: RawTables) -> DataFrame:
     return profiled_metrics(cells_of(raw), directory(raw["companies"]))
