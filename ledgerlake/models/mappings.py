@@ -43,10 +43,10 @@ def unknown_figures(
         F.isnull("start_date").alias("is_balance"),
         *_fact_figure(),
     )
-    is_metric = F.col("item").isin(vocabulary.metric_names)
     from_titles = (
         vocabulary.resolve(page_figures, "title")
-        .where((F.col("statement_type") == UNKNOWN_STATEMENT) & ~is_metric)
+        .where(F.col("statement_type") == UNKNOWN_STATEMENT)
+        .join(vocabulary.metrics, "item", "left_anti")
         .join(listed_filers(companies), "symbol", "left")
         .selectExpr("'title'", "title", "page_kind = 'balance'", "cik", "header", "original_value")
     )
