@@ -3,6 +3,7 @@
 import argparse
 import datetime
 import inspect
+import json
 import logging
 from collections.abc import Callable, Mapping, Sequence
 
@@ -12,6 +13,7 @@ from ledgerlake.plans import (
     ingest,
     learning,
     market,
+    pages,
     prices,
     quality,
     ratios,
@@ -32,6 +34,7 @@ JOB_MODULES = (
     ratios,
     prices,
     screener,
+    pages,
     ingest,
     filings,
     fundamentals,
@@ -55,6 +58,7 @@ ARGUMENTS = {
     "data_dir": (str, "folder of the raw tables"),
     "output": (str, "warehouse folder to store tables in"),
     "source": (str, "folder to copy, or catalog:<name>"),
+    "responses": (str, "folder of fetched response files"),
     "lake": (str, "folder of the lake"),
     "run_id": (str, "name of this refresh; give it again to resume"),
     "stop_after": (str, "last load to run: statements, ratios, prices or screener"),
@@ -65,6 +69,10 @@ ARGUMENTS = {
     "keep_stored": (_yes_or_no, "yes to keep other companies, merged documents and merged pages"),
     "junk_labels": (_limit, "odd period labels above which a page is junk, or none"),
     "max_columns": (_limit, "most fields that get a column; by default all do"),
+    "refreshable": (_yes_or_no, "yes to prepare for screener_refresh now"),
+    "view": (str, "name of an ordered view"),
+    "page_size": (int, "rows on a page"),
+    "after": (json.loads, "sort values to continue after, as a JSON list"),
     "as_of": (datetime.date.fromisoformat, "last day of prices, as yyyy-MM-dd"),
     "since": (datetime.date.fromisoformat, "first screener run to merge, as yyyy-MM-dd"),
     "peers": (int, "peers per company"),
