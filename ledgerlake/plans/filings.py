@@ -1,5 +1,7 @@
 """Statement work on filings alone, filer by filer, one step at a time."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,11 +29,11 @@ from ledgerlake.sources.filing_documents import document_facts, latest_documents
 from ledgerlake.sources.raw_tables import RawTables
 
 
-def lines_of(raw: RawTables, by_filer: bool = False) -> DataFrame:
-    """Every filer's filed lines, partitioned by filer on request."""
+def lines_of(raw: RawTables, by_filer: bool = False, carry: Sequence[str] = ()) -> DataFrame:
+    """Every filer's filed lines, on request partitioned by filer and with more of their facts."""
     concept_map = raw["concept_map"]
     facts = mapped_facts(raw["filing_facts"], concept_map)
-    return filed_lines(facts, concept_map, by_filer=by_filer)
+    return filed_lines(facts, concept_map, by_filer=by_filer, carry=carry)
 
 
 def sifted_facts_of(raw: RawTables) -> DataFrame:
