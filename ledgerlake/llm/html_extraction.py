@@ -1,15 +1,12 @@
 """Extracting the main text of web pages from the slots that their host's template leaves open.
 
-Text that belongs to the template is never extracted. Of the slots, those that hold mostly links or
-the same few texts on all of a host's pages are furniture, like what the markup declares to be. The
-article is the element whose remaining slots hold the most prose.
+A first pass reduces the pages to outlines, from which each host's template and the statistics of
+its slots are aggregated. A second pass reads every page against those; see ``html_articles``.
 """
 
 import json
 from collections import Counter, defaultdict
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
-from math import sqrt
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -19,66 +16,24 @@ from pyspark.sql.types import StructType
 
 from ledgerlake.execution import materialize
 from ledgerlake.llm.batches import list_array, map_texts, readable, struct_array
-from ledgerlake.llm.html_templates import Template, TemplateRules, batch_templates, deduce_templates
-from ledgerlake.llm.html_tokens import KIND_MASK, OPEN, Element, Token, page_tokens
+from ledgerlake.llm.html_articles import Slot, article_text, page_identity, slot_id
+from ledgerlake.llm.html_templates import TemplateRules, batch_templates, deduce_templates
+from ledgerlake.llm.html_tokens import page_tokens
 from ledgerlake.operators.skew import lane_of, lanes_used, look_up
 
 HOST_PATTERN = r"^\s*(?:[^:/?#]+:)?//(?:[^/?#@]*@)?([^/?#]+)"
 
-# Tags that structure running text. Any other block element is a box that may hold an article.
-HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-PROSE_TAGS = HEADING_TAGS.union(
-    "blockquote dd dl dt figcaption figure hgroup li ol p pre ul".split()
-)
-
-# Tags, and beginnings of class names, by which pages declare their content.
-ARTICLE_TAGS = ("article", "main")
-ARTICLE_NAMES = ("article", "entry", "post", "story")
-
-# Tags whose texts may well recur in many articles.
-LABEL_TAGS = HEADING_TAGS | {"caption", "dt", "li", "td", "th"}
-
-# A slot is furniture above this share of characters in links, or below that of distinct texts.
-MAX_LINK_SHARE = 0.5
-MIN_VARIETY = 0.2
-
-# How much more prose weighs inside an article or main element, and right after the headline.
-DECLARED_BONUS = 3
-HEADLINE_BONUS = 2
-
-# A box counts as following the headline once a text in it is this long, unlike a byline.
-LEAD_CHARS = 80
-
 TOKEN_FIELDS = ("id", "element", "nth", "box", "chars", "link_chars")
 SLOT_FIELDS = ("slot", "box", "text", "chars", "link_chars", "is_first", "boxes")
 
 
-@dataclass(slots=True)
-class Slot:
-    """What a slot holds, on one page or on all pages of a host; ``boxes`` counts its containers."""
-
-    box: int
-    boxes: int
-    pages: int = 1
-    chars: int = 0
-    link_chars: int = 0
-    variety: float = 1.0
-
-    def is_links(self) -> bool:
-        """Whether it is mostly links."""
-        return self.link_chars > MAX_LINK_SHARE * self.chars
-
-    def weight(self) -> float:
-        """Its varied prose per page, discounted if that is scattered over boxes as comments are."""
-        return (self.chars - self.link_chars) * self.variety / sqrt(self.pages * self.boxes)
-
-
 def extract_articles(pages: DataFrame, rules: TemplateRules = TemplateRules()) -> DataFrame:
     """For every row of ``pages`` (``page_id``, ``url``, ``html``): ``page_id``, ``url``, ``text``.
 
     The text is the article's blocks in page order, one to a line, with character references decoded
     and white space collapsed. It is empty for null html and for a page that has only furniture.
-    Repeated rows and other copies of a page are all extracted, but count once towards a template.
+    Pages of any length and depth are read whole, and of boxes with equal claims the first is taken.
+    Repeated rows and other copies of a story are all extracted, but count once towards a template.
     A page whose URL is null, or whose host has too few pages, is judged by its own slots alone.
     """
     rows = pages.select(
@@ -95,112 +50,6 @@ def extract_articles(pages: DataFrame, rules: TemplateRules = TemplateRules()) -
     return look_up(rows, sites, ["host"]).mapInArrow(_extract, schema)
 
 
-def article_text(tokens: list[Token], template: Template, host_slots: dict[int, Slot]) -> str:
-    """The text that a page has in the slots of its article."""
-    elements = [token.element for token in tokens if token.id & KIND_MASK == OPEN]
-    repeats, furniture = Counter(element.role for element in elements), _furniture(elements)
-    gaps, _ = template.nest([token.id for token in tokens])
-    blocks = [
-        (token, _slot_id(gap, token.element.role))
-        for token, gap in zip(tokens, gaps, strict=True)
-        if token.text and gap is not None and token.element not in furniture
-    ]
-    slots = _page_slots(blocks, repeats) | host_slots
-    candidates = [element for element in elements if element not in furniture]
-    article = _find_article(candidates, [token for token, _ in blocks], slots, repeats)
-
-    inside = {article}
-    for element in candidates:
-        if element.parent in inside:
-            inside.add(element)
-    lines, headline = [], []
-    for token, slot in blocks:
-        if token.element in inside:
-            if _is_content(token, slots[slot], slot in host_slots):
-                lines.append(token.text)
-        elif token.element.tag == "h1" and not lines:
-            headline = [token.text]
-    return "\n".join(headline + lines)
-
-
-def _furniture(elements: Sequence[Element]) -> set[Element]:
-    """The elements in declared furniture, except for the headline in an article's own header."""
-    found = set()
-    for element in elements:
-        if element.is_furniture or element.parent in found:
-            found.add(element)
-    for headline in [element for element in found if element.tag == "h1"]:
-        wrappers = [element for element in headline.lineage() if element in found]
-        if wrappers[-1].parent.tag in ARTICLE_TAGS or wrappers[-1].name.startswith(ARTICLE_NAMES):
-            found.remove(headline)
-    return found
-
-
-def _page_slots(blocks: Sequence[tuple[Token, int]], repeats: Counter) -> dict[int, Slot]:
-    slots = {}
-    for token, slot in blocks:
-        if slot not in slots:
-            box = _box(token.element).role
-            slots[slot] = Slot(box, repeats[box])
-        slots[slot].chars += len(token.text)
-        slots[slot].link_chars += token.link_chars
-    return slots
-
-
-def _find_article(
-    elements: Sequence[Element], blocks: Sequence[Token], slots: dict[int, Slot], repeats: Counter
-) -> Element | None:
-    weights = defaultdict(float)
-    for slot in slots.values():
-        weights[slot.box] += 0 if slot.is_links() else slot.weight()
-    lead = _lead_box(blocks)
-
-    def merit(box: Element) -> tuple[float, int]:
-        is_declared = any(element.tag in ARTICLE_TAGS for element in box.lineage())
-        bonus = (DECLARED_BONUS if is_declared else 1) * (HEADLINE_BONUS if box is lead else 1)
-        return weights[box.role] * bonus, box.chars
-
-    boxes = [element for element in elements if weights.get(element.role)]
-    if not boxes:
-        return None
-    box = max(boxes, key=merit)
-    if declared := [element for element in box.lineage() if element.tag == "article"]:
-        return declared[0]
-    # A box among others like it is a section, a paragraph or a cell of the article.
-    is_one_text = any(len(token.text) == box.chars for token in blocks)
-    while repeats[box.role] > 1 and (box.name or box.tag == "section" or is_one_text):
-        box, is_one_text = box.parent, is_one_text and box.tag in ("td", "th")
-    return box
-
-
-def _lead_box(blocks: Sequence[Token]) -> Element | None:
-    has_headline = False
-    for token in blocks:
-        if has_headline and len(token.text) - token.link_chars >= LEAD_CHARS:
-            return _box(token.element)
-        has_headline |= token.element.tag == "h1"
-    return None
-
-
-def _is_content(token: Token, slot: Slot, is_known_to_host: bool) -> bool:
-    """Whether a text inside the article belongs to it; one page cannot condemn running text."""
-    element = token.element
-    is_running_text = element.tag in PROSE_TAGS and not element.name
-    if slot.is_links():
-        return is_running_text and not is_known_to_host and element.tag != "li"
-    return slot.variety >= MIN_VARIETY or is_running_text or element.tag in LABEL_TAGS
-
-
-def _box(element: Element) -> Element:
-    while element.tag in PROSE_TAGS:
-        element = element.parent
-    return element
-
-
-def _slot_id(gap: int, role: int) -> int:
-    return hash((gap, role))
-
-
 def _distinct_outlines(rows: DataFrame) -> DataFrame:
     """Reduce pages to the ids and sizes of their tokens, and their copies to one."""
     fields = ", ".join(f"{name}: long" for name in TOKEN_FIELDS)
@@ -215,16 +64,14 @@ def _distinct_outlines(rows: DataFrame) -> DataFrame:
 def _outlines(htmls: pa.Array) -> pa.Array:
     contents, owners, records = [], [], []
     for number, tokens in enumerate(map(page_tokens, htmls.to_pylist())):
-        furniture = _furniture([token.element for token in tokens if token.id & KIND_MASK == OPEN])
-        seen, content = defaultdict(int), []
+        seen = defaultdict(int)
         for token in tokens:
             seen[token.id] += 1
             sizes = 0, 0, 0
-            if token.text and token.element not in furniture:
-                content.append(token.id)
-                sizes = _box(token.element).role, len(token.text), token.link_chars
+            if token.text and not token.element.is_excluded:
+                sizes = token.element.box.role, len(token.text), token.link_chars
             records += token.id, token.element.role, seen[token.id], *sizes
-        contents.append(hash(tuple(content)))
+        contents.append(page_identity(tokens))
         owners += [number] * len(tokens)
     columns = np.array(records).reshape(-1, len(TOKEN_FIELDS)).T
     tokens = struct_array(**dict(zip(TOKEN_FIELDS, columns, strict=True)))
@@ -268,7 +115,7 @@ def _fillings_of(batch: pa.RecordBatch) -> pa.RecordBatch:
             template.nest(ids)[0], ids, roles, boxes, sizes, links, strict=True
         ):
             if chars and gap is not None:
-                slot = _slot_id(gap, role)
+                slot = slot_id(gap, role)
                 is_first = slot not in seen
                 seen.add(slot)
                 owners.append(row)

@@ -5,6 +5,7 @@ names on the path to it, and a text's id is a hash of its words and its element'
 """
 
 import re
+from collections import defaultdict
 from dataclasses import dataclass
 from html import unescape
 
@@ -35,15 +36,37 @@ IMPLIED_ENDS = {
     "tr": {"p", "td", "th", "tr"},
 }
 
-# Tags, and words in a class, id or role, by which pages declare what surrounds their content.
-FURNITURE_TAGS = frozenset("aside dialog footer form header label menu nav".split())
-FURNITURE_WORDS = frozenset(
-    """ad ads adsbygoogle advert advertisement advertising adverts banner breadcrumb breadcrumbs
-    comment comments complementary consent contentinfo cookie cookies copyright footer header
-    masthead menu modal nav navbar navigation newsletter notice pagination popup promo related
-    replies reply share sharing sidebar signup social sponsor sponsored subscribe widget""".split()
+# Tags that structure running text. Any other block element is a box that may hold an article.
+HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+PROSE_TAGS = HEADING_TAGS.union(
+    "blockquote dd dl dt figcaption figure hgroup li ol p pre ul".split()
 )
 
+# Tags by which pages declare their content, and tags and roles that declare what surrounds it.
+ARTICLE_TAGS = ("article", "main")
+FURNITURE_TAGS = frozenset("aside dialog footer header label menu nav".split())
+FURNITURE_ROLES = frozenset("banner complementary contentinfo dialog navigation search".split())
+
+# Words in a class or id that suggest furniture. The telling ones do so in any name. The ambiguous
+# ones, as in "share-price", do so only if the rest of the name is about layout.
+TELLING_WORDS = frozenset(
+    """ad ads adsbygoogle advert advertisement adverts breadcrumb breadcrumbs comment comments
+    consent cookie cookies footer masthead nav navbar newsletter pagination popup promo sidebar
+    signup sponsored subscribe""".split()
+)
+AMBIGUOUS_WORDS = frozenset(
+    """advertising banner copyright header menu modal navigation notice related replies reply share
+    sharing social sponsor widget""".split()
+)
+LAYOUT_WORDS = frozenset(
+    """area article articles bar block blog body bottom box button buttons container content entry
+    global icons inline inner item items left link links list main media page panel post posts
+    primary right section side site stories story text this title tools top wrap wrapper""".split()
+)
+
+# What the markup says against an element: nothing, a hint that can be overruled, or a declaration.
+UNMARKED, HINTED, EXCLUDED = range(3)
+
 MARKUP = re.compile(
     rf"""<!--.*?(?:-->|\Z)
     | <({UNRENDERED_TAGS})(?=[\s>])[^>]*+(?<!/)>.*?(?:</\1\s*>|\Z)
@@ -56,32 +79,32 @@ NAME_WORD = re.compile(r"[A-Z]?[a-z\d]+|[A-Z\d]+")
 INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 SERIAL_NUMBER = re.compile(r"[-_]\d+|\d{3,}")
 
-# A character reference with more digits than Python converts to a number.
-ABSURD_REFERENCE = re.compile(r"&#[0-9]{600,};?")
-
-# Browsers also stop nesting at such a depth; deeper elements only end blocks of text.
-MAX_DEPTH = 256
+# A character reference with more digits than any code point has, apart from leading zeros.
+LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 @dataclass(slots=True, eq=False)
 class Element:
-    """A block element. ``name`` is its first class, or else its id, without serial numbers."""
+    """A block element. ``name`` is its first class, or else its id, without serial numbers.
+
+    The counts take in all that it holds; ``titles`` are headlines and declared articles. Of it and
+    its ancestors, ``box`` is the nearest that is no prose, ``article`` the nearest article, and
+    ``wrapper`` the outermost that is taken for furniture.
+    """
 
     tag: str
     name: str
     role: int
     parent: "Element | None"
-    is_furniture: bool
+    mark: int = UNMARKED
     chars: int = 0
-    holds_title: bool = False
-
-    def lineage(self) -> list["Element"]:
-        """This element and its ancestors, innermost first."""
-        found, element = [], self
-        while element:
-            found.append(element)
-            element = element.parent
-        return found
+    link_chars: int = 0
+    titles: int = 0
+    box: "Element | None" = None
+    article: "Element | None" = None
+    wrapper: "Element | None" = None
+    is_declared: bool = False
+    is_excluded: bool = False
 
 
 @dataclass(slots=True)
@@ -111,107 +134,142 @@ def page_tokens(html: str) -> list[Token]:
 
 
 class _Reader:
-    """Builds the tokens of one page from its tags and texts."""
+    """Builds the tokens of one page from its tags and texts, in time linear at any depth."""
 
     def __init__(self):
-        self._open = [Element("body", "", 0, None, False)]
+        self._elements = [Element("body", "", 0, None)]
+        self._open, self._open_tags = self._elements[:], defaultdict(int)
         self._tokens = [Token(OPEN, self._open[0])]
         self._parts: list[str] = []
         self._link_chars, self._in_link = 0, False
-        self._muting: list[str] = []
+        # The inline element that is marked, once for each time that its tag is open.
+        self._marked: list[str] = []
+        self._mark, self._has_unmarked_text = UNMARKED, False
 
     def text(self, raw: str) -> None:
-        if not self._muting:
-            self._parts.append(unescape(ABSURD_REFERENCE.sub("\ufffd", raw)))
-            if self._in_link:
-                self._link_chars += len(self._parts[-1].strip())
+        if self._marked and self._mark == EXCLUDED:
+            return
+        text = unescape(LONG_REFERENCE.sub(r"&#\1", raw)) if "&" in raw else raw
+        self._parts.append(text)
+        self._has_unmarked_text |= not (self._marked or text.isspace()) and bool(text)
+        if self._in_link:
+            self._link_chars += len(text.strip())
 
     def start(self, tag: str, attributes: str) -> None:
         if tag in BLOCK_TAGS or tag == "hr":
             self._end_text()
             while self._open[-1].tag in IMPLIED_ENDS.get(tag, ("p",)):
                 self._close()
-            if tag != "hr" and len(self._open) < MAX_DEPTH:
+            if tag != "hr":
                 self._begin(tag, *_describe(tag, attributes))
         elif tag == "br":
             self._end_line()
         elif tag == "a":
             self._in_link = "href" in attributes.lower()
-        elif self._muting:
-            self._muting += [tag] * (tag == self._muting[0])
+        elif self._marked:
+            self._marked += [tag] * (tag == self._marked[0])
         elif tag not in VOID_TAGS and tag not in ("html", "body") and self._open[-1].tag != "pre":
-            _, is_furniture = _describe(tag, attributes)
-            self._muting = [tag] * (is_furniture and not attributes.endswith("/"))
+            _, self._mark = _describe(tag, attributes)
+            self._marked = [tag] * (self._mark != UNMARKED and not attributes.endswith("/"))
 
     def end(self, tag: str) -> None:
         if tag in BLOCK_TAGS:
             self._end_text()
-            if any(element.tag == tag for element in reversed(self._open)):
+            if self._open_tags[tag]:
                 while self._close().tag != tag:
                     continue
         elif tag == "a":
             self._in_link = False
-        elif tag in self._muting[:1]:
-            self._muting.pop()
+        elif tag in self._marked[:1]:
+            self._marked.pop()
 
     def finish(self) -> list[Token]:
-        """Close what is open, and clear the wrappers of the content of a misleading class name."""
+        """Close what is open, and let every element inherit from its parent."""
         self._end_text()
         while self._open:
             self._close()
-        total = self._tokens[0].element.chars
-        for element in (token.element for token in self._tokens if token.element.is_furniture):
-            if element.tag == "form" or element.tag not in FURNITURE_TAGS:
-                element.is_furniture = not (element.holds_title and 2 * element.chars > total)
+        page = page.box = self._elements[0]
+        for element in self._elements[1:]:
+            parent = element.parent
+            is_furniture = element.mark != UNMARKED and not _wraps_content(element, page)
+            element.box = parent.box if element.tag in PROSE_TAGS else element
+            element.article = element if element.tag == "article" else parent.article
+            element.wrapper = parent.wrapper or (element if is_furniture else None)
+            element.is_declared = parent.is_declared or element.tag in ARTICLE_TAGS
+            element.is_excluded = parent.is_excluded or element.mark == EXCLUDED
         return self._tokens
 
-    def _begin(self, tag: str, name: str, is_furniture: bool) -> None:
+    def _begin(self, tag: str, name: str, mark: int) -> None:
         parent = self._open[-1]
         role = _token_id(f"{tag} {name}", parent.role)
-        element = Element(tag, name, role, parent, is_furniture, 0, tag in ("h1", "main"))
+        element = Element(tag, name, role, parent, mark, titles=tag == "h1" or tag in ARTICLE_TAGS)
+        self._elements.append(element)
         self._open.append(element)
+        self._open_tags[tag] += 1
         self._tokens.append(Token(role | OPEN, element))
 
     def _close(self) -> Element:
         element = self._open.pop()
+        self._open_tags[element.tag] -= 1
         self._tokens.append(Token(element.role | CLOSE, element))
-        if element.parent:
+        if element.parent and element.mark != EXCLUDED:
             element.parent.chars += element.chars
-            element.parent.holds_title |= element.holds_title
+            element.parent.link_chars += element.link_chars
+        if element.parent and (element.mark != EXCLUDED or element.tag == "header"):
+            element.parent.titles += element.titles
         return element
 
     def _end_text(self) -> None:
         self._end_line()
-        self._muting = []
+        self._marked = []
 
     def _end_line(self) -> None:
+        """Emit the text so far. A hint on an inline element counts only if that fills the line."""
         if self._parts:
-            if text := " ".join("".join(self._parts).split()):
-                element = self._open[-1]
-                element.chars += len(text)
+            if self._has_unmarked_text:
+                element, text = self._open[-1], " ".join("".join(self._parts).split())
                 links = 0 if element.tag == "h1" else min(self._link_chars, len(text))
+                element.chars += len(text)
+                element.link_chars += links
                 text_id = _token_id(text, element.role) | TEXT
                 self._tokens.append(Token(text_id, element, text, links))
-            self._parts, self._link_chars = [], 0
+            self._parts, self._link_chars, self._has_unmarked_text = [], 0, False
+
+
+def _wraps_content(element: Element, page: Element) -> bool:
+    """Whether an element that is hinted at has the bulk of the page, and with it the article."""
+    has_bulk = 2 * (element.chars - element.link_chars) > page.chars - page.link_chars
+    has_article = element.titles > 0 if page.titles else element.tag == "form"
+    return element.mark == HINTED and has_bulk and has_article and not element.parent.article
 
 
-def _describe(tag: str, source: str) -> tuple[str, bool]:
-    """An element's name, and whether its markup declares it hidden or no part of the content."""
-    if not source:
-        return "", tag in FURNITURE_TAGS
+def _describe(tag: str, source: str) -> tuple[str, int]:
+    """An element's name, and what its markup says against it."""
+    if not source and tag != "form":
+        return "", EXCLUDED if tag in FURNITURE_TAGS else UNMARKED
     attributes = {key.lower(): value.strip("\"'") for key, value in ATTRIBUTE.findall(source)}
-    names = " ".join(attributes.get(key, "") for key in ("class", "id", "role")).split()
-    # In names such as "has-sidebar" the word is about something else than the element.
-    phrases = ([word.lower() for word in NAME_WORD.findall(name)] for name in names)
-    own = (words for words in phrases if not {"has", "with", "no", "tag", "category"} & {*words})
-    is_furniture = (
+    # The id of a heading or section usually just spells its title.
+    keys = ("class",) if tag in HEADING_TAGS else ("class", "id", "role")
+    names = " ".join(attributes.get(key, "") for key in keys).split()
+    mark = HINTED if tag == "form" or any(_is_hint(name, tag) for name in names) else UNMARKED
+    if (
         tag in FURNITURE_TAGS
-        or any(FURNITURE_WORDS.intersection(words) for words in own)
+        or attributes.get("role") in FURNITURE_ROLES
         or "hidden" in attributes
         or attributes.get("aria-hidden") == "true"
-        or bool(INVISIBLE_STYLE.search(attributes.get("style", "")))
-    )
-    return SERIAL_NUMBER.sub("", names[0]) if names else "", is_furniture
+        or INVISIBLE_STYLE.search(attributes.get("style", ""))
+    ):
+        mark = EXCLUDED
+    return SERIAL_NUMBER.sub("", names[0]) if names else "", mark
+
+
+def _is_hint(name: str, tag: str) -> bool:
+    words = {word.lower() for word in NAME_WORD.findall(name) if not word.isdigit()} - LAYOUT_WORDS
+    # In names such as "has-sidebar" the word is about something else than the element.
+    if not words or words & {"has", "with", "no", "tag", "category"}:
+        return False
+    is_telling = tag != "section" and not words.isdisjoint(TELLING_WORDS)
+    return is_telling or words <= TELLING_WORDS | AMBIGUOUS_WORDS
 
 
 def _token_id(text: str, seed: int) -> int:

@@ -1,14 +1,18 @@
 """Articles are extracted exactly, from made-up sites with and without telling markup."""
 
 import html
+import json
 import re
+from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerlake.execution import local_frame
 from ledgerlake.llm import jobs
-from ledgerlake.llm.html_extraction import article_text, extract_articles
-from ledgerlake.llm.html_templates import Template
+from ledgerlake.llm.html_articles import article_text
+from ledgerlake.llm.html_extraction import _distinct_outlines, extract_articles
+from ledgerlake.llm.html_templates import Template, TemplateRules, deduce_templates
 from ledgerlake.llm.html_tokens import page_tokens
 from ledgerlake.operators import skew
 from tests.llm.corpora import as_rows, prose, with_clashing_columns
@@ -121,6 +125,7 @@ def test_a_gap_is_told_by_its_place_in_all_enclosing_classes():
         ("</div>bare text<a href='cut", "bare text"),
         ("<div>" * 5000 + "deep", "deep"),
         ("&#" + "1" * 5000 + ";", "\ufffd"),
+        ("&#" + "0" * 5000 + "65;", "A"),
     ],
     ids=lambda value: value[:20],
 )
@@ -128,6 +133,113 @@ def test_markup_is_read_as_browsers_do(markup, text):
     assert alone(markup) == text
 
 
+ONE, TWO, THREE = (prose(seed, 30) for seed in range(3))
+MENU = '<nav><p>Home and <a href="/">away</a></p></nav>'
+FOOTER = f"<footer><p>{SMALL_PRINT}</footer>"
+
+PAGES = {
+    "deep": (f"{'<div>' * 5000}{MENU}<article><p>{ONE}</article>{FOOTER}{'</ul>' * 5000}", [ONE]),
+    "inline name": (
+        '<p>Closed at <span class="share-price">12.50</span>, up <b class="ad">5</b>.',
+        ["Closed at 12.50, up 5."],
+    ),
+    "inline advert": (f'<p>{ONE}<p><span class="ad">Buy now</span> ', [ONE]),
+    "ids that spell titles": (
+        f"""<article><p>{ONE}<section id="social-impact"><p>{TWO}</section>
+        <section id="cookie-dough"><p>Knead.</section><h2 id="related-work">Related work</h2>
+        <p>{THREE}<h2 id="comments">On comments</h2><p class="share-price">12.50</article>""",
+        [ONE, TWO, "Knead.", "Related work", THREE, "On comments", "12.50"],
+    ),
+    "furniture inside": (
+        f"""<article><p>{ONE}<div class="ad-leaderboard"><p>{TWO}</div><p class="share-bar">Share
+        <form><p>Write to us</form><ul class="x"><li><a href="/">More</a></ul></article>""",
+        [ONE],
+    ),
+    "page-wide form": (f"<form>{MENU}<div><p>{ONE}<p>{TWO}</div>{FOOTER}</form>", [ONE, TWO]),
+    "article in a form": (f"<form>{MENU}<article><p>Short.</article></form>", ["Short."]),
+    "header of a section": (
+        f"<article><p>{ONE}<section><header><h2>Part</h2></header><p>{TWO}</section></article>",
+        [ONE, "Part", TWO],
+    ),
+    "linked list item": (
+        f'<article><p>{ONE}<ul><li>a<li><a href="/r">The full report</a></ul></article>',
+        [ONE, "a", "The full report"],
+    ),
+    "links between paragraphs": (
+        f'<ul><li><a href="/">Home</a></ul><p>{ONE}<ul><li><a href="/r">Report</a></ul><p>{TWO}',
+        [ONE, "Report", TWO],
+    ),
+    "lead after the headline": (
+        f'<h1>Hi</h1><div>By Ba</div><div class="a"><p>{ONE}</div><div><p>{TWO}<p>{THREE * 3}',
+        ["Hi", ONE, TWO, THREE * 3],
+    ),
+    "lead beside the body": (
+        f'<div><div class="a"><p>{ONE}</div><div class="b"><p>{TWO}<p>{THREE}</div></div>',
+        [ONE, TWO, THREE],
+    ),
+    "long lead": (
+        f'<div><h1>Hi</h1><div class="a"><p>{ONE}</div><div class="b"><p>{TWO}<p>End.</div></div>',
+        ["Hi", ONE, TWO, "End."],
+    ),
+    "tie": ('<div class="a"><p>First.</div><div class="b"><p>Later.</div>', ["First."]),
+}
+
+
+@pytest.mark.parametrize("case", PAGES)
+def test_the_whole_article_is_kept_and_nothing_else(case):
+    markup, lines = PAGES[case]
+    assert alone(markup).split("\n") == lines
+
+
+def test_a_template_takes_neither_the_story_nor_its_headings(spark):
+    def paragraphs(texts):
+        return "".join(f"<p>{text}</p>" for text in texts)
+
+    def recipe(n):
+        lines = [f"Dish {n}", "Ingredients", "Salt", prose(n, 3), "Method", prose(n + 9, 30)]
+        layout = """<article><h1>{}</h1><h2>{}</h2><ul><li>{}<li>{}</ul><h2>{}</h2><p>{}</p>
+            <h2>See also</h2><ul class="x"><li><a href="/">All dishes</a></ul></article>"""
+        return layout.format(*lines), lines
+
+    story = paragraphs([ONE, TWO])
+    sites = {
+        "counter": lambda n: (f"<div>{story}</div><div class='x'>Read {n} times</div>", [ONE, TWO]),
+        "teaser": lambda n: (f"<article>{story}</article><div>{prose(n + 7, 30)}", [ONE, TWO]),
+        "recipes": recipe,
+        "misnamed": lambda n: (
+            f"<p>Day {n}<div class='sidebar'>{paragraphs(article(n)[1:])}</div>",
+            article(n)[1:],
+        ),
+    }
+    made = {(n, f"http://{host}/{n}"): page(n) for host, page in sites.items() for n in range(3)}
+    found = extract_articles(pages(spark, [(*key, markup) for key, (markup, _) in made.items()]))
+    assert {row[:2]: row.text.split("\n") for row in found.collect()} == {
+        key: lines for key, (_, lines) in made.items()
+    }
+
+
+def test_classes_are_the_tokens_with_equal_occurrence_vectors(spark):
+    markups = [opaque_page(number) for number in range(20)]
+    counts = [Counter(token.id for token in page_tokens(markup)) for markup in markups]
+    plain, signed = defaultdict(set), defaultdict(set)
+    for token in set().union(*counts):
+        vector = tuple(page[token] for page in counts)
+        if sum(map(bool, vector)) >= 4:
+            plain[vector].add(token)
+    rows = local_frame(spark, [("a", 0, m) for m in markups], "host string, lane int, html string")
+    template = deduce_templates(_distinct_outlines(rows), TemplateRules()).first()
+    for token in json.loads(template.classes):
+        signed[token["vector"]].add(token["id"])
+    assert len(plain) > 3
+    assert set(map(frozenset, signed.values())) == set(map(frozenset, plain.values()))
+
+
+def test_the_sample_needs_no_telling_class_names(spark, tiny_dir):
+    sample = jobs.table(spark, tiny_dir, "pages")
+    scrambled = sample.withColumn("html", F.regexp_replace("html", 'class="', 'class="zq'))
+    assert as_rows(extract_articles(scrambled)) == as_rows(extract_articles(sample))
+
+
 def test_nulls_long_pages_and_repeated_rows(spark):
     long = [f"Line {number}." for number in range(20_000)]
     rows = [(1, "http://a.example", None), (2, "http://a.example", ""), (None, None, "<p>x")]
