@@ -8,40 +8,23 @@ value each time, and different names must stay different.
 A Bloom filter of bounded size keeps windows that no item has out of the join. It never hides a
 match, and the benchmark itself is not collected.
 
-A stock phrase, which many items share, would pair every document that uses it with all of them. If
-an item's stock phrases are together too little for a leak, any leak of it has some other window
-too. They are then looked for only in the documents that have one, which loses no leak. The same
-goes for every stock phrase of slots alone, such as a row of numbers, since a leak needs words.
+Copies of an item are joined once, as a class. A stock phrase, such as an instruction that many
+items share, would still pair every document that uses it with all of them. It is no leak by itself,
+and is looked for only in the documents that have another window of the same item.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from ledgerlake.execution import materialize, shuffled_lookup
-from ledgerlake.llm.batches import blocks, readable, struct_array
-from ledgerlake.llm.characters import window_hashes
-from ledgerlake.llm.question_templates import NAME, WORD, Canonicaliser, Tokens
+from ledgerlake.llm.benchmark_index import WINDOW_KEY, BenchmarkIndex, span_of
+from ledgerlake.llm.question_templates import NAME
 from ledgerlake.llm.rows import row_key, rows_without
 from ledgerlake.operators.skew import join_groups, lane_of, lanes_used
 
-WINDOW_FIELDS = """
-    window_hash long, is_template boolean, position long, n_tokens long, start long, end long,
-    width int, slots array<struct<position: long, type: tinyint, value: long>>"""
-
-WINDOW_KEY = ("window_hash", "is_template", "width")
-
-# A window is a stock phrase if the benchmark has it more often than this.
-STOCK_USES = 8
-
-FILTER_BITS_PER_WINDOW = 256
-MAX_FILTER_BITS = 1 << 28
-
 # Up to this many benchmark tokens in all windows are broadcast; more are joined in lanes.
 MAX_BROADCAST_TOKENS = 1_000_000
 
@@ -51,9 +34,13 @@ class LeakRules:
     """When a document counts as holding an item.
 
     It does if one alignment covers ``min_tokens`` of the item's tokens in a row, or if all its
-    alignments together cover ``min_coverage`` of them. An item shorter than ``window`` is a single
-    window. Either way, what is covered must have ``min_words`` tokens outside slots, in whichever
-    windows they lie; with fewer it is too unspecific.
+    alignments together cover ``min_coverage`` of them. In scripts without spaces each character is
+    a token, and a row must be longer in proportion. An item shorter than ``window`` is one window.
+
+    What is covered must have ``min_words`` tokens outside slots. An item with fewer tokens in all
+    counts only verbatim, where it fills whole sentences or lines. Likewise ``min_words`` must lie
+    outside stock phrases, the windows that the benchmark has more than ``stock_uses`` times apart
+    from copies. If the item has fewer such tokens all are needed, and if none, the whole item.
     """
 
     window: int = 8
@@ -61,6 +48,7 @@ class LeakRules:
     min_tokens: int = 13
     min_coverage: float = 0.7
     min_consistency: float = 0.9
+    stock_uses: int = 8
 
 
 def benchmark_leaks(
@@ -73,7 +61,17 @@ def benchmark_leaks(
     points that span the matches. On both sides, rows that repeat id and text count once, a null id
     is reported as null, and null or empty texts match nothing.
     """
-    return _leaks(docs, benchmark, rules).select("row_key.doc_id", "leak.*")
+    index = BenchmarkIndex(benchmark, rules.window, rules.stock_uses)
+    is_template, is_as_worded = F.col("item_key.is_template"), F.expr("item_key.wording = wording")
+    is_member = F.expr("item_key.pattern = pattern") & (is_template | is_as_worded)
+    leak = _leak(F.col("item"), F.col("reparameterised") | ~is_as_worded)
+    return (
+        _class_leaks(docs, index, rules)
+        .join(shuffled_lookup(index.members.drop("text")), is_member)
+        .groupBy("row_key", "item")
+        .agg(F.max_by(leak, F.struct("coverage", ~is_template)).alias("leak"))
+        .select("row_key.doc_id", "leak.*")
+    )
 
 
 def flag_contaminated(
@@ -81,12 +79,22 @@ def flag_contaminated(
 ) -> DataFrame:
     """For every row of ``docs``: ``doc_id``, ``contaminated``, ``n_items``, and its best leak.
 
-    That is the one of ``benchmark_leaks`` with the highest coverage, then the smallest item id. Its
-    columns are null for a clean document, except that the coverage is zero.
+    That is the one of ``benchmark_leaks`` with the highest coverage, then a verbatim one, then that
+    with the smallest item id. Its columns are null for a clean document, except that the coverage
+    is zero. Copies of an item are counted without being listed.
     """
-    best = F.min_by("leak", F.struct(-F.col("leak.coverage"), "leak")).alias("leak")
-    leaks = _leaks(docs, benchmark, rules)
-    found = leaks.groupBy("row_key").agg(F.count("*").alias("n_items"), best)
+    leaks = _class_leaks(docs, BenchmarkIndex(benchmark, rules.window, rules.stock_uses), rules)
+    is_template, size, first = (F.col(f"item_key.{f}") for f in ("is_template", "size", "item"))
+    leak = _leak(first, F.col("reparameterised")).alias("leak")
+    ranked = F.struct(-F.col("coverage"), is_template, first, leak)
+    # A class of templates takes in the verbatim classes of its items.
+    members = F.coalesce(F.max(F.when(is_template, size)), F.sum(size))
+    found = (
+        leaks.groupBy("row_key", "item_key.pattern")
+        .agg(members.alias("members"), F.min(ranked).alias("best"))
+        .groupBy("row_key")
+        .agg(F.sum("members").alias("n_items"), F.min("best")["leak"].alias("leak"))
+    )
     return (
         docs.select(row_key())
         .join(found, "row_key", "left")
@@ -99,107 +107,60 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()
 ) -> DataFrame:
     """The rows of ``docs`` that hold no item, with all columns; repeated clean rows all stay."""
-    return rows_without(docs, _leaks(docs, benchmark, rules).select("row_key"))
-
-
-class WindowFilter:
-    """A Bloom filter with two probes over the ``window_hash`` of ``count`` windows."""
+    leaks = _class_leaks(docs, BenchmarkIndex(benchmark, rules.window, rules.stock_uses), rules)
+    return rows_without(docs, leaks.select("row_key").distinct())
 
-    def __init__(self, windows: DataFrame, count: int):
-        bits = min(FILTER_BITS_PER_WINDOW << count.bit_length(), MAX_FILTER_BITS)
-        self._mask = bits - 1
-        halves = F.array("window_hash", F.shiftrightunsigned("window_hash", 32))
-        cells = (
-            windows.select(F.explode(halves).alias("probe"))
-            .groupBy(F.shiftright(F.col("probe").bitwiseAND(self._mask), 6))
-            .agg(F.bit_or(F.expr("shiftleft(1L, int(probe & 63))")))
-            .toArrow()
-        )
-        self._cells = np.zeros(bits // 64, np.int64)
-        self._cells[cells[0].to_numpy()] = cells[1].to_numpy()
 
-    def candidates(self, hashes: np.ndarray) -> np.ndarray:
-        """The positions of the hashes that may be in the filter."""
-        passed = np.flatnonzero(self._has(hashes))
-        return passed[self._has(hashes[passed] >> 32)]
+def _leak(item: Column, is_changed: Column) -> Column:
+    fields = item["doc_id"].alias("item_id"), "coverage", is_changed.alias("reparameterised")
+    return F.struct(*fields, "start", "end")
 
-    def _has(self, probes: np.ndarray) -> np.ndarray:
-        return self._cells[(probes & self._mask) >> 6] >> (probes & 63) & 1 == 1
 
-
-def _leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> DataFrame:
-    consistent = _alignments(_hits(docs, benchmark, rules)).where(
+def _class_leaks(docs: DataFrame, index: BenchmarkIndex, rules: LeakRules) -> DataFrame:
+    """One row for each document ``row_key`` and class of items ``item_key`` that it holds."""
+    consistent = _alignments(_hits(docs, index, rules)).where(
         _consistency(F.col("bindings")) >= rules.min_consistency
     )
     is_changed = F.exists("bindings", lambda slot: slot.original != slot.found)
-    has_run = _has_run("covered", rules) & _is_specific("covered", "bindings", rules)
-    word = F.when(~F.array_contains("bindings.position", F.col("position")), F.col("position"))
-    readings = (
-        consistent.withColumns({"has_run": has_run, "is_changed": is_changed})
-        .withColumn("position", F.explode("covered"))
-        .groupBy("row_key", "item_key", "is_template", "n_tokens")
-        .agg(
-            (F.size(F.collect_set("position")) / F.col("n_tokens")).alias("coverage"),
-            F.size(F.collect_set(word)).alias("n_words"),
-            F.bool_or("has_run").alias("has_run"),
-            F.bool_or("is_changed").alias("reparameterised"),
-            F.min("start").alias("start"),
-            F.max("end").alias("end"),
-        )
-        .where(F.col("has_run") | (F.col("coverage") >= rules.min_coverage))
-        .where(F.col("n_words") >= rules.min_words)
+    has_run = _has_run(rules) & (F.size("covered") - F.size("bindings") >= rules.min_words)
+    words = F.array_except("covered", "bindings.position")
+    readings = consistent.groupBy("row_key", "item_key", "n_tokens", "n_own").agg(
+        (F.size(_union(F.col("covered"))) / F.col("n_tokens")).alias("coverage"),
+        F.size(_union(words)).alias("words_covered"),
+        F.size(_union(F.col("own"))).alias("own_covered"),
+        F.bool_or(has_run).alias("has_run"),
+        F.bool_or(is_changed).alias("reparameterised"),
+        F.min("start").alias("start"),
+        F.max("end").alias("end"),
+    )
+    is_whole, is_verbatim = F.col("coverage") == 1, ~F.col("item_key.is_template")
+    own_needed = F.greatest(F.least("n_own", F.lit(rules.min_words)), F.lit(1))
+    is_enough_of_a_part = (
+        (F.col("has_run") | (F.col("coverage") >= rules.min_coverage))
+        & (F.col("own_covered") >= own_needed)
+        & (is_verbatim | F.col("reparameterised"))
     )
-    item_id = F.col("item_key.doc_id").alias("item_id")
-    leak = F.struct(item_id, "coverage", "reparameterised", "start", "end")
-    fuller_reading = F.max_by(leak, F.struct("coverage", ~F.col("is_template")))
-    return readings.groupBy("row_key", "item_key").agg(fuller_reading.alias("leak"))
+    is_specific = is_verbatim | (F.col("words_covered") >= rules.min_words)
+    return readings.where(is_specific & (is_whole | is_enough_of_a_part))
 
 
-def _hits(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> DataFrame:
+def _hits(docs: DataFrame, index: BenchmarkIndex, rules: LeakRules) -> DataFrame:
     """The pairs of equal windows that can be part of a leak, as structs ``doc`` and ``item``."""
-    questions = benchmark.select("item_id", "text").toDF("doc_id", "text").distinct()
-    items = materialize(_windows(questions, rules))
-    uses = items.groupBy(*WINDOW_KEY).count()
-    sizes = uses.groupBy("width").agg(F.sum("count"), F.max("count")).collect()
-    count, widths = sum(total for _, total, _ in sizes), sorted(width for width, _, _ in sizes)
-    is_small = count * rules.window <= MAX_BROADCAST_TOKENS
-    probes = _nested(_windows(docs, rules, widths, WindowFilter(items, count)), "doc")
+    is_small = index.count * rules.window <= MAX_BROADCAST_TOKENS
+    items = _nested(index.windows, "item")
+    probes = _nested(index.probes(docs, rules.min_words), "doc")
     probes = probes.select("*", lane_of("doc_key", "doc.position"))
-    if all(most <= STOCK_USES for _, _, most in sizes):
-        return _join_index(probes, _nested(items, "item"), WINDOW_KEY, is_small)
-
-    probes, stock = materialize(probes), materialize(_deferrable_windows(items, rules))
-    telling = items.join(stock, ["row_key", "is_template", "position"], "left_anti")
-    telling = _nested(telling.select(items.columns), "item")
-    hits = materialize(_join_index(probes, telling, WINDOW_KEY, is_small))
-    suspects = hits.select("doc_key", "item_key", "is_template", lane_of("doc_key")).distinct()
-    sought = _join_index(suspects, _nested(stock, "item"), ["item_key", "is_template"], is_small)
+    if not index.has_stock:
+        return _join_index(probes, items, WINDOW_KEY, is_small)
+
+    probes, is_seed = materialize(probes), F.col("item.is_seed")
+    hits = materialize(_join_index(probes, items.where(is_seed), WINDOW_KEY, is_small))
+    suspects = hits.select("doc_key", "item_key", lane_of("doc_key")).distinct()
+    sought = _join_index(suspects, items.where(~is_seed), ["item_key"], is_small)
     found = probes.join(shuffled_lookup(sought.drop("lane")), [*WINDOW_KEY, "doc_key"])
     return hits.unionByName(found)
 
 
-def _deferrable_windows(items: DataFrame, rules: LeakRules) -> DataFrame:
-    """Each item's stock phrases, or just those without words if together they could leak it."""
-    laned = items.select("*", lane_of("row_key", "position"))
-    uses = laned.groupBy(*WINDOW_KEY).agg(F.count("*").alias("uses"), lanes_used())
-    stock = join_groups(laned, uses, WINDOW_KEY).where(F.col("uses") > STOCK_USES)
-    coverage = F.size("covered") / F.col("n_tokens")
-    is_enough = _has_run("covered", rules) | (coverage >= rules.min_coverage)
-    could_leak = is_enough & _is_specific("covered", "filled", rules)
-    return (
-        stock.groupBy("row_key", "is_template", "n_tokens")
-        .agg(
-            _covered("position"),
-            _union(F.col("slots.position")).alias("filled"),
-            F.collect_list(F.struct(*items.columns)).alias("windows"),
-        )
-        .withColumn("could_leak", could_leak)
-        .select("could_leak", F.inline("windows"))
-        .where(~F.col("could_leak") | (F.size("slots") == F.col("width")))
-        .drop("could_leak")
-    )
-
-
 def _nested(windows: DataFrame, side: str) -> DataFrame:
     own_key = F.col("row_key").alias(f"{side}_key")
     return windows.select(*WINDOW_KEY, own_key, F.struct("*").alias(side))
@@ -214,25 +175,16 @@ def _join_index(rows: DataFrame, index: DataFrame, key: Sequence[str], is_small:
     return join_groups(rows, shuffled_lookup(probed), key).where(F.isnotnull("item"))
 
 
-def _covered(first: str) -> Column:
-    """Aggregate the windows that begin at ``first`` to the ascending positions of their tokens."""
-    return _union(F.sequence(first, F.col(first) + F.col("width") - 1)).alias("covered")
-
-
 def _union(arrays: Column) -> Column:
     return F.sort_array(F.array_distinct(F.flatten(F.collect_set(arrays))))
 
 
-def _has_run(covered: str, rules: LeakRules) -> Column:
-    reach = rules.min_tokens - 1
-    run_starts = F.filter(covered, lambda first, i: F.get(covered, i + reach) == first + reach)
+def _has_run(rules: LeakRules) -> Column:
+    reach = F.round(rules.min_tokens * F.col("n_tokens") / F.col("n_words")).cast("int") - 1
+    run_starts = F.filter("covered", lambda first, i: F.get("covered", i + reach) == first + reach)
     return F.size(run_starts) > 0
 
 
-def _is_specific(covered: str, slots: str, rules: LeakRules) -> Column:
-    return F.size(covered) - F.size(slots) >= rules.min_words
-
-
 def _alignments(hits: DataFrame) -> DataFrame:
     """Gather the distinct hits of each shift, which are at most as many as the item's windows."""
 
@@ -243,11 +195,11 @@ def _alignments(hits: DataFrame) -> DataFrame:
     return hits.groupBy(
         F.col("doc_key").alias("row_key"),
         "item_key",
-        F.col("item.n_tokens").alias("n_tokens"),
-        "is_template",
+        *(F.col(f"item.{name}").alias(name) for name in ("n_tokens", "n_words", "n_own")),
         (F.col("doc.position") - F.col("item.position")).alias("shift"),
     ).agg(
-        _covered("item.position"),
+        _union(span_of("item.position")).alias("covered"),
+        _union(F.col("item.own")).alias("own"),
         _union(F.zip_with("item.slots", "doc.slots", binding)).alias("bindings"),
         F.min("doc.start").alias("start"),
         F.max("doc.end").alias("end"),
@@ -264,68 +216,3 @@ def _consistency(bindings: Column) -> Column:
 
     broken = F.filter(bindings, lambda slot: F.exists(bindings, lambda e: contradicts(slot, e)))
     return 1 - F.size(broken) / F.greatest(F.size(bindings), F.lit(1))
-
-
-def _windows(
-    docs: DataFrame,
-    rules: LeakRules,
-    widths: list[int] | None = None,
-    wanted: WindowFilter | None = None,
-) -> DataFrame:
-    """The windows that items are indexed by, or those of ``widths`` that pass ``wanted``."""
-    canonicaliser = Canonicaliser()
-    if widths is None:
-        widths = list(range(rules.min_words, rules.window + 1))
-
-    def chosen(tokens: Tokens, hashes: np.ndarray, width: int) -> np.ndarray:
-        if wanted:
-            return wanted.candidates(hashes)
-        lengths = np.bincount(tokens.texts)[tokens.texts[: len(hashes)]]
-        return np.flatnonzero(np.minimum(lengths, rules.window) == width)
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in (batch[rows] for batch in batches for rows in blocks(batch["text"])):
-            for is_template, tokens in zip((False, True), canonicaliser.read(block["text"])):
-                for width in widths:
-                    hashes = window_hashes(tokens.template(), width).view(np.int64)
-                    members = _members(tokens, chosen(tokens, hashes, width), width)
-                    if len(members):
-                        yield _window_batch(block["row_key"], tokens, hashes, members, is_template)
-
-    keyed = docs.select(row_key(), readable("text").alias("text"))
-    schema = StructType([keyed.schema["row_key"], *StructType.fromDDL(WINDOW_FIELDS)])
-    return keyed.mapInArrow(cut, schema.toNullable())
-
-
-def _members(tokens: Tokens, firsts: np.ndarray, width: int) -> np.ndarray:
-    """A row of token numbers for each window that lies in one text."""
-    members = firsts[:, None] + np.arange(width)
-    return members[tokens.texts[firsts] == tokens.texts[members[:, -1]]]
-
-
-def _window_batch(
-    keys: pa.Array, tokens: Tokens, hashes: np.ndarray, members: np.ndarray, is_template: bool
-) -> pa.RecordBatch:
-    firsts, texts = members[:, 0], tokens.texts[members[:, 0]]
-    text_firsts = np.searchsorted(tokens.texts, np.arange(len(keys) + 1))
-    is_slot = tokens.types[members] != WORD
-    filled = members[is_slot]
-    slots = struct_array(
-        position=filled - text_firsts[tokens.texts[filled]],
-        type=tokens.types[filled],
-        value=tokens.values[filled].view(np.int64),
-    )
-    slot_offsets = np.cumulative_sum(is_slot.sum(1), include_initial=True)
-    return pa.record_batch(
-        {
-            "row_key": keys.take(texts),
-            "window_hash": hashes[firsts],
-            "is_template": np.full(len(firsts), is_template),
-            "position": firsts - text_firsts[texts],
-            "n_tokens": np.diff(text_firsts)[texts],
-            "start": tokens.starts[firsts],
-            "end": tokens.ends[members[:, -1]],
-            "width": np.full(len(firsts), members.shape[1], np.int32),
-            "slots": pa.ListArray.from_arrays(slot_offsets, slots),
-        }
-    )

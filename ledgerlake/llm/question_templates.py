@@ -1,6 +1,6 @@
 """Reducing text to templates, in which numbers, names and units are typed placeholders."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -36,18 +36,44 @@ UNIT_SYMBOLS = """
 # Signs that are a unit on either side of a numeral.
 UNIT_SIGNS = "$€£¥₹%°"
 
+# Where the scripts without spaces begin and end: Thai and Lao, Myanmar, Khmer, kana, Han, Han for
+# compatibility, half-width kana, and the further planes of Han.
+UNSPACED_RANGES = [
+    (0x0E00, 0x0F00),
+    (0x1000, 0x10A0),
+    (0x1780, 0x1800),
+    (0x3005, 0x3100),
+    (0x3400, 0xA000),
+    (0xF900, 0xFB00),
+    (0xFF66, 0xFFA0),
+    (0x20000, 0x34000),
+]
+CHARACTERS_PER_WORD = 2
+
 UNIT_FORMS = {form: unit for unit in UNIT_WORDS for form in (unit, f"{unit}s")} | IRREGULAR_UNITS
 
 
 @dataclass(frozen=True)
 class Tokens:
-    """The tokens of a block of texts: their text, span in it, type, and the hash of their value."""
+    """The tokens of ``n_texts`` texts: their text, span in it, type, and a hash of their value."""
 
+    n_texts: int
     texts: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
     types: np.ndarray
     values: np.ndarray
+    opens_sentence: np.ndarray
+    is_unspaced: np.ndarray
+
+    def text_bounds(self) -> np.ndarray:
+        """The first token of each text, and then the number of all tokens."""
+        return np.searchsorted(self.texts, np.arange(self.n_texts + 1))
+
+    def word_counts(self) -> np.ndarray:
+        """About how many words each text has."""
+        shares = np.where(self.is_unspaced, 1 / CHARACTERS_PER_WORD, 1)
+        return np.bincount(self.texts, shares, self.n_texts)
 
     def template(self) -> np.ndarray:
         """A hash of each token that for slots tells only the type."""
@@ -72,11 +98,15 @@ class Canonicaliser:
         Names or number words that are joined by a single space or hyphen fill one slot.
         """
         characters = Characters(texts)
-        starts, ends = _token_spans(characters)
+        is_unspaced = _unspaced_letters(characters)
+        starts, ends = _token_spans(characters, is_unspaced)
         owners, values = characters.text_at[starts], characters.hashes(starts, ends)
         origins = characters.text_starts[owners]
         plain = np.full(len(starts), WORD, np.int8)
-        literal = Tokens(owners, starts - origins, ends - origins, plain, values)
+        opens = np.zeros(len(starts) + 1, bool)
+        opens[np.searchsorted(starts, np.append(0, characters.sentence_ends()))] = True
+        spans = starts - origins, ends - origins
+        literal = Tokens(len(texts), owners, *spans, plain, values, opens[:-1], is_unspaced[starts])
 
         first, last = characters.kinds[starts], characters.kinds[ends - 1]
         types, values = plain.copy(), values.copy()
@@ -87,8 +117,7 @@ class Canonicaliser:
         is_joined = np.isin(characters.points[ends[:-1]], (ord(" "), ord("-")))
         is_joined &= (starts[1:] == ends[:-1] + 1) & (types[1:] == types[:-1])
         is_joined &= (types[1:] == NAME) | (types[1:] == NUMBER) & (first[1:] != DIGIT)
-        slotted = Tokens(owners, literal.starts, literal.ends, types, values)
-        return literal, _joined(slotted, is_joined)
+        return literal, _joined(replace(literal, types=types, values=values), is_joined)
 
     def _mark_listed(self, types: np.ndarray, values: np.ndarray, owners: np.ndarray) -> None:
         entries = self._listed.get_indexer(values)
@@ -100,8 +129,15 @@ class Canonicaliser:
         types[symbols[follows_number]] = UNIT
 
 
-def _token_spans(characters: Characters) -> tuple[np.ndarray, np.ndarray]:
-    """Runs of letters, runs of digits with the separators between them, and their unit signs."""
+def _unspaced_letters(characters: Characters) -> np.ndarray:
+    found = (characters.points >= UNSPACED_RANGES[0][0]) & (characters.kinds <= UPPER)
+    passed = np.searchsorted(np.ravel(UNSPACED_RANGES), characters.points[found], side="right")
+    found[found] = passed % 2 == 1
+    return found
+
+
+def _token_spans(characters: Characters, is_unspaced: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Runs of letters, single unspaced ones, numerals with their separators, and unit signs."""
     points, kinds = characters.points, characters.kinds
     is_numeral = kinds == DIGIT
     between = np.flatnonzero(is_numeral[:-2] & is_numeral[2:]) + 1
@@ -111,7 +147,9 @@ def _token_spans(characters: Characters) -> tuple[np.ndarray, np.ndarray]:
     for step in (-1, 1):
         neighbours = signs + step * (1 + (kinds[signs + step] == SPACE))
         is_sign[signs] |= kinds[neighbours] == DIGIT
-    starts, ends = zip(*map(runs, (kinds <= UPPER, is_numeral, is_sign)), strict=True)
+    masks = (kinds <= UPPER) & ~is_unspaced, is_numeral, is_sign
+    singles = np.flatnonzero(is_unspaced)
+    starts, ends = zip(*map(runs, masks), (singles, singles + 1), strict=True)
     return np.sort(np.concatenate(starts), stable=True), np.sort(np.concatenate(ends), stable=True)
 
 
@@ -121,9 +159,9 @@ def _joined(tokens: Tokens, is_joined_to_next: np.ndarray) -> Tokens:
     first = np.flatnonzero(np.append(True, ~is_joined_to_next))
     last = np.flatnonzero(np.append(~is_joined_to_next, True))
     values = np.diff(np.cumsum(tokens.values)[last], prepend=np.uint64(0))
-    return Tokens(
-        tokens.texts[first], tokens.starts[first], tokens.ends[last], tokens.types[first], values
-    )
+    spans = tokens.starts[first], tokens.ends[last]
+    marks = tokens.opens_sentence[first], tokens.is_unspaced[first]
+    return Tokens(tokens.n_texts, tokens.texts[first], *spans, tokens.types[first], values, *marks)
 
 
 def _hashes(words: list[str]) -> np.ndarray:

@@ -1,11 +1,14 @@
 """Benchmark items are found as they are and re-parameterised. The questions are made up."""
 
+import itertools
+import random
 import re
 
 import pytest
 
 from ledgerlake.execution import local_frame
 from ledgerlake.llm import decontamination, jobs
+from ledgerlake.llm.benchmark_index import BenchmarkIndex
 from ledgerlake.llm.decontamination import (
     LeakRules,
     benchmark_leaks,
@@ -44,6 +47,12 @@ def benchmark(spark, items=ITEMS):
     return local_frame(spark, items, "item_id long, text string")
 
 
+def paired(docs, items, rules=LeakRules()) -> list:
+    """The ids of the document and of the class's first item in every hit."""
+    hits = decontamination._hits(docs, BenchmarkIndex(items, rules.window, rules.stock_uses), rules)
+    return hits.select("doc_key.doc_id", "item_key.item.doc_id").collect()
+
+
 def embedded(passage: str) -> str:
     return f"{prose(1)} é {passage} zu {prose(2)}"
 
@@ -95,16 +104,77 @@ def test_a_stock_phrase_pairs_nothing_by_itself_but_counts_towards_leaks(
     preamble = prose(5, 16).lower()
     questions = [f"{phrase if n < 20 else preamble} {prose(n + 10, 20).lower()}" for n in range(30)]
     items = benchmark(spark, enumerate(questions))
-    with_one_more_word = " ".join(questions[4].split()[:13])
-    passages = [questions[3], with_one_more_word, preamble, *[phrase] * 20]
+    one_more, four_more = (" ".join(questions[4].split()[:count]) for count in (13, 16))
+    passages = [questions[3], four_more, questions[25], one_more, *[preamble, phrase] * 20]
     docs = documents(spark, [embedded(passage) for passage in passages])
 
     leaks = benchmark_leaks(docs, items)["doc_id", "item_id", "coverage"].collect()
-    by_preamble = [(2, item, 16 / 36) for item in range(20, 30)]
-    assert sorted(leaks) == [(0, 3, 1), (1, 4, 13 / 32), *by_preamble]
-    hits = decontamination._hits(docs, items, LeakRules())
-    paired = hits.select("doc_key.doc_id", "item_key.doc_id").collect()
-    assert set(paired) == {leak[:2] for leak in leaks}
+    assert sorted(leaks) == [(0, 3, 1), (1, 4, 16 / 32), (2, 25, 1)]
+    assert set(paired(docs, items)) == {(0, 3), (1, 4), (2, 25), (3, 4)}
+
+
+def test_hits_do_not_grow_with_the_copies_of_an_item(spark):
+    variants = [QUESTION.format("Eve", "Eve", "Omar", n + 10, "6", "m") for n in range(100)]
+    items = benchmark(spark, enumerate(variants + [ORIGINAL] * 100))
+    docs = documents(spark, [ORIGINAL] * 20)
+    assert len(paired(docs, items)) <= 3 * len(paired(docs, benchmark(spark, ITEMS[:1])))
+    found = flag_contaminated(docs, items)
+    assert as_rows(found, "n_items", "item_id", "reparameterised") == [(200, 100, False)] * 20
+
+
+def test_an_item_of_nothing_but_stock_phrases_counts_as_a_whole(spark):
+    halves = [prose(number + 20, 15).lower() for number in range(20)]
+    joint = prose(19, 8).lower()
+    items = [f"{first} {joint} {second}" for first in halves[:10] for second in halves[10:]]
+    docs = documents(spark, [embedded(items[37]), embedded(f"{halves[3]} {joint}")])
+    leaks = benchmark_leaks(docs, benchmark(spark, enumerate(items)))
+    assert as_rows(leaks, "doc_id", "item_id") == [(0, 37)]
+
+
+def test_short_items_and_scripts_without_spaces(spark):
+    chinese = "小明有{}个苹果他给了小红两个请问他现在还剩下多少个苹果"
+    thai = "เมืองหลวงของประเทศไทยคือเมืองอะไร"
+    items = benchmark(spark, enumerate([chinese.format(5), thai, "Define quantum entanglement."]))
+    passages = {
+        chinese.format(5): 0,
+        f"今天的作业是{chinese.format(12)}请写出过程": 0,
+        f"คำถาม{thai}ครับ": 1,
+        "Define quantum entanglement.": 2,
+        "Homework\ndefine quantum entanglement\nis due": 2,
+        "We define quantum entanglement as follows.": None,
+        "他现在还剩下多少个苹果": None,
+    }
+    found = flag_contaminated(documents(spark, list(passages)), items).orderBy("doc_id").collect()
+    assert [row.item_id for row in found] == list(passages.values())
+
+
+def test_planted_questions_are_found_exactly_if_their_values_are_consistent(spark):
+    draw = random.Random(5)
+    values = {
+        "name": "Anna Ben Eve Omar Kim Ravi".split(),
+        "number": "3 17 2.5 1,200 nine forty".split(),
+        "unit": "miles grams hours euros liters volts".split(),
+    }
+
+    def is_consistent(slots, found):
+        return all(
+            (a == b) == (x == y) or (a != b and a[0] != "name")
+            for (a, x), (b, y) in itertools.combinations(zip(slots, found, strict=True), 2)
+        )
+
+    items, planted, expected = [], [], []
+    for number in range(150):
+        slots = [(draw.choice(list(values)), draw.randrange(2)) for _ in range(draw.randint(2, 6))]
+        words = (prose(number * 9 + n, draw.randint(2, 7)).lower() for n in range(len(slots) + 1))
+        question = " {} ".join(words)
+        others = {kind: draw.sample(listed[2:], 2) for kind, listed in values.items()}
+        found = [others[kind][n if number % 3 else draw.randrange(2)] for kind, n in slots]
+        items.append(question.format(*(values[kind][n] for kind, n in slots)))
+        planted.append(embedded(question.format(*found)))
+        expected += [(number, number)] * is_consistent(slots, found)
+    leaks = benchmark_leaks(documents(spark, planted), benchmark(spark, enumerate(items)))
+    assert 100 < len(expected) < 140
+    assert sorted(leaks.where("reparameterised")["doc_id", "item_id"].collect()) == expected
 
 
 def test_the_slots_of_a_stock_phrase_are_checked_too(spark):
@@ -153,8 +223,7 @@ def test_a_row_of_numbers_counts_towards_a_leak_but_is_none_by_itself(spark, cop
 
     leaks = benchmark_leaks(docs, items)["doc_id", "item_id", "coverage"].collect()
     assert sorted(leaks) == [(0, item, 1) for item in range(copies)]
-    paired = decontamination._hits(docs, items, LeakRules()).select("doc_key.doc_id").collect()
-    assert set(paired) == {(0,), (1,)}
+    assert {doc_id for doc_id, _ in paired(docs, items)} == {0, 1}
 
 
 @pytest.mark.parametrize("broadcast_bytes", [1 << 20, -1])
