@@ -29,9 +29,6 @@ UNDETERMINED = "und"
 # The model has a column for every language, and travels with every task.
 MAX_LANGUAGES = 500
 
-# A longer run of letters is read as several words, which bounds the steps of the forward algorithm.
-MAX_WORD_LETTERS = 100
-
 # A lattice holds about this many positions times languages.
 LATTICE_CELLS = 1 << 19
 
@@ -74,7 +71,9 @@ class Lattice:
         self._finals = np.cumsum(sizes) - 1
         self._origins = self._finals + 1 - sizes
         self._word_at = np.repeat(np.arange(len(words)), sizes)
-        self._depths = (np.arange(len(data)) - self._origins[self._word_at]).astype(np.int16)
+        depths = np.arange(len(data)) - self._origins[self._word_at]
+        # Narrow numbers sort much faster.
+        self._depths = depths.astype(np.min_scalar_type(-sizes.max()))
         matches = trie.matches(data, self._finals[self._word_at])
         self._starts, self._ends, self._pieces = np.hstack(list(matches))
 
@@ -133,7 +132,8 @@ class LanguageModel:
         """A struct of a text's likeliest ``language`` and its posterior probability as ``score``.
 
         A tie goes to the language that sorts first. A text that is null or has no letter, and any
-        text if no language was learned, is ``und`` with score zero.
+        text if no language was learned, is ``und`` with score zero. A run of letters is never cut,
+        however long it is.
         """
         return map_texts(text, self._identify, "language string, score double", WORD_BLOCK_BYTES)
 
@@ -207,7 +207,4 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _letter_runs(parts: pa.Array) -> pa.Array:
-    letters = pc.replace_substring_regex(pc.utf8_lower(parts), r"[^\pL\pM]+", " ")
-    if pc.max(pc.binary_length(letters)).as_py() <= MAX_WORD_LETTERS:
-        return letters
-    return pc.replace_substring_regex(letters, f"[^ ]{{{MAX_WORD_LETTERS}}}", r"\0 ")
+    return pc.replace_substring_regex(pc.utf8_lower(parts), r"[^\pL\pM]+", " ")
