@@ -8,7 +8,7 @@ Unlabeled Learning with Non-Negative Risk Estimator", 2017):
     prior * loss(trusted, good) + max(0, loss(unlabelled, bad) - prior * loss(trusted, bad))
 
 The prior comes from best-bin estimation (Garg et al., "Mixture Proportion Estimation and PU
-Learning", 2021). Nothing is sampled: every step sums over the statistics of all documents.
+Learning", 2021). Every step of either sums over the statistics of all documents.
 """
 
 from collections.abc import Callable
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.execution import materialize
 from ledgerlake.llm.batches import sum_vectors
+from ledgerlake.llm.spelling import Spelling
 from ledgerlake.llm.text_statistics import STATISTICS, text_statistics
 
 # An intercept, and a weight for every statistic.
@@ -39,11 +40,17 @@ class QualityTraining:
 
     Too high a prior lets junk pass, while too low a one only lowers all good scores a little. The
     risk is therefore taken with a prior that is smaller by the share ``caution``.
+
+    Spelling is learned from at most ``spelling_rows`` trusted documents. The penalty draws the
+    weight of unknown trigrams towards ``-distrust`` instead of zero, so gibberish is rejected even
+    by a model that met none.
     """
 
     prior: float | None = None
     caution: float = 0.05
     ridge: float = 2e-5
+    spelling_rows: int = 20_000
+    distrust: float = 20.0
     max_passes: int = 25
     tolerance: float = 1e-5
 
@@ -52,12 +59,13 @@ class QualityTraining:
 class QualityModel:
     """A logistic model over ``text_statistics``, and the class prior, as given or estimated."""
 
+    spelling: Spelling
     weights: np.ndarray
     prior: float
 
     def score(self, text: Column | str) -> Column:
-        """The probability that a text is good; a null text scores like an empty one."""
-        return _probability(self.weights, text_statistics(text))
+        """The probability that a text is good; zero if it is null, empty or without any word."""
+        return _probability(self.weights, text_statistics(text, self.spelling))
 
 
 def score_quality(
@@ -65,24 +73,34 @@ def score_quality(
 ) -> DataFrame:
     """Learn from and score ``docs`` (``doc_id``, ``text``), of which ``trusted`` lists some ids.
 
-    Returns ``doc_id``, ``score`` and ``class_prior`` for every row, repeated ones too, and reads
-    the texts once. A null id is never trusted. Without any trusted document all scores are 0.5.
+    Returns ``doc_id``, ``score`` and ``class_prior`` for every row, repeated ones too. A null id is
+    never trusted. A text that is null, empty or without any word scores zero. Without any trusted
+    document all other scores are 0.5.
     """
-    rows = materialize(docs.select("doc_id", text_statistics("text").alias("statistics")))
-    model = _train(rows.join(trusted.select("doc_id"), "doc_id", "left_semi"), rows, training)
-    score = _probability(model.weights, F.col("statistics"))
-    return rows.select("doc_id", score.alias("score"), F.lit(model.prior).alias("class_prior"))
+    ids = trusted.select("doc_id")
+    sample = F.broadcast(ids.distinct().orderBy(F.xxhash64("doc_id")).limit(training.spelling_rows))
+    spelling = Spelling.learn(docs.select("doc_id", "text").join(sample, "doc_id", "left_semi"))
+    rows = materialize(docs.select("doc_id", text_statistics("text", spelling).alias("statistics")))
+    weights, prior = _train(rows.join(ids, "doc_id", "left_semi"), rows, training)
+    score = _probability(weights, F.col("statistics"))
+    return rows.select("doc_id", score.alias("score"), F.lit(prior).alias("class_prior"))
 
 
 def train_quality(
     trusted: DataFrame, unlabelled: DataFrame, training: QualityTraining = QualityTraining()
 ) -> QualityModel:
-    """Learn from the ``text`` of two tables. In each, copies of a text count once."""
-    statistics = text_statistics("text").alias("statistics")
-    return _train(trusted.select(statistics), unlabelled.select(statistics), training)
-
-
-def _train(trusted: DataFrame, unlabelled: DataFrame, training: QualityTraining) -> QualityModel:
+    """Learn from the ``text`` of two tables. In the risk, copies of a text count once in each."""
+    sample = trusted.select("text").orderBy(F.xxhash64("text")).limit(training.spelling_rows)
+    spelling = Spelling.learn(sample)
+    statistics = text_statistics("text", spelling).alias("statistics")
+    examples = trusted.select(statistics), unlabelled.select(statistics)
+    return QualityModel(spelling, *_train(*examples, training))
+
+
+def _train(
+    trusted: DataFrame, unlabelled: DataFrame, training: QualityTraining
+) -> tuple[np.ndarray, float]:
+    """The weights and the class prior."""
     examples = materialize(
         trusted.select("statistics", F.lit(True).alias("is_trusted"))
         .union(unlabelled.select("statistics", F.lit(False)))
@@ -90,7 +108,7 @@ def _train(trusted: DataFrame, unlabelled: DataFrame, training: QualityTraining)
     )
     sizes = dict(examples.groupBy("is_trusted").count().collect())
     if len(sizes) < 2:
-        return QualityModel(np.zeros(WEIGHTS), training.prior or 0.5)
+        return np.zeros(WEIGHTS), training.prior or 0.5
     examples = examples.coalesce(sum(sizes.values()) // ROWS_PER_TASK + 1)
     prior = training.prior or _estimate_prior(examples, training)
     good_share = prior * (1 - training.caution)
@@ -99,7 +117,7 @@ def _train(trusted: DataFrame, unlabelled: DataFrame, training: QualityTraining)
         on_good = good_share * losses.trusted_as_good
         return on_good, on_good + losses.unlabelled_as_bad - good_share * losses.trusted_as_bad
 
-    return QualityModel(_minimise(examples, non_negative_risk, training), prior)
+    return _minimise(examples, non_negative_risk, training), prior
 
 
 def _estimate_prior(examples: DataFrame, training: QualityTraining) -> float:
@@ -153,10 +171,12 @@ def _minimise(
     training: QualityTraining,
 ) -> np.ndarray:
     """Minimise the greater of two convex risks by Newton steps, halving those that overshoot."""
-    weights, step, least = np.zeros(WEIGHTS), np.zeros(WEIGHTS), np.inf
+    centre = -training.distrust * (np.array(["intercept", *STATISTICS]) == "unknown_trigrams")
+    weights, step, least = centre, np.zeros(WEIGHTS), np.inf
     for _ in range(training.max_passes):
         trial = weights + step
-        squares = np.concatenate([[trial @ trial / 2], trial, np.eye(WEIGHTS).ravel()])
+        offset = trial - centre
+        squares = np.concatenate([[offset @ offset / 2], offset, np.eye(WEIGHTS).ravel()])
         first, second = np.array(risks(_Losses(examples, trial))) + training.ridge * squares
         if max(first[0], second[0]) >= least:
             step /= 2
@@ -195,7 +215,9 @@ def _trusted_and_unlabelled(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarr
 def _probability(weights: np.ndarray, statistics: Column) -> Column:
     intercept, *slopes = weights.tolist()
     terms = F.zip_with(statistics, F.lit(slopes), lambda value, slope: value * slope)
-    return 1 / (1 + F.exp(-F.aggregate(terms, F.lit(intercept), lambda total, term: total + term)))
+    logit = F.aggregate(terms, F.lit(intercept), lambda total, term: total + term)
+    has_words = statistics[STATISTICS.index("length")] > 0
+    return F.when(has_words, 1 / (1 + F.exp(-logit))).otherwise(0.0)
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:

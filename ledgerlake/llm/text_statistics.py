@@ -1,4 +1,4 @@
-"""Language-independent statistics that tell prose from lists, shouting, debris and repetition."""
+"""Statistics that tell prose from lists, shouting, debris, repetition and gibberish."""
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +19,7 @@ from ledgerlake.llm.characters import (
     runs,
     window_hashes,
 )
+from ledgerlake.llm.spelling import Spelling
 
 # The statistics in the order in which they are returned. Each lies between 0 and about 1.
 STATISTICS = (
@@ -37,6 +38,8 @@ STATISTICS = (
     "repeated_trigrams",
     "repeated_lines",
     "unfinished_lines",
+    "rare_trigrams",
+    "unknown_trigrams",
 )
 
 # Shares are taken as if every text had this many more unremarkable characters, words or lines, so
@@ -47,12 +50,13 @@ EXTRA_CHARACTERS, EXTRA_WORDS, EXTRA_LINES = 25, 5, 2
 MARK_SCALE = 5
 
 
-def text_statistics(text: Column | str) -> Column:
+def text_statistics(text: Column | str, spelling: Spelling) -> Column:
     """An array of the ``STATISTICS`` of a whole text; all are zero for a null or empty one."""
 
     def kernel(texts: pa.Array) -> pa.Array:
         characters = Characters(texts)
         found = _of_characters(characters) | _of_words(characters) | _of_lines(characters)
+        found |= _of_trigrams(characters, spelling)
         table = np.stack([found[name] for name in STATISTICS], axis=1).astype(np.float32)
         return pa.ListArray.from_arrays(np.arange(len(texts) + 1) * len(STATISTICS), table.ravel())
 
@@ -104,6 +108,12 @@ def _of_lines(characters: Characters) -> dict[str, np.ndarray]:
     return _shares(found, np.bincount(owners, minlength=len(characters.lengths)) + EXTRA_LINES)
 
 
+def _of_trigrams(characters: Characters, spelling: Spelling) -> dict[str, np.ndarray]:
+    trigrams, unknown, rarity = spelling.sums(characters)
+    total = trigrams + EXTRA_CHARACTERS
+    return {"rare_trigrams": rarity / total, "unknown_trigrams": unknown / total}
+
+
 def _shares(owners: dict[str, np.ndarray], totals: np.ndarray) -> dict[str, np.ndarray]:
     return {name: np.bincount(own, None, len(totals)) / totals for name, own in owners.items()}
 

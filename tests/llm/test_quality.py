@@ -1,10 +1,16 @@
 """Positive-unlabelled learning on held-out documents and on a corpus with a known share of junk."""
 
+import random
+import re
+import string
+
+import numpy as np
 import pytest
 
 from ledgerlake.execution import local_frame
-from ledgerlake.llm import jobs
+from ledgerlake.llm import jobs, quality
 from ledgerlake.llm.quality import QualityTraining, score_quality, train_quality
+from ledgerlake.llm.spelling import Spelling
 from ledgerlake.llm.text_statistics import STATISTICS, text_statistics
 from tests.llm.corpora import (
     as_rows,
@@ -28,13 +34,45 @@ def ids(spark, values):
 
 def test_statistics_of_a_small_text(spark):
     texts = ["", None, "Ab ab AB ab\nx.\nx."]
-    empty, null, found = values_for(spark, text_statistics("text"), texts)
+    spelling = Spelling.learn(documents(spark, ["ab x", "ab, ab", "Ab ab", "Ab ab"]))
+    empty, null, found = values_for(spark, text_statistics("text", spelling), texts)
     named = dict(zip(STATISTICS, found, strict=True))
     assert empty == null == [0] * len(STATISTICS)
     assert named["upper_case"] == pytest.approx(3 / (10 + 25))
     assert named["stuttered_words"] == named["repeated_words"] == pytest.approx(4 / (6 + 5))
     assert named["repeated_trigrams"] == pytest.approx(1 / (6 + 5))
     assert named["repeated_lines"] == named["unfinished_lines"] == pytest.approx(1 / (3 + 2))
+    assert named["unknown_trigrams"] == pytest.approx(4 / (10 + 25))
+    assert named["rare_trigrams"] == pytest.approx((4 + 2 * 0.5) / (10 + 25))
+
+
+@pytest.mark.parametrize(("prior", "is_clamped"), [(0.3, False), (0.9, True)])
+def test_the_weights_minimise_the_non_negative_risk(spark, prior, is_clamped):
+    draw, training = np.random.default_rng(0), QualityTraining(prior, 0, 0.01, distrust=0)
+    features = draw.random((400, len(STATISTICS)), np.float32)
+    features[:250, :3] += 1
+    frames = (
+        local_frame(spark, zip(rows.tolist()), "statistics array<float>")
+        for rows in np.split(features, [100])
+    )
+    weights, _ = quality._train(*frames, training)
+
+    def risk(weights, floor=0.0):
+        trusted, unlabelled = np.split(weights[0] + features @ weights[1:], [100])
+        on_bad = np.logaddexp(0, unlabelled).mean() - prior * np.logaddexp(0, trusted).mean()
+        on_good = prior * np.logaddexp(0, -trusted).mean()
+        return on_good + max(on_bad, floor) + training.ridge * weights @ weights / 2
+
+    def descend(floor):
+        found = np.zeros(len(weights))
+        for step in range(1500):
+            nudges = np.eye(len(found)) * 1e-5
+            slopes = [(risk(found + h, floor) - risk(found - h, floor)) / 2e-5 for h in nudges]
+            found -= np.array(slopes) * (1 - step / 1500)
+        return found
+
+    assert risk(weights) == pytest.approx(risk(descend(0)), abs=1e-3)
+    assert (risk(descend(-np.inf)) > risk(weights) + 0.05) == is_clamped
 
 
 def test_the_prior_and_the_junk_are_found_without_any_bad_example(spark):
@@ -54,7 +92,7 @@ def test_nulls_long_texts_repeated_rows_and_clashing_columns(spark):
     result = score_quality(docs, trusted, QualityTraining(prior=0.6)).collect()
     scores = {row.doc_id: row.score for row in result}
     assert len(result) == len(rows) and all(0 <= row.score <= 1 for row in result)
-    assert scores[200] == scores[201] and scores[None] == scores[1] > 0.5 > scores[202]
+    assert scores[200] == scores[201] == 0 and scores[None] == scores[1] > 0.5 > scores[202]
 
 
 def test_without_trusted_documents_nothing_is_judged(spark):
@@ -71,6 +109,17 @@ def test_the_job_is_accurate_on_held_out_documents(spark, large_dir):
     assert held_out.class_prior[0] == pytest.approx(held_out.quality.mean(), abs=0.03)
 
 
+def test_random_letters_in_the_shape_of_good_text_are_rejected(spark, sample_dir):
+    docs, draw = jobs.table(spark, sample_dir, "documents"), random.Random(0)
+    good = docs.join(jobs.table(spark, sample_dir, "labels").where("quality = 1"), "doc_id")
+    texts = [row.text for row in good.where("n_chars between 300 and 600").collect()]
+    alphabets = "bcdfghjklmnpqrstvwxz", string.ascii_lowercase
+    # Texts that are deliberately ruined for the test.
+    ruined = [re.sub("[a-z]", lambda _: draw.choice(a), text) for a in alphabets for text in texts]
+    scores = values_for(spark, train_quality(good, docs).score("text"), texts + ruined)
+    assert np.median(scores[: len(texts)]) > 0.8 and max(scores[len(texts) :]) < 0.3
+
+
 def test_only_good_labels_outside_the_held_out_fold_are_used(spark, tiny_dir, tmp_path):
     before = jobs.quality_scores(spark, tiny_dir)
     labels = jobs.table(spark, tiny_dir, "labels")
