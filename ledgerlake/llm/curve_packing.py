@@ -177,11 +177,11 @@ def _encoded(docs: DataFrame, encoder: TokenEncoder, curve: Curve) -> DataFrame:
         for batch in batches:
             for rows in blocks(batch["text"], TEXT_BLOCK_BYTES):
                 ids, bounds = shared.value.encode(batch["text"][rows])
-                sketch_bounds = np.arange(len(bounds)) * curve.sketch_size
+                sketches = curve.sketches(ids, bounds)
                 yield pa.record_batch(
                     {
                         "doc_id": batch["doc_id"][rows],
-                        "sketch": cut_bytes(curve.sketches(ids, bounds), sketch_bounds, pa.binary()),
+                        "sketch": pa.array(map(np.ndarray.tobytes, sketches), pa.binary()),
                         "doc_tokens": np.diff(bounds),
                         "ids": cut_bytes(ids, bounds * ids.itemsize, pa.binary()),
                     }

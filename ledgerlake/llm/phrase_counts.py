@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from ledgerlake.execution import staged
 from ledgerlake.llm.batches import blocks, cut_bytes, list_array, readable
 from ledgerlake.llm.characters import runs, scramble
-from ledgerlake.llm.pair_tiles import count_pairs, find_pairs
+from ledgerlake.llm.pair_tiles import PairCounts, count_pairs, find_pairs
 from ledgerlake.operators.ordering import with_row_numbers
 
 UNDETERMINED = "und"
@@ -141,7 +141,7 @@ def _block_rows(block: int, **filled: pa.Array) -> pa.RecordBatch:
 
 
 def _word_codes(docs: pa.RecordBatch) -> tuple[np.ndarray, dict[str, pa.Array]]:
-    """A block's words as codes, with ``NONE`` at stops; and each code's word, language and count."""
+    """A block's words as codes, with ``NONE`` at stops; and each code's word, lang and count."""
     joined = b".".join(docs["text"].cast(pa.large_binary()).to_pylist())
     data = np.frombuffer(joined.lower().translate(TO_STOP_OR_GAP), np.uint8)
     is_stop = data == ord(".")
@@ -200,7 +200,7 @@ def _extensible(phrases: np.ndarray) -> np.ndarray:
 
 
 def _merged_reports(reports: pa.Table, min_count: int, locate: bool) -> pa.Table:
-    left, right, counts = (pc.list_flatten(reports[n]).to_numpy() for n in ("left", "right", "count"))
+    left, right, counts = (pc.list_flatten(reports[name]).to_numpy() for name in PairCounts._fields)
     totals = count_pairs(left, right, counts)
     frequent = {name: v[totals.count >= min_count] for name, v in totals._asdict().items()}
     holders, owners = np.empty((2, 0), np.int64)

@@ -35,8 +35,8 @@ def by_counting(rows, rules):
         scored = []
         for phrase, words in candidates.items():
             a, parts = f[words], [(f[words[:k]], f[words[k:]]) for k in range(1, len(words))]
-            around = [f[w] for p, w in candidates.items() if w != words and f" {phrase} " in f" {p} "]
-            if all(100 * count < rules.nested_percent * a for count in around):
+            around = {w for other, w in candidates.items() if f" {phrase} " in f" {other} "}
+            if all(100 * f[longer] < rules.nested_percent * a for longer in around - {words}):
                 cuts = [(10**6 * a * a // (x * y), x, y) for x, y in parts]
                 score, left, right = min(cuts, key=lambda cut: cut[0])
                 scored.append((phrase, a, left, right, n, score))
@@ -52,7 +52,7 @@ def test_dense_and_sparse_tiles_count_like_a_counter(monkeypatch, is_weighted):
     weights = draw.integers(1, 2**30, len(left)) if is_weighted else np.ones_like(left)
     count_dense = pair_tiles._count_dense
     monkeypatch.setattr(
-        pair_tiles, "_count_dense", lambda *given: sizes.append(len(given[0])) or count_dense(*given)
+        pair_tiles, "_count_dense", lambda at, by: sizes.append(len(at)) or count_dense(at, by)
     )
     expected = Counter()
     for *pair, weight in zip(left, right, weights, strict=True):

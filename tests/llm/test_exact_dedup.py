@@ -1,6 +1,9 @@
 """Exact deduplication against SQL and hand-worked groups."""
 
 import hashlib
+import random
+import re
+from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -78,3 +81,19 @@ def test_a_text_in_a_third_of_the_rows_is_combined_locally_and_without_python(sp
     before_first_shuffle = plans[0].rpartition("Exchange")[2]
     assert "partial_min" in before_first_shuffle and "salt" in before_first_shuffle
     assert "Python" not in plans[0] and "Arrow" not in plans[0]
+
+
+def test_random_copies_are_grouped_as_plain_python_groups_them(spark):
+    draw, groups = random.Random(0), defaultdict(list)
+    texts = ["".join(draw.choices("aé \n\t\xa0", k=draw.randrange(6))) or None for _ in range(500)]
+    for doc_id, text in enumerate(text or "" for text in texts):
+        groups[re.sub("[ \t-\r]", "", text)].append((-len(text), doc_id))
+    expected = [
+        (doc_id, min(group)[1], len(group), doc_id == min(group)[1])
+        for group in groups.values()
+        for _, doc_id in group
+    ]
+    docs = documents(spark, texts, partitions=9)
+    groups = exact_duplicates(docs, ExactRules(salts=4))
+    assert as_rows(groups, *VERDICT) == sorted(expected, key=repr)
+    assert {row.doc_id for row in drop_exact_duplicates(docs).collect()} == {e[1] for e in expected}

@@ -2,13 +2,21 @@
 
 import math
 from itertools import product
+from types import SimpleNamespace
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerlake.execution import local_frame
 from ledgerlake.llm import jobs
-from ledgerlake.llm.toxicity import ToxicityTraining, drop_toxic, train_toxicity
+from ledgerlake.llm.toxicity import (
+    SENTENCE_BIAS,
+    ToxicityTraining,
+    _gradient,
+    drop_toxic,
+    train_toxicity,
+)
 from tests.llm.corpora import (
     as_rows,
     documents,
@@ -109,3 +117,27 @@ def test_held_out_labels_do_not_influence_scores(spark, tiny_dir, tmp_path):
     docs = jobs.table(spark, tiny_dir, "documents")
     after = jobs.toxicity_scores(spark, write_tables(tmp_path, documents=docs, labels=flipped))
     assert as_rows(after) == as_rows(before)
+
+
+def test_the_gradient_is_that_of_the_noisy_or_likelihood():
+    draw = np.random.default_rng(0)
+    bags = [[draw.choice(6, 2, replace=False) for _ in range(number % 4)] for number in range(30)]
+    is_toxic, parameters = draw.random(30) < 0.4, np.append(draw.random(6) * 4, -3)
+
+    def cost(parameters):
+        total = 0
+        for sentences, label in zip(bags, is_toxic, strict=True):
+            logits = [parameters[-1], *(SENTENCE_BIAS + parameters[s].sum() for s in sentences)]
+            harmless = math.prod(1 - 1 / (1 + math.exp(-logit)) for logit in logits)
+            total -= math.log(1 - harmless if label else harmless)
+        return total
+
+    owners = [number for number, sentences in enumerate(bags) for _ in sentences]
+    flat = SimpleNamespace(
+        is_toxic=is_toxic,
+        bag_of_sentence=np.array(owners),
+        holders=np.repeat(np.arange(len(owners)), 2),
+        cues=np.concatenate(sum(bags, [])),
+    )
+    slopes = [(cost(parameters + h) - cost(parameters - h)) / 2e-6 for h in np.eye(7) * 1e-6]
+    assert _gradient(flat, parameters) == pytest.approx(slopes, abs=1e-6)
