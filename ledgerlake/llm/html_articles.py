@@ -241,16 +241,18 @@ def _opening(before: Sequence[Block], article: Element | None) -> list[Token]:
 
 
 def _is_headline(element: Element) -> bool:
-    wrapper = element.wrapper
-    is_own = not wrapper or wrapper.is_declared or wrapper.name.startswith(ARTICLE_NAMES)
-    return element.tag == "h1" and is_own
+    return element.tag == "h1" and (not element.wrapper or _heads_a_part(element))
 
 
 def _heads_a_part(element: Element) -> bool:
-    """Whether an element is the heading in the header of an article or of one of its sections."""
-    wrapper = element.wrapper
-    is_in_header = wrapper.tag == "header" or wrapper.name.endswith("header")
-    return element.tag in HEADING_TAGS and (is_in_header or _is_headline(element))
+    """Whether furniture is the heading in the header of an article or of one of its sections."""
+    header, part = element.wrapper, element.wrapper.parent
+    is_named = header.name.startswith(ARTICLE_NAMES) or part.name.startswith(ARTICLE_NAMES)
+    return (
+        element.tag in HEADING_TAGS
+        and (header.tag == "header" or header.name.endswith("header"))
+        and (part.is_declared or part.tag == "section" or is_named)
+    )
 
 
 def _is_prose(token: Token) -> bool:

@@ -161,6 +161,10 @@ PAGES = {
         f"<article><p>{ONE}<section><header><h2>Part</h2></header><p>{TWO}</section></article>",
         [ONE, "Part", TWO],
     ),
+    "headings of furniture": (
+        f"<header><h1>Site</h1></header><p>{ONE}<main><div id='comments'><h1>Replies</h1></main>",
+        [ONE],
+    ),
     "linked list item": (
         f'<article><p>{ONE}<ul><li>a<li><a href="/r">The full report</a></ul></article>',
         [ONE, "a", "The full report"],
