@@ -3,6 +3,7 @@
 Every stage takes the session, the documents that the stage before it kept, and the folder of input
 tables. All but the last return rows of their input unchanged, with whatever columns those have. A
 null text counts as empty, nulls in other columns are carried along, and no documents give no rows.
+Every stage reads a text whole, however long it is; the last cuts it into pieces that fit.
 """
 
 from pyspark.sql import DataFrame, SparkSession
