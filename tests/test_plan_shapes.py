@@ -63,7 +63,8 @@ def test_the_statement_load_reads_once_decodes_only_wanted_pages_and_shuffles_li
     plans_of, written_plans
 ):
     *checkpoints, _ = plans_of("statement_load")
-    assert len(checkpoints) == 4
+    beside_the_metric_tree = [plan for plan in checkpoints if "ahead#" not in plan]
+    assert len(beside_the_metric_tree) == 4
     everything = "".join(checkpoints + written_plans)
     assert len(re.findall(r"FileScan parquet \[(?:fact_id|cik)#", everything)) == 1
     assert everything.count("parseJson") == 1
