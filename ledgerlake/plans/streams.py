@@ -62,7 +62,7 @@ def stream_price_alerts(
     """Flag moves that are extreme against the past year, correcting flags as late bars arrive."""
     feed = Feed(RawTables(spark, data_dir), Warehouse(spark, output), "live_alerts", delivery)
     stream, bars = feed.read("price_bars"), feed.table("bars", BY_SYMBOL_AND_DATE)
-    origins, alerts = feed.table("first_days"), feed.table("moves", BY_SYMBOL_AND_DATE)
+    origins, alerts = feed.table("first_days", BY_SYMBOL), feed.table("moves", BY_SYMBOL_AND_DATE)
     return feed.drain(stream, lambda batch: update_alerts(batch, bars, origins, alerts), alerts)
 
 

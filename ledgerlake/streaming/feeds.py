@@ -37,7 +37,7 @@ class Feed:
 
     def quarantine(self) -> Table:
         """The table of input that the job has set aside."""
-        return self._warehouse.quarantine(self._job)
+        return self._warehouse.quarantine(self._job, Layout("response_id"))
 
     def read(self, table: str) -> DataFrame:
         """A raw table as a stream; files that are added to its folder later are picked up."""
