@@ -12,14 +12,7 @@ from math import sqrt
 from typing import NamedTuple
 
 from ledgerlake.llm.html_templates import Template
-from ledgerlake.llm.html_tokens import (
-    HEADING_TAGS,
-    KIND_MASK,
-    OPEN,
-    PROSE_TAGS,
-    Element,
-    Token,
-)
+from ledgerlake.llm.html_tokens import HEADING_TAGS, KIND_MASK, OPEN, PROSE_TAGS, Element, Token
 
 # Beginnings of class names by which pages declare their content.
 ARTICLE_NAMES = ("article", "entry", "post", "story")
@@ -89,7 +82,8 @@ def page_identity(tokens: Sequence[Token]) -> int:
 def article_text(tokens: list[Token], template: Template, host_slots: dict[int, Slot]) -> str:
     """The text that a page has in the slots of its article."""
     elements = [token.element for token in tokens if token.id & KIND_MASK == OPEN]
-    repeats, (gaps, _) = Counter(e.role for e in elements), template.nest([t.id for t in tokens])
+    repeats = Counter(element.role for element in elements)
+    gaps, _ = template.nest([token.id for token in tokens])
     texts = [
         (token, None if gap is None else slot_id(gap, token.element.role))
         for token, gap in zip(tokens, gaps, strict=True)
@@ -99,11 +93,13 @@ def article_text(tokens: list[Token], template: Template, host_slots: dict[int,
         return article_text(tokens, Template([]), {})
     slots = _page_slots(texts, repeats) | host_slots
     blocks = [Block(token, slots.get(slot)) for token, slot in texts]
-    article = _find_article(elements, blocks, slots.values(), repeats)
+    weights = _box_weights(slots.values())
+    boxes = _candidates(elements, weights, host_slots.values())
+    article = _find_article(boxes, blocks, weights, repeats) if boxes else None
 
-    inside = {article}
+    inside = {article, *_continuations(article, boxes, weights)} if article else set()
     for element in elements:
-        if element.parent in inside and element.parent:
+        if element.parent in inside:
             inside.add(element)
     start = next((n for n, block in enumerate(blocks) if block.token.element in inside), None)
     body = _body([block for block in blocks if block.token.element in inside], article)
@@ -130,25 +126,36 @@ def _page_slots(texts: Sequence[tuple[Token, int | None]], repeats: Counter) ->
     return slots
 
 
-def _find_article(
-    elements: Sequence[Element], blocks: Sequence[Block], slots: Iterable[Slot], repeats: Counter
-) -> Element | None:
-    weights, proven = defaultdict(float), set()
+def _box_weights(slots: Iterable[Slot]) -> dict[int, float]:
+    weights = defaultdict(float)
     for slot in slots:
         weights[slot.box] += slot.weight()
-        if 1 < slot.pages == slot.boxes and slot.weight() >= 2 * PROSE_CHARS:
-            proven.add(slot.box)
+    return weights
+
+
+def _candidates(
+    elements: Sequence[Element], weights: dict[int, float], host_slots: Iterable[Slot]
+) -> list[Element]:
+    """The boxes with prose; for want of a good one, also those that only their name speaks against.
+
+    Such a box must stand once on each page of the host, and have ample prose that varies.
+    """
+    boxes = [element for element in elements if weights.get(element.role) and not element.wrapper]
+    if any(box.article or weights[box.role] >= PROSE_CHARS for box in boxes):
+        return boxes
+    proven = {s.box for s in host_slots if s.pages == s.boxes and s.weight() >= 2 * PROSE_CHARS}
+    return [e for e in elements if e.role in proven and not e.is_excluded] or boxes
+
+
+def _find_article(
+    boxes: list[Element], blocks: Sequence[Block], weights: dict[int, float], repeats: Counter
+) -> Element:
     lead = _lead_box(blocks)
 
     def merit(box: Element) -> tuple[float, int]:
         bonus = (DECLARED_BONUS if box.is_declared else 1) * (HEADLINE_BONUS if box is lead else 1)
         return weights[box.role] * bonus, box.chars
 
-    boxes = [element for element in elements if weights.get(element.role) and not element.wrapper]
-    if not any(box.article or weights[box.role] >= PROSE_CHARS for box in boxes):
-        boxes = [e for e in elements if e.role in proven and not e.is_excluded] or boxes
-    if not boxes:
-        return None
     box = max(boxes, key=merit)
     if box.article and not box.wrapper:
         return box.article
@@ -159,17 +166,27 @@ def _find_article(
         box = max(onwards, key=lambda other: weights[other.role])
     # A box among others like it is a section, a paragraph or a cell of the article.
     is_one_text = box.chars in lengths
-    while _is_one_of_many(box, elements, repeats, is_one_text):
+    while repeats[box.role] > 1 and (box.name or box.tag == "section" or is_one_text):
         box, is_one_text = box.parent, is_one_text and box.tag in ("td", "th")
     return box
 
 
-def _is_one_of_many(
-    box: Element, elements: Sequence[Element], repeats: Counter, is_one_text: bool
-) -> bool:
-    if box.tag == "section":
-        return sum(other.parent is box.parent and other.tag == box.tag for other in elements) > 1
-    return repeats[box.role] > 1 and bool(box.name or is_one_text)
+def _continuations(
+    article: Element, boxes: Sequence[Element], weights: dict[int, float]
+) -> list[Element]:
+    """The boxes beside the article's that carry on its prose.
+
+    They do if both are sections, or if they share a parent that is declared or has the headline.
+    """
+    parent = article.parent
+    is_story = bool(parent and parent.parent and parent.titles > article.titles == 0)
+    return [
+        box
+        for box in boxes
+        if box.parent is parent
+        and weights[box.role] >= PROSE_CHARS
+        and (is_story or box.tag == article.tag == "section")
+    ]
 
 
 def _lead_box(blocks: Sequence[Block]) -> Element | None:
@@ -177,7 +194,7 @@ def _lead_box(blocks: Sequence[Block]) -> Element | None:
     for token, slot in blocks:
         if has_headline and slot and _is_prose(token) and not token.element.wrapper:
             return token.element.box
-        has_headline |= bool(slot) and _is_headline(token.element)
+        has_headline |= bool(slot) and _is_headline(token)
     return None
 
 
@@ -191,7 +208,9 @@ def _body(blocks: Sequence[Block], article: Element | None) -> list[Token]:
         if verdict is None and token.element.tag in HEADING_TAGS:
             verdict = next_is_kept
         elif verdict is None:
-            verdict = article.is_declared or (first < place and next_is_kept)
+            is_closing_line = not blocks[place].slot and token.element.tag not in LABEL_TAGS
+            is_flanked = first < place and next_is_kept
+            verdict = is_flanked or (article.is_declared and not is_closing_line)
         kept += [token] * verdict
         # An advert merely interrupts, whereas a list of links is what the heading above announces.
         is_interruption = token.element.wrapper is not article.wrapper and not token.link_chars
@@ -203,13 +222,13 @@ def _belongs(block: Block, article: Element) -> bool | None:
     """Whether a text inside the article is part of it, or None if its neighbours must tell."""
     element, slot = block.token.element, block.slot
     is_furniture = element.is_excluded or element.wrapper is not article.wrapper
-    if is_furniture and not _heads_a_part(element):
+    if is_furniture and not _opens_a_part(block.token):
         return False
     is_label = element.tag in LABEL_TAGS
-    if slot is None:
-        is_shared_label = is_label and element.tag != "h1" and not block.token.link_chars
-        return None if is_shared_label else False
     is_running_text = element.tag in PROSE_TAGS and not element.name
+    if slot is None:
+        may_recur = is_label or (is_running_text and element.box is article)
+        return None if may_recur and element.tag != "h1" and not block.token.link_chars else False
     if not slot.is_links():
         return slot.variety >= MIN_VARIETY or is_running_text or is_label
     is_plain = (is_running_text or is_label) and not _has_named_wrapper(element, article)
@@ -226,30 +245,31 @@ def _has_named_wrapper(element: Element, article: Element) -> bool:
 
 
 def _opening(before: Sequence[Block], article: Element | None) -> list[Token]:
-    """The headline that precedes the article's element, and the lead paragraphs after it."""
-    lead, beside = [], []
+    """The headline before the article's element and the lead after it, or else a lead beside it."""
+    lead = []
     for token, slot in reversed(before):
-        element = token.element
-        if slot and _is_headline(element):
-            return [token, *lead[::-1]]
+        if slot and _is_headline(token):
+            return [token, *reversed(lead)]
+        is_own = slot and slot.weight() and slot.variety >= MIN_VARIETY
         is_sentence = _is_prose(token) or token.text.endswith(SENTENCE_ENDS)
-        if slot and is_sentence and not element.wrapper and slot.weight():
-            lead += [token] * (slot.variety >= MIN_VARIETY)
-    if article and article.tag != "article":
-        beside = [t for t in lead if _is_prose(t) and t.element.box.parent is article.parent]
-    return beside[:1]
+        if is_own and is_sentence and not token.element.wrapper:
+            lead.append(token)
+    if not article or article.tag == "article":
+        return []
+    return [t for t in lead if _is_prose(t) and t.element.box.parent is article.parent][:1]
 
 
-def _is_headline(element: Element) -> bool:
-    return element.tag == "h1" and (not element.wrapper or _heads_a_part(element))
+def _is_headline(token: Token) -> bool:
+    return token.element.tag == "h1" and (not token.element.wrapper or _opens_a_part(token))
 
 
-def _heads_a_part(element: Element) -> bool:
-    """Whether furniture is the heading in the header of an article or of one of its sections."""
-    header, part = element.wrapper, element.wrapper.parent
+def _opens_a_part(token: Token) -> bool:
+    """Whether furniture is the heading or lead in the header of an article or of a section."""
+    header = token.element.wrapper
+    part = header.parent
     is_named = header.name.startswith(ARTICLE_NAMES) or part.name.startswith(ARTICLE_NAMES)
     return (
-        element.tag in HEADING_TAGS
+        (token.element.tag in HEADING_TAGS or _is_prose(token))
         and (header.tag == "header" or header.name.endswith("header"))
         and (part.is_declared or part.tag == "section" or is_named)
     )

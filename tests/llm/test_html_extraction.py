@@ -185,6 +185,14 @@ PAGES = {
         f'<div><h1>Hi</h1><div class="a"><p>{ONE}</div><div class="b"><p>{TWO}<p>End.</div></div>',
         ["Hi", ONE, TWO, "End."],
     ),
+    "lead in the header": (
+        f"<article><header><h1>Hi</h1><p>By Ba<p>{ONE}</header><p>{TWO}</article>",
+        ["Hi", ONE, TWO],
+    ),
+    "body in several boxes": (
+        f'<main><div class="a"><p>{ONE}<p>{TWO}</div><div class="b"><p>{THREE}</div></main>',
+        [ONE, TWO, THREE],
+    ),
     "tie": ('<div class="a"><p>First.</div><div class="b"><p>Later.</div>', ["First."]),
 }
 
