@@ -11,7 +11,6 @@ so the sum factorises over words, and every distinct word is segmented only once
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -22,6 +21,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.execution import collect_bounded, materialize
 from ledgerlake.llm.batches import blocks, map_texts, readable, struct_array, sum_vectors
+from ledgerlake.llm.path_sums import Edges, sum_paths
 from ledgerlake.llm.words import WORD_BLOCK_BYTES, Words
 
 UNDETERMINED = "und"
@@ -71,9 +71,6 @@ class Lattice:
         self._finals = np.cumsum(sizes) - 1
         self._origins = self._finals + 1 - sizes
         self._word_at = np.repeat(np.arange(len(words)), sizes)
-        depths = np.arange(len(data)) - self._origins[self._word_at]
-        # Narrow numbers sort much faster.
-        self._depths = depths.astype(np.min_scalar_type(-sizes.max()))
         matches = trie.matches(data, self._finals[self._word_at])
         self._starts, self._ends, self._pieces = np.hstack(list(matches))
 
@@ -88,35 +85,18 @@ class Lattice:
         words = self._word_at[self._starts]
         cells = self._pieces * log_probs.shape[1] + languages[words]
         weights = log_probs.ravel()[cells]
-        forward = self._forward(weights)
-        backward = self._sum_paths(self._finals, self._ends, self._starts, weights, -self._depths)
+        forward, backward = self._forward(weights), self._backward(weights)
         through = forward[self._starts] + weights + backward[self._ends]
         uses = np.exp(through - forward[self._finals][words]) * frequencies[words]
         return np.bincount(cells, uses, log_probs.size).reshape(log_probs.shape)
 
     def _forward(self, weights: np.ndarray) -> np.ndarray:
-        return self._sum_paths(self._origins, self._starts, self._ends, weights, self._depths)
-
-    @staticmethod
-    def _sum_paths(
-        origins: np.ndarray,
-        tails: np.ndarray,
-        heads: np.ndarray,
-        weights: np.ndarray,
-        turns: np.ndarray,
-    ) -> np.ndarray:
-        """The log of the summed weight of all paths to each position, for all words at once."""
-        totals = np.full((len(turns), *weights.shape[1:]), -np.inf)
-        totals[origins] = 0
-        order = np.argsort(turns[tails], stable=True)
-        tails, heads, weights = tails[order], heads[order], weights.take(order, axis=0)
-        bounds = [0, *np.flatnonzero(np.diff(turns[tails])) + 1, len(order)]
-        for edges in (slice(*pair) for pair in pairwise(bounds)):
-            arriving = totals.take(tails[edges], axis=0) + weights[edges]
-            present = totals.take(heads[edges], axis=0)
-            greater, lesser = np.maximum(arriving, present), np.minimum(arriving, present)
-            totals[heads[edges]] = greater + np.log1p(np.exp((lesser - greater).clip(min=-40)))
-        return totals
+        distances = np.arange(len(self._word_at)) - self._origins[self._word_at]
+        return sum_paths(Edges(self._starts, self._ends, weights), distances)
+
+    def _backward(self, weights: np.ndarray) -> np.ndarray:
+        distances = self._finals[self._word_at] - np.arange(len(self._word_at))
+        return sum_paths(Edges(self._ends, self._starts, weights), distances)
 
 
 @dataclass(frozen=True)
