@@ -3,6 +3,9 @@
 The state has the current bar of every symbol and day, in entries of up to 32 days. A batch loads
 and stores only the entries that it touches, and emits only the bars that change something. Entries
 never expire, because a correction counts however old its day is.
+
+A day's bars take effect one after the other, so a task holds all that one batch brings for one
+entry. The size of a batch bounds that, also for a symbol that is polled all day.
 """
 
 from collections.abc import Iterator
