@@ -15,9 +15,18 @@ def row_key() -> Column:
 
 
 def one_row_per_key(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """One row of ``docs``, with all its columns, for every ``row_key`` in ``keys``."""
-    chosen = _keyed(docs).join(keys, "row_key", "left_semi")
-    return chosen.dropDuplicates(["row_key"]).select("row.*")
+    """One row of ``docs``, with all its columns, for every distinct ``row_key`` in ``keys``.
+
+    Most rows stay and are alone under their key, so only the others are singled out.
+    """
+    counted = docs.select(row_key()).groupBy("row_key").count()
+    marked = counted.join(keys.withColumn("stays", F.lit(True)), "row_key", "left")
+    others = materialize(marked.where(F.isnull("stays") | (F.col("count") > 1)))
+    alone, repeated = rows_without(docs, others.select("row_key")), others.where("stays")
+    if repeated.isEmpty():
+        return alone
+    chosen = _keyed(docs).join(_small_if_it_fits(repeated), "row_key", "left_semi")
+    return alone.union(chosen.dropDuplicates(["row_key"]).select("row.*"))
 
 
 def rows_without(docs: DataFrame, keys: DataFrame) -> DataFrame:
@@ -25,10 +34,13 @@ def rows_without(docs: DataFrame, keys: DataFrame) -> DataFrame:
 
     The texts are shuffled only if the keys are too many to broadcast.
     """
-    keys = materialize(keys)
-    unwanted = F.broadcast(keys) if fits_broadcast(keys) else keys
+    unwanted = _small_if_it_fits(materialize(keys))
     return _keyed(docs).join(unwanted, "row_key", "left_anti").select("row.*")
 
 
+def _small_if_it_fits(keys: DataFrame) -> DataFrame:
+    return F.broadcast(keys) if fits_broadcast(keys) else keys
+
+
 def _keyed(docs: DataFrame) -> DataFrame:
     return docs.select(row_key(), F.struct("*").alias("row"))
