@@ -15,7 +15,7 @@ from pyspark.sql import Column
 from ledgerlake.llm.batches import blocks, map_texts, struct_array
 from ledgerlake.llm.characters import code_points
 from ledgerlake.llm.vocabularies import WordPieces
-from ledgerlake.llm.words import WORD_BLOCK_BYTES, Words
+from ledgerlake.llm.words import Words
 
 # Characters that are a word by themselves.
 LONE_CHARACTER = r"([[:punct:]\pP\p{Han}])"
@@ -24,6 +24,9 @@ LONE_CHARACTER = r"([[:punct:]\pP\p{Han}])"
 WORD_ROOT, PIECE_ROOT = 0, 1
 NOWHERE = -1
 
+# A worker needs some ten times this much memory, and keeps most of it for later tasks.
+TEXT_BLOCK_BYTES = 1 << 22
+
 # Fewer words than this are quicker walked one by one than together.
 MIN_WORDS_PER_STEP = 128
 
@@ -122,4 +125,4 @@ def count_tokens(text: Column | str, pieces: WordPieces) -> Column:
             n_unknown=words.sum_by_text(counts == 0).astype(np.int64),
         )
 
-    return map_texts(text, kernel, "n_words long, n_tokens long, n_unknown long", WORD_BLOCK_BYTES)
+    return map_texts(text, kernel, "n_words long, n_tokens long, n_unknown long", TEXT_BLOCK_BYTES)
