@@ -4,14 +4,15 @@ A phrase is only as strong as its weakest seam. Cut in two, it scores by its cou
 counts of both parts, and the lowest score of all cuts stands.
 """
 
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlake.execution import materialize
 from ledgerlake.llm.phrase_counts import frequent_phrases
-from ledgerlake.operators.selection import top_per_key
+from ledgerlake.operators.ordering import with_row_numbers
+from ledgerlake.operators.skew import fits_broadcast
 
 # The score of a phrase whose parts never occur outside it.
 FULL_SCORE = 1_000_000
@@ -78,7 +79,7 @@ def scored_phrases(docs: DataFrame, rules: PhraseRules = PhraseRules()) -> DataF
     return (
         candidates.join(around, ["lang", "phrase"], "left")
         .where(F.isnull("longer") | stands_alone)
-        .join(totals, "lang")
+        .join(_per_language(totals), "lang")
         .select("lang", "phrase", "a", "l", "r", "n", "score")
     )
 
@@ -88,14 +89,19 @@ def top_collocations(docs: DataFrame, rules: PhraseRules = PhraseRules()) -> Dat
 
     Equal scores go by count, and equal counts by the phrase's UTF-8 bytes.
     """
-    order = [F.desc("score"), F.desc("a"), F.asc("phrase")]
-    # Heats come before the final, so that no task sorts all the phrases of a language.
-    heats = math.isqrt(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))) * 4
-    entrants = scored_phrases(docs, rules).withColumn("heat", F.xxhash64("phrase") % heats)
-    finalists = top_per_key(entrants, ["lang", "heat"], order, rules.top)
-    return top_per_key(finalists, ["lang"], order, rules.top).select(
-        "lang", F.col("place").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score"
-    )
+    order = ["lang", F.desc("score"), F.desc("a"), "phrase"]
+    # One range sort over all languages, so that no task gets all the phrases of one.
+    placed = with_row_numbers(materialize(scored_phrases(docs, rules)), order, "place")
+    leaders = _per_language(placed.groupBy("lang").agg(F.min("place").alias("first_place")))
+    rank = (F.col("place") - F.col("first_place") + 1).alias("rank")
+    ranked = placed.join(leaders, "lang").select("lang", rank, "phrase", *"alrn", "score")
+    return ranked.where(F.col("rank") <= rules.top)
+
+
+def _per_language(rows: DataFrame) -> DataFrame:
+    """A row for each language, broadcast unless the languages prove absurdly many."""
+    rows = materialize(rows)
+    return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
 def _spelled(first: Column | int, count: Column) -> Column:
