@@ -45,7 +45,8 @@ WORDS_PER_SHARD = 1 << 20
 
 # A block is stored as strips of its codes and, in other rows, the word that each code stands for.
 BLOCK_FIELDS = "block long, place long, codes binary, lang string, word string, count long"
-REPORT_FIELDS = "shard long, block long, left array<long>, right array<long>, count array<long>"
+REPORT_FIELDS = "shard long, left array<long>, right array<long>, count array<long>, block long"
+PARCEL_FIELDS = "block long, left array<long>, right array<long>, rank array<long>"
 PHRASE_FIELDS = "left long, right long, count long, blocks array<long>"
 
 
@@ -70,9 +71,8 @@ def frequent_phrases(
 
     counted = glossaries.groupBy("lang", "word").agg(F.sum("count").alias("count"))
     words = _ranked(counted.where(F.col("count") >= min_count), "lang", "word")
-    ranks = glossaries.join(words.drop("count"), ["lang", "word"]).selectExpr(
-        "block", "1 as length", "place as left", "0L as right", "rank"
-    )
+    codes = glossaries.join(words.drop("count"), ["lang", "word"])
+    ranks = _parcels(codes.selectExpr("array(block)", "place", "0L", "rank"), 1)
     last_words = words.selectExpr("rank as right", "word")
     shorter = words.select("rank", "lang", F.array("word").alias("words"), "count")
     found = shorter.drop("rank")
@@ -80,8 +80,7 @@ def frequent_phrases(
         pairs = _frequent_pairs(strips, ranks, length, shards, min_count, length < max_words)
         if length < max_words:
             pairs = _ranked(pairs, "left", "right")
-            sent = pairs.selectExpr("explode(blocks)", str(length), "left", "right", "rank")
-            ranks = ranks.union(sent)
+            ranks = ranks.union(_parcels(pairs.select("blocks", "left", "right", "rank"), length))
         shorter = staged(
             pairs.drop("blocks")
             .join(shorter.selectExpr("rank as left", "lang", "words"), "left")
@@ -97,6 +96,27 @@ def _ranked(rows: DataFrame, *identity: str) -> DataFrame:
     return with_row_numbers(rows, [F.desc("count"), *identity], "rank")
 
 
+def _parcels(ranked: DataFrame, length: int) -> DataFrame:
+    """Turn ranked pairs that list their blocks into lists of pairs that are addressed to one."""
+
+    def address(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for holders, *fields in (batch.columns for batch in batches):
+            entries = pc.list_parent_indices(holders)
+            columns = [field.take(entries).to_numpy() for field in fields]
+            lists = _dealt_out(holders.flatten().to_numpy(), *columns)
+            yield pa.record_batch(lists, ["block", "left", "right", "rank"])
+
+    return staged(ranked.mapInArrow(address, PARCEL_FIELDS)).withColumn("length", F.lit(length))
+
+
+def _dealt_out(receivers: np.ndarray, *columns: np.ndarray) -> list[pa.Array]:
+    """The distinct receivers, and for every column a list of each receiver's values."""
+    order = np.argsort(receivers, stable=True)
+    owners, distinct = pd.factorize(receivers[order])
+    lists = (list_array(column[order], owners, len(distinct)) for column in columns)
+    return [pa.array(distinct.astype(np.int64)), *lists]
+
+
 def _frequent_pairs(
     strips: DataFrame, ranks: DataFrame, length: int, shards: int, min_count: int, locate: bool
 ) -> DataFrame:
@@ -182,16 +202,13 @@ def _block_reports(strips: pa.Table, ranks: pa.Table, length: int, shards: int)
     pairs = count_pairs(phrases[places], words[places + length - 1])
     hashes = scramble(scramble(pairs.left.view(np.uint64)) + pairs.right.view(np.uint64))
     shard_of = (hashes % shards).astype(np.min_scalar_type(shards))
-    order = np.argsort(shard_of, stable=True)
-    used, owners = np.unique(shard_of[order], return_inverse=True)
-    lists = {name: list_array(v[order], owners, len(used)) for name, v in pairs._asdict().items()}
-    keys = {"shard": used.astype(np.int64), "block": pa.repeat(strips["block"][0], len(used))}
-    return pa.table(keys | lists)
+    reports = pa.table(_dealt_out(shard_of, *pairs), ["shard", *PairCounts._fields])
+    return reports.append_column("block", pa.repeat(strips["block"][0], len(reports)))
 
 
 def _ranks_of_length(ranks: pa.Table, length: int) -> list[np.ndarray]:
     chosen = ranks.filter(pc.equal(ranks["length"], length))
-    return [chosen[name].to_numpy() for name in ("left", "right", "rank")]
+    return [pc.list_flatten(chosen[name]).to_numpy() for name in ("left", "right", "rank")]
 
 
 def _extensible(phrases: np.ndarray) -> np.ndarray:
