@@ -1,10 +1,11 @@
 """The token ids of blocks of texts, exactly as a public tokenizer gives them for whole texts.
 
-A byte-level tokenizer never joins white space to the word before it. Texts are therefore cut at
-such places, each distinct part of a block is encoded once, and the ids are put together as arrays.
-Tokenizers that give no such guarantee get the texts uncut.
+A byte-level tokenizer never joins white space or punctuation to the word before it. Texts are
+therefore cut at such places, each distinct part of a block is encoded once, and the ids are put
+together as arrays. Tokenizers that give no such guarantee get the texts uncut.
 """
 
+import re
 from itertools import chain
 from pathlib import Path
 
@@ -14,8 +15,8 @@ from tokenizers import Tokenizer, pre_tokenizers
 
 from ledgerlake.llm.batches import blocks, cut_bytes, text_bytes
 
-# First bytes of the UTF-8 characters of two and of three bytes that include white space.
-SPACE_LEADS = {2: [0xC2], 3: [0xE1, 0xE2, 0xE3]}
+# The range of first bytes of white space that takes two bytes in UTF-8, and of that with three.
+SPACE_LEADS = {2: (0xC2, 0xC2), 3: (0xE1, 0xE3)}
 
 PARTS_PER_CALL = 256
 
@@ -86,14 +87,15 @@ def _ends_tokens_before_spaces(tokenizer: Tokenizer) -> bool:
         and isinstance(splitter, pre_tokenizers.ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
-        and all(token.content.split() == [token.content] and not token.rstrip for token in added)
+        and not any(re.search(r"[\s.,]", t.content) or t.lstrip or t.rstrip for t in added)
     )
 
 
 def _word_ends(data: np.ndarray) -> np.ndarray:
-    """The spaces and line feeds that follow a character which is certainly no white space."""
-    is_gap = (data[1:] == ord(" ")) | (data[1:] == ord("\n"))
-    ends = np.flatnonzero(is_gap & (data[:-1] > ord(" "))) + 1
-    for width, leads in SPACE_LEADS.items():
-        ends = ends[~np.isin(data.take(ends - width, mode="clip"), leads)]
-    return ends
+    """Gaps after what is certainly no white space, and full stops and commas after a to z."""
+    before, at = data[:-1], data[1:]
+    is_gap = ((at == ord(" ")) | (at == ord("\n"))) & (before > ord(" "))
+    for width, (low, high) in SPACE_LEADS.items():
+        is_gap[width - 1 :] &= (data[:-width] < low) | (data[:-width] > high)
+    is_mark = ((at == ord(".")) | (at == ord(","))) & (before >= ord("a")) & (before <= ord("z"))
+    return np.flatnonzero(is_gap | is_mark) + 1
