@@ -1,6 +1,6 @@
 """A feed of the real changes in a stream of price bars, kept in Spark's state store.
 
-The state has the current bar of every symbol and day, in entries of up to 32 days. A batch loads
+The state has the current bar of every symbol and day, in entries of at most 16 KB. A batch loads
 and stores only the entries that it touches, and emits only the bars that change something. Entries
 never expire, because a correction counts however old its day is.
 
@@ -9,8 +9,8 @@ entry. The size of a batch bounds that, also for a symbol that is polled all day
 """
 
 from collections.abc import Iterator
-from typing import NamedTuple
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,25 +19,25 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from ledgerlake.operators.prices import PRICE_COLUMNS, typed_bars
 from ledgerlake.operators.selection import first_per_key
 
-DAYS_PER_ENTRY = 32
-
-STATE_SCHEMA = """
-    bars array<struct<day: int, fetched: long, bar_id: long, prices: array<double>, version: int>>
-"""
+# Spark spends milliseconds on each entry that it hands over, whatever its size.
+DAYS_PER_ENTRY = 256
+
+# A bar as an entry holds it. Null prices are NaN. The version counts the changes of the bar's day,
+# and is 0 until the bar has taken effect.
+BAR = np.dtype(
+    [
+        ("day", "<i4"),
+        ("version", "<i4"),
+        ("fetched", "<i8"),
+        ("bar_id", "<i8"),
+        ("prices", "<f8", len(PRICE_COLUMNS)),
+    ]
+)
+
+STATE_SCHEMA = "bars binary"
 CHANGE_SCHEMA = """
     symbol string, day int, version int, bar_id long, open double, high double, low double,
     close double, volume double, old_close double"""
-CHANGE_COLUMNS = [field.split()[0] for field in CHANGE_SCHEMA.split(",")]
-
-
-class CurrentBar(NamedTuple):
-    """A day's newest bar so far, and how many changes the day has had."""
-
-    day: int
-    fetched: int
-    bar_id: int
-    prices: list[float | None]
-    version: int
 
 
 def price_changes(bars: DataFrame) -> DataFrame:
@@ -77,24 +77,49 @@ def current_prices(changes: DataFrame) -> DataFrame:
     return latest.select("symbol", "date", *PRICE_COLUMNS)
 
 
+def apply_bars(stored: np.ndarray, arrivals: np.ndarray) -> tuple[np.ndarray, dict]:
+    """Let some ``arrivals`` take effect on the ``stored`` bar of each day, all of type ``BAR``.
+
+    Returns the bars that are current afterwards, and the columns of the changes.
+    """
+    bars = _leading(np.concatenate([stored, arrivals[np.argsort(arrivals["bar_id"])]]))
+    opens_day = np.append(True, bars["day"][1:] != bars["day"][:-1])
+    prices = bars["prices"]
+    replaced = np.where(opens_day[:, None], np.nan, np.roll(prices, 1, axis=0))
+    is_same = ((prices == replaced) | (np.isnan(prices) & np.isnan(replaced))).all(axis=1)
+    is_change = (bars["version"] == 0) & (opens_day | ~is_same)
+
+    steps = bars["version"] + is_change
+    total = np.cumsum(steps)
+    bars["version"] = total - np.maximum.accumulate(np.where(opens_day, total - steps, 0))
+
+    changes = {name: bars[name][is_change] for name in ("day", "version", "bar_id")}
+    changes |= zip(PRICE_COLUMNS, prices[is_change].T)
+    changes["old_close"] = replaced[is_change, PRICE_COLUMNS.index("close")]
+    return bars[np.roll(opens_day, -1)], changes
+
+
+def _leading(bars: np.ndarray) -> np.ndarray:
+    """Day by day, those of ``bars`` that no earlier one of their day is newer than."""
+    bars = bars[np.argsort(bars["day"], stable=True)]
+    ranks = np.argsort(np.lexsort((bars["bar_id"], bars["fetched"], bars["day"])))
+    return bars[ranks == np.maximum.accumulate(ranks)]
+
+
 def _advance(
     key: tuple[str, int], frames: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    current = {bar[0]: CurrentBar(*bar) for bar in state.get[0]} if state.exists else {}
-    columns = ["bar_id", "day", "fetched", *PRICE_COLUMNS]
-    arrivals = [bar for frame in frames for bar in zip(*(frame[c].tolist() for c in columns))]
-    changes = []
-    for bar_id, day, fetched, *values in sorted(arrivals):
-        old = current.get(day)
-        if old and (fetched, bar_id) <= (old.fetched, old.bar_id):
-            continue
-        prices = [None if pd.isna(value) else value for value in values]
-        version = old.version if old else 0
-        if not old or prices != old.prices:
-            version += 1
-            old_close = old and old.prices[PRICE_COLUMNS.index("close")]
-            changes.append((key[0], day, version, bar_id, *prices, old_close))
-        current[day] = CurrentBar(day, fetched, bar_id, prices, version)
-    state.update(([tuple(bar) for bar in current.values()],))
-    if changes:
-        yield pd.DataFrame(changes, columns=CHANGE_COLUMNS)
+    stored = np.frombuffer(state.get[0] if state.exists else b"", BAR)
+    current, changes = apply_bars(stored, np.concatenate([_packed(frame) for frame in frames]))
+    if current.tobytes() != stored.tobytes():
+        state.update((current.tobytes(),))
+    if len(changes["day"]):
+        yield pd.DataFrame({"symbol": key[0], **changes})
+
+
+def _packed(frame: pd.DataFrame) -> np.ndarray:
+    bars = np.zeros(len(frame), BAR)
+    for name in ("day", "fetched", "bar_id"):
+        bars[name] = frame[name].to_numpy()
+    bars["prices"] = np.column_stack([frame[name].to_numpy(float) for name in PRICE_COLUMNS])
+    return bars

@@ -1,13 +1,16 @@
 """The feed of price changes: small batches, late corrections and stops."""
 
 import itertools
+import math
 import os
+import random
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
 from ledgerlake.plans.streams import stream_price_change_feed
-from ledgerlake.streaming.changes import current_prices
+from ledgerlake.streaming.changes import BAR, apply_bars, current_prices
 from ledgerlake.streaming.feeds import Delivery
 from tests.builders import as_set, instant, raw_table
 from tests.comparison import assert_same_rows, expected_rows
@@ -68,3 +71,27 @@ def test_a_batch_that_is_run_again_after_a_stop_doubles_nothing(deliver, tmp_pat
         record.unlink()
     feed = deliver(bars((3, 0, 3.0, 2)))
     assert as_set(feed, "version", "close", "old_close") == {(1, 1, None), (2, 2, 1), (3, 3, 2)}
+
+
+@pytest.mark.parametrize("seed", range(20))
+def test_bars_take_effect_together_as_they_would_one_by_one(seed):
+    draw = random.Random(seed)
+    closes = [None, 0.0, -0.0, 1.0]
+    known = [(n, n % 7 - 3, draw.randint(0, n // 8), draw.choice(closes)) for n in range(80)]
+    stored, newest = np.empty(0, BAR), {}
+    for _ in range(8):
+        batch, expected = draw.choices(known, k=draw.randint(1, 30)), set()
+        for bar_id, day, fetched, close in sorted(batch):
+            age, version, old_close = newest.get(day, ((-1, -1), 0, None))
+            if (fetched, bar_id) > age:
+                if not version or close != old_close:
+                    version += 1
+                    expected.add((day, version, bar_id, close, old_close))
+                newest[day] = (fetched, bar_id), version, close
+
+        arrivals = [(day, 0, time, n, [1, 1, None, close, 1]) for n, day, time, close in batch]
+        stored, changes = apply_bars(stored, np.array(arrivals, BAR))
+        shown = zip(*(changes[name] for name in ("day", "version", "bar_id", "close", "old_close")))
+        found = [tuple(None if math.isnan(value) else value for value in row) for row in shown]
+        assert set(found) == expected and len(found) == len(expected)
+        assert list(stored["day"]) == sorted(newest)
