@@ -4,6 +4,7 @@ import gzip
 import os
 from urllib.parse import quote
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -91,6 +92,16 @@ def test_a_file_that_unpacks_without_end_counts_as_corrupt(monkeypatch):
     assert response_files._unpack(gzip.compress(bytes(600)) * 2) is None
 
 
+def test_a_batch_of_well_packed_files_is_unpacked_a_portion_at_a_time(monkeypatch):
+    monkeypatch.setattr(response_files, "PORTION_BYTES", 2500)
+    bodies = {f"{number}.json.gz": bytes([number]) * 1000 for number in range(10)}
+    contents = list(map(gzip.compress, bodies.values()))
+    files = pa.record_batch({"path": list(bodies), "content": contents, "modified": pa.nulls(10)})
+    portions = list(response_files._with_bodies(iter([files])))
+    assert list(map(len, portions)) == [3, 3, 3, 1]
+    assert {row["path"]: row["body"] for part in portions for row in part.to_pylist()} == bodies
+
+
 def test_a_folder_that_does_not_exist_is_refused(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         response_files_ingest(spark, str(tmp_path / "nowhere"))
