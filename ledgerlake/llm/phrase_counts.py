@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.execution import staged
+from ledgerlake.execution import shuffled_lookup, staged
 from ledgerlake.llm.batches import blocks, cut_bytes, list_array, readable
 from ledgerlake.llm.characters import runs, scramble
 from ledgerlake.llm.pair_tiles import PairCounts, count_pairs, find_pairs
@@ -42,6 +42,7 @@ NONE = -1
 TEXT_BLOCK_BYTES = 1 << 23
 CODES_PER_STRIP = 1 << 12
 WORDS_PER_SHARD = 1 << 20
+ADDRESSES_PER_PORTION = 1 << 18
 
 # A block is stored as strips of its codes and, in other rows, the word that each code stands for.
 BLOCK_FIELDS = "block long, place long, codes binary, lang string, word string, count long"
@@ -79,8 +80,10 @@ def frequent_phrases(
     for length in range(2, max_words + 1):
         pairs = _frequent_pairs(strips, ranks, length, shards, min_count, length < max_words)
         if length < max_words:
-            pairs = _ranked(pairs, "left", "right")
-            ranks = ranks.union(_parcels(pairs.select("blocks", "left", "right", "rank"), length))
+            # Sorted by frequency, the pairs that all blocks hold would meet in one task.
+            located, pairs = pairs, _ranked(pairs.drop("blocks"), "left", "right")
+            located = located.join(shuffled_lookup(pairs), ["left", "right"])
+            ranks = ranks.union(_parcels(located.select("blocks", "left", "right", "rank"), length))
         shorter = staged(
             pairs.drop("blocks")
             .join(shorter.selectExpr("rank as left", "lang", "words"), "left")
@@ -98,15 +101,31 @@ def _ranked(rows: DataFrame, *identity: str) -> DataFrame:
 
 def _parcels(ranked: DataFrame, length: int) -> DataFrame:
     """Turn ranked pairs that list their blocks into lists of pairs that are addressed to one."""
-
-    def address(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for holders, *fields in (batch.columns for batch in batches):
-            entries = pc.list_parent_indices(holders)
-            columns = [field.take(entries).to_numpy() for field in fields]
-            lists = _dealt_out(holders.flatten().to_numpy(), *columns)
-            yield pa.record_batch(lists, ["block", "left", "right", "rank"])
-
-    return staged(ranked.mapInArrow(address, PARCEL_FIELDS)).withColumn("length", F.lit(length))
+    return staged(ranked.mapInArrow(_addressed, PARCEL_FIELDS)).withColumn("length", F.lit(length))
+
+
+def _addressed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for holders, *fields in (portion.columns for portion in _portions(batches)):
+        entries = np.repeat(np.arange(len(holders)), holders.value_lengths())
+        columns = [field.to_numpy()[entries] for field in fields]
+        lists = _dealt_out(holders.flatten().to_numpy(), *columns)
+        yield pa.record_batch(lists, ["block", "left", "right", "rank"])
+
+
+def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs cut or gathered into runs that end once they list ``ADDRESSES_PER_PORTION`` blocks."""
+    held, room = [], ADDRESSES_PER_PORTION
+    for pairs in batches:
+        while len(pairs):
+            ends = np.cumsum(pairs[0].value_lengths().to_numpy(), dtype=np.int64)
+            taken = min(np.searchsorted(ends, room) + 1, len(pairs))
+            held.append(pairs[:taken])
+            pairs, room = pairs[taken:], room - ends[taken - 1]
+            if room <= 0:
+                yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+                held, room = [], ADDRESSES_PER_PORTION
+    if held:
+        yield from pa.Table.from_batches(held).combine_chunks().to_batches()
 
 
 def _dealt_out(receivers: np.ndarray, *columns: np.ndarray) -> list[pa.Array]:

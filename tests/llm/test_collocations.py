@@ -5,6 +5,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from ledgerlake.execution import local_frame
@@ -79,6 +80,32 @@ def test_phrases_equal_plain_counting_across_many_blocks(spark, monkeypatch, rul
     assert as_rows(top_collocations(corpus(spark, rows), rules)) == by_counting(rows, rules)
 
 
+def test_pairs_that_all_blocks_hold_are_addressed_a_portion_at_a_time(monkeypatch):
+    monkeypatch.setattr(phrase_counts, "ADDRESSES_PER_PORTION", 500)
+    ids = np.arange(100)
+    pairs = {"blocks": [list(range(40))] * 100, "left": ids, "right": ids + 1, "rank": ids + 2}
+    batches = [pa.record_batch(pairs)[start:end] for start, end in ((0, 3), (3, 3), (3, 100))]
+    portions = [part.to_pylist() for part in phrase_counts._addressed(batches)]
+    assert max(sum(len(parcel["rank"]) for parcel in part) for part in portions) <= 540
+    sent = [
+        (parcel["block"], *entry)
+        for part in portions
+        for parcel in part
+        for entry in zip(parcel["left"], parcel["right"], parcel["rank"], strict=True)
+    ]
+    assert sorted(sent) == [(block, n, n + 1, n + 2) for block in range(40) for n in range(100)]
+
+
+def test_lists_of_blocks_stay_out_of_the_sort_by_frequency(spark, monkeypatch):
+    columns, rank = [], phrase_counts._ranked
+    monkeypatch.setattr(
+        phrase_counts, "_ranked", lambda rows, *by: columns.extend(rows.columns) or rank(rows, *by)
+    )
+    found, _ = phrase_counts.frequent_phrases(corpus(spark, [("en", "a b c")] * 3), 3, 3)
+    assert found.count() == 6
+    assert "left" in columns and "blocks" not in columns
+
+
 def test_scores_are_exact_beyond_64_bits_and_the_first_of_tied_cuts_counts(spark, monkeypatch):
     a = 3 * 10**14
     counts = {"x": a + 1, "y": 2 * a, "z": a + 2, "x y": a, "y z": a, "x y z": a}
