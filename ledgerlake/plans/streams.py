@@ -9,6 +9,7 @@ from ledgerlake.operators.companies import directory
 from ledgerlake.operators.screener import metric_values, named_cells
 from ledgerlake.sinks.layout import BY_SYMBOL, BY_SYMBOL_AND_DATE, BY_SYMBOL_AND_MONTH, Layout
 from ledgerlake.sinks.warehouse import Warehouse
+from ledgerlake.sizing import sized_job
 from ledgerlake.sources.raw_tables import RawTables
 from ledgerlake.streaming.changes import price_changes
 from ledgerlake.streaming.feeds import Delivery, Feed
@@ -66,6 +67,7 @@ def stream_price_alerts(
     return feed.drain(stream, lambda batch: update_alerts(batch, bars, origins, alerts), alerts)
 
 
+@sized_job
 def stream_best_facts(
     spark: SparkSession, data_dir: str, output: str | None = None, delivery: Delivery = AS_DELIVERED
 ) -> DataFrame:
