@@ -34,6 +34,7 @@ from ledgerlake.operators.valuation import (
 )
 from ledgerlake.plans.filings import quarter_lines_of
 from ledgerlake.plans.prices import DEFAULT_AS_OF
+from ledgerlake.sizing import sized_report
 from ledgerlake.sources.raw_tables import RawTables
 
 # The correlation from which two peers count as moving together.
@@ -52,6 +53,7 @@ def trailing_returns(
     return horizon_returns(_closes(spark, data_dir), as_of)
 
 
+@sized_report
 def price_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track every symbol's 52-week range and all-time high from day to day."""
     return running_ranges(_closes(spark, data_dir))
