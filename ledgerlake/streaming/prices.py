@@ -53,7 +53,8 @@ def update_alerts(batch: DataFrame, bars: Table, first_days: Table, alerts: Tabl
     """Merge raw bars and check each symbol's moves afresh, from its earliest changed day on."""
     starts = materialize(first_changes(merge_bars(batch, bars)))
     first_days.merge(starts.toDF("symbol", "first_day"), _earliest_days)
-    closes = history_since(bars, starts, TRADING_DAYS_PER_YEAR + 1, "close > 0", first_days.read())
+    lookback, columns = TRADING_DAYS_PER_YEAR + 1, ("symbol", "date", "close")
+    closes = history_since(bars, starts, lookback, "close > 0", first_days.read(), columns)
 
     def changed(days: DataFrame) -> DataFrame:
         return days.join(starts, "symbol").where(F.col("date") >= F.col("start")).drop("start")
