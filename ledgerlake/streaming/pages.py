@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.execution import materialize, run_together
+from ledgerlake.execution import materialize, run_together, shuffled_lookup
 from ledgerlake.operators.companies import of_companies
 from ledgerlake.operators.ratios import standard_ratios
 from ledgerlake.operators.screener import current_cells
@@ -42,7 +42,8 @@ def replace_ratios(batch: DataFrame, companies: DataFrame, pages: Table, quarant
         ratio = F.struct("item", "header", "period_date", "value")
         ratios = standard_ratios(ratio_figures(current))
         nested = ratios.groupBy("symbol").agg(F.collect_list(ratio).alias("ratios"))
-        incoming = current.select("symbol", "fetched_at", "page_id").join(nested, "symbol", "left")
+        fetches = current.select("symbol", "fetched_at", "page_id")
+        incoming = fetches.join(shuffled_lookup(nested), "symbol", "left")
         pages.merge(materialize(incoming), _newest_pages)
 
     _while_setting_aside(parsed, quarantine, merge)

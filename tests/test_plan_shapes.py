@@ -128,3 +128,9 @@ def test_a_body_is_parsed_once(spark, tiny_dir, plan_of, name):
 def test_matching_in_time_needs_no_product_and_no_single_task(spark, tiny_dir, plan_of, name):
     plan = plan_of(jobs()[name](spark, tiny_dir))
     assert not re.search("CartesianProduct|NestedLoopJoin|SinglePartition", plan)
+
+
+def test_the_ratios_of_a_batch_are_never_broadcast(plans_of):
+    plans = "".join(plans_of("stream_ratio_replace"))
+    joins = re.findall(r"(\w+Join) \[symbol#\d+\].* LeftOuter", plans)
+    assert set(joins) == {"SortMergeJoin"}
