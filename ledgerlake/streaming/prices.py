@@ -36,17 +36,19 @@ def update_months(batch: DataFrame, companies: DataFrame, bars: Table, months: T
     summaries = (
         bars.read_around(touched, "month_start_date", "end")
         .select("*", month_start())
-        .join(touched, list(MONTH_KEY), "left_semi")
-        .join(companies.select("symbol", "sector"), "symbol")
-        .groupBy("symbol", "month_start_date", "sector")
+        .groupBy(*MONTH_KEY)
         .agg(
             F.count("*").alias("trading_days"),
             F.avg("close").alias("average_close"),
             F.avg("volume").alias("average_volume"),
             (F.max("high") - F.min("low")).alias("high_low_range"),
         )
+        .join(touched, list(MONTH_KEY), "left_semi")
+    )
+    listed = summaries.join(companies.select("symbol", "sector"), "symbol").select(
+        "symbol", "month_start_date", "sector", *summaries.drop(*MONTH_KEY).columns
     )
-    months.upsert(materialize(summaries), MONTH_KEY)
+    months.upsert(materialize(listed), MONTH_KEY)
 
 
 def update_alerts(batch: DataFrame, bars: Table, first_days: Table, alerts: Table) -> None:

@@ -134,3 +134,10 @@ def test_the_ratios_of_a_batch_are_never_broadcast(plans_of):
     plans = "".join(plans_of("stream_ratio_replace"))
     joins = re.findall(r"(\w+Join) \[symbol#\d+\].* LeftOuter", plans)
     assert set(joins) == {"SortMergeJoin"}
+
+
+def test_bars_are_summed_up_before_they_are_shuffled_to_their_months(plans_of, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    plans = [plan for plan in plans_of("stream_monthly_prices") if "trading_days" in plan]
+    # A plan lists a step above those that feed it.
+    assert plans and all(plan.index("LeftSemi") < plan.index("partial_avg") for plan in plans)
