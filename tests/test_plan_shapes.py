@@ -138,6 +138,6 @@ def test_the_ratios_of_a_batch_are_never_broadcast(plans_of):
 
 def test_bars_are_summed_up_before_they_are_shuffled_to_their_months(plans_of, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
-    plans = [plan for plan in plans_of("stream_monthly_prices") if "trading_days" in plan]
+    *plans, _ = plans_of("stream_monthly_prices")
     # A plan lists a step above those that feed it.
     assert plans and all(plan.index("LeftSemi") < plan.index("partial_avg") for plan in plans)
