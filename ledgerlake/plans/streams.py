@@ -9,7 +9,7 @@ from ledgerlake.operators.companies import directory
 from ledgerlake.operators.screener import metric_values, named_cells
 from ledgerlake.sinks.layout import BY_SYMBOL, BY_SYMBOL_AND_DATE, BY_SYMBOL_AND_MONTH, Layout
 from ledgerlake.sinks.warehouse import Warehouse
-from ledgerlake.sizing import sized_job
+from ledgerlake.sizing import keyed_state, sized_job
 from ledgerlake.sources.raw_tables import RawTables
 from ledgerlake.streaming.changes import price_changes
 from ledgerlake.streaming.feeds import Delivery, Feed
@@ -43,7 +43,8 @@ def stream_price_change_feed(
     Files are taken in the order of their modification times, which must be that of delivery.
     """
     feed = Feed(RawTables(spark, data_dir), Warehouse(spark, output), "live_changes", delivery)
-    return feed.append(price_changes(feed.read("price_bars")), "price_changes")
+    with keyed_state(spark, feed.size("price_bars")):
+        return feed.append(price_changes(feed.read("price_bars")), "price_changes")
 
 
 def stream_monthly_prices(

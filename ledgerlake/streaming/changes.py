@@ -1,17 +1,22 @@
 """A feed of the real changes in a stream of price bars, kept in Spark's state store.
 
-The state has the current bar of every symbol and day, in entries of at most 16 KB. A batch loads
-and stores only the entries that it touches, and emits only the bars that change something. Entries
-never expire, because a correction counts however old its day is.
+The state has the current bar of every symbol and day. An entry holds a span of days for a group of
+symbols, in at most 16 KB for each symbol. A batch loads and stores only the entries that it
+touches, and emits only the bars that change something. Entries never expire, because a correction
+counts however old its day is.
 
 A day's bars take effect one after the other, so a task holds all that one batch brings for one
 entry. The size of a batch bounds that, also for a symbol that is polled all day.
+
+Spark converts every column to and from pandas anew for each entry, which costs far more than the
+work on its bars. So bars reach the state, and changes leave it, packed into one binary column.
 """
 
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -19,11 +24,20 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from ledgerlake.operators.prices import PRICE_COLUMNS, typed_bars
 from ledgerlake.operators.selection import first_per_key
 
-# Spark spends milliseconds on each entry that it hands over, whatever its size.
+# Spark spends milliseconds on each entry that it hands over, whatever its size, so symbols share
+# entries. A stream cannot be resumed with other values of these two.
 DAYS_PER_ENTRY = 256
+SYMBOL_GROUPS = 2048
+
+# Spark cuts the Arrow batches of keyed state by their number of rows, so packed rows stay small.
+BARS_PER_ROW = 32
+
+# The bars of a busy entry take effect in steps, which bounds the working copies.
+BARS_PER_STEP = 1 << 16
 
 # A bar as an entry holds it. Null prices are NaN. The version counts the changes of the bar's day,
-# and is 0 until the bar has taken effect.
+# and is 0 until the bar has taken effect. An entry numbers the days of its first symbol from 0,
+# those of its second from DAYS_PER_ENTRY, and so on.
 BAR = np.dtype(
     [
         ("day", "<i4"),
@@ -34,7 +48,18 @@ BAR = np.dtype(
     ]
 )
 
-STATE_SCHEMA = "bars binary"
+CHANGE = np.dtype(
+    [
+        ("day", "<i4"),
+        ("version", "<i4"),
+        ("bar_id", "<i8"),
+        *((name, "<f8") for name in (*PRICE_COLUMNS, "old_close")),
+    ]
+)
+
+STATE_SCHEMA = "symbols array<string>, bars binary"
+PACKED_BARS_SCHEMA = "symbol_group long, span long, symbol string, bars binary"
+PACKED_CHANGES_SCHEMA = "symbol string, changes binary"
 CHANGE_SCHEMA = """
     symbol string, day int, version int, bar_id long, open double, high double, low double,
     close double, volume double, old_close double"""
@@ -46,8 +71,9 @@ def price_changes(bars: DataFrame) -> DataFrame:
     Within a batch, bars take effect in the order of their ids. A bar without a date is left out.
     """
     keyed = typed_bars(bars).select(
+        F.pmod(F.xxhash64("symbol"), SYMBOL_GROUPS).alias("symbol_group"),
+        F.floor(F.unix_date("date") / DAYS_PER_ENTRY).alias("span"),
         "symbol",
-        F.floor(F.unix_date("date") / DAYS_PER_ENTRY).alias("entry"),
         F.unix_date("date").alias("day"),
         F.unix_micros("fetched_at").alias("fetched"),
         "bar_id",
@@ -55,10 +81,12 @@ def price_changes(bars: DataFrame) -> DataFrame:
     )
     changes = (
         keyed.where(F.isnotnull("day"))
-        .groupBy("symbol", "entry")
+        .mapInArrow(_pack_bars, PACKED_BARS_SCHEMA)
+        .groupBy("symbol_group", "span")
         .applyInPandasWithState(
-            _advance, CHANGE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+            _advance, PACKED_CHANGES_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
         )
+        .mapInArrow(_unpack_changes, CHANGE_SCHEMA)
     )
     return changes.select(
         "symbol",
@@ -77,12 +105,13 @@ def current_prices(changes: DataFrame) -> DataFrame:
     return latest.select("symbol", "date", *PRICE_COLUMNS)
 
 
-def apply_bars(stored: np.ndarray, arrivals: np.ndarray) -> tuple[np.ndarray, dict]:
+def apply_bars(stored: np.ndarray, arrivals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Let some ``arrivals`` take effect on the ``stored`` bar of each day, all of type ``BAR``.
 
-    Returns the bars that are current afterwards, and the columns of the changes.
+    Returns the bars that are current afterwards, and the changes, of type ``CHANGE``.
     """
-    bars = _leading(np.concatenate([stored, arrivals[np.argsort(arrivals["bar_id"])]]))
+    arrivals = arrivals.take(np.argsort(arrivals["bar_id"], stable=True))
+    bars = _leading(np.concatenate([stored, arrivals], dtype=BAR))
     opens_day = np.append(True, bars["day"][1:] != bars["day"][:-1])
     prices = bars["prices"]
     replaced = np.where(opens_day[:, None], np.nan, np.roll(prices, 1, axis=0))
@@ -93,33 +122,85 @@ def apply_bars(stored: np.ndarray, arrivals: np.ndarray) -> tuple[np.ndarray, di
     total = np.cumsum(steps)
     bars["version"] = total - np.maximum.accumulate(np.where(opens_day, total - steps, 0))
 
-    changes = {name: bars[name][is_change] for name in ("day", "version", "bar_id")}
-    changes |= zip(PRICE_COLUMNS, prices[is_change].T)
+    changes = np.empty(np.count_nonzero(is_change), CHANGE)
+    for name in ("day", "version", "bar_id"):
+        changes[name] = bars[name][is_change]
+    for name, values in zip(PRICE_COLUMNS, prices[is_change].T):
+        changes[name] = values
     changes["old_close"] = replaced[is_change, PRICE_COLUMNS.index("close")]
-    return bars[np.roll(opens_day, -1)], changes
+    return bars.compress(np.roll(opens_day, -1)), changes
 
 
 def _leading(bars: np.ndarray) -> np.ndarray:
     """Day by day, those of ``bars`` that no earlier one of their day is newer than."""
-    bars = bars[np.argsort(bars["day"], stable=True)]
+    bars = bars.take(np.argsort(bars["day"], stable=True))
     ranks = np.argsort(np.lexsort((bars["bar_id"], bars["fetched"], bars["day"])))
-    return bars[ranks == np.maximum.accumulate(ranks)]
+    return bars.compress(ranks == np.maximum.accumulate(ranks))
+
+
+def _pack_bars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows of packed bars, each of one symbol and span."""
+    for batch in filter(len, batches):
+        bars = np.zeros(len(batch), BAR)
+        for name in ("day", "fetched", "bar_id"):
+            bars[name] = batch[name].fill_null(np.iinfo(BAR[name]).min)
+        bars["prices"] = np.column_stack([batch[name] for name in PRICE_COLUMNS])
+        symbols = batch["symbol"].dictionary_encode(null_encoding="encode").indices.to_numpy()
+        spans = batch["span"].to_numpy()
+        order = np.lexsort((spans, symbols))
+        starts, packed = _packed(bars.take(order), symbols[order], spans[order])
+        keys = batch.select(["symbol_group", "span", "symbol"]).take(order[starts])
+        yield keys.append_column("bars", packed)
 
 
 def _advance(
-    key: tuple[str, int], frames: Iterator[pd.DataFrame], state: GroupState
+    key: tuple[int, int], frames: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    stored = np.frombuffer(state.get[0] if state.exists else b"", BAR)
-    current, changes = apply_bars(stored, np.concatenate([_packed(frame) for frame in frames]))
-    if current.tobytes() != stored.tobytes():
-        state.update((current.tobytes(),))
-    if len(changes["day"]):
-        yield pd.DataFrame({"symbol": key[0], **changes})
-
-
-def _packed(frame: pd.DataFrame) -> np.ndarray:
-    bars = np.zeros(len(frame), BAR)
-    for name in ("day", "fetched", "bar_id"):
-        bars[name] = frame[name].to_numpy()
-    bars["prices"] = np.column_stack([frame[name].to_numpy(float) for name in PRICE_COLUMNS])
-    return bars
+    """Let a batch's packed bars take effect on their entry, and emit the packed changes."""
+    known, stored = state.get if state.exists else ([], b"")
+    symbols, arrivals = _numbered(known, frames)
+    current = np.frombuffer(stored, BAR)
+    order = np.argsort(arrivals["bar_id"], stable=True)
+    for start in range(0, len(order), BARS_PER_STEP):
+        current, changes = apply_bars(current, arrivals.take(order[start : start + BARS_PER_STEP]))
+        if len(changes):
+            owners, days = np.divmod(changes["day"], DAYS_PER_ENTRY)
+            changes["day"] = key[1] * DAYS_PER_ENTRY + days
+            starts, packed = _packed(changes, owners)
+            yield pd.DataFrame({"symbol": symbols[owners[starts]], "changes": np.asarray(packed)})
+    if current.tobytes() != stored:
+        state.update((symbols.tolist(), current.tobytes()))
+
+
+def _numbered(known: list[str], frames: Iterator[pd.DataFrame]) -> tuple[np.ndarray, np.ndarray]:
+    """An entry's symbols with new ones at the end, and the arriving bars with its day numbers."""
+    numbers, arrivals = {symbol: n for n, symbol in enumerate(known)}, bytearray()
+    for frame in frames:
+        owners = np.array([numbers.setdefault(s, len(numbers)) for s in frame["symbol"].tolist()])
+        rows, bars = _unpacked(frame["bars"].tolist(), BAR)
+        bars["day"] = owners[rows] * DAYS_PER_ENTRY + bars["day"] % DAYS_PER_ENTRY
+        arrivals += bars.tobytes()
+    return np.array(list(numbers), object), np.frombuffer(arrivals, BAR)
+
+
+def _unpack_changes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows, changes = _unpacked(batch["changes"].to_pylist(), CHANGE)
+        columns = {name: pa.array(changes[name], from_pandas=True) for name in CHANGE.names}
+        yield pa.record_batch({"symbol": batch["symbol"].take(rows), **columns})
+
+
+def _packed(records: np.ndarray, *keys: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+    """Cut ``records`` into short runs of equal ``keys``: where each run starts, and its bytes."""
+    cuts = np.r_[True, np.diff(keys).any(axis=0), True]
+    cuts[::BARS_PER_ROW] = True
+    bounds = np.flatnonzero(cuts)
+    offsets = pa.array(bounds * records.itemsize, pa.int32())
+    buffers = [*offsets.buffers(), pa.py_buffer(records.tobytes())]
+    return bounds[:-1], pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
+
+
+def _unpacked(runs: list[bytes], kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The number of the run that each packed record is from, and the records."""
+    rows = np.repeat(np.arange(len(runs)), [len(run) // kind.itemsize for run in runs])
+    return rows, np.frombuffer(bytearray().join(runs), kind)

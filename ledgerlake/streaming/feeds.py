@@ -39,6 +39,10 @@ class Feed:
         """The table of input that the job has set aside."""
         return self._warehouse.quarantine(self._job, Layout("response_id"))
 
+    def size(self, table: str) -> int:
+        """The stored bytes of all that has arrived of a raw table."""
+        return RawTables(self.raw.spark, self._delivery.folder or self.raw.folder).size(table)
+
     def read(self, table: str) -> DataFrame:
         """A raw table as a stream; files that are added to its folder later are picked up."""
         spark, folder = self.raw.spark, self._delivery.folder or self.raw.folder

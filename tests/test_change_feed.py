@@ -6,9 +6,11 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from ledgerlake import sizing
 from ledgerlake.plans.streams import stream_price_change_feed
 from ledgerlake.streaming.changes import BAR, apply_bars, current_prices
 from ledgerlake.streaming.feeds import Delivery
@@ -41,6 +43,15 @@ def bars(*rows):
     return raw_table("price_bars", fields)
 
 
+def with_symbols(table, symbols):
+    column = table.schema.field("symbol")
+    return table.set_column(table.column_names.index("symbol"), column, pa.array(symbols))
+
+
+def stored_state(spark, folder, view="statestore"):
+    return spark.read.format(view).load(str(folder / "_streams" / "live_changes" / "checkpoint"))
+
+
 def test_batch_boundaries_and_restarts_do_not_matter(deliver, awkward_dir):
     table = pq.read_table(f"{awkward_dir}/price_bars.parquet").sort_by("bar_id")
     third = len(table) // 3
@@ -73,6 +84,45 @@ def test_a_batch_that_is_run_again_after_a_stop_doubles_nothing(deliver, tmp_pat
     assert as_set(feed, "version", "close", "old_close") == {(1, 1, None), (2, 2, 1), (3, 3, 2)}
 
 
+def test_many_symbols_share_few_entries_and_keep_their_own_days(spark, deliver, tmp_path):
+    symbols = [None, "", *(f"s{n}" for n in range(2, 5000))]
+    deliver(with_symbols(bars(*((n, 7, n, 0) for n in range(0, 5000, 10))), symbols[::10]))
+    later = bars(*((5000 + n, 7, n + 0.5, 1) for n in reversed(range(5000))))
+    feed = deliver(with_symbols(later, symbols[::-1]))
+    expected = {(symbol, 1, n + 0.5 if n % 10 else n, None) for n, symbol in enumerate(symbols)}
+    expected |= {(symbols[n], 2, n + 0.5, n) for n in range(0, 5000, 10)}
+    assert as_set(feed, "symbol", "version", "close", "old_close") == expected
+    assert feed.count() == len(expected)
+    assert stored_state(spark, tmp_path).count() < len(symbols) / 2
+
+
+def test_days_at_the_edges_of_entries_keep_their_dates(deliver):
+    days = [-257, -256, -1, 0, 255, 256]
+    first = bars(*((n, day, 1.0, 0) for n, day in enumerate(days)))
+    feed = deliver(first, bars(*((10 + n, day, 2.0, 1) for n, day in enumerate(days))))
+    found = feed.selectExpr("unix_date(date)", "version").collect()
+    assert sorted(map(tuple, found)) == list(itertools.product(days, [1, 2]))
+
+
+def test_a_day_that_is_polled_without_pause_has_every_version_in_order(deliver):
+    feed = deliver(bars(*((n, 3, n, 0) for n in range(70_000, 0, -1))))
+    in_order = feed.where("version = bar_id AND old_close <=> nullif(bar_id - 1, 0)")
+    assert feed.count() == in_order.distinct().count() == 70_000
+
+
+def test_state_is_off_the_heap_in_partitions_that_follow_the_input(spark, tmp_path, monkeypatch):
+    session, store = spark.newSession(), "spark.sql.streaming.stateStore.providerClass"
+    session.conf.unset(store)
+    file = tmp_path / "price_bars.parquet"
+    pq.write_table(bars((1, 0, 1.0, 0)), file)
+    monkeypatch.setattr(sizing, "INPUT_BYTES_PER_STORE", file.stat().st_size // 11)
+    assert stream_price_change_feed(session, str(tmp_path), str(tmp_path)).count() == 1
+    assert stored_state(spark, tmp_path, "state-metadata").first().numPartitions == 11
+    assert not list(tmp_path.rglob("*.delta"))
+    assert session.conf.get(store, None) is None
+    assert session.conf.get(sizing.SHUFFLE_PARTITIONS) == "8"
+
+
 @pytest.mark.parametrize("seed", range(20))
 def test_bars_take_effect_together_as_they_would_one_by_one(seed):
     draw = random.Random(seed)
